@@ -34,7 +34,11 @@ def start_of_day(day: Column | date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def utc_instant(moment: Column | str) -> Column:
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact seconds from one zoneless timestamp to another, untouched by daylight saving."""
+    return (end - start).cast("decimal(18,6)")
+
+
+def utc_instant(moment: Column) -> Column:
     """A zoneless timestamp that means UTC as an instant, whatever the session's time zone."""
-    epoch = start_of_day(date(1970, 1, 1))
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, moment))
+    return F.timestamp_seconds(seconds_between(start_of_day(date(1970, 1, 1)), moment))

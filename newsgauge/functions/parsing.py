@@ -19,9 +19,9 @@ def _column(text: Column | str) -> Column:
     return F.col(text) if isinstance(text, str) else text
 
 
-def has_text(text: Column | str) -> Column:
-    """A filter condition: the text is neither null nor empty. Parquet scans can push it down."""
-    return _column(text) != ""
+def has_text(*columns: str) -> Column:
+    """A filter condition: none of the columns is null or empty. Parquet scans can push it down."""
+    return F.expr(" AND ".join(f"`{name}` != ''" for name in columns))
 
 
 def text_or_null(text: Column | str) -> Column:

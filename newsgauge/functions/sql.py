@@ -43,4 +43,5 @@ def waves(date: str, weekday: str) -> str:
         "year": f"year({date}) / 10",
         "weekday": f"({weekday}) / 7",
     }
-    return ", ".join(f"{wave}(2 * pi() * {turn}) AS {name}_{wave}" for name, turn in parts.items() for wave in ("sin", "cos"))
+    waved = (f"{wave}(2 * pi() * {turn}) AS {name}_{wave}" for name, turn in parts.items() for wave in ("sin", "cos"))
+    return ", ".join(waved)

@@ -1,6 +1,7 @@
 """K-means with Spark ML, with restarts and with every cluster in use."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -10,42 +11,48 @@ from pyspark.sql import functions as F
 from newsgauge.operators.sizing import cached
 from newsgauge.settings import SEED
 
+# Each iteration is a Spark job, so tasks with fewer points would spend their time on starting.
+_POINTS_PER_TASK = 10_000
 _RETRIES = 5
 
 
 def with_clusters(
-    rows: DataFrame, vector: Column, clusters: int, starts: int = 1, max_iterations: int = 300, seed: int = SEED
+    rows: DataFrame,
+    vector: Column,
+    clusters: int,
+    starts: int = 1,
+    max_iterations: int = 300,
+    tolerance: float = 5e-4,
+    seed: int = SEED,
 ) -> DataFrame:
     """Add ``cluster_id`` from 0, from the start that ends with the least total squared distance.
 
     Equal vectors are fitted as one weighted point, so a huge group of them costs nothing and cannot
     crowd the others out of the first centres. The starts run side by side on the same cached points.
     """
-    rows = rows.withColumn("_vector", vector)
-    with cached(rows.groupBy("_vector").agg(F.count("*").alias("_copies"))) as points:
-        clusters = min(clusters, points.count())
-        if clusters < 2:
-            return rows.withColumn("cluster_id", F.lit(0)).drop("_vector")
+    vectors = rows.withColumn("_vector", vector)
+    with cached(vectors.groupBy("_vector").agg(F.count("*").alias("_copies"))) as distinct:
+        point_count = distinct.count()
+        if min(clusters, point_count) < 2:
+            return rows.withColumn("cluster_id", F.lit(0))
+        points = distinct.coalesce(1 + point_count // (_POINTS_PER_TASK * starts))
 
         def fit(start: int) -> KMeansModel:
             return KMeans(
                 featuresCol="_vector",
                 weightCol="_copies",
                 predictionCol="cluster_id",
-                k=clusters,
+                k=min(clusters, point_count),
                 maxIter=max_iterations,
-                tol=0.0,
+                tol=tolerance,
+                # Seeding by sampling can find too few centres; the retries draw distinct points outright.
                 initMode="k-means||" if start < starts else "random",
                 seed=seed + start,
             ).fit(points)
 
-        def shortcomings(model: KMeansModel) -> tuple[int, float]:
-            return model.summary.clusterSizes.count(0), model.summary.trainingCost
-
         with ThreadPoolExecutor(starts) as pool:
-            best = min(pool.map(inheritable_thread_target(rows.sparkSession)(fit), range(starts)), key=shortcomings)
-        # Seeding by sampling can find too few centres; drawing distinct points outright cannot.
-        for retry in range(starts, starts + _RETRIES):
-            if 0 in best.summary.clusterSizes:
-                best = min(best, fit(retry), key=shortcomings)
-    return best.transform(rows).drop("_vector")
+            models = pool.map(inheritable_thread_target(rows.sparkSession)(fit), range(starts))
+            ranked = sorted(models, key=lambda model: model.summary.trainingCost)
+        candidates = chain(ranked, map(fit, range(starts, starts + _RETRIES)))
+        best = next((model for model in candidates if 0 not in model.summary.clusterSizes), ranked[0])
+    return best.transform(vectors).drop("_vector")

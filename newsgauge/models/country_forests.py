@@ -40,7 +40,7 @@ class ForestSettings(NamedTuple):
         return TreeGrower(x).grow(
             y,
             rng.multinomial(rows, np.full(rows, 1 / rows), size=self.trees),
-            lambda nodes: draw_subsets(rng, len(nodes), features, per_split),
+            lambda nodes: draw_subsets(rng, nodes, features, per_split),
             self.max_depth,
             self.min_split,
             self.min_leaf,

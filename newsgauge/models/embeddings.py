@@ -12,8 +12,10 @@ from newsgauge.settings import SEED
 
 DIMENSIONS = 100
 _WINDOW = 5
-_EPOCHS = 5
-_STEP_SIZE = 0.025
+# Theme codes are a small corpus: at Spark's default step, vectors hardly leave their random start.
+_EPOCHS = 3
+_STEP_SIZE = 0.1
+# Tasks average their updates, so one with few tokens would only dilute the others.
 _TOKENS_PER_TASK = 20_000
 
 
@@ -61,4 +63,5 @@ def with_principal_components(rows: DataFrame, embedding: str, count: int = 3) -
     # Spark ML projects without centring. Projection is linear, so the centre can be taken out after.
     axes = [F.col("_projected")[axis] for axis in range(count)]
     centre = projected.agg(*map(F.avg, axes)).first()
-    return projected.select(*rows.columns, *((axis - mean).alias(name) for name, axis, mean in zip(names, axes, centre)))
+    centred = {name: axis - mean for name, axis, mean in zip(names, axes, centre)}
+    return projected.withColumns(centred).drop("_vector", "_projected")

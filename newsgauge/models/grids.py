@@ -76,7 +76,7 @@ class BoostingGrid(NamedTuple):
             step = grower.grow(
                 y - estimate[:, :rows],
                 sample[:, rng.permutation(rows)],
-                lambda nodes: np.repeat(drawn, len(nodes), axis=0),
+                lambda _: drawn,
                 max_depth,
                 min_gain=min_gain_tenths / 10,
             )

@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsgauge.operators.series import SERIES_KEY
 
 # There are a few hundred countries at most, so more tasks than this would be empty.
 _MAX_TASKS = 512
+_TASKS_PER_CORE = 2
 _MODEL_DECIMALS = 9
 
 
@@ -18,10 +20,11 @@ def apply_per_series(
     frame: DataFrame, day: str, fit: Callable[[pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Apply ``fit`` to each series, in date order. A series is at most one row per calendar day."""
-    # The explicit count keeps adaptive execution from packing these small but slow groups together.
-    tasks = min(frame.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
-    groups = frame.repartition(tasks, SERIES_KEY).groupBy(SERIES_KEY)
-    return groups.applyInArrow(lambda series: fit(series.sort_by(day)), schema)
+    # Series are small but slow to fit, and adaptive execution would pack them all into one task.
+    tasks = min(_TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
+    dealt = frame.withColumn("_task", F.pmod(F.hash(SERIES_KEY), tasks)).repartitionById(tasks, "_task")
+    groups = dealt.groupBy("_task", SERIES_KEY)
+    return groups.applyInArrow(lambda series: fit(series.drop_columns("_task").sort_by(day)), schema)
 
 
 def model_inputs(series: pa.Table, columns: Sequence[str]) -> np.ndarray:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,28 +11,18 @@ from newsgauge.operators.sizing import broadcast_summary, cached, spread_if_smal
 from newsgauge.settings import SEED
 
 
-def fit_forest(
-    train: DataFrame, vector: str, trees: int, max_depth: int, seed: int = SEED
-) -> RandomForestRegressionModel | None:
-    """A forest that predicts ``y_real`` from a vector column as ``y_pred``; None without rows."""
-    forest = RandomForestRegressor(
-        featuresCol=vector, labelCol="y_real", predictionCol="y_pred", numTrees=trees, maxDepth=max_depth, seed=seed
-    )
-    with cached(spread_if_small(train.select(vector, "y_real"))) as rows:
-        return forest.fit(rows) if rows.count() else None
-
-
 def predict_pooled(rows: DataFrame, features: Sequence[str], trees: int, max_depth: int, seed: int = SEED) -> DataFrame:
-    """Fit one forest on the 'train' rows and add its ``y_pred`` to all rows; null if none train."""
-    assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(rows)
-    train = assembled.where("split = 'train'")
-    model = fit_forest(train, "_features", trees, max_depth, seed)
-    if model is None:
-        return rows.withColumn("y_pred", F.lit(None).cast("double"))
-    low, high = train.agg(F.min("y_real"), F.max("y_real")).first()
+    """Fit one forest to ``y_real`` on the 'train' rows and add ``y_pred`` to all; null if none train."""
+    assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
+    forest = RandomForestRegressor(featuresCol="_features", labelCol="y_real", predictionCol="y_pred", seed=seed)
+    with cached(spread_if_small(rows.where("split = 'train'").select(*features, "y_real"))) as train:
+        low, high = train.agg(F.min("y_real"), F.max("y_real")).first()
+        if low is None:
+            return rows.withColumn("y_pred", F.lit(None).cast("double"))
+        model = forest.setNumTrees(trees).setMaxDepth(max_depth).fit(assembler.transform(train))
     # A mean of means can leave the range of the targets by a rounding error.
     within = F.greatest(F.lit(low), F.least(F.lit(high), "y_pred"))
-    return model.transform(assembled).withColumn("y_pred", within).drop("_features")
+    return model.transform(assembler.transform(rows)).withColumn("y_pred", within).drop("_features")
 
 
 def with_target_mean(rows: DataFrame, category: str, name: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 _LEAF = -1
 # Gains this small are rounding noise.
 _LEAST_GAIN = 1e-12
+_TIE = 1 - 1e-7
 
 
 class Trees(NamedTuple):
@@ -53,7 +54,7 @@ class TreeGrower:
         self,
         targets: np.ndarray,
         weights: np.ndarray,
-        open_features: Callable[[np.ndarray], np.ndarray],
+        open_features: Callable[[int], np.ndarray],
         max_depth: int = 0,
         min_split: int = 2,
         min_leaf: int = 1,
@@ -61,82 +62,80 @@ class TreeGrower:
     ) -> Trees:
         """Grow one tree per line of ``weights``, all of them one level at a time.
 
-        ``weights`` says how often each tree drew each row. ``open_features`` maps the trees of some
-        nodes to the features that each node may split on. ``targets`` and ``min_gain`` may be
-        shared or given per tree.
+        ``weights`` says how often, or whether, each tree drew each row. Given a number of nodes,
+        ``open_features`` names the features they may split on, in a line each or one line for all.
+        ``targets`` and ``min_gain`` may be shared or given per tree.
         """
         least_gain = np.broadcast_to(np.maximum(min_gain, _LEAST_GAIN), len(weights))
-        node, row = np.nonzero(weights)
-        target, weight = np.broadcast_to(targets, weights.shape)[node, row], weights[node, row].astype(float)
-        tree = np.arange(len(weights))
+        targets, pull = np.broadcast_to(targets, weights.shape).ravel(), np.empty(weights.size)
+        # The nodes of a level: the tree and size of each, and their rows one node after another.
+        tree, sizes, row = np.arange(len(weights)), np.count_nonzero(weights, axis=1), np.nonzero(weights)[1]
         levels, grown = [], 0
         while count := len(tree):
-            rows = np.bincount(node, minlength=count)
-            value = np.bincount(node, weight * target, count) / np.bincount(node, weight, count)
+            starts, cell = sizes.cumsum() - sizes, (tree * len(self._x)).repeat(sizes) + row
+            target, weight = targets.take(cell), weights.take(cell).astype(float)
+            value = np.add.reduceat(weight * target, starts) / np.add.reduceat(weight, starts)
             feature, threshold, left = np.zeros(count, int), np.zeros(count), np.full(count, _LEAF)
-            levels.append((value, rows, np.full(count, len(levels)), feature, threshold, left))
+            levels.append((value, sizes, np.full(count, len(levels)), feature, threshold, left))
             grown += count
-            if 0 < max_depth < len(levels):
+            residual = target - value.repeat(sizes)
+            hopeful = np.add.reduceat(weight * residual**2, starts) >= least_gain[tree]
+            hopeful &= sizes >= max(min_split, 2 * min_leaf)
+            if 0 < max_depth < len(levels) or not hopeful.any():
                 break
-            residual = target - value[node]
-            splits = np.bincount(node, weight * residual**2, count) >= least_gain[tree]
-            splits &= rows >= max(min_split, 2 * min_leaf)
-            tried, held = np.flatnonzero(splits), np.flatnonzero(splits[node])
-            if not len(tried):
-                break
-            pull = np.zeros(weights.shape)
-            pull[tree[node], row] = weight * residual
-            gain, feature[tried], threshold[tried] = self._best_splits(
-                row[held], rows[tried], tree[tried], open_features(tree[tried]), pull, weights, min_leaf
+            pull[cell] = weight * residual
+            row, tree, sizes = row[hopeful.repeat(sizes)], tree[hopeful], sizes[hopeful]
+            gain, feature[hopeful], threshold[hopeful], left_sizes, row = self._best_splits(
+                tree, sizes, row, open_features(len(tree)), pull, weights, min_leaf
             )
-            splits[tried] = gain >= least_gain[tree[tried]]
-            child = 2 * (np.cumsum(splits) - 1)
-            left[splits] = grown + child[splits]
-            held = np.flatnonzero(splits[node])
-            parent = node[held]
-            node = child[parent] + (self._x[row[held], feature[parent]] > threshold[parent])
-            order = np.argsort(node, kind="stable")
-            node, held = node[order], held[order]
-            row, target, weight, tree = row[held], target[held], weight[held], np.repeat(tree[splits], 2)
+            splits = gain >= least_gain[tree]
+            left[np.flatnonzero(hopeful)[splits]] = grown + 2 * np.arange(splits.sum())
+            row, tree = row[splits.repeat(sizes)], tree[splits].repeat(2)
+            sizes = np.column_stack([left_sizes, sizes - left_sizes])[splits].ravel()
         return Trees(*map(np.concatenate, zip(*levels)))
 
-    def _best_splits(self, row, sizes, tree, features, pull, weights, min_leaf):
-        """Gain, feature and threshold of each node's best split; ``row`` lists their rows in turn."""
-        row_mask = (1 << self._bits) - 1
+    def _sorted_keys(self, sizes: np.ndarray, row: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Keys of (node, rank, row) bits, sorted to order every node's rows by each of its features."""
         key_type = np.int32 if len(sizes) << 2 * self._bits < 1 << 31 else np.int64
-        node = np.repeat(np.arange(len(sizes), dtype=key_type), sizes)
-        # One sort of (node, rank, row) keys orders the rows of every node by each of its features.
-        cells = np.repeat(features.T * len(self._x), sizes, axis=1)
-        cells += row
-        keys = self._rank_and_row.astype(key_type).take(cells)
-        keys |= node << 2 * self._bits
+        table = self._rank_and_row.astype(key_type)
+        if len(features) == 1:
+            keys = table[features[0]].take(row, axis=1)
+        else:
+            keys = table.take((features.T * len(self._x)).repeat(sizes, axis=1) + row)
+        keys |= (np.arange(len(sizes), dtype=key_type) << 2 * self._bits).repeat(sizes)
         keys.sort(axis=1)
-        np.add(keys & row_mask, np.repeat(tree * len(self._x), sizes), out=cells)
-
-        starts = np.cumsum(sizes) - sizes
-        on_left = np.arange(1, len(row) + 1) - np.repeat(starts, sizes)
-        on_right = np.repeat(sizes, sizes) - on_left
+        return keys
+
+    def _best_splits(self, tree, sizes, row, features, pull, weights, min_leaf) -> tuple[np.ndarray, ...]:
+        """Each node's best gain, feature, threshold and left size; and the rows, left ones first."""
+        keys, row_mask = self._sorted_keys(sizes, row, features), (1 << self._bits) - 1
+        cells = (keys & row_mask) + (tree * len(self._x)).repeat(sizes)
+        starts, places = sizes.cumsum() - sizes, np.arange(len(row))
+        on_left = places + 1 - starts.repeat(sizes)
+        on_right = sizes.repeat(sizes) - on_left
         allowed = np.minimum(on_left, on_right) >= min_leaf
         if weights.dtype != bool:
-            drawn = weights.take(cells).cumsum(axis=1, dtype=float)
+            drawn = weights.take(cells).cumsum(axis=1)
             through = drawn[0, starts + sizes - 1]
-            on_left = drawn - np.repeat(np.append(0, through[:-1]), sizes)
-            on_right = np.repeat(through, sizes) - drawn
+            on_left, on_right = drawn - np.append(0, through[:-1]).repeat(sizes), through.repeat(sizes) - drawn
         # A node's residuals add up to zero, so one running sum starts afresh at every node.
-        gains = pull.take(cells).cumsum(axis=1)
-        gains *= gains
-        gains *= allowed * (1 / on_left + 1 / np.maximum(on_right, 1))
-        gains[:, :-1] *= (keys[:, :-1] ^ keys[:, 1:]) > row_mask
+        gains = pull.take(cells)
+        np.square(gains.cumsum(axis=1, out=gains), out=gains)
+        gains *= allowed * (on_left + on_right) / np.maximum(on_left * on_right, 1)
+        # Rows with the same value cannot be parted.
+        gains.ravel()[:-1] *= (keys.ravel()[:-1] ^ keys.ravel()[1:]) > row_mask
 
         by_place = gains.max(axis=0)
         gain = np.maximum.reduceat(by_place, starts)
-        peaks = np.flatnonzero(by_place == np.repeat(gain, sizes))
-        place = peaks[np.searchsorted(peaks, starts)]
-        choice = gains[:, place].argmax(axis=0)
-        feature = features[np.arange(len(sizes)), choice]
-        lower, upper = (self._x[keys[choice, at] & row_mask, feature] for at in (place, place + 1))
+        # Small nodes tie often. The first split wins, not the one that rounding happens to favour.
+        peaks = np.flatnonzero(by_place >= (gain * _TIE).repeat(sizes))
+        place = peaks[peaks.searchsorted(starts)]
+        choice = (gains.take(place, axis=1) >= gain * _TIE).argmax(axis=0)
+        feature = np.take_along_axis(features, choice[:, None], axis=1)[:, 0]
+        row = keys.take((choice * len(row)).repeat(sizes) + places) & row_mask
+        lower, upper = self._x[row[place], feature], self._x[row[place + 1], feature]
         middle = lower / 2 + upper / 2
-        return gain, feature, np.where(middle < upper, middle, lower)
+        return gain, feature, np.where(middle < upper, middle, lower), place + 1 - starts, row
 
 
 def draw_subsets(rng: np.random.Generator, count: int, population: int, size: int) -> np.ndarray:

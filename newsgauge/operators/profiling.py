@@ -1,20 +1,20 @@
 """Exact column profiles. Values are counted before the shuffle, so frequent ones cost nothing extra."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations_with_replacement, product
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched, combinations_with_replacement, product
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.functions.arrays import constant_array
 from newsgauge.functions.measures import zero_if_tiny
 from newsgauge.functions.parsing import text_or_null
 from newsgauge.operators.sequences import total_before
 from newsgauge.operators.sizing import checkpointed, small_frame
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
+_COLUMNS_PER_SCAN = 8
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,9 +44,11 @@ def null_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 def null_and_distinct_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``null_counts`` for columns of any type, with exact ``distinct_values``; missing is one value."""
     texts = frame.selectExpr(*(f"nullif(CAST(`{name}` AS string), '') AS `{name}`" for name in columns))
+    # Each scan reads only its own columns, so more tasks share the work and each counts fewer values.
+    counts = reduce(DataFrame.union, (value_counts(texts, names) for names in batched(columns, _COLUMNS_PER_SCAN)))
     rows = F.zeroifnull("value_count")
     profile = (
-        _one_row_per_column(value_counts(texts, columns), columns)
+        _one_row_per_column(counts, columns)
         .groupBy("column_name")
         .agg(
             F.sum(rows).alias("total_rows"),
@@ -154,7 +156,7 @@ def histograms(frame: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     own_bin = F.least(F.floor((F.col("value") - low) * count / span), count - 1).cast("int")
     # One row per histogram.
     filled = counts.join(F.broadcast(scales), "column_name").withColumn("bin_no", own_bin).drop("value")
-    empty = scales.select("*", F.explode(F.sequence(F.lit(0), count - 1)).alias("bin_no"), F.lit(0).alias("value_count"))
+    empty = scales.withColumn("bin_no", F.explode(F.sequence(F.lit(0), count - 1))).withColumn("value_count", F.lit(0))
     return (
         filled.unionByName(empty)
         .groupBy(
@@ -170,18 +172,17 @@ def histograms(frame: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 def flag_counts(flags: DataFrame) -> DataFrame:
     """``one_rows``, ``zero_rows`` and ``null_rows`` for every column of a very wide 0/1 table.
 
-    Thousands of aggregate expressions are too many for code generation, so each task sums its Arrow
-    batches column by column and Spark adds up those sums.
+    Thousands of aggregate expressions are too many for generated code, so the few cells that are
+    not 0 become rows and are counted as such.
     """
-    names, totals = flags.columns, ("one_rows", "zero_rows", "null_rows")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ones = np.array([pc.sum(column, min_count=0).as_py() for column in batch.columns], np.int64)
-            nulls = np.array([column.null_count for column in batch.columns], np.int64)
-            columns = [pa.array(names, pa.string()), ones, len(batch) - ones - nulls, nulls]
-            yield pa.record_batch(columns, names=["column_name", *totals])
-
-    partial = flags.mapInArrow(count, ", ".join(["column_name string", *(f"{name} bigint" for name in totals)]))
-    columns = _one_row_per_column(partial, names).groupBy("column_name")
-    return columns.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in totals))
+    names = flags.columns
+    cells = flags.selectExpr(f"posexplode(array({', '.join(f'`{name}`' for name in names)})) AS (place, flag)")
+    not_zero = cells.where("NOT flag <=> 0")
+    marks = not_zero.groupBy("place").agg(F.count("flag").alias("ones"), F.count("*").alias("marks"))
+    named = marks.withColumn("column_name", constant_array(names, "string")[F.col("place")])
+    ones, marked = F.zeroifnull(F.sum("ones")), F.zeroifnull(F.sum("marks"))
+    return (
+        _one_row_per_column(named, names)
+        .groupBy("column_name")
+        .agg(ones.alias("one_rows"), (flags.count() - marked).alias("zero_rows"), (marked - ones).alias("null_rows"))
+    )

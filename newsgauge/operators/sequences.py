@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from newsgauge.functions.arrays import constant_array
 from newsgauge.operators.sizing import broadcast_summary, cached, checkpointed
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
@@ -31,7 +32,7 @@ def _range_offsets(ranges: DataFrame, amount: Column) -> tuple[Column, int]:
     """The total of ``amount`` before a row's range, and over all ranges."""
     totals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
     offsets = [0, *accumulate(totals.get(number, 0) for number in range(max(totals, default=0) + 1))]
-    return F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col("_range")], offsets[-1]
+    return constant_array(offsets, "bigint")[F.col("_range")], offsets[-1]
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
@@ -45,7 +46,7 @@ def number_within_groups(frame: DataFrame, key: str, order: Sequence[Column | st
     """The rows of each non-null ``key`` numbered from 1, for groups that may be too large for a task."""
     numbered, _ = number_rows(frame, [key, *order], name)
     firsts = broadcast_summary(numbered.groupBy(key).agg(F.min(name).alias("_first")))
-    return numbered.join(firsts, key).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
+    return numbered.join(firsts, key).select(*frame.columns, (F.col(name) - F.col("_first") + 1).alias(name))
 
 
 def total_before(frame: DataFrame, order: Sequence[Column | str], amount: str, name: str) -> DataFrame:

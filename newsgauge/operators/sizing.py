@@ -20,6 +20,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of all that the frame reads. Unlike the estimate, joins do not inflate it."""
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(number).computeStats().sizeInBytes())) for number in range(sources.size()))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a frame. By way of Arrow, it has a known size and needs no Python task to read."""
     fields = StructType.fromDDL(schema)

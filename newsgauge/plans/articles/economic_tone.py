@@ -55,7 +55,8 @@ def predict_daily_tone(daily: DataFrame, seed: int = SEED) -> DataFrame:
     lowest, highest = F.min(draw).over(whole_series()), F.max(draw).over(whole_series())
     trains = (draw == lowest) | (draw < F.least(highest, F.lit(TRAIN_SHARE)))
     rows = longer_than(daily_tone_features(daily), 1).withColumnRenamed("economic_tone", "y_real")
-    return predict_per_country(rows.withColumn("split", F.when(trains, "train").otherwise("test")), DAY, FEATURES, TONE_FOREST, seed)
+    split = F.when(trains, "train").otherwise("test")
+    return predict_per_country(rows.withColumn("split", split), DAY, FEATURES, TONE_FOREST, seed)
 
 
 def publish_tone_predictions(

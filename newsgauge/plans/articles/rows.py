@@ -55,7 +55,7 @@ def calm_articles(articles: DataFrame, after: date = ARTICLES_AFTER) -> DataFram
 
 def themed_articles(articles: DataFrame, after: date = ARTICLES_AFTER) -> DataFrame:
     """The recent articles that have both themes and a tone."""
-    return recent_articles(articles.where(has_text("themes") & has_text("tone")), after)
+    return recent_articles(articles.where(has_text("themes", "tone")), after)
 
 
 def articles_parsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ FROM first_load FULL JOIN second_load USING (theme)
 THEME_TOKENS = f"""
 WITH themes AS (
     SELECT theme, [word FOR word IN string_split(theme, '_') IF word <> ''] AS words,
-           list_concat((SELECT list(word) FROM stop_words), ['tax', 'general', 'wb', 'epu', 'uspec', 'crisislex']) AS stops
+           list_concat((SELECT list(word) FROM stop_words),
+                       ['tax', 'general', 'wb', 'epu', 'uspec', 'crisislex']) AS stops
     FROM ({THEME_FREQUENCY}) WHERE theme <> '')
 SELECT theme, [word FOR word IN words IF NOT list_contains(stops, lower(word))] AS tokens,
        len([word FOR word IN words IF list_contains(stops, lower(word))])::INTEGER AS removed
@@ -113,7 +114,9 @@ LEFT JOIN (SELECT * FROM theme_labels WHERE theme <> '') USING (theme)
 GROUP BY article, article_date, country, tone_avg
 """
 
-LABELLED_ARTICLES_WITHOUT_IDS = f"SELECT * FROM ({CALM_LABEL_LISTS}) WHERE country IN (SELECT country FROM ({TOP_COUNTRIES}))"
+LABELLED_ARTICLES_WITHOUT_IDS = f"""
+SELECT * FROM ({CALM_LABEL_LISTS}) WHERE country IN (SELECT country FROM ({TOP_COUNTRIES}))
+"""
 
 
 def _share(label: str) -> str:

@@ -43,7 +43,11 @@ def theme_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def theme_counts_database(
-    spark: SparkSession, data_dir: str, database: Database | None = None, table: str = "theme_counts", more_than: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    table: str = "theme_counts",
+    more_than: int = 100,
 ) -> DataFrame:
     """Replace a database table with all theme counts, and read back the frequent themes.
 
@@ -73,7 +77,7 @@ def approx_distinct_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     scan. Theta sketches depend on the set of values alone, not on their order or repeats.
     """
     located = recent_articles(read_input(spark, data_dir, "news_articles")).where(has_text("country"))
-    mentions = located.select("country", F.trunc("article_date", "month").alias("month"), "theme_list", "event_ids").select(
+    mentions = located.withColumn("month", F.trunc("article_date", "month")).select(
         "country", "month", F.posexplode_outer(F.arrays_zip("theme_list", "event_ids")).alias("place", "item")
     )
     months = mentions.groupBy("country", "month").agg(

@@ -4,16 +4,16 @@ An article names a handful of the thousand themes, so the silver table keeps its
 vector, ready for Spark ML. The wide table, a column per theme, is for tools that need columns.
 """
 
-import hashlib
+import re
 from collections.abc import Sequence
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from newsgauge.functions.arrays import set_positions
 from newsgauge.functions.calendar import start_of_day
 from newsgauge.functions.parsing import has_text
 from newsgauge.operators.profiling import flag_counts
@@ -26,6 +26,7 @@ from newsgauge.sources.storage import new_work_folder
 
 VOCABULARY_SIZE = 1000
 _ARTICLE_COLUMNS = ("article_date", "themes", "tone")
+_FLAG_PREFIX = "flag_"
 
 
 def vocabulary_of(counts: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
@@ -48,23 +49,29 @@ def flag_themes(flagged: DataFrame) -> list[str]:
 
 
 def flag_column(theme: str) -> str:
-    """A theme's column in the wide table.
+    """A theme's column in the wide table, the same in every load.
 
-    Column names ignore case and reject some characters, so the name is a digest, the same in every
-    load, and the theme itself stands in the column's metadata.
+    Column names ignore case, so all but capitals, digits and underscores is percent-encoded.
     """
-    return f"flag_{hashlib.sha256(theme.encode()).hexdigest()[:20]}"
+    return _FLAG_PREFIX + re.sub(rb"[^A-Z0-9_]", lambda byte: b"%%%02X" % ord(byte[0]), theme.encode()).decode()
+
+
+def column_theme(column: str) -> str:
+    """The theme that a column of the wide table stands for."""
+    return unquote(column.removeprefix(_FLAG_PREFIX))
 
 
 def widen_flags(flagged: DataFrame) -> DataFrame:
     """A flag table with its vector spread into one 0/1 column per theme."""
     themes = flag_themes(flagged)
-    schema = StructType([flagged.schema[name] for name in _ARTICLE_COLUMNS])
-    for theme in themes:
-        schema.add(flag_column(theme), "byte", metadata={"theme": theme})
-    columns = (f"CAST(dense[{place}] AS tinyint) AS {flag_column(theme)}" for place, theme in enumerate(themes))
-    dense = flagged.withColumn("dense", vector_to_array(F.col("flags"), "float32"))
-    return dense.selectExpr(*_ARTICLE_COLUMNS, *columns).to(schema)
+    # Packed into words first, each flag costs one bit test, which keeps the generated code small.
+    words = (
+        f"zeroifnull(aggregate(places, 0L, (word, p) -> IF(p div 64 = {n}, word | shiftleft(1L, p), word))) AS word{n}"
+        for n in range(len(themes) // 64 + 1)
+    )
+    columns = (f"getbit(word{p // 64}, {p % 64}) AS `{flag_column(theme)}`" for p, theme in enumerate(themes))
+    packed = flagged.withColumn("places", set_positions("flags")).selectExpr(*_ARTICLE_COLUMNS, *words)
+    return packed.selectExpr(*_ARTICLE_COLUMNS, *columns)
 
 
 def build_theme_silver(
@@ -100,7 +107,7 @@ def theme_silver_of_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def articles_theme_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver flag table, and return its articles with the ranks of their flagged themes."""
-    ranks = F.transform(F.unwrap_udt("flags")["indices"], lambda place: place + 1)
+    ranks = F.transform(set_positions("flags"), lambda place: place + 1)
     return theme_silver_of_feed(spark, data_dir).select("article_date", "tone", ranks.alias("flag_ranks"))
 
 

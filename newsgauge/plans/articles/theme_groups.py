@@ -2,10 +2,11 @@
 
 from itertools import permutations
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.functions.arrays import sparse_vector
 from newsgauge.functions.parsing import has_text
 from newsgauge.functions.text import pieces
 from newsgauge.models.clustering import with_clusters
@@ -53,7 +54,8 @@ def learn_label_map(
     """
     themes = with_tokens(read_table(spark, counts_path).where(has_text("theme")), spark.read.parquet(stop_words_path))
     embedded = learn_embeddings(themes, "tokens", seed).sentences
-    clustered = checkpointed(with_clusters(embedded, F.col("embedding"), len(THEME_LABELS), seed=seed).drop("embedding"))
+    grouped = with_clusters(embedded, array_to_vector(F.col("embedding")), len(THEME_LABELS), starts=3, seed=seed)
+    clustered = checkpointed(grouped.drop("embedding"))
     named = clustered.withColumn("cluster_name", cluster_names(clustered, spark.read.parquet(known_labels_path)))
     replace_table(word_counts(named, "cluster_name", "tokens"), words_path)
     return replace_table(named.select("theme", "occurrences", "cluster_name"), labels_path)
@@ -61,15 +63,19 @@ def learn_label_map(
 
 def cluster_by_weights(themes: DataFrame, weights: DataFrame, clusters: int = 10, seed: int = SEED) -> DataFrame:
     """Each theme's k-means cluster by TF-IDF ``weights``, and its squared distance to the cluster's mean."""
-    sparse = F.udf(lambda entries: SparseVector(MAX_TERMS, entries), VectorUDT())
-    entries = checkpointed(themes.join(weights, "theme", "left").select("theme", "term_no", "weight"))
-    entry = F.when(F.col("term_no").isNotNull(), F.struct(F.col("term_no") - 1, "weight"))
-    vectors = checkpointed(entries.groupBy("theme").agg(sparse(F.collect_list(entry)).alias("vector")))
-    assigned = with_clusters(vectors, F.col("vector"), clusters, starts=10, max_iterations=500, seed=seed).drop("vector")
+    entry = F.when(F.col("term_no").isNotNull(), F.struct((F.col("term_no") - 1).alias("term_no"), "weight"))
+    listed = themes.join(weights, "theme", "left").groupBy("theme").agg(F.collect_list(entry).alias("entries"))
+    entries = F.sort_array("entries")
+    vectors = checkpointed(listed.withColumn("vector", sparse_vector(MAX_TERMS, entries["term_no"], entries["weight"])))
+    assigned = with_clusters(vectors, F.col("vector"), clusters, starts=10, max_iterations=500, tolerance=0, seed=seed)
+    return _with_distance_to_mean(checkpointed(assigned.drop("vector")))
 
+
+def _with_distance_to_mean(assigned: DataFrame) -> DataFrame:
+    """|x - m|^2 is |m|^2 plus x(x - 2m) summed over the theme's own terms, so vectors stay sparse."""
     # At most a row per cluster, and then one per cluster and kept term.
     sizes = F.broadcast(assigned.groupBy("cluster_id").agg(F.count("*").alias("size")))
-    members = checkpointed(entries.join(assigned, "theme").join(sizes, "cluster_id"))
+    members = assigned.select("theme", "cluster_id", F.inline_outer("entries")).join(sizes, "cluster_id")
     means = members.groupBy("cluster_id", "term_no").agg(F.sum(F.col("weight") / F.col("size")).alias("mean"))
     lengths = means.groupBy("cluster_id").agg(F.zeroifnull(F.sum(F.col("mean") ** 2)).alias("mean_squared"))
     own_part = F.zeroifnull(F.sum(F.col("weight") * (F.col("weight") - 2 * F.col("mean"))))
@@ -109,7 +115,7 @@ def theme_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def theme_embedding_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
     """Themes in five clusters of their learned vectors, each with its size and five commonest words."""
-    clustered = with_clusters(_embedded_themes(spark, data_dir), F.col("embedding"), clusters)
+    clustered = with_clusters(_embedded_themes(spark, data_dir), array_to_vector(F.col("embedding")), clusters)
     members = checkpointed(clustered.select("theme", "cluster_id"))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     ranked = top_words(members, "cluster_id", pieces("theme", "_"), 5).groupBy("cluster_id")
@@ -127,6 +133,7 @@ def theme_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_tfidf_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Themes in ten clusters by the TF-IDF weights of their words; the clusters' sizes are logged."""
     themes = checkpointed(themes_of_feed(spark, data_dir).select("theme"))
-    clustered = checkpointed(cluster_by_weights(themes, theme_weights(themes, read_input(spark, data_dir, "stop_words"))))
+    weights = theme_weights(themes, read_input(spark, data_dir, "stop_words"))
+    clustered = checkpointed(cluster_by_weights(themes, weights))
     log_rows("sizes of the theme clusters", clustered.groupBy("cluster_id").count().orderBy("cluster_id"))
     return clustered

@@ -1,12 +1,12 @@
 """Which themes explain an article's negative tone, by a random forest over the theme flags."""
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.functions.arrays import set_positions
 from newsgauge.functions.parsing import read_number
 from newsgauge.functions.text import piece
-from newsgauge.models.pooled_forest import fit_forest
+from newsgauge.models.flag_forest import fit_flag_forest, training_rows
 from newsgauge.operators.metrics import score_aggregates
 from newsgauge.operators.sizing import small_frame
 from newsgauge.plans.articles.rows import TONE_PARTS
@@ -14,75 +14,58 @@ from newsgauge.plans.articles.theme_flags import flag_themes, theme_silver_of_fe
 from newsgauge.reporting import log_rows
 from newsgauge.settings import SEED
 
-_TREES = 100
-_MAX_DEPTH = 5
-
 
 def _scored(flagged: DataFrame) -> DataFrame:
     negative = read_number(piece("tone", ",", TONE_PARTS.index("tone_negative")))
-    return flagged.select("flags", negative.alias("y_real")).dropna(subset="y_real")
+    rows = flagged.select(set_positions("flags").alias("flags"), negative.alias("y_real"))
+    return training_rows(rows.dropna(subset="y_real"))
 
 
 def _by_flag(scored: DataFrame) -> DataFrame:
-    """Per ``flag_no`` that is ever set: its ``articles`` and their ``flagged_mean`` score."""
-    raised = scored.select(F.explode(F.unwrap_udt("flags")["indices"]).alias("flag_no"), "y_real")
-    return raised.groupBy("flag_no").agg(F.count("*").alias("articles"), F.avg("y_real").alias("flagged_mean"))
-
-
-def fit_theme_forest(flagged: DataFrame, seed: int = SEED) -> RandomForestRegressionModel | None:
-    """The forest of negative tone on flags, over all articles of a flag table that have that score."""
-    return fit_forest(_scored(flagged), "flags", _TREES, _MAX_DEPTH, seed)
+    """Per ``flag`` that is ever set: its ``articles`` and their ``flagged_mean`` score."""
+    raised = scored.select(F.explode("flags").alias("flag"), "y_real")
+    return raised.groupBy("flag").agg(F.count("*").alias("articles"), F.avg("y_real").alias("flagged_mean"))
 
 
-def rank_themes(flagged: DataFrame, forest: RandomForestRegressionModel | None) -> DataFrame:
-    """Each flagged theme with its articles and its share of the forest's reduction in error."""
-    themes = flag_themes(flagged)
-    shares = forest.featureImportances.toArray().tolist() if forest else [0.0] * len(themes)
+def rank_themes(flagged: DataFrame, seed: int = SEED) -> DataFrame:
+    """Each theme of a flag table with its scored articles and its share of the forest's error reduction."""
+    themes, scored = flag_themes(flagged), _scored(flagged)
+    shares = fit_flag_forest(scored, seed=seed).importances(len(themes))
     order = sorted(range(len(themes)), key=lambda flag: (-shares[flag], themes[flag]))
     ranking = small_frame(
         flagged.sparkSession,
         [(flag, themes[flag], shares[flag], rank) for rank, flag in enumerate(order, 1)],
-        "flag_no int, theme string, importance double, importance_rank int",
+        "flag int, theme string, importance double, importance_rank int",
     )
-    return ranking.join(_by_flag(_scored(flagged)), "flag_no", "left").select(
+    return ranking.join(_by_flag(scored), "flag", "left").select(
         "theme", F.zeroifnull("articles").alias("articles"), "importance", "importance_rank"
     )
 
 
-def assess_theme_forest(flagged: DataFrame, forest: RandomForestRegressionModel | None) -> DataFrame:
+def assess_theme_forest(flagged: DataFrame, seed: int = SEED) -> DataFrame:
     """One row with the forest's errors on its own rows, beside the R2 of the best single flag."""
-    scored = _scored(flagged)
-    predicted = forest.transform(scored) if forest else scored.withColumn("y_pred", F.col("y_real"))
-    scores = score_aggregates()
-    summary = predicted.agg(
+    scored, scores = _scored(flagged), score_aggregates()
+    rows, mean = scored.agg(F.count("*"), F.avg("y_real")).first()
+    # The variance that a 0/1 flag explains follows from the mean of the rows that set it.
+    odds = F.try_divide(F.col("articles"), rows - F.col("articles"))
+    explained = _by_flag(scored).agg(F.zeroifnull(F.max(odds * (F.col("flagged_mean") - F.lit(mean)) ** 2))).scalar()
+    summary = fit_flag_forest(scored, seed=seed).predict(scored).agg(
         F.count("*").alias("row_count"),
         F.avg("y_real").alias("score_mean"),
         F.var_pop("y_real").alias("score_variance"),
         *(scores[name].alias(name) for name in ("rmse", "mae", "r2")),
     )
-    rows, mean, variance, rmse, mae, r2 = summary.first()
-    best_single = None
-    if r2 is not None:
-        # The squared correlation of a 0/1 flag with the score follows from the flagged rows' mean.
-        odds = F.try_divide(F.col("articles"), rows - F.col("articles"))
-        (best_single,) = _by_flag(scored).agg(F.zeroifnull(F.max(odds * (F.col("flagged_mean") - mean) ** 2 / variance))).first()
-    return small_frame(
-        flagged.sparkSession,
-        [(rows, mean, variance, best_single, rmse, mae, r2)],
-        "row_count bigint, score_mean double, score_variance double, best_single_r2 double, "
-        "rmse double, mae double, r2 double",
-    )
+    best_single = F.when(F.col("r2").isNotNull(), F.try_divide(explained, "score_variance")).alias("best_single_r2")
+    return summary.select("row_count", "score_mean", "score_variance", best_single, "rmse", "mae", "r2")
 
 
 def theme_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 most frequent themes ranked by how much they explain negative tone."""
-    flagged = theme_silver_of_feed(spark, data_dir)
-    ranking = rank_themes(flagged, fit_theme_forest(flagged))
+    ranking = rank_themes(theme_silver_of_feed(spark, data_dir))
     log_rows("the ten most important themes", ranking.drop("articles").orderBy("importance_rank").limit(10))
     return ranking
 
 
 def theme_model_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well theme flags explain negative tone: the theme forest's RMSE, MAE and R2."""
-    flagged = theme_silver_of_feed(spark, data_dir)
-    return assess_theme_forest(flagged, fit_theme_forest(flagged))
+    return assess_theme_forest(theme_silver_of_feed(spark, data_dir))

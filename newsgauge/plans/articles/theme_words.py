@@ -25,17 +25,20 @@ def with_tokens(themes: DataFrame, stop_words: DataFrame) -> DataFrame:
     marked = words.join(stops, F.lower("word") == F.col("stop_word"), "left")
     stopped = F.col("stop_word").isNotNull() | F.lower("word").isin([word.lower() for word in TAXONOMY_WORDS])
     kept = F.sort_array(F.collect_list(F.when(~stopped, F.struct("place", "word"))))
-    return marked.groupBy(themes.columns).agg(kept["word"].alias("tokens"), F.count_if(stopped).cast("int").alias("removed"))
+    removed = F.count_if(stopped).cast("int")
+    return marked.groupBy(themes.columns).agg(kept["word"].alias("tokens"), removed.alias("removed"))
 
 
 def word_counts(themes: DataFrame, group: str, words: Column | str) -> DataFrame:
     """Per ``group`` of themes, the ``word_count`` of every ``word`` in their lists of ``words``."""
-    return themes.select(group, F.explode(words).alias("word")).groupBy(group, "word").agg(F.count("*").alias("word_count"))
+    uses = themes.select(group, F.explode(words).alias("word"))
+    return uses.groupBy(group, "word").agg(F.count("*").alias("word_count"))
 
 
 def top_words(themes: DataFrame, group: str, words: Column | str, count: int) -> DataFrame:
     """The ``count`` most frequent of each group's ``word_counts``, numbered in ``word_rank``."""
-    return top_rows_per_group(word_counts(themes, group, words), [group], [F.desc("word_count"), "word"], count, "word_rank")
+    counts = word_counts(themes, group, words)
+    return top_rows_per_group(counts, [group], [F.desc("word_count"), "word"], count, "word_rank")
 
 
 def theme_weights(themes: DataFrame, stop_words: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
@@ -51,7 +54,8 @@ def theme_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most common words in the themes of each stored label."""
-    labelled = theme_tokens(spark, data_dir).join(broadcast_if_small(read_input(spark, data_dir, "theme_labels")), "theme")
+    labels = broadcast_if_small(read_input(spark, data_dir, "theme_labels"))
+    labelled = theme_tokens(spark, data_dir).join(labels, "theme")
     return top_words(labelled, "cluster_name", "tokens", 10)
 
 

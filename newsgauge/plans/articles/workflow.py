@@ -34,7 +34,8 @@ def run_article_branch(
         f"{run_folder}/{name}" for name in ("counts", "flags", "labels", "words", "labelled", "predictions", "report")
     )
     stages = Stages(spark, run_folder)
-    stages.run(build_theme_silver, {"counts_path": counts, "flags_path": flags}, articles_path=articles_path, after=after)
+    feed = {"articles_path": articles_path, "after": after}
+    stages.run(build_theme_silver, {"counts_path": counts, "flags_path": flags}, **feed)
     stages.run(
         learn_label_map,
         {"labels_path": labels, "words_path": words},
@@ -43,11 +44,12 @@ def run_article_branch(
         known_labels_path=known_labels_path,
         seed=seed,
     )
+    stages.run(build_labelled_articles, {"labelled_path": labelled}, labels_path=labels, **feed)
     stages.run(
-        build_labelled_articles, {"labelled_path": labelled}, articles_path=articles_path, labels_path=labels, after=after
-    )
-    stages.run(
-        publish_tone_predictions, {"predictions_path": predictions, "report_path": report}, labelled_path=labelled, seed=seed
+        publish_tone_predictions,
+        {"predictions_path": predictions, "report_path": report},
+        labelled_path=labelled,
+        seed=seed,
     )
 
     coverage = (

@@ -50,7 +50,8 @@ def event_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_description_tfidf(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Write a TF-IDF vector for every described event, and return the weights per code and term."""
     events = complete_events(read_input(spark, data_dir, "news_events"))
-    events, codes = checkpointed(events.select("globaleventid", "eventcode")), read_input(spark, data_dir, "event_codes")
+    events = checkpointed(events.select("globaleventid", "eventcode"))
+    codes = read_input(spark, data_dir, "event_codes")
     weights = checkpointed(description_weights(events, codes, read_input(spark, data_dir, "stop_words")))
     replace_table(event_vectors(events, codes, weights), vectors_path or new_work_folder(spark, "event-vectors"))
     return weights

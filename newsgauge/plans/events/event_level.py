@@ -54,13 +54,13 @@ def sequence_features(complete: DataFrame) -> DataFrame:
 
 
 def predict_event_scores(features: DataFrame, trees: int = 100, max_depth: int = 6, seed: int = SEED) -> DataFrame:
-    """Add ``y_real`` and ``y_pred`` from one forest over all train events.
+    """Add ``y_real`` and ``y_pred`` from one forest over all train events; no rows if none train.
 
     The event code enters as the mean train score of its kind, so odd and unseen codes need no care.
     """
     rows = checkpointed(features.withColumnRenamed("goldsteinscale", "y_real"))
     encoded = with_target_mean(rows, "eventcode", "eventcode_mean").withColumns(calendar_parts("event_date"))
-    return predict_pooled(encoded, _MODEL_FEATURES, trees, max_depth, seed)
+    return predict_pooled(encoded, _MODEL_FEATURES, trees, max_depth, seed).dropna(subset="y_pred")
 
 
 def event_row_features(spark: SparkSession, data_dir: str) -> DataFrame:

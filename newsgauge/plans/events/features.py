@@ -56,14 +56,19 @@ def _as_inputs(rows: DataFrame) -> DataFrame:
 def tail_inputs(features: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Lay the lags of each country's last ``horizon`` rows onto the coming days, in order.
 
-    Lags are taken afresh over the feature rows alone; where they reach back too far, the first
-    one that exists stands in.
+    Lags are taken afresh over the feature rows alone. Where a lag, or a long horizon, reaches back
+    too far, the first one that exists stands in.
     """
-    lagged = longer_than(features, max(LONGEST_LAG, horizon - 1)).withColumns(_history_features())
+    lagged = longer_than(features, LONGEST_LAG).withColumns(_history_features())
+    own_step = horizon - F.col("rows_left")
     filled = with_rows_left(lagged, DAY).withColumns(
-        {"last_day": F.max(DAY).over(whole_series()), **{name: backfill(name, DAY) for name in HISTORY_FEATURES}}
+        {
+            "last_day": F.max(DAY).over(whole_series()),
+            "first_step": F.when(F.col(DAY) == F.min(DAY).over(whole_series()), 1).otherwise(own_step),
+            **{name: backfill(name, DAY) for name in HISTORY_FEATURES},
+        }
     )
-    steps = filled.withColumn("step_no", horizon - F.col("rows_left")).where("step_no >= 1")
+    steps = filled.where(own_step >= 1).withColumn("step_no", F.explode(F.sequence("first_step", own_step)))
     return _as_inputs(steps.withColumn(DAY, F.date_add("last_day", "step_no")))
 
 
@@ -90,7 +95,8 @@ def recursive_inputs(features: DataFrame, horizon: int = HORIZON_DAYS) -> DataFr
         "goldstein_lag30": rolling_mean("goldstein_wa", order, LONGEST_LAG, partial=True),
         "tone_lag1": F.col("tone_wa"),
     }
-    steps = extend_last_row(features.withColumns({f"later_{name}": value for name, value in later.items()}), DAY, horizon)
+    both = features.withColumns({f"later_{name}": value for name, value in later.items()})
+    steps = extend_last_row(both, DAY, horizon)
     chosen = {name: F.when(F.col("step_no") == 1, F.col(name)).otherwise(F.col(f"later_{name}")) for name in later}
     return _as_inputs(steps.withColumns(chosen))
 

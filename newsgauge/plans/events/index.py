@@ -45,7 +45,7 @@ def slim_events(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def index_sums() -> list[Column]:
     """The aggregates over slim events from which ``index_values`` follow."""
     mentions = F.col("nummentions")
-    sums = (F.count("*"), F.sum(mentions), F.sum(F.col("goldsteinscale") * mentions), F.sum(F.col("avgtone") * mentions))
+    sums = (F.count("*"), F.sum(mentions), *(F.sum(F.col(name) * mentions) for name in ("goldsteinscale", "avgtone")))
     return [column.alias(name) for name, column in zip(_SUMS, sums)]
 
 

@@ -98,15 +98,19 @@ def calendar_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFram
     return compare_encodings(goldstein_features(spark, data_dir))
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_grid_search(
+    spark: SparkSession, data_dir: str, grid: ForestGrid = ForestGrid(), country: str | None = None
+) -> DataFrame:
     """The cross-validated errors of 1,260 forest settings; the winners' test scores are logged."""
-    search = tune_forest(goldstein_features(spark, data_dir))
+    search = tune_forest(goldstein_features(spark, data_dir), grid, country)
     log_rows("test scores of the best forests", search.winners)
     return search.settings
 
 
-def boosting_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_grid_search(
+    spark: SparkSession, data_dir: str, grid: BoostingGrid = BoostingGrid(), country: str | None = None
+) -> DataFrame:
     """The cross-validated error of 1,728 boosting settings; the winner's test scores are logged."""
-    search = tune_boosting(goldstein_features(spark, data_dir))
+    search = tune_boosting(goldstein_features(spark, data_dir), grid, country)
     log_rows("test scores of the best boosted trees", search.winners)
     return search.settings.drop("cv_mse")

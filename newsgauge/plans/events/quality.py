@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import has_text, read_date, read_month, read_number, read_whole_number
 from newsgauge.operators.profiling import null_and_distinct_counts
-from newsgauge.operators.sizing import checkpointed, spread_if_small
+from newsgauge.operators.sizing import checkpointed
 from newsgauge.sources.lake import input_path, read_input, replace_table
 from newsgauge.sources.schemas import COORDINATE_COLUMNS, EVENT_COLUMNS, PLACES, require_columns
 from newsgauge.sources.storage import new_work_folder
@@ -31,7 +31,7 @@ def build_typed_events(spark: SparkSession, events_path: str, typed_path: str) -
     """
     events, raw = spark.read.parquet(events_path), Observation()
     require_columns(events, EVENT_COLUMNS, f"the event table at {events_path}")
-    watched = spread_if_small(events).observe(raw, *(F.count_if(has_text(name)).alias(name) for name in CONVERSIONS))
+    watched = events.observe(raw, *(F.count_if(has_text(name)).alias(name) for name in CONVERSIONS))
     typed = replace_table(watched.withColumns({name: read(name) for name, read in CONVERSIONS.items()}), typed_path)
 
     good = typed.agg(F.count("*").alias("total_rows"), *(F.count(name).alias(name) for name in CONVERSIONS))
@@ -70,8 +70,7 @@ def events_typed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the 58 feed columns, its share of missing values and its number of distinct ones."""
-    events = read_input(spark, data_dir, "news_events").select(*EVENT_COLUMNS)
-    return null_and_distinct_counts(spread_if_small(events), EVENT_COLUMNS)
+    return null_and_distinct_counts(read_input(spark, data_dir, "news_events"), EVENT_COLUMNS)
 
 
 def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

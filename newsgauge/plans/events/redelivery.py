@@ -18,10 +18,10 @@ _CURRENT_SCHEMA = (
 )
 
 
-def file_table(spark: SparkSession, path: str, schema: str) -> MergeTable:
+def _file_table(path: str, events: DataFrame) -> MergeTable:
     """The table of each file's latest delivery: a partition per file date, and one for odd names."""
     partition = F.when(F.col("dateadded").rlike(r"\A[0-9]{8}\z"), F.col("dateadded").try_cast("int")).otherwise(0)
-    return MergeTable(spark, path, schema, partition)
+    return MergeTable(events.sparkSession, path, events.schema.toDDL(), partition)
 
 
 def _keep_latest_deliveries(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -32,12 +32,13 @@ def _keep_latest_deliveries(stored: DataFrame, new: DataFrame) -> DataFrame:
     return both.join(winners, [*_DELIVERY_KEY, "is_stored"], "left_semi")
 
 
-def load_deliveries(deliveries: DataFrame, table_path: str) -> DataFrame:
+def load_event_deliveries(spark: SparkSession, events_path: str, table_path: str) -> DataFrame:
     """Store whole deliveries: each replaces its file unless a later one is there already.
 
     Only the partitions of the delivered files are read and written.
     """
-    table = file_table(deliveries.sparkSession, table_path, deliveries.schema.toDDL())
+    deliveries = spark.read.parquet(events_path)
+    table = _file_table(table_path, deliveries)
     table.merge(deliveries, _keep_latest_deliveries)
     return table.read()
 
@@ -74,12 +75,13 @@ def upsert_events(spark: SparkSession, events_path: str, table_path: str, batche
 
 def events_file_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every file's first delivery and then the repeats, and report what each file gained or lost."""
-    events, path = read_input(spark, data_dir, "news_events"), new_work_folder(spark, "event-files")
+    events = read_input(spark, data_dir, "news_events")
+    table = _file_table(new_work_folder(spark, "event-files"), events)
     deliveries = checkpointed(events.groupBy(_DELIVERY_KEY).count())
     firsts = broadcast_summary(deliveries.groupBy("dateadded").agg(F.min("landed_at").alias("landed_at")))
-    load_deliveries(events.join(firsts, _DELIVERY_KEY, "left_semi").select(events.columns), path)
-    stored = load_deliveries(events.join(firsts, _DELIVERY_KEY, "left_anti").select(events.columns), path)
-    return overwrite_report(events, deliveries, stored)
+    table.merge(events.join(firsts, _DELIVERY_KEY, "left_semi"), _keep_latest_deliveries)
+    table.merge(events.join(firsts, _DELIVERY_KEY, "left_anti"), _keep_latest_deliveries)
+    return overwrite_report(events, deliveries, table.read())
 
 
 def events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,14 +36,13 @@ def watched_events(events: DataFrame, watched: DataFrame, after: date = EVENTS_A
 
 def complete_events(events: DataFrame) -> DataFrame:
     """The exploration set: events whose study columns are all present and readable, typed."""
-    for name in (*STUDY_TEXTS, "monthyear", "sqldate", *STUDY_WHOLE_NUMBERS, *STUDY_NUMBERS):
-        events = events.where(has_text(name))
+    required = (*STUDY_TEXTS, "monthyear", "sqldate", *STUDY_WHOLE_NUMBERS, *STUDY_NUMBERS)
     typed = {
         "event_date": read_date("sqldate"),
         **{name: read_whole_number(name) for name in STUDY_WHOLE_NUMBERS},
         **{name: read_number(name) for name in STUDY_NUMBERS},
     }
-    readable = select_once(events, ["globaleventid", "monthyear", *STUDY_TEXTS], typed)
+    readable = select_once(events.where(has_text(*required)), ["globaleventid", "monthyear", *STUDY_TEXTS], typed)
     return readable.dropna(subset=["globaleventid", *typed]).select(
         "globaleventid",
         "event_date",

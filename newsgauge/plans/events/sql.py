@@ -63,7 +63,7 @@ WITH afresh AS (
     FROM (SELECT country, event_date, goldstein_wa, tone_wa FROM ({GOLDSTEIN_FEATURES})) {_WINDOWS}),
 filled AS (
     SELECT country, n, step_no, last_date + step_no AS forecast_date,
-           {", ".join(f"coalesce({name}, first_value({name} IGNORE NULLS) OVER whole) AS {name}" for name in _HISTORY_NAMES)}
+           {", ".join(f"coalesce({x}, first_value({x} IGNORE NULLS) OVER whole) AS {x}" for x in _HISTORY_NAMES)}
     FROM afresh {_WINDOWS})
 SELECT country, step_no, forecast_date, day(forecast_date)::INTEGER AS day_of_month,
        weekofyear(forecast_date)::INTEGER AS iso_week, month(forecast_date)::INTEGER AS month_no,
@@ -73,7 +73,8 @@ FROM filled WHERE n >= 31 AND step_no >= 1
 """
 
 INDEX_LOG_DIFFERENCES = f"""
-WITH logs AS (SELECT *, CASE WHEN goldstein_wa > 1e-9 THEN ln(goldstein_wa) END AS log_value FROM ({EVENTS_GOLD_INDEX})),
+WITH logs AS (
+    SELECT *, CASE WHEN goldstein_wa > 1e-9 THEN ln(goldstein_wa) END AS log_value FROM ({EVENTS_GOLD_INDEX})),
 changes AS (SELECT *, log_value - lag(log_value) OVER series AS log_diff FROM logs {_WINDOWS}),
 sums AS (
     SELECT *, coalesce(sum(log_diff) OVER series, 0) AS running_sum,

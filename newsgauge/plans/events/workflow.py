@@ -64,7 +64,8 @@ def run_event_branch(
         .union(read_index_export(spark, index).select("country", F.lit("index")))
         .union(read_table(spark, predictions).select("country", F.lit("prediction")))
     )
-    return rows.groupBy("country").agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in _COUNTS.items()))
+    counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in _COUNTS.items()]
+    return rows.groupBy("country").agg(*counts)
 
 
 def events_workflow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,7 +57,8 @@ def backfill_articles(spark: SparkSession, pages_path: str, downloads_path: str,
     land_members(downloads, _winning_members(chosen), landing_folder)
 
     attempts = archives.groupBy("url").agg(F.count("*").alias("attempts"), F.count("problem").alias("broken"))
-    status = F.when(F.col("download_id").isNotNull(), "landed").when(F.col("attempts") > 0, "failed").otherwise("absent")
+    without_files = F.when(F.col("attempts") > 0, "failed").otherwise("absent")
+    status = F.when(F.col("download_id").isNotNull(), "landed").otherwise(without_files)
     size = F.aggregate("members.size_bytes", F.lit(0).cast("bigint"), lambda total, part: total + part)
     report = listed.join(attempts, "url", "left").join(chosen, "url", "left")
     return report.select(
@@ -79,7 +80,8 @@ def mirror_archives(spark: SparkSession, pages_path: str, downloads_path: str, m
     """
     downloads = spark.read.parquet(downloads_path).dropna(subset="content")
     listed = checkpointed(listed_checksums(spark.read.parquet(pages_path), CSV_ARCHIVE))
-    facts = {"actual_md5": F.md5("content"), "size_bytes": F.length("content").cast("bigint"), "file_name": base_name("url")}
+    size = F.length("content").cast("bigint")
+    facts = {"actual_md5": F.md5("content"), "size_bytes": size, "file_name": base_name("url")}
     measured = _downloads_of(downloads, listed).withColumns(facts).drop("content")
     copies = checkpointed(first_per_key(measured, ["url"], latest_download_first()))
     copy_archives(downloads, first_per_key(copies, ["file_name"], latest_download_first()), mirror_folder)
@@ -90,7 +92,8 @@ def mirror_archives(spark: SparkSession, pages_path: str, downloads_path: str, m
         .when(F.col("listed_md5") == F.col("actual_md5"), "ok")
         .otherwise("mismatch")
     )
-    return listed.join(copies, "url", "left").select("url", "listed_md5", "actual_md5", "size_bytes", status.alias("status"))
+    report = listed.join(copies, "url", "left")
+    return report.select("url", "listed_md5", "actual_md5", "size_bytes", status.alias("status"))
 
 
 def crawl_paths(data_dir: str) -> tuple[str, str]:

@@ -106,6 +106,7 @@ def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     _load_events_of(spark, data_dir, f"{work}/events")
     _load_articles_of(spark, data_dir, f"{work}/articles")
     events, articles = (
-        read_quarantine(spark, f"{work}/{feed}").select(F.lit(feed).alias("feed"), "*") for feed in ("events", "articles")
+        read_quarantine(spark, f"{work}/{feed}").select(F.lit(feed).alias("feed"), "*")
+        for feed in ("events", "articles")
     )
     return events.union(articles)

@@ -37,7 +37,7 @@ def article_event_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly stability index per label, over the events that articles of that label cite."""
-    themes = _citing_articles(spark, data_dir).select("event_ids", F.explode(F.array_distinct("theme_list")).alias("theme"))
+    themes = _citing_articles(spark, data_dir).withColumn("theme", F.explode(F.array_distinct("theme_list")))
     labelled = themes.join(broadcast_if_small(read_input(spark, data_dir, "theme_labels")), "theme")
     # Themes shrink to labels before ids are spread out, so no article yields themes times ids rows.
     lists = labelled.select("event_ids", "cluster_name").distinct()

@@ -29,8 +29,9 @@ def alert_day_themes(spark: SparkSession, data_dir: str, themes_per_day: int = 5
     day = ["country", "event_date"]
     index = checkpointed(index_of_feed(spark, data_dir))
     alert_days = below_threshold(index, "goldstein_wa", OBSERVED_DEPTH).select(*day, "goldstein_wa")
-    articles = parse_articles(read_input(spark, data_dir, "news_articles")).withColumnRenamed("article_date", "event_date")
-    named = articles.join(broadcast_summary(alert_days), day).withColumn("theme", F.explode(F.array_distinct("theme_list")))
+    articles = parse_articles(read_input(spark, data_dir, "news_articles"))
+    on_alert_days = articles.withColumnRenamed("article_date", "event_date").join(broadcast_summary(alert_days), day)
+    named = on_alert_days.withColumn("theme", F.explode(F.array_distinct("theme_list")))
     counts = named.groupBy(*day, "goldstein_wa", "theme").agg(F.count("*").alias("articles"))
     top = top_rows_per_group(counts, day, [F.desc("articles"), "theme"], themes_per_day, "theme_rank")
     labelled = top.join(broadcast_if_small(read_input(spark, data_dir, "theme_labels")), "theme", "left")

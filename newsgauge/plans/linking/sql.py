@@ -40,7 +40,8 @@ ALERT_DAY_THEMES = f"""
 WITH alert_days AS (
     SELECT * FROM ({EVENTS_GOLD_INDEX})
     QUALIFY goldstein_wa < {threshold("goldstein_wa", 0.7, "OVER (PARTITION BY country)")} - 1e-9),
-named AS (SELECT country, article_date AS event_date, unnest(list_distinct(theme_list)) AS theme FROM ({PARSED_ARTICLES}))
+named AS (
+    SELECT country, article_date AS event_date, unnest(list_distinct(theme_list)) AS theme FROM ({PARSED_ARTICLES}))
 SELECT country, event_date,
        (row_number() OVER (PARTITION BY country, event_date ORDER BY count(*) DESC, theme))::INTEGER AS theme_rank,
        theme, any_value(cluster_name) AS cluster_name, count(*) AS articles, any_value(goldstein_wa) AS goldstein_wa

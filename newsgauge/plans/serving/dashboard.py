@@ -98,7 +98,8 @@ def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each lower-cased country name with its feed code and the size of its stability series."""
     entries = current_entries(read_input(spark, data_dir, "country_codes"))
-    names = first_per_key(entries.withColumn("search_name", F.lower("country_name")), ["search_name"], [F.desc("entry_no")])
+    searchable = entries.withColumn("search_name", F.lower("country_name"))
+    names = first_per_key(searchable, ["search_name"], [F.desc("entry_no")])
     countries = stored_predictions(spark, data_dir, STABILITY).groupBy("country")
     sizes = countries.agg(F.count("*").alias("series_rows"), F.count_distinct("pred_date").alias("series_days"))
     return names.join(sizes, "country", "left").select("search_name", *sizes.columns).fillna(0)

@@ -33,7 +33,8 @@ PAST_ALERTS = _alerts("y_real", 0.7, "<")
 SERIES_WITH_THRESHOLDS = f"""
 SELECT country, row_number() OVER (PARTITION BY country ORDER BY pred_date, run_id) AS point_no,
        coalesce(country_name, 'Unknown Country') AS country_name, pred_date, run_id, y_pred, y_real,
-       {threshold("y_pred", 0.3, _BY_COUNTRY)} AS pred_threshold, {threshold("y_real", 0.7, _BY_COUNTRY)} AS real_threshold
+       {threshold("y_pred", 0.3, _BY_COUNTRY)} AS pred_threshold,
+       {threshold("y_real", 0.7, _BY_COUNTRY)} AS real_threshold
 FROM ({STABILITY_PREDICTIONS}) LEFT JOIN ({CURRENT_COUNTRIES}) USING (country)
 """
 
@@ -71,7 +72,8 @@ FROM ({_PREDICTIONS}) GROUP BY 1, 2
 COUNTRY_NAME_LOOKUP = f"""
 SELECT search_name, country, count(pred_date) AS series_rows, count(DISTINCT pred_date) AS series_days
 FROM (
-    SELECT lower(country_name) AS search_name, arg_max(country, entry_no) AS country FROM ({CURRENT_COUNTRIES}) GROUP BY 1)
+    SELECT lower(country_name) AS search_name, arg_max(country, entry_no) AS country
+    FROM ({CURRENT_COUNTRIES}) GROUP BY 1)
 LEFT JOIN ({STABILITY_PREDICTIONS}) USING (country) GROUP BY 1, 2
 """
 

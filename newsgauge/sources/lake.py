@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.operators.sizing import estimated_bytes
+from newsgauge.operators.sizing import input_bytes
 from newsgauge.sources.storage import child_names, exists, full_uri
 
 # Under this size a folder per partition value would only make tiny files.
@@ -76,8 +76,9 @@ def replace_table(frame: DataFrame, path: str, partition_by: str | None = None)
     A large table is laid out by ``partition_by``. The rebalance gives each value a few full files,
     where otherwise every task would write a sliver of it, and splits a hot value among tasks.
     """
-    if partition_by and estimated_bytes(frame) >= PARTITION_FROM_BYTES:
-        return replace_partitioned_table(frame.hint("rebalance", partition_by), path, partition_by).select(frame.columns)
+    if partition_by and input_bytes(frame) >= PARTITION_FROM_BYTES:
+        balanced = frame.hint("rebalance", partition_by)
+        return replace_partitioned_table(balanced, path, partition_by).select(frame.columns)
     return _overwrite(frame, path)
 
 
@@ -87,7 +88,6 @@ def replace_table_merging_schema(frame: DataFrame, path: str) -> DataFrame:
     if is_complete(spark, path):
         present = set(frame.columns)
         retired = [field for field in spark.read.parquet(path).schema if field.name not in present]
-        frame = frame.selectExpr(
-            "*", *(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in retired)
-        )
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in retired)
+        frame = frame.selectExpr("*", *nulls)
     return replace_table(frame, path)

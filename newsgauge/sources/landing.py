@@ -55,13 +55,13 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     The columns are ``file_name``, ``line``, and the ``uri`` and ``split_start`` that it came from.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}")
-    name = F.col("_metadata.file_name")
+    name = listed = F.col("_metadata.file_name")
     # Spark's URI encoding comes off first, then that of ``landed_name``. A plus sign is no space.
     for _ in range(2):
         name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     raw = F.col("value")
     return text.where(~raw.isin("", "\r")).select(
-        F.when(F.col("_metadata.file_name").contains("%"), name).otherwise(F.col("_metadata.file_name")).alias("file_name"),
+        F.when(listed.contains("%"), name).otherwise(listed).alias("file_name"),
         F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line"),
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),

@@ -25,7 +25,7 @@ def update_theme_counts(spark: SparkSession, inbox: str, job_folder: str, after:
     """Bring the stored count of every theme, and the days it was first and last in the news, up to date."""
     table = MergeTable(spark, f"{job_folder}/counts", _COUNTS_SCHEMA)
     articles = themed_articles(read_inbox(spark, inbox, ARTICLE_STREAM), after)
-    mentions = articles.select("article_date", F.explode(F.split("themes", ";")).alias("theme")).where(has_text("theme"))
+    mentions = articles.withColumn("theme", F.explode(F.split("themes", ";"))).where(has_text("theme"))
     counts = mentions.groupBy("theme").agg(
         F.count("*").alias("occurrences"),
         F.min("article_date").alias("first_date"),
@@ -50,7 +50,8 @@ def update_economic_tone(
         # A batch's tasks read fixed parts of fixed files, so a retried task gives the same ids.
         shares = label_shares(batch.withColumn("article_id", F.monotonically_increasing_id()), labels)
         tone = F.col("economic_tone")
-        terms = [F.lit(1).alias("articles"), tone.isNotNull().cast("int").alias("scored_articles"), tone.alias("tone_sum")]
+        scored = tone.isNotNull().cast("int")
+        terms = [F.lit(1).alias("articles"), scored.alias("scored_articles"), tone.alias("tone_sum")]
         table.merge(shares.select(*_TONE_KEY, *terms), _add_tone_sums, str(batch_id))
 
     calm = calm_articles(read_inbox(spark, inbox, ARTICLE_STREAM).where(has_text("themes")), after)

@@ -46,7 +46,7 @@ def land_new_downloads(spark: SparkSession, inbox: str, job_folder: str) -> Data
         replace_table(failed, f"{job_folder}/failed/batch_id={batch_id}")
 
         known = landed.read()
-        found = archives.where("member IS NOT NULL").select("feed", "file_date", "download_id", "fetched_at", "member.*")
+        found = archives.dropna(subset="member").select("feed", "file_date", "download_id", "fetched_at", "member.*")
         rivals = found.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
         winners = first_per_key(rivals, ["file_name"], [*latest_download_first(), "is_new"])
         fresh = checkpointed(winners.where("is_new").select(known.columns))

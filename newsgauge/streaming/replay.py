@@ -26,7 +26,12 @@ DOWNLOADS = Feed("feed_archives", DOWNLOAD_STREAM, "fetched_at")
 
 
 def replay(
-    spark: SparkSession, data_dir: str, job: Callable[..., DataFrame], *feeds: Feed, deliveries: int = 3, **arguments: object
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., DataFrame],
+    *feeds: Feed,
+    deliveries: int = 3,
+    **arguments: object,
 ) -> DataFrame:
     """Deliver the feeds to new inboxes in several parts, run the job after each, and return its last result.
 

@@ -31,7 +31,8 @@ QUALIFY row_number() OVER (
 STREAM_EVENT_COVERAGE = f"""
 SELECT globaleventid, file_date, count(*) AS articles, max(article_date) AS last_date
 FROM (SELECT DISTINCT globaleventid, {day("dateadded")} AS file_date FROM news_events)
-JOIN (SELECT article_date, unnest(list_distinct(event_ids)) AS globaleventid FROM ({PARSED_ARTICLES})) USING (globaleventid)
+JOIN (SELECT article_date, unnest(list_distinct(event_ids)) AS globaleventid FROM ({PARSED_ARTICLES}))
+    USING (globaleventid)
 WHERE article_date BETWEEN file_date AND file_date + 7 GROUP BY 1, 2
 """
 
