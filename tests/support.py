@@ -9,6 +9,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -134,6 +135,13 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def by_country(result: DataFrame | pa.Table, order: str) -> dict[str, pd.DataFrame]:
+    """A result that is not empty, as one ordered pandas frame per country."""
+    rows = (result.toArrow() if isinstance(result, DataFrame) else result).to_pandas()
+    assert len(rows) > 0
+    return {country: series.sort_values(order, ignore_index=True) for country, series in rows.groupby("country")}
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """The result has exactly these rows, in any order and up to rounding."""
     actual, expected = rows_of(result), sorted(expected, key=_sort_key)
