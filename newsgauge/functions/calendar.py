@@ -12,6 +12,7 @@ PERIODS = {"day": 31, "week": 52, "month": 12, "year": 10, "weekday": 7}
 
 PLAIN_CALENDAR = ("day_of_month", "iso_week", "month_no", "year_no", "weekday_no")
 CYCLIC_CALENDAR = tuple(f"{part}_{wave}" for part in PERIODS for wave in ("sin", "cos"))
+_EPOCH = date(1970, 1, 1)
 
 
 def calendar_parts(day: str, weekday: Callable[[str], Column] = F.weekday) -> dict[str, Column]:
@@ -41,4 +42,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def utc_instant(moment: Column) -> Column:
     """A zoneless timestamp that means UTC as an instant, whatever the session's time zone."""
-    return F.timestamp_seconds(seconds_between(start_of_day(date(1970, 1, 1)), moment))
+    return F.timestamp_seconds(seconds_between(start_of_day(_EPOCH), moment))
+
+
+def utc_clock_time(instant: Column) -> Column:
+    """The reverse of ``utc_instant``."""
+    return start_of_day(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

@@ -4,6 +4,8 @@ Spark's casts alone are too lenient here (they accept ``NaN``, ``1f`` and ``0x1p
 under ANSI mode, so each reader checks the notation first and then uses a ``try_`` conversion.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def read_date(text: Column | str) -> Column:
     return F.when(text.rlike(_DATE), iso.try_cast("date"))
 
 
+def date_text(day: date) -> str:
+    """A day as the feeds write it. Such texts sort by date, so a scan can filter on them unparsed."""
+    return day.isoformat().replace("-", "")
+
+
 def read_month(text: Column | str) -> Column:
     """The first day of the month named by exactly six digits, yyyyMM."""
     return read_date(F.concat(_column(text), F.lit("01")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import has_text
 from newsgauge.operators.ranking import top_rows
-from newsgauge.operators.sizing import broadcast_if_small, spread_if_small
+from newsgauge.operators.sizing import broadcast_if_small, checkpointed, spread_if_small
 from newsgauge.plans.articles.rows import calm_articles
 from newsgauge.settings import ARTICLES_AFTER, THEME_LABELS
 from newsgauge.sources.lake import input_path, read_input, read_with_row_ids, replace_table
@@ -30,7 +30,7 @@ def most_covered(calm: DataFrame, count: int = TOP_COUNTRIES) -> DataFrame:
 def articles_to_label(articles: DataFrame, after: date = ARTICLES_AFTER, countries: int = TOP_COUNTRIES) -> DataFrame:
     """The calm articles of the most covered countries that have themes."""
     top = F.broadcast(most_covered(calm_articles(articles, after), countries))
-    return calm_articles(spread_if_small(articles.where(has_text("themes"))), after).join(top, "country", "left_semi")
+    return calm_articles(articles.where(has_text("themes")), after).join(top, "country", "left_semi")
 
 
 def _themes_by_article(articles: DataFrame, labels: DataFrame) -> GroupedData:
@@ -82,7 +82,7 @@ def build_labelled_articles(
 ) -> DataFrame:
     """Replace the table of the most covered countries' calm articles with their themes' labels."""
     articles = articles_to_label(read_with_row_ids(spark, articles_path, "article_id"), after, countries)
-    labelled = with_label_lists(articles, spark.read.parquet(labels_path))
+    labelled = with_label_lists(spread_if_small(articles), spark.read.parquet(labels_path))
     return replace_table(labelled, labelled_path, partition_by="article_date")
 
 
@@ -108,6 +108,16 @@ def article_label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares_of_feed(spark, data_dir).drop("article_id")
 
 
+def frequent_country_articles(
+    spark: SparkSession, data_dir: str, least_articles: int = FREQUENT_FROM_ARTICLES
+) -> DataFrame:
+    """``article_label_shares`` without the countries that are too thinly covered to model."""
+    shares = checkpointed(article_label_shares(spark, data_dir))
+    # At most ``TOP_COUNTRIES`` rows.
+    frequent = F.broadcast(shares.groupBy("country").count().where(F.col("count") >= least_articles))
+    return shares.join(frequent, "country", "left_semi").select(shares.columns)
+
+
 def frequent_country_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries with 'frequent' and with 'thin' coverage, and the mean shares of their articles."""
     shares = SHARE_COLUMNS.values()

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.parsing import has_text, read_date, read_number, read_whole_number
+from newsgauge.functions.parsing import date_text, has_text, read_date, read_number, read_whole_number
 from newsgauge.functions.text import piece, pieces
 from newsgauge.operators.profiling import null_counts
 from newsgauge.operators.sizing import select_once
@@ -41,8 +41,7 @@ def parse_articles(articles: DataFrame) -> DataFrame:
 
 def recent_articles(articles: DataFrame, after: date = ARTICLES_AFTER) -> DataFrame:
     """``parse_articles`` for the rows dated after a day."""
-    # Real yyyyMMdd dates sort as text, so the first filter reaches the scan and skips old row groups.
-    recent = articles.where(F.col("article_date") > after.isoformat().replace("-", ""))
+    recent = articles.where(F.col("article_date") > date_text(after))
     others = [name for name in articles.columns if name != "article_date"]
     dated = select_once(recent, others, {"article_date": read_date("article_date")})
     return _with_parsed_fields(dated.dropna(subset="article_date"))

@@ -130,6 +130,10 @@ SELECT article_date, country, tone_avg, len(label_names)::INTEGER AS label_count
 FROM ({LABELLED_ARTICLES_WITHOUT_IDS})
 """
 
+FREQUENT_COUNTRY_ARTICLES = f"""
+SELECT * FROM ({ARTICLE_LABEL_SHARES}) QUALIFY count(*) OVER (PARTITION BY country) >= 1000
+"""
+
 FREQUENT_COUNTRY_SHARES = f"""
 SELECT coverage, list_sort(list(DISTINCT country)) AS country_list, count(*) AS articles,
        avg(social_pct) AS social_pct, avg(political_pct) AS political_pct, avg(economic_pct) AS economic_pct

@@ -47,6 +47,13 @@ def event_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("globaleventid", "eventcode", "event_text", "clean_text")
 
 
+def event_description_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct description with its numbers of codes and complete events; unknown codes share null."""
+    per_code = complete_events(read_input(spark, data_dir, "news_events")).groupBy("eventcode").count()
+    texts = with_descriptions(per_code, read_input(spark, data_dir, "event_codes")).groupBy("event_text")
+    return texts.agg(F.count("*").alias("code_count"), F.sum("count").alias("event_count"))
+
+
 def event_description_tfidf(spark: SparkSession, data_dir: str, vectors_path: str | None = None) -> DataFrame:
     """Write a TF-IDF vector for every described event, and return the weights per code and term."""
     events = complete_events(read_input(spark, data_dir, "news_events"))

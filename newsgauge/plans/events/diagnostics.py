@@ -66,3 +66,8 @@ def index_arma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = checkpointed(arma_levels(_index_changes(spark, data_dir)))
     log_rows("errors of the levels rebuilt from ARMA fits", arma_scores(levels).orderBy("country"))
     return levels
+
+
+def index_arma_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per country with its ARMA(1,1) coefficients and the errors of its rebuilt level."""
+    return arma_scores(arma_levels(_index_changes(spark, data_dir)))

@@ -1,10 +1,12 @@
 """Exploring the event feed: the complete rows, their distributions and their most frequent codes."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.measures import weighted_mean
-from newsgauge.functions.parsing import has_text, read_number, read_whole_number
+from newsgauge.functions.parsing import date_text, has_text, read_number, read_whole_number
 from newsgauge.operators.profiling import (
     approximate_quartiles,
     correlation_matrix,
@@ -34,9 +36,16 @@ def _with_measures(events: DataFrame) -> DataFrame:
     return events.withColumns({name: read(name).cast("double") for name, read in MEASURES.items()})
 
 
-def events_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that have all 21 study columns, typed."""
-    return complete_events(read_input(spark, data_dir, "news_events"))
+def events_complete(
+    spark: SparkSession, data_dir: str, actor_country: str | None = None, day: date | None = None
+) -> DataFrame:
+    """The events that have all 21 study columns, typed; optionally of one actor country or one day."""
+    events = read_input(spark, data_dir, "news_events")
+    if actor_country is not None:
+        events = events.where(F.col("actor1countrycode") == actor_country)
+    if day is not None:
+        events = events.where(F.col("sqldate") == date_text(day))
+    return complete_events(events)
 
 
 def event_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.calendar import start_of_day
 from newsgauge.functions.measures import ratio
 from newsgauge.functions.parsing import read_number, read_whole_number
-from newsgauge.operators.sizing import cached, select_once
+from newsgauge.operators.sizing import checkpointed, select_once
 from newsgauge.plans.events.rows import watched_events
 from newsgauge.plans.events.silver import build_event_silver
 from newsgauge.settings import EVENTS_AFTER
@@ -86,35 +85,36 @@ def build_gold_index(spark: SparkSession, silver_path: str, slim_path: str, expo
 
 
 def _add_to_index(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    totals = [F.sum(name).alias(name) for name in (*_SUMS, "batches")]
-    return stored.unionByName(batch).groupBy(*INDEX_KEY).agg(*totals, F.max("last_batch").alias("last_batch"))
+    continues_month = (F.count("*") > 1) & (F.min("last_batch") == F.max("last_batch"))
+    return (
+        stored.unionByName(batch)
+        .groupBy(*INDEX_KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in _SUMS),
+            (F.sum("batches") - continues_month.cast("int")).alias("batches"),
+            F.max("last_batch").alias("last_batch"),
+        )
+    )
 
 
 def update_gold_index(
-    spark: SparkSession,
-    events_path: str,
-    watched_path: str,
-    index_path: str,
-    after: date = EVENTS_AFTER,
-    open_month: date | None = None,
+    spark: SparkSession, events_path: str, watched_path: str, index_path: str, after: date = EVENTS_AFTER
 ) -> DataFrame:
-    """Merge into the stored index each month of landings that it lacks, oldest first.
+    """Merge into the stored index what has landed since its last batch, a month at a time.
 
-    A month is merged once and recorded with its rows, so the job can be stopped and rerun at will.
-    Name any day of the month still landing as ``open_month`` to leave it for a later run.
+    A batch is recorded with its rows under its latest landing time, so the job can be stopped,
+    rerun, or run in the middle of a month without counting anything twice.
     """
     table = MergeTable(spark, index_path, _RUNNING_INDEX_SCHEMA)
-    events, applied = spark.read.parquet(events_path), table.applied_batches()
-    if applied:
-        events = events.where(F.col("landed_at") >= start_of_day(F.add_months(F.lit(max(applied)), 1)))
-    if open_month:
-        events = events.where(F.col("landed_at") < start_of_day(open_month.replace(day=1)))
+    events = spark.read.parquet(events_path)
+    if applied := table.applied_batches():
+        events = events.where(F.col("landed_at") > F.lit(applied[-1]).cast("timestamp_ntz"))
     slim = slim_events(watched_events(events, spark.read.parquet(watched_path), after), keep=["landed_at"])
-    month = F.trunc(F.col("landed_at").cast("date"), "month").alias("last_batch")
+    days = slim.groupBy(F.trunc(F.col("landed_at").cast("date"), "month").alias("last_batch"), *INDEX_KEY)
     # One scan serves the whole backlog; each merge then only moves country days.
-    with cached(slim.groupBy(month, *INDEX_KEY).agg(*index_sums(), F.lit(1).alias("batches"))) as backlog:
-        for (batch,) in sorted(backlog.select("last_batch").distinct().collect()):
-            table.merge(backlog.where(F.col("last_batch") == batch), _add_to_index, batch.isoformat())
+    backlog = checkpointed(days.agg(*index_sums(), F.lit(1).alias("batches"), F.max("landed_at").alias("latest")))
+    for month, latest in sorted(backlog.groupBy("last_batch").agg(F.max("latest").cast("string")).collect()):
+        table.merge(backlog.where(F.col("last_batch") == month).drop("latest"), _add_to_index, latest)
     return table.read().select(*INDEX_KEY, *index_values(), "mentions", "batches", "last_batch")
 
 

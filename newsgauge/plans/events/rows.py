@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.functions.parsing import has_text, read_date, read_month, read_number, read_whole_number
+from newsgauge.functions.parsing import date_text, has_text, read_date, read_month, read_number, read_whole_number
 from newsgauge.operators.ranking import first_per_key
 from newsgauge.operators.sizing import broadcast_if_small, select_once
 from newsgauge.settings import EVENTS_AFTER
@@ -28,8 +28,7 @@ def in_watched_countries(rows: DataFrame, country: str, watched: DataFrame) -> D
 
 def watched_events(events: DataFrame, watched: DataFrame, after: date = EVENTS_AFTER) -> DataFrame:
     """The events in watched countries that happened after a day, unchanged but for ``event_date``."""
-    # Real yyyyMMdd dates sort as text, so the first filter reaches the scan and skips old row groups.
-    recent = events.where(F.col("sqldate") > after.isoformat().replace("-", ""))
+    recent = events.where(F.col("sqldate") > date_text(after))
     dated = select_once(recent, ["*"], {"event_date": read_date("sqldate")}).dropna(subset="event_date")
     return in_watched_countries(dated, "actiongeo_countrycode", watched)
 

@@ -191,6 +191,11 @@ SELECT globaleventid, eventcode, event_text,
 FROM ({EVENTS_COMPLETE}) LEFT JOIN event_codes USING (eventcode)
 """
 
+EVENT_DESCRIPTION_COUNTS = f"""
+SELECT event_text, count(DISTINCT eventcode) AS code_count, count(*) AS event_count
+FROM ({EVENT_DESCRIPTIONS}) GROUP BY 1
+"""
+
 EVENT_DESCRIPTION_TFIDF = f"""
 WITH documents AS MATERIALIZED (
     SELECT row_number() OVER () AS id, eventcode, clean_text FROM ({EVENT_DESCRIPTIONS}) WHERE clean_text IS NOT NULL),

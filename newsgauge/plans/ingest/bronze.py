@@ -22,6 +22,7 @@ def _store(checked: DataFrame, values: Mapping[str, str], load_path: str) -> Dat
     rows = checked.selectExpr(
         "file_name",
         *(f"IF(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items()),
+        "landed_at",
         "IF(status = 'ok', NULL, line) AS line",
         "status",
     )
@@ -56,7 +57,7 @@ def load_article_files(spark: SparkSession, landing_folder: str, load_path: str)
 
 
 def bronze_path(load_path: str) -> str:
-    """The folder of a load's good lines, which the silver jobs take as their input."""
+    """The folder of a load's good lines, shaped like the feed tables that later jobs read."""
     return f"{load_path}/status=ok"
 
 

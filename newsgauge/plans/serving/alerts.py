@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.operators.alerts import observed_alerts, predicted_alerts
-from newsgauge.plans.serving.store import STABILITY, stored_predictions
+from newsgauge.plans.serving.store import STABILITY, read_runs
 from newsgauge.settings import AS_OF
 
 
@@ -20,11 +20,11 @@ def _first_warning_per_day(alerts: DataFrame, value: str) -> DataFrame:
 
 def future_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Coming days on which a run predicts a country's stability well below its usual level."""
-    alerts = predicted_alerts(stored_predictions(spark, data_dir, STABILITY), "pred_date", as_of)
+    alerts = predicted_alerts(read_runs(spark, data_dir, STABILITY), "pred_date", as_of)
     return _first_warning_per_day(alerts, "y_pred")
 
 
 def past_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Past days on which a country's observed stability was close to its worst."""
-    alerts = observed_alerts(stored_predictions(spark, data_dir, STABILITY), "pred_date", as_of)
+    alerts = observed_alerts(read_runs(spark, data_dir, STABILITY), "pred_date", as_of)
     return _first_warning_per_day(alerts, "y_real")

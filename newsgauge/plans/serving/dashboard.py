@@ -12,7 +12,7 @@ from newsgauge.operators.ranking import first_per_key
 from newsgauge.operators.sequences import number_within_groups
 from newsgauge.operators.series import zero_tiny_values
 from newsgauge.operators.sizing import broadcast_summary
-from newsgauge.plans.serving.store import STABILITY, current_entries, stored_predictions, with_country_details
+from newsgauge.plans.serving.store import STABILITY, current_entries, read_runs, with_country_details
 from newsgauge.settings import AS_OF
 from newsgauge.sources.lake import read_input
 
@@ -23,7 +23,7 @@ MAP_PREDICTED_DAY = date(2024, 9, 20)
 
 def series_with_thresholds(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """Chart points in date order with display name and both alert lines, for one country or all."""
-    points = stored_predictions(spark, data_dir, STABILITY).drop("indicator_name")
+    points = read_runs(spark, data_dir, STABILITY).drop("indicator_name")
     if country is not None:
         points = points.where(F.col("country") == country)
     lines = points.groupBy("country").agg(
@@ -41,7 +41,7 @@ def map_snapshot(
     spark: SparkSession, data_dir: str, observed_day: date = MAP_OBSERVED_DAY, predicted_day: date = MAP_PREDICTED_DAY
 ) -> DataFrame:
     """Two map layers: the latest run's 'real' stability on one day and its 'predicted' on another."""
-    rows = stored_predictions(spark, data_dir, STABILITY).where(F.col("pred_date").isin(observed_day, predicted_day))
+    rows = read_runs(spark, data_dir, STABILITY).where(F.col("pred_date").isin(observed_day, predicted_day))
     layers = [
         F.when(F.col("pred_date") == observed_day, F.col("y_real")).alias("real"),
         F.when(F.col("pred_date") == predicted_day, F.col("y_pred")).alias("predicted"),
@@ -56,14 +56,14 @@ def map_snapshot(
 
 def last_week_map(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every stored row of the seven days ending with ``as_of``, with its country's map code."""
-    week = stored_predictions(spark, data_dir).where(F.col("pred_date").between(as_of - timedelta(days=6), as_of))
+    week = read_runs(spark, data_dir).where(F.col("pred_date").between(as_of - timedelta(days=6), as_of))
     located = with_country_details(week, read_input(spark, data_dir, "country_codes"))
     return located.select("indicator_name", "country", "iso3", "pred_date", "run_id", "y_pred", "y_real")
 
 
 def world_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures: each indicator's mean observed value over all countries and runs."""
-    indicators = stored_predictions(spark, data_dir).groupBy("indicator_name")
+    indicators = read_runs(spark, data_dir).groupBy("indicator_name")
     return indicators.agg(
         F.count("*").alias("total_rows"),
         F.count_distinct("country").alias("countries"),
@@ -76,7 +76,7 @@ def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' date range, its latest observation and the guide lines of its chart."""
     observed = F.col("y_real").isNotNull()
     # Going by way of days keeps the large aggregate a hash aggregate over plain numbers.
-    days = stored_predictions(spark, data_dir).groupBy("indicator_name", "country", "pred_date")
+    days = read_runs(spark, data_dir).groupBy("indicator_name", "country", "pred_date")
     daily = days.agg(
         F.max_by("y_real", F.when(observed, F.col("run_id"))).alias("y_real"),
         F.sum("y_pred").alias("pred_sum"),
@@ -100,13 +100,13 @@ def country_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = current_entries(read_input(spark, data_dir, "country_codes"))
     searchable = entries.withColumn("search_name", F.lower("country_name"))
     names = first_per_key(searchable, ["search_name"], [F.desc("entry_no")])
-    countries = stored_predictions(spark, data_dir, STABILITY).groupBy("country")
+    countries = read_runs(spark, data_dir, STABILITY).groupBy("country")
     sizes = countries.agg(F.count("*").alias("series_rows"), F.count_distinct("pred_date").alias("series_days"))
     return names.join(sizes, "country", "left").select("search_name", *sizes.columns).fillna(0)
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, RMSE, MAE and R2 of every stored run per indicator and country; copies count once."""
-    scored = stored_predictions(spark, data_dir).dropna(subset=["y_pred", "y_real"]).distinct()
+    scored = read_runs(spark, data_dir).dropna(subset=["y_pred", "y_real"]).distinct()
     scores = regression_scores(scored, ["run_id", "indicator_name", "country"])
     return zero_tiny_values(scores.withColumnRenamed("rows", "scored_days"))

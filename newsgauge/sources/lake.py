@@ -35,7 +35,8 @@ def read_with_row_ids(spark: SparkSession, path: str, id_column: str) -> DataFra
     """
     parent = full_uri(spark, path).rpartition("/")[0]
     file_id = F.hex(F.xxhash64(F.substr("_metadata.file_path", F.lit(len(parent) + 1))))
-    return spark.read.parquet(path).withColumn(id_column, F.concat_ws("-", file_id, "_metadata.row_index"))
+    # Spark sorts fastest when keys differ in their first bytes, so the position leads.
+    return spark.read.parquet(path).withColumn(id_column, F.concat_ws("-", "_metadata.row_index", file_id))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -18,6 +18,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.functions.calendar import utc_clock_time
+
 CHUNK_BYTES = 1 << 20
 # What would leave the folder, hide a file from Spark or break a Hadoop path; and the escape sign.
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|[%/\\:\x00-\x1f]")
@@ -52,7 +54,8 @@ class LandingFolder:
 def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The non-empty lines of the landed files with a suffix. Large files are split among tasks.
 
-    The columns are ``file_name``, ``line``, and the ``uri`` and ``split_start`` that it came from.
+    Beside ``file_name`` and ``line`` come ``landed_at``, when the file was written, in UTC, and the
+    ``uri`` and ``split_start`` that the line was read from.
     """
     text = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}")
     name = listed = F.col("_metadata.file_name")
@@ -63,6 +66,7 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return text.where(~raw.isin("", "\r")).select(
         F.when(listed.contains("%"), name).otherwise(listed).alias("file_name"),
         F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line"),
+        utc_clock_time(F.col("_metadata.file_modification_time")).alias("landed_at"),
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
     )
@@ -93,14 +97,15 @@ def _attach_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 # A split holds the lines that begin after its first byte, and the file's first line.
                 offset, header = _first_line(uri) if start else (1, batch["line"][begin].as_py())
                 begin += offset > start
-            lines = batch[begin:end].select(["file_name", "line"])
+            lines = batch[begin:end].select(["file_name", "line", "landed_at"])
             yield lines.append_column("header", pa.repeat(header, len(lines)))
 
 
 def read_lines_with_header(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``file_name``, ``line`` and ``header`` for files whose first non-empty line is their own header.
+    """``read_lines`` for files whose first non-empty line is their own ``header``, which is added.
 
     Spark's CSV reader assumes one header for all files. Here a task that starts in the middle of a
     file looks up that file's first line, so the files are read once and nothing is shuffled.
     """
-    return read_lines(spark, folder, suffix).mapInArrow(_attach_headers, "file_name string, line string, header string")
+    schema = "file_name string, line string, landed_at timestamp_ntz, header string"
+    return read_lines(spark, folder, suffix).mapInArrow(_attach_headers, schema)

@@ -79,7 +79,8 @@ def _predictions(rng: random.Random) -> list[tuple]:
 
 
 def _with_copies(rows: list) -> list:
-    return rows + rows[::9] + rows[:1] * 50
+    """Repeat some rows once, and the first until its copies are about a third of the table."""
+    return rows + rows[::9] + rows[:1] * (len(rows) // 2)
 
 
 def awkward_tables() -> dict[str, list]:

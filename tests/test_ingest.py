@@ -2,10 +2,11 @@
 
 import hashlib
 import io
+import os
 import re
 import zipfile
 import zlib
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
@@ -173,10 +174,11 @@ def test_event_load_quarantines_bad_lines_and_feeds_the_silver_job(spark, tmp_pa
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / "a+b c.CSV").write_bytes(f"{good}\r\n\r\n\n \n{bad_id}\n{good}\tmore\n{good}".encode())
     (tmp_path / "landing" / "other.csv").write_text(good)
+    os.utime(tmp_path / "landing" / "a+b c.CSV", (0, at(9).replace(tzinfo=UTC).timestamp()))
     for _ in range(2):
         loaded = load_event_files(spark, f"{tmp_path}/landing", f"{tmp_path}/load")
-    kept = loaded.where("status = 'ok'").select("globaleventid", "actor1name", "sourceurl")
-    assert_rows(kept, [(7, ' "A\rB ', None)] * 2)
+    kept = loaded.where("status = 'ok'").select("globaleventid", "actor1name", "sourceurl", "landed_at")
+    assert_rows(kept, [(7, ' "A\rB ', None, at(9))] * 2)
     assert_rows(
         read_quarantine(spark, f"{tmp_path}/load"),
         [("a+b c.CSV", " ", "bad_width"), ("a+b c.CSV", bad_id, "bad_id"), ("a+b c.CSV", f"{good}\tmore", "bad_width")],

@@ -1,6 +1,7 @@
 """The shape of physical plans: what is read, how often, and what is shuffled."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -10,9 +11,9 @@ from tests.support import physical_plan
 
 @pytest.fixture
 def plan_of(spark, spark_conf, given):
-    def plan(name: str) -> str:
+    def plan(name: str, **arguments: object) -> str:
         with spark_conf({"spark.sql.maxMetadataStringLength": "5000"}):
-            return physical_plan(commands()[name](spark, given))
+            return physical_plan(commands()[name](spark, given, **arguments))
 
     return plan
 
@@ -53,3 +54,8 @@ def test_versions_of_a_hot_event_are_cut_down_before_the_shuffle(plan_of):
 def test_dashboard_filters_reach_the_scan(plan_of):
     assert "GreaterThanOrEqual(pred_date,2024-08-19)" in plan_of("last_week_map")
     assert "GreaterThan(pred_date,2024-08-25)" in plan_of("future_alerts")
+
+
+def test_a_look_at_one_country_and_day_is_filtered_in_the_scan(plan_of):
+    plan = plan_of("events_complete", actor_country="XZE", day=date(2024, 8, 5))
+    assert "EqualTo(actor1countrycode,XZE), EqualTo(sqldate,20240805)" in plan

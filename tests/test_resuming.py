@@ -12,7 +12,8 @@ from newsgauge.plans.events.index import update_gold_index
 from newsgauge.plans.events.redelivery import load_event_deliveries, upsert_events
 from newsgauge.plans.events.silver import build_event_silver
 from newsgauge.plans.events.sql import EVENTS_GOLD_INDEX, EVENTS_SILVER
-from newsgauge.plans.serving.publishing import upsert_predictions
+from newsgauge.plans.serving.dashboard import world_averages
+from newsgauge.plans.serving.publishing import record_run, upsert_predictions
 from newsgauge.settings import AS_OF
 from newsgauge.sources.lake import input_path, replace_table
 from newsgauge.stages import Stages
@@ -96,12 +97,14 @@ def test_silver_names_the_columns_that_its_input_lacks(spark, given, tmp_path):
         build_event_silver(spark, f"{tmp_path}/events", input_path(given, "watched_countries"), f"{tmp_path}/silver")
 
 
-def test_incremental_index_takes_each_month_once(spark, tmp_path):
-    late = event(goldsteinscale="5", nummentions="3", landed_at=datetime(2024, 3, 1))
-    events = write_rows(tmp_path / "events.parquet", "news_events", [event(), late])
-    paths = (events, write_rows(tmp_path / "watched.parquet", "watched_countries", [("AA",)]), f"{tmp_path}/index")
-    early = update_gold_index(spark, *paths, open_month=date(2024, 3, 15))
-    assert_rows(early, [(date(2024, 1, 10), "AA", 1.0, 1.0, 1, 1, date(2024, 1, 1))])
+def test_incremental_index_takes_each_landing_once(spark, tmp_path):
+    watched = write_rows(tmp_path / "watched.parquet", "watched_countries", [("AA",)])
+    paths = (f"{tmp_path}/events", watched, f"{tmp_path}/index")
+    write_rows(tmp_path / "events" / "early.parquet", "news_events", [event()])
+    assert_rows(update_gold_index(spark, *paths), [(date(2024, 1, 10), "AA", 1.0, 1.0, 1, 1, date(2024, 1, 1))])
+    same_month = event(landed_at=datetime(2024, 1, 20))
+    late = event(goldsteinscale="7", nummentions="2", landed_at=datetime(2024, 3, 1, microsecond=5))
+    write_rows(tmp_path / "events" / "later.parquet", "news_events", [same_month, late])
     for _ in range(2):
         assert_rows(update_gold_index(spark, *paths), [(date(2024, 1, 10), "AA", 4.0, 1.0, 4, 2, date(2024, 3, 1))])
 
@@ -134,3 +137,11 @@ def test_an_older_run_only_fills_what_newer_ones_lack(spark, tmp_path):
         path = write_rows(tmp_path / f"{number}.parquet", "stored_predictions", rows)
         served = upsert_predictions(spark, path, f"{tmp_path}/table")
     assert_rows(served, [("tone", "AA", day, 2, None, 2.0), ("tone", "BB", day, 1, 1.0, 1.0)])
+
+
+def test_a_recorded_run_reaches_the_dashboard_once(spark, tmp_path):
+    columns = ["'AA' AS country", "DATE '2024-01-01' AS series_date", "'test' AS split", "2D AS y_real", "1D AS y_pred"]
+    replace_table(spark.range(1).selectExpr(*columns), f"{tmp_path}/forecast")
+    for run_id in (1, 1, 2):
+        record_run(spark, f"{tmp_path}/forecast", input_path(tmp_path, "stored_predictions"), "goldstein", run_id)
+    assert_rows(world_averages(spark, str(tmp_path)), [("goldstein", 2, 1, 2, 2.0)])
