@@ -11,9 +11,8 @@ TOLERANCE = 1e-9
 
 def finite(value: Column | str) -> Column:
     """The value, or null if it is NaN or infinite, so that it cannot poison an aggregate."""
-    value = F.col(value) if isinstance(value, str) else value
     # x % inf is x for finite x and NaN otherwise; this evaluates a costly ``value`` only once.
-    return F.nanvl(value % math.inf, F.lit(None))
+    return F.nanvl(F.try_mod(value, F.lit(math.inf)), F.lit(None))
 
 
 def zero_if_tiny(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 Spark's casts alone are too lenient here (they accept ``NaN``, ``1f`` and ``0x1p3``) and raise
 under ANSI mode, so each reader checks the notation first and then uses a ``try_`` conversion.
+A reader's ``text`` is a column name or any SQL expression.
 """
 
 from datetime import date
@@ -17,45 +18,43 @@ _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 _DATE = r"\A(?!0000)[0-9]{8}\z"
 
 
-def _column(text: Column | str) -> Column:
-    return F.col(text) if isinstance(text, str) else text
+def _checked_cast(text: str, notation: str, data_type: str, value: str | None = None) -> str:
+    return f"CASE WHEN {text} RLIKE r'{notation}' THEN try_cast({value or text} AS {data_type}) END"
 
 
-def has_text(*columns: str) -> Column:
-    """A filter condition: none of the columns is null or empty. Parquet scans can push it down."""
-    return F.expr(" AND ".join(f"`{name}` != ''" for name in columns))
+def has_text(*texts: str) -> Column:
+    """A filter condition: none of the texts is null or empty. Parquet scans can push it down."""
+    return F.expr(" AND ".join(f"{text} != ''" for text in texts))
 
 
-def text_or_null(text: Column | str) -> Column:
-    """The text, with the empty text read as null."""
-    return F.nullif(_column(text), F.lit(""))
-
-
-def read_number(text: Column | str) -> Column:
+def read_number(text: str) -> Column:
     """A finite double from decimal notation with optional sign, point, exponent and outer spaces."""
-    text = _column(text)
-    return F.when(text.rlike(_NUMBER), finite(text.try_cast("double")))
+    return finite(F.expr(_checked_cast(text, _NUMBER, "double")))
 
 
-def read_whole_number(text: Column | str, data_type: str = "int") -> Column:
+def read_whole_number(text: str, data_type: str = "int") -> Column:
     """A whole number from digits with optional sign and outer spaces, if it fits ``data_type``."""
-    text = _column(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(data_type))
+    return F.expr(_checked_cast(text, _WHOLE_NUMBER, data_type))
+
 
+def read_ids(text: str) -> Column:
+    """The comma-separated pieces that are 64-bit whole numbers, in order; an empty list for null text."""
+    read_piece = _checked_cast("piece", _WHOLE_NUMBER, "bigint")
+    return F.expr(f"coalesce(array_compact(transform(split({text}, ','), piece -> {read_piece})), array())")
 
-def read_date(text: Column | str) -> Column:
+
+def read_date(text: str) -> Column:
     """The day named by exactly eight digits, yyyyMMdd."""
-    text = _column(text)
     # Casting ISO text is markedly cheaper than parsing with a date pattern.
-    iso = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_DATE), iso.try_cast("date"))
+    iso = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
+    return F.expr(_checked_cast(text, _DATE, "date", iso))
+
+
+def read_month(text: str) -> Column:
+    """The first day of the month named by exactly six digits, yyyyMM."""
+    return read_date(f"concat({text}, '01')")
 
 
 def date_text(day: date) -> str:
     """A day as the feeds write it. Such texts sort by date, so a scan can filter on them unparsed."""
     return day.isoformat().replace("-", "")
-
-
-def read_month(text: Column | str) -> Column:
-    """The first day of the month named by exactly six digits, yyyyMM."""
-    return read_date(F.concat(_column(text), F.lit("01")))

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.operators.sizing import cached
+from newsgauge.operators.reuse import cached
 from newsgauge.settings import SEED
 
 # Each iteration is a Spark job, so tasks with fewer points would spend their time on starting.
@@ -22,7 +22,7 @@ def with_clusters(
     clusters: int,
     starts: int = 1,
     max_iterations: int = 300,
-    tolerance: float = 5e-4,
+    tolerance: float = 2e-3,
     seed: int = SEED,
 ) -> DataFrame:
     """Add ``cluster_id`` from 0, from the start that ends with the least total squared distance.

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.operators.sizing import checkpointed, small_frame
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import small_frame
 from newsgauge.settings import SEED
 
 DIMENSIONS = 100

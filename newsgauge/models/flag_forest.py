@@ -7,23 +7,27 @@ split, so here only the set flags are visited. Only the chosen splits leave the
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.arrays import constant_array
-from newsgauge.functions.measures import TOLERANCE, uniform_draw
-from newsgauge.operators.sizing import checkpointed, spread_if_small
+from newsgauge.functions.measures import TOLERANCE, finite
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import spread_if_small
 from newsgauge.settings import SEED
 
 # The flag of a node that does not split, which no row sets; also the line with a node's own sums.
 _NO_FLAG = -1
 # The share of the flags that each node may choose from.
 _OPEN_SHARE = 1 / 3
-# In a large bootstrap sample, how often a row is drawn follows this Poisson distribution of mean 1.
-_DRAWN_AT_MOST = list(accumulate(1 / math.e / math.factorial(times) for times in range(8)))
+# How often a large bootstrap sample draws a row: 2**10 equally likely values, Poisson with mean 1.
+_DRAW_BITS = 10
+_TIMES_DRAWN = np.searchsorted(
+    np.cumsum([1 / math.e / math.factorial(times) for times in range(10)]),
+    (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS),
+).tolist()
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,9 @@ class FlagForest:
     def predict(self, rows: DataFrame) -> DataFrame:
         """``y_real`` and ``y_pred`` for each of the ``training_rows``."""
         leaves = self.descend(self.with_trees(rows), self.values.shape[1].bit_length() - 2)
-        return leaves.groupBy("row_id", "y_real").agg(F.avg(self._at(self.values, "double")).alias("y_pred"))
+        # A tree that drew no row at all has no values, and no vote.
+        votes = finite(self._at(self.values, "double"))
+        return leaves.groupBy("row_id", "y_real").agg(F.avg(votes).alias("y_pred"))
 
     def importances(self, flag_count: int) -> list[float]:
         """Each flag's share of the forest's reduction in squared error; all 0 if no tree splits."""
@@ -72,7 +78,8 @@ def _best_splits(copies: DataFrame, seed: int) -> DataFrame:
     """Per reached node: its best flag, that split's gain, and the means without and with the flag."""
     flag, weight, total = F.col("flag"), F.col("weight"), F.col("total")
     cells = copies.withColumn("flag", F.explode("visits"))
-    open_cells = cells.where((flag == _NO_FLAG) | (uniform_draw(seed, "tree", "node", "flag") < _OPEN_SHARE))
+    is_open = F.hash(F.lit(seed), "tree", "node", "flag") < int((_OPEN_SHARE - 0.5) * 2**32)
+    open_cells = cells.where((flag == _NO_FLAG) | is_open)
     sums = open_cells.groupBy("tree", "node", "flag").agg(
         F.sum("drawn").alias("weight"), F.sum(F.col("drawn") * F.col("y_real")).alias("total")
     )
@@ -95,11 +102,10 @@ def _best_splits(copies: DataFrame, seed: int) -> DataFrame:
 def fit_flag_forest(rows: DataFrame, trees: int = 100, max_depth: int = 5, seed: int = SEED) -> FlagForest:
     """Fit a forest to ``training_rows``. A node with no useful open flag tries others a level down."""
     shape = (trees, 2 << max_depth)
-    forest = FlagForest(np.full(shape, _NO_FLAG), np.zeros(shape), np.zeros(shape))
+    forest = FlagForest(np.full(shape, _NO_FLAG), np.full(shape, np.nan), np.zeros(shape))
     copies = forest.with_trees(rows.withColumn("visits", F.array_append("flags", _NO_FLAG)))
-    drawn = sum((F.col("draw") >= share).cast("int") for share in _DRAWN_AT_MOST)
-    drew = copies.withColumn("draw", uniform_draw(seed, "row_id", "tree")).where(F.col("draw") >= _DRAWN_AT_MOST[0])
-    bags = drew.withColumn("drawn", drawn)
+    draw = F.shiftrightunsigned(F.hash(F.lit(seed), "row_id", "tree"), 32 - _DRAW_BITS)
+    bags = copies.withColumn("drawn", F.get(constant_array(_TIMES_DRAWN, "int"), draw)).where("drawn > 0")
     for level in range(max_depth):
         for tree, node, gain, flag, *means in _best_splits(forest.descend(bags, level), seed).collect():
             forest.split_flags[tree, node], forest.gains[tree, node] = flag, gain

@@ -7,7 +7,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.operators.sizing import broadcast_summary, cached, spread_if_small
+from newsgauge.operators.reuse import cached
+from newsgauge.operators.sizing import broadcast_summary, spread_if_small
 from newsgauge.settings import SEED
 
 

@@ -1,22 +1,33 @@
-"""Cutting a stored backlog into consecutive batches, for jobs that load it step by step."""
+"""Cutting a stored backlog into consecutive batches, for jobs that load it step by step.
+
+Batches follow a null-free numeric or time column and are of similar size. Rows with the same value
+in it, such as one delivery or one model run, always share a batch.
+"""
+
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def batch_number(frame: DataFrame, position: Column, count: int) -> Column:
-    """Numbers from 0 for up to ``count`` batches of similar size, ascending by a numeric ``position``.
-
-    Rows with the same position, such as one delivery or one model run, always share a batch.
-    """
+def _batch_ends(frame: DataFrame, order: str, count: int) -> list[Column]:
+    """The last value of every batch but the final one."""
     if count < 1:
         raise ValueError("a backlog needs at least one batch")
+    if count == 1:
+        return []
     shares = [number / count for number in range(1, count)]
-    cuts = frame.agg(F.percentile_approx(position, shares)).first()[0] if shares else None
-    return sum(((position > cut).cast("int") for cut in sorted(set(cuts or []))), F.lit(0))
+    # As text, timestamps make the trip to Python and back without meeting a time zone.
+    (ends,) = frame.agg(F.percentile_approx(order, shares).cast("array<string>")).first()
+    return [F.lit(end).cast(frame.schema[order].dataType) for end in ends or []]
+
+
+def batch_number(frame: DataFrame, order: str, count: int) -> Column:
+    """Each row's batch, from 0 up to at most ``count`` - 1."""
+    return sum(((F.col(order) > end).cast("int") for end in _batch_ends(frame, order, count)), F.lit(0))
 
 
-def consecutive_batches(frame: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """The frame as ``count`` batches in ascending order of ``position``; late ones may be empty."""
-    number = batch_number(frame, position, count)
-    return [frame.where(number == batch) for batch in range(count)]
+def consecutive_batches(frame: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """The frame as up to ``count`` batches, each a range that a Parquet scan can push down."""
+    reached = [F.lit(False), *(F.col(order) <= end for end in _batch_ends(frame, order, count)), F.lit(True)]
+    return [frame.where(by_end & ~by_start) for by_start, by_end in pairwise(reached)]

@@ -7,11 +7,10 @@ from itertools import batched, combinations_with_replacement, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.functions.arrays import constant_array
 from newsgauge.functions.measures import zero_if_tiny
-from newsgauge.functions.parsing import text_or_null
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sequences import total_before
-from newsgauge.operators.sizing import checkpointed, small_frame
+from newsgauge.operators.sizing import small_frame
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 _COLUMNS_PER_SCAN = 8
@@ -35,7 +34,7 @@ def _one_row_per_column(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def null_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: ``total_rows``, ``null_rows`` (null or empty) and ``null_percent``."""
-    missing = [F.count_if(text_or_null(name).isNull()).alias(name) for name in columns]
+    missing = [F.expr(f"count_if(coalesce(`{name}`, '') = '')").alias(name) for name in columns]
     totals = frame.agg(F.count("*").alias("total_rows"), *missing)
     counts = totals.unpivot("total_rows", list(columns), "column_name", "null_rows")
     return _with_null_percent(counts.select("column_name", "total_rows", "null_rows"))
@@ -167,22 +166,3 @@ def histograms(frame: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         )
         .agg(F.sum("value_count").alias("value_count"))
     )
-
-
-def flag_counts(flags: DataFrame) -> DataFrame:
-    """``one_rows``, ``zero_rows`` and ``null_rows`` for every column of a very wide 0/1 table.
-
-    Thousands of aggregate expressions are too many for generated code, so the few cells that are
-    not 0 become rows and are counted as such.
-    """
-    names = flags.columns
-    cells = flags.selectExpr(f"posexplode(array({', '.join(f'`{name}`' for name in names)})) AS (place, flag)")
-    not_zero = cells.where("NOT flag <=> 0")
-    marks = not_zero.groupBy("place").agg(F.count("flag").alias("ones"), F.count("*").alias("marks"))
-    named = marks.withColumn("column_name", constant_array(names, "string")[F.col("place")])
-    ones, marked = F.zeroifnull(F.sum("ones")), F.zeroifnull(F.sum("marks"))
-    return (
-        _one_row_per_column(named, names)
-        .groupBy("column_name")
-        .agg(ones.alias("one_rows"), (flags.count() - marked).alias("zero_rows"), (marked - ones).alias("null_rows"))
-    )

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from newsgauge.functions.arrays import constant_array
-from newsgauge.operators.sizing import broadcast_summary, cached, checkpointed
+from newsgauge.operators.reuse import cached, checkpointed
+from newsgauge.operators.sizing import broadcast_summary
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1

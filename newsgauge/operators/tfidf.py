@@ -17,10 +17,9 @@ def tfidf_weights(documents: DataFrame, key: str, stop_words: DataFrame, max_ter
     """
     stops = broadcast_if_small(stop_words.select(F.col("word").alias("term")))
     counts = (
-        documents.select(key, "copies", F.explode("terms").alias("term"))
+        documents.withColumn("term", F.explode(F.array_distinct("terms")))
         .join(stops, "term", "left_anti")
-        .groupBy(key, "copies", "term")
-        .agg(F.count("*").alias("term_count"))
+        .withColumn("term_count", F.size("terms") - F.size(F.array_remove("terms", F.col("term"))))
     )
     usage = counts.groupBy("term").agg(
         F.sum(F.col("term_count") * F.col("copies")).alias("occurrences"),

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.calendar import CYCLIC_CALENDAR, cyclic_calendar
 from newsgauge.functions.measures import uniform_draw, zero_if_tiny
-from newsgauge.models.country_forests import ForestSettings, predict_per_country, publish_predictions
+from newsgauge.models.country_forests import ForestSettings, predict_per_country
 from newsgauge.models.pooled_forest import predict_pooled
 from newsgauge.operators.metrics import regression_scores
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.series import in_date_order, longer_than, rolling_mean, whole_series, zero_tiny_values
-from newsgauge.operators.sizing import checkpointed
 from newsgauge.plans.articles.labels import build_labelled_articles, shares_of_feed, shares_of_lists
+from newsgauge.plans.model_reports import report_and_drop_failures
 from newsgauge.reporting import log_rows
 from newsgauge.settings import SEED
 from newsgauge.sources.lake import input_path, read_table, replace_table
@@ -67,11 +68,8 @@ def publish_tone_predictions(
     The report has each country's train and test scores, or says that it was skipped or failed.
     """
     daily = checkpointed(daily_tone(shares_of_lists(read_table(spark, labelled_path))))
-
-    def write(rows: DataFrame) -> DataFrame:
-        return replace_table(rows.select("country", DAY, "split", "y_real", "y_pred"), predictions_path)
-
-    return publish_predictions(daily, predict_daily_tone(daily, seed), write, report_path)
+    rows = report_and_drop_failures(daily, predict_daily_tone(daily, seed), report_path)
+    return replace_table(rows.select("country", DAY, "split", "y_real", "y_pred"), predictions_path)
 
 
 def _publish_for_feed(spark: SparkSession, data_dir: str) -> str:

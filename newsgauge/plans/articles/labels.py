@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import has_text
 from newsgauge.operators.ranking import top_rows
-from newsgauge.operators.sizing import broadcast_if_small, checkpointed, spread_if_small
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import broadcast_if_small, spread_if_small
 from newsgauge.plans.articles.rows import calm_articles
 from newsgauge.settings import ARTICLES_AFTER, THEME_LABELS
 from newsgauge.sources.lake import input_path, read_input, read_with_row_ids, replace_table

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.parsing import date_text, has_text, read_date, read_number, read_whole_number
+from newsgauge.functions.parsing import date_text, has_text, read_date, read_ids, read_number
 from newsgauge.functions.text import piece, pieces
 from newsgauge.operators.profiling import null_counts
-from newsgauge.operators.sizing import select_once
+from newsgauge.operators.reuse import select_once
 from newsgauge.settings import ARTICLES_AFTER
 from newsgauge.sources.lake import read_input
 
@@ -18,14 +18,18 @@ TONE_PARTS = ("tone_avg", "tone_positive", "tone_negative", "polarity")
 MAX_POLARITY = 50
 
 
+def tone_part(name: str) -> Column:
+    """One of the ``TONE_PARTS`` of the raw ``tone``, null if it is absent or unreadable."""
+    return read_number(f"split_part(tone, ',', {TONE_PARTS.index(name) + 1})")
+
+
 def _with_parsed_fields(articles: DataFrame) -> DataFrame:
-    cited = F.transform(pieces("cameoeventids", ","), lambda text: read_whole_number(text, "bigint"))
     return articles.withColumns(
         {
             "country": piece("locations", "#", 2),
-            **{name: read_number(piece("tone", ",", position)) for position, name in enumerate(TONE_PARTS)},
+            **{name: tone_part(name) for name in TONE_PARTS},
             "theme_list": pieces("themes", ";"),
-            "event_ids": F.array_compact(cited),
+            "event_ids": read_ids("cameoeventids"),
         }
     )
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import has_text
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sequences import number_rows
-from newsgauge.operators.sizing import checkpointed
 from newsgauge.plans.articles.rows import recent_articles, themed_articles
 from newsgauge.settings import ARTICLES_AFTER
 from newsgauge.sources.database import Database, in_process_database

@@ -7,16 +7,17 @@ vector, ready for Spark ML. The wide table, a column per theme, is for tools tha
 import re
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.arrays import set_positions
+from newsgauge.functions.arrays import constant_array, set_positions
 from newsgauge.functions.calendar import start_of_day
 from newsgauge.functions.parsing import has_text
-from newsgauge.operators.profiling import flag_counts
 from newsgauge.operators.sizing import small_frame, spread_if_small
 from newsgauge.plans.articles.rows import themed_articles
 from newsgauge.plans.articles.theme_counts import count_themes
@@ -27,6 +28,10 @@ from newsgauge.sources.storage import new_work_folder
 VOCABULARY_SIZE = 1000
 _ARTICLE_COLUMNS = ("article_date", "themes", "tone")
 _FLAG_PREFIX = "flag_"
+# Delta encoding packs flags as tightly as a thousand dictionaries do, in half the time.
+_WIDE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.writer.version": "v2"}
+# Beyond 100 columns Spark gives up generated code and reads row by row.
+_COLUMNS_PER_SCAN = 96
 
 
 def vocabulary_of(counts: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
@@ -95,10 +100,22 @@ def load_wide_flags(
     """Overwrite the wide flag table, keeping earlier loads' columns; returns this load's vocabulary."""
     vocabulary = vocabulary_of(count_themes(articles, after), vocabulary_size)
     flagged = with_flags(themed_articles(spread_if_small(articles), after), vocabulary)
-    replace_table_merging_schema(widen_flags(flagged), wide_path)
+    replace_table_merging_schema(widen_flags(flagged), wide_path, **_WIDE_OPTIONS)
     return vocabulary
 
 
+def _cells_other_than_zero(spark: SparkSession, wide_path: str, columns: Sequence[str]) -> DataFrame:
+    """The wide table's 1s and nulls as rows of ``column_name`` and ``flag``, read in narrow scans."""
+
+    def scan(names: Sequence[str]) -> DataFrame:
+        flags = spark.read.schema(", ".join(f"`{name}` tinyint" for name in names)).parquet(wide_path)
+        cells = flags.selectExpr("posexplode(array(*)) AS (place, flag)").where("NOT flag <=> 0")
+        return cells.select(constant_array(names, "string")[F.col("place")], "flag")
+
+    no_cells = small_frame(spark, [], "column_name string, flag tinyint")
+    return reduce(DataFrame.union, map(scan, batched(columns, _COLUMNS_PER_SCAN)), no_cells)
+
+
 def theme_silver_of_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver flag table of a data folder's article feed, built in a new work folder."""
     work = new_work_folder(spark, "theme-silver")
@@ -121,9 +138,16 @@ def theme_flags_schema_merge(
     articles, path = read_input(spark, data_dir, "news_articles"), new_work_folder(spark, "wide-flags")
     first = set(load_wide_flags(articles.where(F.col("landed_at") < start_of_day(first_load_before)), path))
     second = set(load_wide_flags(articles, path))
-    statuses = {"kept": first & second, "added": second - first, "retired": first - second}
-    columns = [(flag_column(theme), theme, status) for status, themes in statuses.items() for theme in themes]
-    legend = small_frame(spark, columns, "column_name string, theme string, status string")
-    counts = flag_counts(spark.read.parquet(path).drop(*_ARTICLE_COLUMNS))
-    # At most two vocabularies.
-    return counts.join(F.broadcast(legend), "column_name").select("theme", "status", *counts.columns[1:])
+
+    def describe(column: str) -> tuple[str, str, str]:
+        theme = column_theme(column)
+        return column, theme, "retired" if theme not in second else "kept" if theme in first else "added"
+
+    table = spark.read.parquet(path)
+    columns = [name for name in table.columns if name.startswith(_FLAG_PREFIX)]
+    legend = small_frame(spark, [describe(name) for name in columns], "column_name string, theme string, status string")
+    cells = _cells_other_than_zero(spark, path, columns).groupBy("column_name")
+    counts = cells.agg(F.count("flag").alias("one_rows"), F.count_if(F.col("flag").isNull()).alias("null_rows"))
+    zero_rows = (table.count() - F.col("one_rows") - F.col("null_rows")).alias("zero_rows")
+    described = legend.join(counts, "column_name", "left").fillna(0)
+    return described.select("theme", "status", "one_rows", zero_rows, "null_rows")

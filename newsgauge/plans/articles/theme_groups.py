@@ -11,7 +11,8 @@ from newsgauge.functions.parsing import has_text
 from newsgauge.functions.text import pieces
 from newsgauge.models.clustering import with_clusters
 from newsgauge.models.embeddings import learn_embeddings, with_principal_components
-from newsgauge.operators.sizing import broadcast_if_small, checkpointed
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import broadcast_if_small
 from newsgauge.plans.articles.theme_counts import count_themes, themes_of_feed
 from newsgauge.plans.articles.theme_words import (
     MAX_TERMS,

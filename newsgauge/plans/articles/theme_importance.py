@@ -4,20 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.arrays import set_positions
-from newsgauge.functions.parsing import read_number
-from newsgauge.functions.text import piece
 from newsgauge.models.flag_forest import fit_flag_forest, training_rows
 from newsgauge.operators.metrics import score_aggregates
 from newsgauge.operators.sizing import small_frame
-from newsgauge.plans.articles.rows import TONE_PARTS
+from newsgauge.plans.articles.rows import tone_part
 from newsgauge.plans.articles.theme_flags import flag_themes, theme_silver_of_feed
 from newsgauge.reporting import log_rows
 from newsgauge.settings import SEED
 
 
 def _scored(flagged: DataFrame) -> DataFrame:
-    negative = read_number(piece("tone", ",", TONE_PARTS.index("tone_negative")))
-    rows = flagged.select(set_positions("flags").alias("flags"), negative.alias("y_real"))
+    rows = flagged.select(set_positions("flags").alias("flags"), tone_part("tone_negative").alias("y_real"))
     return training_rows(rows.dropna(subset="y_real"))
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.text import pieces, terms
 from newsgauge.operators.ranking import top_rows_per_group
-from newsgauge.operators.sizing import broadcast_if_small, checkpointed
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import broadcast_if_small
 from newsgauge.operators.tfidf import tfidf_weights
 from newsgauge.plans.articles.theme_counts import themes_of_feed
 from newsgauge.sources.lake import read_input

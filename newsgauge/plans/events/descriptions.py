@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.text import normalise_prose, terms
-from newsgauge.operators.sizing import broadcast_if_small, broadcast_summary, checkpointed
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import broadcast_if_small, broadcast_summary
 from newsgauge.operators.tfidf import tfidf_weights
 from newsgauge.plans.events.rows import complete_events
 from newsgauge.sources.lake import read_input, replace_table

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.models.autoregression import fit_arma, partial_autocorrelation
 from newsgauge.operators.metrics import regression_scores
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.series import (
     autocorrelation,
     log_differences,
@@ -13,7 +14,6 @@ from newsgauge.operators.series import (
     significance_bound,
     zero_tiny_values,
 )
-from newsgauge.operators.sizing import checkpointed
 from newsgauge.plans.events.features import DAY
 from newsgauge.plans.events.index import index_of_feed
 from newsgauge.reporting import log_rows

@@ -7,9 +7,9 @@ from newsgauge.functions.calendar import PLAIN_CALENDAR, calendar_parts
 from newsgauge.functions.measures import time_split
 from newsgauge.models.pooled_forest import predict_pooled, with_target_mean
 from newsgauge.operators.metrics import regression_scores
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sequences import look_back, number_rows
 from newsgauge.operators.series import rolling_mean, zero_tiny_values
-from newsgauge.operators.sizing import checkpointed
 from newsgauge.plans.events.exploration import events_complete
 from newsgauge.reporting import log_rows
 from newsgauge.settings import SEED

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.measures import ratio
 from newsgauge.functions.parsing import read_number, read_whole_number
-from newsgauge.operators.sizing import checkpointed, select_once
+from newsgauge.operators.reuse import checkpointed, select_once
 from newsgauge.plans.events.rows import watched_events
 from newsgauge.plans.events.silver import build_event_silver
 from newsgauge.settings import EVENTS_AFTER

@@ -12,7 +12,7 @@ from newsgauge.models.country_forests import ForestSettings, predict_per_country
 from newsgauge.models.grids import BoostingGrid, ForestGrid, Grid
 from newsgauge.models.tuning import cross_validate, refit_and_test
 from newsgauge.operators.metrics import score_aggregates
-from newsgauge.operators.sizing import checkpointed
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.plans.events.features import DAY, FEATURES, HISTORY_FEATURES, goldstein_features
 from newsgauge.plans.events.forecast import model_rows
 from newsgauge.reporting import log_rows

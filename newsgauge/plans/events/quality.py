@@ -1,11 +1,13 @@
 """How good the event feed is: what is missing or unreadable, and how its files were delivered."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import has_text, read_date, read_month, read_number, read_whole_number
 from newsgauge.operators.profiling import null_and_distinct_counts
-from newsgauge.operators.sizing import checkpointed
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.sources.lake import input_path, read_input, replace_table
 from newsgauge.sources.schemas import COORDINATE_COLUMNS, EVENT_COLUMNS, PLACES, require_columns
 from newsgauge.sources.storage import new_work_folder
@@ -35,14 +37,17 @@ def build_typed_events(spark: SparkSession, events_path: str, typed_path: str) -
     typed = replace_table(watched.withColumns({name: read(name) for name, read in CONVERSIONS.items()}), typed_path)
 
     good = typed.agg(F.count("*").alias("total_rows"), *(F.count(name).alias(name) for name in CONVERSIONS))
-    filled_by_name = F.create_map(*(F.lit(item) for name in CONVERSIONS for item in (name, raw.get.get(name, 0))))
-    filled = filled_by_name[F.col("column_name")]
-    return good.unpivot("total_rows", list(CONVERSIONS), "column_name", "good_rows").select(
-        "column_name",
-        (F.col("total_rows") - filled).alias("empty_rows"),
-        (filled - F.col("good_rows")).alias("unreadable_rows"),
-        "good_rows",
-    )
+    filled = Counter(raw.get)
+
+    def outcome(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            (F.col("total_rows") - filled[name]).alias("empty_rows"),
+            (filled[name] - F.col(name)).alias("unreadable_rows"),
+            F.col(name).alias("good_rows"),
+        )
+
+    return good.select(F.inline(F.array(*map(outcome, CONVERSIONS))))
 
 
 def delivery_report(events: DataFrame) -> DataFrame:

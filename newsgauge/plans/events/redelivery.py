@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import read_whole_number
 from newsgauge.operators.batches import consecutive_batches
-from newsgauge.operators.sizing import broadcast_summary, checkpointed
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import broadcast_summary
 from newsgauge.plans.events.rows import event_versions, id_partition, newest_first
 from newsgauge.sources.lake import input_path, read_input
 from newsgauge.sources.merge_table import MergeTable
@@ -67,8 +68,7 @@ def upsert_events(spark: SparkSession, events_path: str, table_path: str, batche
     The newest version wins wherever it comes from, so batches may be reordered or repeated.
     """
     table = MergeTable(spark, table_path, _CURRENT_SCHEMA, id_partition())
-    landing_day = F.unix_date(F.col("landed_at").cast("date"))
-    for batch in consecutive_batches(spark.read.parquet(events_path), landing_day, batches):
+    for batch in consecutive_batches(spark.read.parquet(events_path), "landed_at", batches):
         table.upsert(event_versions(batch), ["globaleventid"], newest_first())
     return table.read()
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import date_text, has_text, read_date, read_month, read_number, read_whole_number
 from newsgauge.operators.ranking import first_per_key
-from newsgauge.operators.sizing import broadcast_if_small, select_once
+from newsgauge.operators.reuse import select_once
+from newsgauge.operators.sizing import broadcast_if_small
 from newsgauge.settings import EVENTS_AFTER
 from newsgauge.sources.schemas import COORDINATE_COLUMNS
 

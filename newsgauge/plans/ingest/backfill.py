@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.links import base_name
 from newsgauge.operators.ranking import first_per_key
-from newsgauge.operators.sizing import broadcast_summary, checkpointed, spread_if_small
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import broadcast_summary, spread_if_small
 from newsgauge.plans.ingest.listing import ARTICLE_ARCHIVE, CSV_ARCHIVE, listed_archives, listed_checksums
 from newsgauge.sources.archives import copy_archives, inspect_archives, land_members
 from newsgauge.sources.lake import input_path, replace_table

@@ -34,7 +34,7 @@ def load_event_files(spark: SparkSession, landing_folder: str, load_path: str) -
     lines = read_lines(spark, landing_folder, ".CSV").withColumn("fields", F.split("line", "\t"))
     status = (
         F.when(F.size("fields") != len(EVENT_SCHEMA), "bad_width")
-        .when(read_whole_number(F.get("fields", 0), "bigint").isNull(), "bad_id")
+        .when(read_whole_number("get(fields, 0)", "bigint").isNull(), "bad_id")
         .otherwise("ok")
     )
     values = {

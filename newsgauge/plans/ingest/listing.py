@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions.links import absolute_url, base_name, link_sections, section_checksum, section_href
 from newsgauge.functions.parsing import has_text
 from newsgauge.operators.ranking import first_per_key
-from newsgauge.operators.sizing import select_once
+from newsgauge.operators.reuse import select_once
 from newsgauge.sources.lake import read_input
 
 ARTICLE_ARCHIVE = "gkg.csv.zip"

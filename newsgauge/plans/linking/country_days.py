@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.operators.alerts import OBSERVED_DEPTH, below_threshold
 from newsgauge.operators.ranking import top_rows_per_group
-from newsgauge.operators.sizing import broadcast_if_small, broadcast_summary, checkpointed
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import broadcast_if_small, broadcast_summary
 from newsgauge.plans.articles.economic_tone import economic_tone_daily
 from newsgauge.plans.articles.rows import parse_articles
 from newsgauge.plans.events.index import index_of_feed

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from newsgauge.operators.sizing import broadcast_summary, checkpointed
+from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.sizing import broadcast_summary
 from newsgauge.sources.landing import CHUNK_BYTES, LandingFolder
 from newsgauge.sources.storage import full_uri, make_folder
 

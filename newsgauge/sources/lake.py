@@ -56,8 +56,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _overwrite(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    writer = frame.write.options(partitionOverwriteMode="static", **MARK_SUCCESS)
+def _overwrite(frame: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
+    writer = frame.write.options(partitionOverwriteMode="static", **MARK_SUCCESS, **options)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -83,7 +83,7 @@ def replace_table(frame: DataFrame, path: str, partition_by: str | None = None)
     return _overwrite(frame, path)
 
 
-def replace_table_merging_schema(frame: DataFrame, path: str) -> DataFrame:
+def replace_table_merging_schema(frame: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace a table's rows but keep its columns: those that the new rows lack become null."""
     spark = frame.sparkSession
     if is_complete(spark, path):
@@ -91,4 +91,4 @@ def replace_table_merging_schema(frame: DataFrame, path: str) -> DataFrame:
         retired = [field for field in spark.read.parquet(path).schema if field.name not in present]
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in retired)
         frame = frame.selectExpr("*", *nulls)
-    return replace_table(frame, path)
+    return _overwrite(frame, path, **options)

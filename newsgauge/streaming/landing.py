@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.links import base_name
 from newsgauge.operators.ranking import first_per_key
-from newsgauge.operators.sizing import checkpointed
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.plans.ingest.backfill import latest_download_first
 from newsgauge.sources.archives import inspect_archives, land_members
 from newsgauge.sources.lake import replace_table

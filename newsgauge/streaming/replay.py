@@ -4,7 +4,6 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsgauge.operators.batches import batch_number
 from newsgauge.sources.lake import input_path
@@ -42,7 +41,7 @@ def replay(
     inboxes = [f"{work}/inbox/{feed.table}" for feed in feeds]
     for feed, inbox in zip(feeds, inboxes):
         rows = spark.read.schema(feed.schema).parquet(input_path(data_dir, feed.table))
-        delivery = batch_number(rows, F.unix_date(F.col(feed.arrival).cast("date")), deliveries)
+        delivery = batch_number(rows, feed.arrival, deliveries)
         rows.withColumn("delivery", delivery).write.parquet(f"{work}/waiting/{feed.table}", partitionBy="delivery")
         make_folder(spark, inbox)
     for number in range(deliveries):

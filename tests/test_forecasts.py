@@ -7,7 +7,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from newsgauge.models.country_forests import country_report
 from newsgauge.operators.sizing import small_frame
 from newsgauge.plans.articles.economic_tone import predict_daily_tone, publish_tone_predictions, tone_prediction
 from newsgauge.plans.articles.sql import TONE_FEATURES
@@ -25,6 +24,7 @@ from newsgauge.plans.events.forecast import (
 from newsgauge.plans.events.index import INDEX_SCHEMA
 from newsgauge.plans.events.model_selection import calendar_encoding_comparison
 from newsgauge.plans.events.sql import EVENTS_GOLD_INDEX, GOLDSTEIN_FEATURES
+from newsgauge.plans.model_reports import country_report
 from tests.support import assert_rows, by_country, run_sql
 
 HISTORY = list(HISTORY_FEATURES)

@@ -1,4 +1,4 @@
-"""Column expressions, on values whose answers are worked out by hand."""
+"""Column expressions, on sound and garbled values that are made up for the tests."""
 
 import math
 from datetime import date
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions.arrays import set_positions, sparse_vector
 from newsgauge.functions.calendar import calendar_parts, cyclic_calendar, utc_instant
 from newsgauge.functions.measures import finite, time_split, uniform_draw
-from newsgauge.functions.parsing import read_date, read_month, read_number, read_whole_number
+from newsgauge.functions.parsing import read_date, read_ids, read_month, read_number, read_whole_number
 from newsgauge.functions.text import normalise_prose, piece, pieces, terms
 from newsgauge.operators.sizing import small_frame
 
@@ -32,6 +32,10 @@ def test_whole_numbers_must_fit_their_type(spark):
     assert_maps(spark, read_whole_number("x", "bigint"), {"2147483648": 2**31, "9" * 19: None})
 
 
+def test_id_lists_keep_only_readable_pieces(spark):
+    assert_maps(spark, read_ids("x"), {"5, 7 ,none,,5": [5, 7, 5], "": [], None: []})
+
+
 def test_dates_and_months_must_be_real(spark):
     unreadable = ["20230229", "20241301", "2024-03-05", "202403", "2024031", "20240305 ", "00000101", "", None]
     assert_maps(spark, read_date("x"), {"20240229": date(2024, 2, 29), **dict.fromkeys(unreadable)})

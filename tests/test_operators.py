@@ -100,7 +100,7 @@ def test_alerts_spare_the_as_of_day_and_constant_series(spark):
 
 
 def test_batches_are_consecutive_and_lose_nothing(skewed):
-    batches = [[value for (value,) in rows_of(batch)] for batch in consecutive_batches(skewed, F.col("value"), 3)]
+    batches = [[value for (value,) in rows_of(batch)] for batch in consecutive_batches(skewed, "value", 3)]
     assert sum(map(len, batches)) == 6000
     assert all(max(earlier) < min(later) for earlier, later in zip(batches, batches[1:]))
 

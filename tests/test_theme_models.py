@@ -154,6 +154,7 @@ def test_theme_forest_without_rows_or_variance(spark, empty, tmp_path):
     assert_rows(theme_model_assessment(spark, empty), [(0, *[None] * 6)])
     constant = data_folder(tmp_path, news_articles=[article(themes=theme, tone="1,1,0.1") for theme in "AAB"])
     assert_rows(theme_importance(spark, constant), [("A", 2, 0.0, 1), ("B", 1, 0.0, 2)])
+    assert_rows(theme_model_assessment(spark, constant), [(3, 0.1, 0.0, None, 0.0, 0.0, None)])
 
 
 def test_wide_flag_table_remembers_the_theme_of_every_column(spark, tmp_path):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsgauge.models.grids import BoostingGrid, ForestGrid
-from newsgauge.operators.sizing import checkpointed
+from newsgauge.operators.reuse import checkpointed
 from newsgauge.plans.events.features import FEATURES, goldstein_features
 from newsgauge.plans.events.model_selection import boosting_grid_search, forest_grid_search, tune_boosting, tune_forest
 from newsgauge.settings import SEED
