@@ -12,7 +12,7 @@ PERIODS = {"day": 31, "week": 52, "month": 12, "year": 10, "weekday": 7}
 
 PLAIN_CALENDAR = ("day_of_month", "iso_week", "month_no", "year_no", "weekday_no")
 CYCLIC_CALENDAR = tuple(f"{part}_{wave}" for part in PERIODS for wave in ("sin", "cos"))
-_EPOCH = date(1970, 1, 1)
+_SECONDS_PER_DAY = 86_400
 
 
 def calendar_parts(day: str, weekday: Callable[[str], Column] = F.weekday) -> dict[str, Column]:
@@ -30,21 +30,16 @@ def cyclic_calendar(day: str, weekday: Callable[[str], Column] = F.weekday) -> d
     return columns
 
 
-def start_of_day(day: Column | date) -> Column:
+def start_of_day(day: date) -> Column:
     """Midnight at the start of the day, without a time zone like the feeds' timestamps."""
     return F.lit(day).cast("timestamp_ntz")
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact seconds from one zoneless timestamp to another, untouched by daylight saving."""
-    return (end - start).cast("decimal(18,6)")
-
-
-def utc_instant(moment: Column) -> Column:
-    """A zoneless timestamp that means UTC as an instant, whatever the session's time zone."""
-    return F.timestamp_seconds(seconds_between(start_of_day(_EPOCH), moment))
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a day starts in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
 
 
 def utc_clock_time(instant: Column) -> Column:
-    """The reverse of ``utc_instant``."""
-    return start_of_day(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    """An instant as a zoneless timestamp in UTC, whatever the session's time zone."""
+    return start_of_day(date(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

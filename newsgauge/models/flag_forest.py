@@ -78,6 +78,7 @@ def _best_splits(copies: DataFrame, seed: int) -> DataFrame:
     """Per reached node: its best flag, that split's gain, and the means without and with the flag."""
     flag, weight, total = F.col("flag"), F.col("weight"), F.col("total")
     cells = copies.withColumn("flag", F.explode("visits"))
+    # The hash is uniform over the signed 32-bit numbers.
     is_open = F.hash(F.lit(seed), "tree", "node", "flag") < int((_OPEN_SHARE - 0.5) * 2**32)
     open_cells = cells.where((flag == _NO_FLAG) | is_open)
     sums = open_cells.groupBy("tree", "node", "flag").agg(
@@ -107,6 +108,7 @@ def fit_flag_forest(rows: DataFrame, trees: int = 100, max_depth: int = 5, seed:
     draw = F.shiftrightunsigned(F.hash(F.lit(seed), "row_id", "tree"), 32 - _DRAW_BITS)
     bags = copies.withColumn("drawn", F.get(constant_array(_TIMES_DRAWN, "int"), draw)).where("drawn > 0")
     for level in range(max_depth):
+        # One row per node of the level.
         for tree, node, gain, flag, *means in _best_splits(forest.descend(bags, level), seed).collect():
             forest.split_flags[tree, node], forest.gains[tree, node] = flag, gain
             forest.values[tree, 2 * node : 2 * node + 2] = means

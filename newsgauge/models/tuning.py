@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.functions.arrays import constant_array
 from newsgauge.models.grids import Grid
 from newsgauge.models.per_series import model_inputs
 from newsgauge.operators.metrics import regression_scores
@@ -43,8 +44,8 @@ def _held_out_scores(
 
     typed = [f"{name} {'string' if isinstance(values[0], str) else 'int'}" for name, values in zip(names, grid)]
     schema = f"{SERIES_KEY} string, {', '.join(typed)}, fold int, y_pred array<double>, y_real array<double>"
-    numbers = F.posexplode(F.array_repeat(F.lit(True), len(tasks))).alias("task", "copy")
-    copies = rows.select(SERIES_KEY, day, *features, "y_real", "fold", numbers).drop("copy")
+    task = F.explode(constant_array(range(len(tasks)), "int")).alias("task")
+    copies = rows.select(SERIES_KEY, day, *features, "y_real", "fold", task)
     fits = copies.repartitionById(max(1, len(tasks)), "task").groupBy("task", SERIES_KEY).applyInArrow(run, schema)
     keys = [SERIES_KEY, *names, "fold"]
     return regression_scores(fits.select(*keys, F.inline(F.arrays_zip("y_pred", "y_real"))), keys)

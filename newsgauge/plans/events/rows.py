@@ -80,5 +80,6 @@ def id_partition() -> Column:
     """The partition of a stored table that an event id belongs to.
 
     Ids rise with time, so partitions made of id ranges let a day's batch touch only a few of them.
+    Ranges wrap around, so that stray ids cannot create partitions without bound.
     """
     return F.pmod(F.shiftright("globaleventid", _IDS_PER_RANGE_BITS), _ID_PARTITIONS)

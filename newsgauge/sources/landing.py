@@ -8,6 +8,7 @@ import re
 import shutil
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -90,13 +91,14 @@ def _attach_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         uris, starts = batch["uri"], batch["split_start"]
         changes = pc.or_(pc.not_equal(uris[1:], uris[:-1]), pc.not_equal(starts[1:], starts[:-1]))
         edges = [0, *(np.flatnonzero(changes) + 1), len(batch)]
-        for begin, end in zip(edges, edges[1:]):
+        for begin, end in pairwise(edges):
             uri, start = uris[begin].as_py(), starts[begin].as_py()
             if split != (uri, start):
                 split = (uri, start)
-                # A split holds the lines that begin after its first byte, and the file's first line.
-                offset, header = _first_line(uri) if start else (1, batch["line"][begin].as_py())
-                begin += offset > start
+                offset, header = _first_line(uri) if start else (0, batch["line"][begin].as_py())
+                # A later split holds the header only if nothing but empty lines came before it.
+                if start == 0 or offset > start:
+                    begin += 1
             lines = batch[begin:end].select(["file_name", "line", "landed_at"])
             yield lines.append_column("header", pa.repeat(header, len(lines)))
 

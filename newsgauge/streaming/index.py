@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.calendar import seconds_between, start_of_day, utc_instant
+from newsgauge.functions.calendar import utc_midnight
 from newsgauge.functions.measures import is_below
 from newsgauge.operators.alerts import OBSERVED_DEPTH, country_thresholds
 from newsgauge.operators.sizing import broadcast_summary
@@ -53,14 +53,16 @@ def publish_closed_days(
     A day's file is due on the next day and has ``grace_days`` more. Time is that of the landings,
     not of the clock, and they must arrive in order.
     """
-    landed, closes = F.col("landed_at"), start_of_day(F.date_add("event_date", 2 + grace_days))
+    landed = F.col("landed_at").cast("date")
+    days_left = F.datediff("event_date", landed) + 2 + grace_days
     events = _qualifying(spark, inbox, watched_path, after, keep=["globaleventid", "landed_at"])
-    timed = events.withColumn("arrival", utc_instant(landed)).withWatermark("arrival", "0 seconds")
+    # Days close at midnight, so the day of landing is exact enough, and it lets tasks combine more rows.
+    timed = events.withColumn("arrival", utc_midnight(landed)).withWatermark("arrival", "0 seconds")
     # Each event opens a session that lasts until its day closes, so a day's sessions merge into one
     # that the watermark releases at that moment. A late event opens none but still moves the watermark.
-    session = F.session_window("arrival", F.make_interval(secs=seconds_between(landed, closes)))
+    session = F.session_window("arrival", F.make_interval(hours=days_left * 24))
     closed = _index(timed.groupBy(*INDEX_KEY, session).agg(*index_sums()))
-    outputs = {"closed": closed, "late": events.where(landed >= closes)}
+    outputs = {"closed": closed, "late": events.where(days_left <= 0)}
     run_to_end(
         *(
             rows.writeStream.format("parquet").options(

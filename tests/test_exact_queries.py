@@ -1,7 +1,10 @@
 """Every query that SQL can state, against that SQL."""
 
 import inspect
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from newsgauge.cli import commands
@@ -19,33 +22,28 @@ STATEMENTS = {
     for name, text in inspect.getmembers(module, lambda member: isinstance(member, str))
 }
 QUERIES = {name: query for name, query in commands().items() if name in STATEMENTS}
-# These have rows even when the tables have none, or must get through writes and streams without data.
-ALSO_WITHOUT_ROWS = (
-    "articles_null_audit",
-    "articles_theme_silver",
-    "event_correlations",
-    "event_null_profile",
-    "event_numeric_summary",
-    "events_gold_index",
-    "events_typed_validation",
-    "events_upsert",
-    "feed_delivery_report",
-    "stream_closed_days",
-)
 
 
-@pytest.mark.parametrize("tables", ["given", "awkward"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert len(expected) > 0
-    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results of all selected cases. They run side by side, as one small query keeps few cores busy."""
 
+    def run(name: str, data_dir: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", ALSO_WITHOUT_ROWS)
-def test_query_matches_its_sql_on_empty_tables(spark, empty, name):
-    assert_same_table(QUERIES[name](spark, empty).toArrow(), run_sql(STATEMENTS[name], empty))
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_sql]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in cases}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["given", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(results, request, name, tables):
+    expected = run_sql(STATEMENTS[name], request.getfixturevalue(tables))
+    assert len(expected) > 0 or tables == "empty"
+    assert_same_table(results[name, tables].result(), expected)
 
 
 @pytest.mark.parametrize("tables", ["given", "awkward"])

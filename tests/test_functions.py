@@ -1,14 +1,14 @@
 """Column expressions, on sound and garbled values that are made up for the tests."""
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from newsgauge.functions.arrays import set_positions, sparse_vector
-from newsgauge.functions.calendar import calendar_parts, cyclic_calendar, utc_instant
+from newsgauge.functions.calendar import calendar_parts, cyclic_calendar, utc_clock_time, utc_midnight
 from newsgauge.functions.measures import finite, time_split, uniform_draw
 from newsgauge.functions.parsing import read_date, read_ids, read_month, read_number, read_whole_number
 from newsgauge.functions.text import normalise_prose, piece, pieces, terms
@@ -70,8 +70,10 @@ def test_calendar_features_of_a_known_day(spark):
 
 
 def test_instants_ignore_the_session_zone(spark):
-    skipped_by_daylight_saving = F.lit("2023-09-03 00:30:00").cast("timestamp_ntz")
-    assert spark.range(1).select(F.unix_seconds(utc_instant(skipped_by_daylight_saving))).first()[0] == 1693701000
+    # The session's zone skips this midnight for daylight saving.
+    midnight = utc_midnight(F.lit(date(2023, 9, 3)))
+    seconds, clock_time = spark.range(1).select(F.unix_seconds(midnight), utc_clock_time(midnight)).first()
+    assert (seconds, clock_time) == (1693699200, datetime(2023, 9, 3))
 
 
 @pytest.mark.parametrize("total, tested", [(1, 1), (2, 1), (5, 1), (6, 2), (15, 3)])
