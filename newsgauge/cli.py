@@ -67,7 +67,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in commands().items():
+    for name, job in sorted(commands().items()):
         about = inspect.getdoc(job)
         command = subcommands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)

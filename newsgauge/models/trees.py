@@ -14,6 +14,8 @@ _LEAF = -1
 # Gains this small are rounding noise.
 _LEAST_GAIN = 1e-12
 _TIE = 1 - 1e-7
+# The fastest mode of ``take``, for indices that are known to be in range.
+_UNCHECKED = "wrap"
 
 
 class Trees(NamedTuple):
@@ -30,8 +32,8 @@ class Trees(NamedTuple):
         """Every tree's prediction for every row of ``x``, as a trees-by-rows array."""
         node = np.repeat(np.flatnonzero(self.depth == 0)[:, None], len(x), axis=1)
         row_start = np.arange(len(x)) * x.shape[1]
-        while (inner := (left := self.left[node]) != _LEAF).any():
-            goes_right = x.take(row_start + self.feature[node]) > self.threshold[node]
+        while (inner := (left := self.left.take(node)) != _LEAF).any():
+            goes_right = x.take(row_start + self.feature.take(node)) > self.threshold.take(node)
             node = np.where(inner, left + goes_right, node)
         return self.value[node]
 
@@ -67,6 +69,7 @@ class TreeGrower:
         ``targets`` and ``min_gain`` may be shared or given per tree.
         """
         least_gain = np.broadcast_to(np.maximum(min_gain, _LEAST_GAIN), len(weights))
+        # A row's pull is its weighted residual; a split's gain follows from the pull of its left side.
         targets, pull = np.broadcast_to(targets, weights.shape).ravel(), np.empty(weights.size)
         # The nodes of a level: the tree and size of each, and their rows one node after another.
         tree, sizes, row = np.arange(len(weights)), np.count_nonzero(weights, axis=1), np.nonzero(weights)[1]
@@ -99,7 +102,7 @@ class TreeGrower:
         key_type = np.int32 if len(sizes) << 2 * self._bits < 1 << 31 else np.int64
         table = self._rank_and_row.astype(key_type)
         if len(features) == 1:
-            keys = table[features[0]].take(row, axis=1)
+            keys = table[features[0]].take(row, axis=1, mode=_UNCHECKED)
         else:
             keys = table.take((features.T * len(self._x)).repeat(sizes, axis=1) + row)
         keys |= (np.arange(len(sizes), dtype=key_type) << 2 * self._bits).repeat(sizes)
@@ -109,7 +112,8 @@ class TreeGrower:
     def _best_splits(self, tree, sizes, row, features, pull, weights, min_leaf) -> tuple[np.ndarray, ...]:
         """Each node's best gain, feature, threshold and left size; and the rows, left ones first."""
         keys, row_mask = self._sorted_keys(sizes, row, features), (1 << self._bits) - 1
-        cells = (keys & row_mask) + (tree * len(self._x)).repeat(sizes)
+        cells = keys & row_mask
+        cells += (tree * len(self._x)).astype(keys.dtype).repeat(sizes)
         starts, places = sizes.cumsum() - sizes, np.arange(len(row))
         on_left = places + 1 - starts.repeat(sizes)
         on_right = sizes.repeat(sizes) - on_left
@@ -119,7 +123,7 @@ class TreeGrower:
             through = drawn[0, starts + sizes - 1]
             on_left, on_right = drawn - np.append(0, through[:-1]).repeat(sizes), through.repeat(sizes) - drawn
         # A node's residuals add up to zero, so one running sum starts afresh at every node.
-        gains = pull.take(cells)
+        gains = pull.take(cells, mode=_UNCHECKED)
         np.square(gains.cumsum(axis=1, out=gains), out=gains)
         gains *= allowed * (on_left + on_right) / np.maximum(on_left * on_right, 1)
         # Rows with the same value cannot be parted.

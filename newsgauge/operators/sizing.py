@@ -12,6 +12,7 @@ from newsgauge.sources.storage import new_work_folder
 
 BROADCAST_LIMIT_BYTES = 16 << 20
 _SPLIT_BYTES = 32 << 20
+_LEAST_TASK_BYTES = 64 << 10
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -32,24 +33,24 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def broadcast_if_small(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is within the limit.
 
     A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(frame) if estimated_bytes(frame) <= limit_bytes else frame
+    return F.broadcast(frame) if estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES else frame
 
 
-def broadcast_summary(frame: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def broadcast_summary(frame: DataFrame) -> DataFrame:
     """``broadcast_if_small`` for an aggregate that is probably small although its input is large.
 
     The estimate cannot know that, so the aggregate is written to the shared folder and measured.
     """
-    if estimated_bytes(frame) > limit_bytes:
+    if estimated_bytes(frame) > BROADCAST_LIMIT_BYTES:
         path = new_work_folder(frame.sparkSession, "summary")
         frame.write.parquet(path)
         frame = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return broadcast_if_small(frame, limit_bytes)
+    return broadcast_if_small(frame)
 
 
 def spread_if_small(frame: DataFrame) -> DataFrame:
@@ -57,5 +58,6 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
 
     Large inputs are parallel already and are not shuffled.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if estimated_bytes(frame) < cores * _SPLIT_BYTES else frame
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    tasks = min(cores, size // _LEAST_TASK_BYTES)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else frame

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions.links import base_name
 from newsgauge.operators.ranking import first_per_key
 from newsgauge.operators.reuse import checkpointed
-from newsgauge.operators.sizing import broadcast_summary, spread_if_small
+from newsgauge.operators.sizing import broadcast_summary
 from newsgauge.plans.ingest.listing import ARTICLE_ARCHIVE, CSV_ARCHIVE, listed_archives, listed_checksums
 from newsgauge.sources.archives import copy_archives, inspect_archives, land_members
 from newsgauge.sources.lake import input_path, replace_table
@@ -39,7 +39,7 @@ def backfill_events(
     """
     downloads = spark.read.parquet(downloads_path)
     listed = listed_archives(spark.read.parquet(pages_path)).where(F.col("url").contains(EVENT_FOLDER))
-    archives = inspect_archives(spread_if_small(_downloads_of(downloads, listed.select("url").distinct())))
+    archives = inspect_archives(_downloads_of(downloads, listed.select("url").distinct()))
     replace_table(archives.dropna(subset="problem").drop("members"), broken_path)
     files = _winning_members(archives)
     land_members(downloads, files, landing_folder)
@@ -53,7 +53,7 @@ def backfill_articles(spark: SparkSession, pages_path: str, downloads_path: str,
     """
     downloads = spark.read.parquet(downloads_path)
     listed = checkpointed(listed_archives(spark.read.parquet(pages_path), ARTICLE_ARCHIVE).select("url").distinct())
-    archives = inspect_archives(spread_if_small(_downloads_of(downloads, listed)))
+    archives = inspect_archives(_downloads_of(downloads, listed))
     chosen = first_per_key(archives.where("problem IS NULL"), ["url"], latest_download_first())
     land_members(downloads, _winning_members(chosen), landing_folder)
 

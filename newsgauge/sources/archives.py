@@ -1,6 +1,6 @@
 """Downloaded zip archives, one per row.
 
-Work goes in two passes so that file contents are never shuffled: the first checks archives and
+Work goes in two passes so that unpacked files are never shuffled: the first checks archives and
 lists their members, the job picks among those small rows, and the second writes only the picks.
 Members are streamed in chunks, so one that unpacks far larger than its archive does no harm.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from newsgauge.operators.reuse import checkpointed
-from newsgauge.operators.sizing import broadcast_summary
+from newsgauge.operators.sizing import broadcast_summary, spread_if_small
 from newsgauge.sources.landing import CHUNK_BYTES, LandingFolder
 from newsgauge.sources.storage import full_uri, make_folder
 
@@ -66,7 +66,8 @@ def inspect_archives(downloads: DataFrame) -> DataFrame:
         return pa.array([_inspect(content.as_py()) for content in contents], _FINDINGS_TYPE)
 
     others = [name for name in downloads.columns if name != "content"]
-    return checkpointed(downloads.withColumn("findings", inspect("content")).select(*others, "findings.*"))
+    inspected = spread_if_small(downloads).withColumn("findings", inspect("content"))
+    return checkpointed(inspected.select(*others, "findings.*"))
 
 
 def _write_picks(
@@ -83,7 +84,7 @@ def _write_picks(
                 write(landing, content.as_py(), pick.as_py())
             yield batch.select(["download_id"])
 
-    picked = downloads.select("download_id", "content").join(broadcast_summary(picks), "download_id")
+    picked = spread_if_small(downloads.select("download_id", "content")).join(broadcast_summary(picks), "download_id")
     picked.mapInArrow(write_batches, "download_id bigint").write.save(format="noop", mode="append")
 
 

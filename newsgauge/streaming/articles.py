@@ -44,19 +44,20 @@ def update_economic_tone(
     spark: SparkSession, inbox: str, job_folder: str, labels_path: str, watched_path: str, after: date = ARTICLES_AFTER
 ) -> DataFrame:
     """Label the new articles of the watched countries and add them to the stored daily economic tone."""
-    table, labels = MergeTable(spark, f"{job_folder}/tone", _TONE_SCHEMA), spark.read.parquet(labels_path)
+    table = MergeTable(spark, f"{job_folder}/tone", _TONE_SCHEMA)
+    labels, watched = spark.read.parquet(labels_path), spark.read.parquet(watched_path)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # A batch's tasks read fixed parts of fixed files, so a retried task gives the same ids.
-        shares = label_shares(batch.withColumn("article_id", F.monotonically_increasing_id()), labels)
+        # Ids are given before any shuffle, to fixed parts of fixed files, so a retried task repeats them.
+        numbered = batch.withColumn("article_id", F.monotonically_increasing_id())
+        shares = label_shares(in_watched_countries(numbered, "country", watched), labels)
         tone = F.col("economic_tone")
         scored = tone.isNotNull().cast("int")
         terms = [F.lit(1).alias("articles"), scored.alias("scored_articles"), tone.alias("tone_sum")]
         table.merge(shares.select(*_TONE_KEY, *terms), _add_tone_sums, str(batch_id))
 
     calm = calm_articles(read_inbox(spark, inbox, ARTICLE_STREAM).where(has_text("themes")), after)
-    watched = in_watched_countries(calm, "country", spark.read.parquet(watched_path))
-    for_each_batch(watched.select(*_TONE_KEY, "tone_avg", "theme_list"), job_folder, add)
+    for_each_batch(calm.select(*_TONE_KEY, "tone_avg", "theme_list"), job_folder, add)
     return table.read().select(*_TONE_KEY, "articles", ratio("tone_sum", "scored_articles").alias("economic_tone"))
 
 

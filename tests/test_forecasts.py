@@ -6,9 +6,15 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from newsgauge.operators.sizing import small_frame
-from newsgauge.plans.articles.economic_tone import predict_daily_tone, publish_tone_predictions, tone_prediction
+from newsgauge.plans.articles.economic_tone import (
+    predict_daily_tone,
+    publish_tone_predictions,
+    tone_prediction,
+    tone_prediction_report,
+)
 from newsgauge.plans.articles.sql import TONE_FEATURES
 from newsgauge.plans.events.features import HISTORY_FEATURES
 from newsgauge.plans.events.forecast import (
@@ -19,6 +25,7 @@ from newsgauge.plans.events.forecast import (
     forecast_recursive,
     forecast_shifted,
     goldstein_backtest,
+    goldstein_backtest_report,
     goldstein_forecast,
 )
 from newsgauge.plans.events.index import INDEX_SCHEMA
@@ -52,6 +59,16 @@ def assert_learned(rows: pd.DataFrame) -> None:
         assert ((train.y_pred - train.y_real) ** 2).mean() < 0.9 * train.y_real.var(ddof=0)
 
 
+def assert_reported(report: DataFrame, predictions: dict[str, pd.DataFrame]) -> None:
+    """A second run's report has the errors of the first run's predictions."""
+    expected = []
+    for country, rows in predictions.items():
+        errors = ((rows.y_pred - rows.y_real) ** 2).groupby(rows.split).mean() ** 0.5
+        expected.append((country, "fitted", errors["train"], errors["test"]))
+    assert_rows(report.where("status != 'skipped'").select("country", "status", "train_rmse", "test_rmse"), expected)
+    assert report.count() > len(expected)
+
+
 def assert_next_month(days: pd.Series, history: pd.DataFrame) -> None:
     assert list(days) == [history.event_date.iloc[-1] + timedelta(step) for step in range(1, 31)]
 
@@ -63,6 +80,7 @@ def test_backtest_predicts_every_feature_row(spark, given, features):
         assert list(rows.split) == list(features[country].split)
         assert list(rows.y_real) == pytest.approx(list(features[country].goldstein_wa))
         assert_learned(rows)
+    assert_reported(goldstein_backtest_report(spark, given), result)
 
 
 def test_forecast_adds_thirty_days_without_real_values(spark, given, features):
@@ -170,6 +188,7 @@ def test_tone_is_predicted_for_every_feature_row(spark, given):
     for country, rows in result.items():
         assert np.allclose(rows.y_real, expected[country].economic_tone)
         assert_learned(rows)
+    assert_reported(tone_prediction_report(spark, given), result)
 
 
 def test_every_tone_series_gets_both_splits(spark):

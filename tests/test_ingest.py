@@ -13,7 +13,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from newsgauge.plans.events.silver import build_event_silver
-from newsgauge.plans.ingest.backfill import backfill_articles, backfill_events, crawl_paths, mirror_archives
+from newsgauge.plans.ingest.backfill import (
+    archive_mirror_checksums,
+    articles_archive_backfill,
+    backfill_articles,
+    backfill_events,
+    crawl_paths,
+    events_archive_backfill,
+    mirror_archives,
+)
 from newsgauge.plans.ingest.bronze import (
     articles_bronze_load,
     bronze_path,
@@ -26,7 +34,7 @@ from newsgauge.plans.ingest.bronze import (
 from newsgauge.plans.ingest.listing import archive_links
 from newsgauge.sources.schemas import ARTICLE_HEADERS, EVENT_COLUMNS
 from newsgauge.streaming.landing import land_daily_files, land_new_downloads
-from tests.support import assert_rows, compact, data_folder, event, write_rows, zipped
+from tests.support import assert_rows, compact, data_folder, event, rows_of, run_sql, write_rows, zipped
 
 pytestmark = pytest.mark.filterwarnings("ignore:Duplicate name")
 
@@ -216,6 +224,35 @@ def test_article_load_follows_each_header_however_files_are_split(spark, spark_c
     )
 
 
+def test_backfills_agree_with_unpacking_one_by_one(spark, given):
+    listed, event_files, article_archives = listed_by_html_parser(given), {}, {}
+    for download in sound_downloads(given):
+        url, number, files = download["url"], download["download_id"], download["files"]
+        if url in listed and "/events/" in url:
+            event_files |= {name: (name, number, len(content), md5(content)) for name, content in files.items()}
+        if url in listed and url.endswith("gkg.csv.zip"):
+            article_archives[url] = (url, number, len(files), sum(map(len, files.values())))
+    assert_rows(events_archive_backfill(spark, given), event_files.values())
+    landed = articles_archive_backfill(spark, given).where("status = 'landed'")
+    assert_rows(landed.select("url", "download_id", "files", "size_bytes"), article_archives.values())
+
+
+def test_mirror_agrees_with_reading_the_listing_line_by_line(spark, given):
+    checksums = {}
+    for html in run_sql("FROM index_pages ORDER BY fetched_at, page_id", given)["html"].drop_null().to_pylist():
+        checksums |= dict(re.findall(r">([^<>]+)</a>.*md5: ([0-9a-f]{32})", html.lower()))
+    latest = """
+        SELECT DISTINCT ON (url) url, md5(content), octet_length(content) FROM feed_archives
+        WHERE content IS NOT NULL ORDER BY fetched_at DESC, download_id DESC"""
+    copies = {url: facts for url, *facts in rows_of(run_sql(latest, given))}
+    expected = [
+        (url, checksums.get(url.rpartition("/")[2]), *copies.get(url, (None, None)))
+        for url in listed_by_html_parser(given)
+        if url.endswith(".csv.zip")
+    ]
+    assert_rows(archive_mirror_checksums(spark, given).drop("status"), expected)
+
+
 def test_event_load_agrees_with_unpacking_one_by_one(spark, given):
     listed, files = listed_by_html_parser(given), {}
     for download in sound_downloads(given):

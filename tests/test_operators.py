@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from newsgauge.operators import sizing
 from newsgauge.operators.alerts import observed_alerts, predicted_alerts
 from newsgauge.operators.batches import consecutive_batches
 from newsgauge.operators.profiling import histograms, numeric_summary
@@ -105,11 +106,12 @@ def test_batches_are_consecutive_and_lose_nothing(skewed):
     assert all(max(earlier) < min(later) for earlier, later in zip(batches, batches[1:]))
 
 
-def test_only_a_side_within_the_limit_is_broadcast(spark, spark_conf):
+def test_only_a_side_within_the_limit_is_broadcast(spark, spark_conf, monkeypatch):
     large, side = spark.range(10_000), spark.range(100_000)
     summary = side.groupBy((F.col("id") % 3).alias("id")).count()
     with spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert "Broadcast" in physical_plan(large.join(broadcast_if_small(side), "id"))
-        assert "Broadcast" not in physical_plan(large.join(broadcast_if_small(side, 10_000), "id"))
-        assert "Broadcast" in physical_plan(large.join(broadcast_summary(summary, 10_000), "id"))
-        assert "Broadcast" not in physical_plan(large.join(broadcast_summary(side, 10_000), "id"))
+        monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 10_000)
+        assert "Broadcast" not in physical_plan(large.join(broadcast_if_small(side), "id"))
+        assert "Broadcast" in physical_plan(large.join(broadcast_summary(summary), "id"))
+        assert "Broadcast" not in physical_plan(large.join(broadcast_summary(side), "id"))

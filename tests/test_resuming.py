@@ -57,6 +57,7 @@ def test_event_branch_resumes_after_a_failed_stage(spark, given, tmp_path, monke
     monkeypatch.undo()
     summary = event_workflow.run_event_branch(spark, *paths)
     assert finished < set(tmp_path.glob("*/part-*"))
+    assert_rows(event_workflow.events_workflow(spark, given), rows_of(summary))
 
     def alert_days(values, depth, eligible):
         return int((eligible & (values < values.mean() - depth * (values.mean() - values.min()) - 1e-9)).sum())
@@ -87,6 +88,7 @@ def test_article_branch_resumes_after_a_failed_stage(spark, given, tmp_path, mon
         SELECT country, count(*), sum(len(theme_list))::BIGINT, count(DISTINCT article_date) FROM ({RECENT_ARTICLES})
         WHERE polarity < 50 AND themes <> '' AND country IN (SELECT country FROM ({TOP_COUNTRIES})) GROUP BY 1"""
     assert_rows(summary.drop("prediction_rows", "test_rmse"), rows_of(run_sql(expected, given)))
+    assert_rows(article_workflow.articles_workflow(spark, given).drop("test_rmse"), rows_of(summary.drop("test_rmse")))
     outcomes = summary.selectExpr("series_days > 100", "prediction_rows > 0", "test_rmse IS NOT NULL").distinct()
     assert_rows(outcomes, [(True, True, True), (False, False, False)])
 

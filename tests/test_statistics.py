@@ -11,7 +11,7 @@ from newsgauge.operators.sizing import small_frame
 from newsgauge.plans.articles.economic_tone import economic_tone_baseline
 from newsgauge.plans.articles.sql import ARTICLE_LABEL_SHARES, RECENT_ARTICLES
 from newsgauge.plans.articles.theme_counts import approx_distinct_themes
-from newsgauge.plans.events.diagnostics import index_arma_fit, index_partial_autocorrelation
+from newsgauge.plans.events.diagnostics import index_arma_fit, index_arma_report, index_partial_autocorrelation
 from newsgauge.plans.events.event_level import event_row_forest, event_time_split
 from newsgauge.plans.events.exploration import approx_event_quartiles
 from newsgauge.plans.events.sql import EVENT_ROW_FEATURES, EVENT_VERSIONS, INDEX_LOG_DIFFERENCES
@@ -61,6 +61,8 @@ def test_arma_follows_its_recursion_and_beats_a_blind_search(spark, given, chang
         assert np.allclose(np.log(rows.fitted_level), first_log + rows.fitted_diff.cumsum())
         rivals = ((arma_path(values, *guesses) - values[:, None]) ** 2).sum(axis=0)
         assert ((rows.fitted_diff - values) ** 2).sum() <= rivals.min()
+    errors = [(code, ((rows.fitted_level - rows.goldstein_wa) ** 2).mean() ** 0.5) for code, rows in result.items()]
+    assert_rows(index_arma_report(spark, given).select("country", "rmse"), errors)
 
 
 @pytest.mark.parametrize("tables", ["given", "awkward"])
