@@ -31,7 +31,7 @@ def update_theme_counts(spark: SparkSession, inbox: str, job_folder: str, after:
         F.min("article_date").alias("first_date"),
         F.max("article_date").alias("last_date"),
     )
-    for_each_batch(counts, job_folder, lambda changed, _: table.upsert(changed, ["theme"]))
+    for_each_batch(counts, job_folder, lambda changed, _: table.upsert(changed, ["theme"]), small_state=True)
     return table.read()
 
 

@@ -41,7 +41,7 @@ def update_live_index(
     """Bring the stored index up to date with the inbox. There is no watermark: late events revise old days."""
     table = MergeTable(spark, f"{job_folder}/index", _INDEX_SCHEMA)
     index = _index(_qualifying(spark, inbox, watched_path, after).groupBy(*INDEX_KEY).agg(*index_sums()))
-    for_each_batch(index, job_folder, lambda changed, _: table.upsert(changed, INDEX_KEY))
+    for_each_batch(index, job_folder, lambda changed, _: table.upsert(changed, INDEX_KEY), small_state=True)
     return table.read()
 
 
@@ -63,14 +63,13 @@ def publish_closed_days(
     session = F.session_window("arrival", F.make_interval(hours=days_left * 24))
     closed = _index(timed.groupBy(*INDEX_KEY, session).agg(*index_sums()))
     outputs = {"closed": closed, "late": events.where(days_left <= 0)}
-    run_to_end(
-        *(
-            rows.writeStream.format("parquet").options(
-                path=f"{job_folder}/{name}", checkpointLocation=f"{job_folder}/checkpoint/{name}"
-            )
-            for name, rows in outputs.items()
+    writers = [
+        rows.writeStream.format("parquet").options(
+            path=f"{job_folder}/{name}", checkpointLocation=f"{job_folder}/checkpoint/{name}"
         )
-    )
+        for name, rows in outputs.items()
+    ]
+    run_to_end(spark, writers, small_state=True)
     return spark.read.schema(_INDEX_SCHEMA).parquet(f"{job_folder}/closed")
 
 
@@ -85,12 +84,12 @@ def update_index_alerts(
     history = spark.read.parquet(history_path).where(F.col("indicator_name") == STABILITY)
     thresholds = broadcast_summary(country_thresholds(history, "y_real", OBSERVED_DEPTH))
 
-    def review(changed: DataFrame, _: int) -> None:
+    def reassess(changed: DataFrame, _: int) -> None:
         judged = changed.join(thresholds, "country", "left").select(*INDEX_KEY, "goldstein_wa", "threshold")
         table.upsert(judged, INDEX_KEY, keep=is_below("goldstein_wa", "threshold"))
 
     index = _index(_qualifying(spark, inbox, watched_path, after).groupBy(*INDEX_KEY).agg(*index_sums()))
-    for_each_batch(index, job_folder, review)
+    for_each_batch(index, job_folder, reassess, small_state=True)
     return table.read()
 
 

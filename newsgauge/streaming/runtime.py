@@ -5,7 +5,9 @@ suits feeds that arrive once a day: a scheduler starts it, and its checkpoint sa
 A job keeps its checkpoint and its tables in one folder, because they are only valid together.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,18 +22,44 @@ ARTICLE_STREAM = (
 )
 DOWNLOAD_STREAM = "download_id bigint, url string, fetched_at timestamp_ntz, content binary"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LEAST_STATE_STORES = 4
+_CORES_PER_STATE_STORE = 16
+_STARTING = threading.Lock()
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """The files of an inbox and its subfolders as a stream. No file is too old to be picked up."""
     return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(inbox, recursiveFileLookup=True)
 
 
-def run_to_end(*writers: DataStreamWriter) -> None:
-    """Run streams side by side until they have handled all that has arrived. A failure stops all."""
+@contextmanager
+def _few_state_stores(spark: SparkSession) -> Iterator[None]:
+    """Lower the shuffle partitions while streams start, which is when they copy the session's settings.
+
+    Each partition is a state store that commits files in every batch, so the thousands that suit
+    a large batch job would only slow down a stream that keeps a few sums.
+    """
+    with _STARTING:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        stores = max(_LEAST_STATE_STORES, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_STORE)
+        spark.conf.set(_SHUFFLE_PARTITIONS, stores)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def run_to_end(spark: SparkSession, writers: Sequence[DataStreamWriter], small_state: bool = False) -> None:
+    """Run streams side by side until they have handled all that has arrived. A failure stops all.
+
+    ``small_state`` says that they shuffle only partial sums of a bounded number of keys.
+    """
     queries = []
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+        with _few_state_stores(spark) if small_state else _STARTING:
+            for writer in writers:
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -39,7 +67,9 @@ def run_to_end(*writers: DataStreamWriter) -> None:
             query.stop()
 
 
-def for_each_batch(stream: DataFrame, job_folder: str, handle: Callable[[DataFrame, int], None]) -> None:
+def for_each_batch(
+    stream: DataFrame, job_folder: str, handle: Callable[[DataFrame, int], None], small_state: bool = False
+) -> None:
     """Pass a stream's new and changed rows to ``handle``, which must bear getting a batch twice."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{job_folder}/checkpoint")
-    run_to_end(writer.foreachBatch(handle))
+    run_to_end(stream.sparkSession, [writer.foreachBatch(handle)], small_state)

@@ -96,3 +96,10 @@ def test_stored_sums_count_a_replayed_batch_once(spark, tmp_path, deliver, watch
         update_economic_tone(spark, *arguments)
     deliver("news_articles", article(themes="TRADE;", tone="5,1,1,1"))
     assert_rows(update_economic_tone(spark, *arguments), [("AA", DAY, 3, 1.0)])
+
+
+def test_small_state_gets_few_stores_and_the_session_keeps_its_setting(spark, spark_conf, tmp_path, deliver):
+    with spark_conf({"spark.sql.shuffle.partitions": "2000"}):
+        update_theme_counts(spark, deliver("news_articles", article()), f"{tmp_path}/job")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert 0 < len(list(tmp_path.glob("job/checkpoint/state/0/[0-9]*"))) < 100
