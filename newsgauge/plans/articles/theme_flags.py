@@ -22,7 +22,7 @@ from newsgauge.operators.sizing import small_frame, spread_if_small
 from newsgauge.plans.articles.rows import themed_articles
 from newsgauge.plans.articles.theme_counts import count_themes
 from newsgauge.settings import ARTICLES_AFTER
-from newsgauge.sources.lake import input_path, read_input, replace_table, replace_table_merging_schema
+from newsgauge.sources.lake import input_path, read_input, read_table, replace_table, replace_table_merging_schema
 from newsgauge.sources.storage import new_work_folder
 
 VOCABULARY_SIZE = 1000
@@ -104,6 +104,11 @@ def load_wide_flags(
     return vocabulary
 
 
+def export_wide_flags(spark: SparkSession, flags_path: str, wide_path: str) -> DataFrame:
+    """Overwrite the wide flag table from the silver one, keeping the columns of earlier loads."""
+    return replace_table_merging_schema(widen_flags(read_table(spark, flags_path)), wide_path, **_WIDE_OPTIONS)
+
+
 def _cells_other_than_zero(spark: SparkSession, wide_path: str, columns: Sequence[str]) -> DataFrame:
     """The wide table's 1s and nulls as rows of ``column_name`` and ``flag``, read in narrow scans."""
 

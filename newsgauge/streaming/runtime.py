@@ -5,12 +5,13 @@ suits feeds that arrive once a day: a scheduler starts it, and its checkpoint sa
 A job keeps its checkpoint and its tables in one folder, because they are only valid together.
 """
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 EVENT_STREAM = (
     "globaleventid bigint, sqldate string, goldsteinscale string, nummentions string, avgtone string, "
@@ -26,6 +27,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LEAST_STATE_STORES = 4
 _CORES_PER_STATE_STORE = 16
 _STARTING = threading.Lock()
+_LOG = logging.getLogger(__name__)
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
@@ -50,6 +52,12 @@ def _few_state_stores(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        _LOG.warning("stream %s got rows out of order, after their results were final, and left them out", query.id)
+
+
 def run_to_end(spark: SparkSession, writers: Sequence[DataStreamWriter], small_state: bool = False) -> None:
     """Run streams side by side until they have handled all that has arrived. A failure stops all.
 
@@ -62,6 +70,7 @@ def run_to_end(spark: SparkSession, writers: Sequence[DataStreamWriter], small_s
                 queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
+            _warn_of_dropped_rows(query)
     finally:
         for query in queries:
             query.stop()

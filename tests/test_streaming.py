@@ -58,6 +58,17 @@ def test_a_day_closes_at_its_exact_moment_and_is_never_revised(spark, tmp_path,
     assert_rows(spark.read.parquet(f"{tmp_path}/job/late").select("globaleventid"), [(4,), (5,)])
 
 
+def test_a_delivery_out_of_order_is_reported(spark, tmp_path, deliver, watched, caplog):
+    inbox = deliver("news_events", event(1), event(2, landed_at=datetime(2024, 2, 1)))
+    publish_closed_days(spark, inbox, f"{tmp_path}/job", watched)
+    deliver("news_events", event(3, landed_at=datetime(2024, 2, 1)))
+    publish_closed_days(spark, inbox, f"{tmp_path}/job", watched)
+    assert "out of order" not in caplog.text
+    deliver("news_events", event(4))
+    assert_rows(publish_closed_days(spark, inbox, f"{tmp_path}/job", watched), [(DAY, "AA", 1, 1.0, 1.0)])
+    assert "out of order" in caplog.text
+
+
 def test_an_alert_is_raised_and_then_withdrawn(spark, tmp_path, deliver, watched):
     rows = [(run, "goldstein", "AA", DAY, None, real) for run, real in enumerate([-10.0, 10.0])]
     history = write_rows(tmp_path / "history.parquet", "stored_predictions", rows)

@@ -12,7 +12,7 @@ from newsgauge.models.clustering import with_clusters
 from newsgauge.models.flag_forest import fit_flag_forest, training_rows
 from newsgauge.operators.sizing import small_frame
 from newsgauge.plans.articles.sql import ARTICLES_THEME_SILVER, THEME_FREQUENCY, THEME_TFIDF, THEME_TOKENS
-from newsgauge.plans.articles.theme_flags import column_theme, load_wide_flags
+from newsgauge.plans.articles.theme_flags import build_theme_silver, column_theme, export_wide_flags
 from newsgauge.plans.articles.theme_groups import (
     theme_embedding_clusters,
     theme_embeddings,
@@ -160,7 +160,8 @@ def test_theme_forest_without_rows_or_variance(spark, empty, tmp_path):
 def test_wide_flag_table_remembers_the_theme_of_every_column(spark, tmp_path):
     for load, themes in enumerate((["a b;A_B;"], ["A_B;", "a_b;"])):
         path = write_rows(tmp_path / f"{load}.parquet", "news_articles", [article(themes=listed) for listed in themes])
-        load_wide_flags(spark.read.parquet(path), f"{tmp_path}/wide")
+        build_theme_silver(spark, path, f"{tmp_path}/counts", f"{tmp_path}/flags")
+        export_wide_flags(spark, f"{tmp_path}/flags", f"{tmp_path}/wide")
     table = spark.read.parquet(f"{tmp_path}/wide")
     columns = {column_theme(name): name for name in table.columns[3:]}
     flags = table.select("themes", *(columns[theme] for theme in ("a b", "A_B", "a_b")))
