@@ -34,6 +34,7 @@ def cluster_names(clustered: DataFrame, known_labels: DataFrame) -> Column:
     Cluster numbers are arbitrary and change between fits, so names cannot be tied to them.
     """
     known = broadcast_if_small(known_labels.where(F.col("cluster_name").isin(*THEME_LABELS)))
+    # At most three clusters by three names.
     table = clustered.join(known, "theme").groupBy("cluster_id", "cluster_name").count().collect()
     agreement = {(cluster, name): themes for cluster, name, themes in table}
     names = max(permutations(THEME_LABELS), key=lambda order: sum(agreement.get(pair, 0) for pair in enumerate(order)))
