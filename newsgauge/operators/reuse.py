@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.sources.storage import shared_folder
+from newsgauge.sources.storage import new_work_folder, shared_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -15,6 +17,23 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute the frame once into a Parquet table in the shared folder, and return it as read back.
+
+    Unlike a checkpoint, the table is compressed, is read by column and has a size that joins can be
+    planned by. It replaces the frame's lineage, so the shuffle files behind it are released at once.
+    """
+    spark = frame.sparkSession
+    path = new_work_folder(spark, purpose)
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache the frame for the actions inside the ``with`` block. Lost blocks are recomputed."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from newsgauge.sources.storage import new_work_folder
+from newsgauge.operators.reuse import stored
 
 BROADCAST_LIMIT_BYTES = 16 << 20
 _SPLIT_BYTES = 32 << 20
@@ -47,9 +47,7 @@ def broadcast_summary(frame: DataFrame) -> DataFrame:
     The estimate cannot know that, so the aggregate is written to the shared folder and measured.
     """
     if estimated_bytes(frame) > BROADCAST_LIMIT_BYTES:
-        path = new_work_folder(frame.sparkSession, "summary")
-        frame.write.parquet(path)
-        frame = frame.sparkSession.read.schema(frame.schema).parquet(path)
+        frame = stored(frame, "summary")
     return broadcast_if_small(frame)
 
 

@@ -28,7 +28,8 @@ _UNSAFE_IN_NAME = re.compile(r"\A[._]|[%/\\:\x00-\x1f]")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _open_file_system(uri: str) -> tuple[FileSystem, str]:
+def task_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path by which a task reaches a full URI."""
     scheme, _, rest = uri.partition(":")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='%/:@')}")
 
@@ -42,7 +43,7 @@ class LandingFolder:
     """An existing folder, given as a full URI, that a task lands files in."""
 
     def __init__(self, uri: str):
-        self._file_system, self._path = _open_file_system(uri)
+        self._file_system, self._path = task_file_system(uri)
 
     def put(self, name: str, content: BinaryIO) -> None:
         """Write a file, replacing its namesake. It is hidden until whole, so a task may die or repeat."""
@@ -75,7 +76,7 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
 
 def _first_line(uri: str) -> tuple[int, str]:
     """The byte offset and the text of the first non-empty line of a file that has one."""
-    file_system, path = _open_file_system(uri)
+    file_system, path = task_file_system(uri)
     with io.BufferedReader(file_system.open_input_stream(path, compression=None)) as stream:
         offset = 0
         for raw in stream:
