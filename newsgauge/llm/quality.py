@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.llm.arrays import changes, mix, run_sums, sum_over
+from newsgauge.llm.arrays import changes, mix, ranges, run_sums, sum_over
 from newsgauge.llm.corpus import documents_of, map_texts
 from newsgauge.llm.words import Words, byte_class
 from newsgauge.operators.reuse import stored
@@ -35,6 +35,7 @@ _BYTE_SHARES = {
 _WORD_SHARES = ("short_words", "long_words", "letterless_words", "symbol_words", "stutters", "repeated_pairs")
 FEATURES = (*_BYTE_SHARES, *_WORD_SHARES)
 _LETTER = byte_class(string.ascii_letters)[:128] + b"\x01" * 128
+_SECTION_WORDS = 128
 
 WEIGHT_DECAY = 1e-4
 _MAX_STEPS = 25
@@ -54,9 +55,11 @@ def _text_features(texts: pa.Array) -> list[np.ndarray]:
 
     lengths, hashes, text = words.ends - words.starts, words.hashes(), words.text_numbers()
     lettered, with_symbol = (np.logical_or.reduceat(m, words.starts) for m in (words.marks(_LETTER), marks["symbols"]))
-    # The text's number leads the key, so that sorting keeps each text's pairs in its own run.
-    pairs = mix(hashes + np.where(changes(text), 0, mix(np.roll(hashes, 1))))
-    pairs = np.sort(text.view(np.uint64) << np.uint64(40) | pairs >> np.uint64(24))
+    # Any long text repeats itself somewhere, so pairs count as repeated only within a section. The
+    # section's number leads the key, so that sorting keeps each text's pairs in its own run.
+    opens = ranges(0, words.counts) % _SECTION_WORDS == 0
+    pairs = mix(hashes + np.where(opens, 0, mix(np.roll(hashes, 1))))
+    pairs = np.sort(np.cumsum(opens, dtype=np.uint64) << np.uint64(40) | pairs >> np.uint64(24))
     for flagged in (lengths <= 3, lengths >= 20, ~lettered, with_symbol, ~changes(hashes, text), ~changes(pairs)):
         shares.append(run_sums(flagged, words.offsets) / np.maximum(words.counts, 1))
     return [words.counts, *np.sqrt(shares).astype(np.float32)]
