@@ -12,7 +12,6 @@ PERIODS = {"day": 31, "week": 52, "month": 12, "year": 10, "weekday": 7}
 
 PLAIN_CALENDAR = ("day_of_month", "iso_week", "month_no", "year_no", "weekday_no")
 CYCLIC_CALENDAR = tuple(f"{part}_{wave}" for part in PERIODS for wave in ("sin", "cos"))
-_SECONDS_PER_DAY = 86_400
 
 
 def calendar_parts(day: str, weekday: Callable[[str], Column] = F.weekday) -> dict[str, Column]:
@@ -35,11 +34,6 @@ def start_of_day(day: date) -> Column:
     return F.lit(day).cast("timestamp_ntz")
 
 
-def utc_midnight(day: Column) -> Column:
-    """The instant at which a day starts in UTC, whatever the session's time zone."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * _SECONDS_PER_DAY)
-
-
 def utc_clock_time(instant: Column) -> Column:
     """An instant as a zoneless timestamp in UTC, whatever the session's time zone."""
     return start_of_day(date(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Differences this small come from the order of floating-point sums and mean nothing.
@@ -30,10 +30,10 @@ def weighted_mean(value: str, weight: str) -> Column:
     return ratio(F.sum(F.col(value) * F.col(weight)), F.sum(weight))
 
 
-def alert_threshold(value: Column | str, depth: float) -> Column:
-    """Aggregate: the level ``depth`` of the way from the mean of ``value`` down to its minimum."""
-    mean = F.avg(value)
-    return mean - depth * (mean - F.min(value))
+def alert_threshold(value: Column | str, depth: float, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or over a ``window``: the level ``depth`` of the way from the mean down to the minimum."""
+    mean, least = (total.over(window) if window else total for total in (F.avg(value), F.min(value)))
+    return mean - depth * (mean - least)
 
 
 def is_below(value: str, threshold: str) -> Column:

@@ -8,11 +8,12 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.models.layout import training_layout
 from newsgauge.operators.reuse import cached
 from newsgauge.settings import SEED
 
-# Each iteration is a Spark job, so tasks with fewer points would spend their time on starting.
-_POINTS_PER_TASK = 10_000
+# Each iteration is a Spark job, so on a vocabulary of themes more tasks would spend their time on starting.
+CLUSTERING_PARTITIONS = 2
 _RETRIES = 5
 
 
@@ -24,18 +25,20 @@ def with_clusters(
     max_iterations: int = 300,
     tolerance: float = 2e-3,
     seed: int = SEED,
+    partitions: int = CLUSTERING_PARTITIONS,
 ) -> DataFrame:
     """Add ``cluster_id`` from 0, from the start that ends with the least total squared distance.
 
     Equal vectors are fitted as one weighted point, so a huge group of them costs nothing and cannot
     crowd the others out of the first centres. The starts run side by side on the same cached points.
+    The clusters depend on the seed and on ``partitions``; see ``training_layout``.
     """
     vectors = rows.withColumn("_vector", vector)
-    with cached(vectors.groupBy("_vector").agg(F.count("*").alias("_copies"))) as distinct:
-        point_count = distinct.count()
+    distinct = vectors.groupBy("_vector").agg(F.count("*").alias("_copies"))
+    with cached(training_layout(distinct, "_vector", partitions)) as points:
+        point_count = points.count()
         if min(clusters, point_count) < 2:
             return rows.withColumn("cluster_id", F.lit(0))
-        points = distinct.coalesce(1 + point_count // (_POINTS_PER_TASK * starts))
 
         def fit(start: int) -> KMeansModel:
             return KMeans(

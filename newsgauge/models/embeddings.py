@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.models.layout import training_layout
 from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sizing import small_frame
 from newsgauge.settings import SEED
@@ -16,8 +17,8 @@ _WINDOW = 5
 # Theme codes are a small corpus: at Spark's default step, vectors hardly leave their random start.
 _EPOCHS = 3
 _STEP_SIZE = 0.1
-# Tasks average their updates, so one with few tokens would only dilute the others.
-_TOKENS_PER_TASK = 20_000
+# Partitions average their updates, so many of them would dilute each other on a vocabulary of themes.
+EMBEDDING_PARTITIONS = 2
 
 
 class Embeddings(NamedTuple):
@@ -27,8 +28,13 @@ class Embeddings(NamedTuple):
     sentences: DataFrame
 
 
-def learn_embeddings(sentences: DataFrame, tokens: str, seed: int = SEED) -> Embeddings:
-    """Learn a vector for every token, however rare. A row without tokens gets the zero vector."""
+def learn_embeddings(
+    sentences: DataFrame, tokens: str, seed: int = SEED, partitions: int = EMBEDDING_PARTITIONS
+) -> Embeddings:
+    """Learn a vector for every token, however rare. A row without tokens gets the zero vector.
+
+    The vectors depend on the seed and on ``partitions``; see ``training_layout``.
+    """
     sentences = checkpointed(sentences)
     (token_count,) = sentences.agg(F.sum(F.size(tokens))).first()
     if not token_count:
@@ -42,9 +48,9 @@ def learn_embeddings(sentences: DataFrame, tokens: str, seed: int = SEED) -> Emb
         minCount=1,
         maxIter=_EPOCHS,
         stepSize=_STEP_SIZE,
-        numPartitions=min(sentences.sparkSession.sparkContext.defaultParallelism, 1 + token_count // _TOKENS_PER_TASK),
+        numPartitions=partitions,
         seed=seed,
-    ).fit(sentences.select(F.col(tokens).alias("_tokens")))
+    ).fit(training_layout(sentences.select(F.col(tokens).alias("_tokens")), "_tokens", partitions))
     # Summing in a fixed order gives equal bags of tokens exactly equal vectors.
     averaged = model.transform(sentences.withColumn("_tokens", F.sort_array(tokens))).drop("_tokens")
     return Embeddings(

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.arrays import constant_array
-from newsgauge.functions.measures import TOLERANCE, finite
+from newsgauge.functions.measures import TOLERANCE
 from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sizing import spread_if_small
 from newsgauge.settings import SEED
@@ -38,9 +38,11 @@ class FlagForest:
     values: np.ndarray
     gains: np.ndarray
 
-    def _at(self, table: np.ndarray, element_type: str) -> Column:
-        cell = F.col("tree") * table.shape[1] + F.col("node")
-        return F.get(constant_array(table.ravel().tolist(), element_type), cell)
+    def _at(self, table: np.ndarray, element_type: str, tree: Column, node: Column) -> Column:
+        return F.get(constant_array(table.ravel().tolist(), element_type), tree * table.shape[1] + node)
+
+    def _child(self, tree: Column, node: Column) -> Column:
+        return 2 * node + F.array_contains("flags", self._at(self.split_flags, "int", tree, node)).cast("int")
 
     def with_trees(self, rows: DataFrame) -> DataFrame:
         """A copy of each row for every ``tree``, at its root ``node``."""
@@ -49,17 +51,23 @@ class FlagForest:
 
     def descend(self, copies: DataFrame, levels: int) -> DataFrame:
         """Move each copy's ``node`` down by so many levels."""
-        child = 2 * F.col("node") + F.array_contains("flags", self._at(self.split_flags, "int")).cast("int")
+        child = self._child(F.col("tree"), F.col("node"))
         for _ in range(levels):
             copies = copies.withColumn("node", child)
         return copies
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """``y_real`` and ``y_pred`` for each of the ``training_rows``."""
-        leaves = self.descend(self.with_trees(rows), self.values.shape[1].bit_length() - 2)
+        """Add ``y_pred`` to rows with ``flags``. The trees' votes are summed within the row."""
+        levels = F.array_repeat(F.lit(0), self.values.shape[1].bit_length() - 2)
         # A tree that drew no row at all has no values, and no vote.
-        votes = finite(self._at(self.values, "double"))
-        return leaves.groupBy("row_id", "y_real").agg(F.avg(votes).alias("y_pred"))
+        voters = np.flatnonzero(np.isfinite(self.values[:, 2])).tolist()
+
+        def add_vote(total: Column, tree: Column) -> Column:
+            leaf = F.aggregate(levels, F.lit(1), lambda node, _: self._child(tree, node))
+            return total + self._at(self.values, "double", tree, leaf)
+
+        votes = F.aggregate(constant_array(voters, "int"), F.lit(0.0), add_vote)
+        return rows.withColumn("y_pred", F.try_divide(votes, F.lit(len(voters))))
 
     def importances(self, flag_count: int) -> list[float]:
         """Each flag's share of the forest's reduction in squared error; all 0 if no tree splits."""
@@ -68,10 +76,12 @@ class FlagForest:
         return (totals / (totals.sum() or 1)).tolist()
 
 
-def training_rows(rows: DataFrame) -> DataFrame:
-    """Fix ``flags``, the list of set positions, and ``y_real`` under a ``row_id`` that seeds the draws."""
-    numbered = rows.select("flags", "y_real", F.monotonically_increasing_id().alias("row_id"))
-    return checkpointed(spread_if_small(numbered))
+def training_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Fix ``flags``, the list of set positions, and ``y_real`` under a ``row_id`` that seeds the draws.
+
+    It is made of the rows' unique ``key``, so the forest does not depend on how they are laid out.
+    """
+    return checkpointed(spread_if_small(rows.select("flags", "y_real", F.xxhash64(key).alias("row_id"))))
 
 
 def _best_splits(copies: DataFrame, seed: int) -> DataFrame:
@@ -96,8 +106,11 @@ def _best_splits(copies: DataFrame, seed: int) -> DataFrame:
     )
     step = F.abs(F.col("mean_with") - F.col("mean_without"))
     useful = sides.where((flag == _NO_FLAG) | (step > TOLERANCE))
-    split = F.struct((F.col("balance") * step * step).alias("gain"), "flag", "mean_without", "mean_with")
-    return useful.groupBy("tree", "node").agg(F.max(split).alias("best")).select("tree", "node", "best.*")
+    # The last digits of a sum depend on the order of its terms, and must not choose between equal gains.
+    gain = F.col("balance") * step * step
+    split = F.struct(gain.cast("float").alias("rounded"), "flag", gain.alias("gain"), "mean_without", "mean_with")
+    best = useful.groupBy("tree", "node").agg(F.max(split).alias("best"))
+    return best.select("tree", "node", "best.*").drop("rounded")
 
 
 def fit_flag_forest(rows: DataFrame, trees: int = 100, max_depth: int = 5, seed: int = SEED) -> FlagForest:
@@ -109,7 +122,7 @@ def fit_flag_forest(rows: DataFrame, trees: int = 100, max_depth: int = 5, seed:
     bags = copies.withColumn("drawn", F.get(constant_array(_TIMES_DRAWN, "int"), draw)).where("drawn > 0")
     for level in range(max_depth):
         # One row per node of the level.
-        for tree, node, gain, flag, *means in _best_splits(forest.descend(bags, level), seed).collect():
+        for tree, node, flag, gain, *means in _best_splits(forest.descend(bags, level), seed).collect():
             forest.split_flags[tree, node], forest.gains[tree, node] = flag, gain
             forest.values[tree, 2 * node : 2 * node + 2] = means
     return forest

@@ -7,16 +7,30 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.models.layout import training_layout
 from newsgauge.operators.reuse import cached
-from newsgauge.operators.sizing import broadcast_summary, spread_if_small
+from newsgauge.operators.sizing import broadcast_summary
 from newsgauge.settings import SEED
 
+FOREST_PARTITIONS = 16
 
-def predict_pooled(rows: DataFrame, features: Sequence[str], trees: int, max_depth: int, seed: int = SEED) -> DataFrame:
-    """Fit one forest to ``y_real`` on the 'train' rows and add ``y_pred`` to all; null if none train."""
+
+def predict_pooled(
+    rows: DataFrame,
+    key: str,
+    features: Sequence[str],
+    trees: int,
+    max_depth: int,
+    seed: int = SEED,
+    partitions: int = FOREST_PARTITIONS,
+) -> DataFrame:
+    """Fit one forest to ``y_real`` on the 'train' rows and add ``y_pred`` to all; null if none train.
+
+    The forest depends on the seed, on ``partitions`` and on the rows' unique ``key``; see ``training_layout``.
+    """
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
     forest = RandomForestRegressor(featuresCol="_features", labelCol="y_real", predictionCol="y_pred", seed=seed)
-    with cached(spread_if_small(rows.where("split = 'train'").select(*features, "y_real"))) as train:
+    with cached(training_layout(rows.where("split = 'train'"), key, partitions).select(*features, "y_real")) as train:
         low, high = train.agg(F.min("y_real"), F.max("y_real")).first()
         if low is None:
             return rows.withColumn("y_pred", F.lit(None).cast("double"))

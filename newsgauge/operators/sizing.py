@@ -20,12 +20,6 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of all that the frame reads. Unlike the estimate, joins do not inflate it."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(number).computeStats().sizeInBytes())) for number in range(sources.size()))
-
-
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a frame. By way of Arrow, it has a known size and needs no Python task to read."""
     fields = StructType.fromDDL(schema)
@@ -33,12 +27,17 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether the frame is within the limit for sending it to every executor."""
+    return estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it is within the limit.
 
     A larger side is left to a shuffle join, whose hot keys adaptive execution splits.
     """
-    return F.broadcast(frame) if estimated_bytes(frame) <= BROADCAST_LIMIT_BYTES else frame
+    return F.broadcast(frame) if is_small(frame) else frame
 
 
 def broadcast_summary(frame: DataFrame) -> DataFrame:
@@ -46,9 +45,7 @@ def broadcast_summary(frame: DataFrame) -> DataFrame:
 
     The estimate cannot know that, so the aggregate is written to the shared folder and measured.
     """
-    if estimated_bytes(frame) > BROADCAST_LIMIT_BYTES:
-        frame = stored(frame, "summary")
-    return broadcast_if_small(frame)
+    return broadcast_if_small(frame if is_small(frame) else stored(frame, "summary"))
 
 
 def spread_if_small(frame: DataFrame) -> DataFrame:

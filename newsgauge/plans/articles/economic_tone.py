@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from newsgauge.functions.calendar import CYCLIC_CALENDAR, cyclic_calendar
 from newsgauge.functions.measures import uniform_draw, zero_if_tiny
 from newsgauge.models.country_forests import ForestSettings, predict_per_country
-from newsgauge.models.pooled_forest import predict_pooled
+from newsgauge.models.pooled_forest import FOREST_PARTITIONS, predict_pooled
 from newsgauge.operators.metrics import regression_scores
 from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.series import in_date_order, longer_than, rolling_mean, whole_series, zero_tiny_values
 from newsgauge.plans.articles.labels import build_labelled_articles, shares_of_feed, shares_of_lists
 from newsgauge.plans.model_reports import report_and_drop_failures
-from newsgauge.reporting import log_rows
+from newsgauge.reporting import store_report
 from newsgauge.settings import SEED
 from newsgauge.sources.lake import input_path, read_table, replace_table
 from newsgauge.sources.storage import new_work_folder
@@ -24,6 +24,7 @@ TONE_FOREST = ForestSettings(trees=200, max_depth=4, feature_rule="onethird")
 MIN_DAYS = 100
 TRAIN_SHARE = 0.8
 _BASELINE_FEATURES = ("tone_avg", "social_pct", "political_pct")
+_BASELINE_TREES, _BASELINE_DEPTH = 20, 5
 
 
 def daily_tone(shares: DataFrame) -> DataFrame:
@@ -100,11 +101,19 @@ def tone_prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{_publish_for_feed(spark, data_dir)}/report")
 
 
-def economic_tone_baseline(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Each article's economic tone predicted from its overall tone and its other two shares."""
+def economic_tone_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    report_path: str | None = None,
+    seed: int = SEED,
+    partitions: int = FOREST_PARTITIONS,
+) -> DataFrame:
+    """Each article's economic tone predicted from its tone and other two shares; the report has the test errors."""
     split = F.when(uniform_draw(seed, "article_id") < TRAIN_SHARE, "train").otherwise("test").alias("split")
-    scored = shares_of_feed(spark, data_dir).withColumnRenamed("economic_tone", "y_real").dropna(subset="y_real")
-    rows = checkpointed(scored.select(DAY, "country", *_BASELINE_FEATURES, split, "y_real"))
-    predicted = predict_pooled(rows, _BASELINE_FEATURES, trees=20, max_depth=5, seed=seed)
-    log_rows("test errors of the baseline", regression_scores(predicted.where("split = 'test'"), []))
-    return predicted
+    shares = shares_of_feed(spark, data_dir).withColumnRenamed("economic_tone", "y_real")
+    rows = checkpointed(shares.select("article_id", DAY, "country", *_BASELINE_FEATURES, split, "y_real"))
+    predicted = predict_pooled(
+        rows.dropna(subset="y_real"), "article_id", _BASELINE_FEATURES, _BASELINE_TREES, _BASELINE_DEPTH, seed, partitions
+    )
+    store_report("test errors of the baseline", regression_scores(predicted.where("split = 'test'"), []), report_path)
+    return predicted.drop("article_id")

@@ -1,24 +1,24 @@
 """Silver to gold for articles: the labels of their themes, and what share each label has."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import has_text
+from newsgauge.operators.lookup import look_up_elements
 from newsgauge.operators.ranking import top_rows
 from newsgauge.operators.reuse import checkpointed
-from newsgauge.operators.sizing import broadcast_if_small, spread_if_small
 from newsgauge.plans.articles.rows import calm_articles
 from newsgauge.settings import ARTICLES_AFTER, THEME_LABELS
-from newsgauge.sources.lake import input_path, read_input, read_with_row_ids, replace_table
+from newsgauge.sources.lake import input_path, read_input, read_with_row_ids, replace_monthly_table
 from newsgauge.sources.storage import new_work_folder
 
 TOP_COUNTRIES = 50
 FREQUENT_FROM_ARTICLES = 1000
 SHARE_COLUMNS = {label: f"{label.lower()}_pct" for label in THEME_LABELS}
-_ARTICLE = ("article_id", "article_date", "country", "tone_avg")
+_ARTICLE = ("article_date", "country", "tone_avg")
 
 
 def most_covered(calm: DataFrame, count: int = TOP_COUNTRIES) -> DataFrame:
@@ -34,19 +34,10 @@ def articles_to_label(articles: DataFrame, after: date = ARTICLES_AFTER, countri
     return calm_articles(articles.where(has_text("themes")), after).join(top, "country", "left_semi")
 
 
-def _themes_by_article(articles: DataFrame, labels: DataFrame) -> GroupedData:
-    """Each article's themes with their labels. They lie in one task, so one row per article is shuffled."""
-    themes = articles.select(*_ARTICLE, F.posexplode_outer("theme_list").alias("place", "theme"))
-    return themes.join(broadcast_if_small(labels.select("theme", "cluster_name")), "theme", "left").groupBy(*_ARTICLE)
-
-
 def with_label_lists(articles: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each article's ``matched_themes`` and their ``label_names``, in its own order with repeats."""
-    match = F.when(F.col("cluster_name").isNotNull(), F.struct("place", "theme", "cluster_name"))
-    matched = _themes_by_article(articles, labels).agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    return matched.select(
-        *_ARTICLE, F.col("matches.theme").alias("matched_themes"), F.col("matches.cluster_name").alias("label_names")
-    )
+    """Add each article's ``matched_themes`` and their ``label_names``, in its own order with repeats."""
+    entries = labels.select("theme", "cluster_name")
+    return look_up_elements(articles, "theme_list", entries, "matched_themes", "label_names")
 
 
 def _share_columns(total: Column, counts: Mapping[str, Column]) -> list[Column]:
@@ -60,17 +51,16 @@ def _share_columns(total: Column, counts: Mapping[str, Column]) -> list[Column]:
     ]
 
 
-def shares_of_lists(labelled: DataFrame) -> DataFrame:
+def shares_of_lists(labelled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each labelled article's ``SHARE_COLUMNS``, and its ``economic_tone``: tone times economic share."""
     total = F.size("label_names")
     counts = {label: total - F.size(F.array_remove("label_names", label)) for label in THEME_LABELS}
-    return labelled.select(*_ARTICLE, *_share_columns(total, counts))
+    return labelled.select(*keep, *_ARTICLE, *_share_columns(total, counts))
 
 
-def label_shares(articles: DataFrame, labels: DataFrame) -> DataFrame:
-    """``shares_of_lists`` straight from parsed articles: counting labels is cheaper than listing them."""
-    counts = {label: F.count_if(F.col("cluster_name") == label) for label in THEME_LABELS}
-    return _themes_by_article(articles, labels).agg(*_share_columns(F.count("cluster_name"), counts))
+def label_shares(articles: DataFrame, labels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``shares_of_lists`` straight from parsed articles."""
+    return shares_of_lists(with_label_lists(articles, labels), keep)
 
 
 def build_labelled_articles(
@@ -83,14 +73,15 @@ def build_labelled_articles(
 ) -> DataFrame:
     """Replace the table of the most covered countries' calm articles with their themes' labels."""
     articles = articles_to_label(read_with_row_ids(spark, articles_path, "article_id"), after, countries)
-    labelled = with_label_lists(spread_if_small(articles), spark.read.parquet(labels_path))
-    return replace_table(labelled, labelled_path, partition_by="article_date")
+    labelled = with_label_lists(articles, spark.read.parquet(labels_path))
+    columns = ["article_id", *_ARTICLE, "matched_themes", "label_names"]
+    return replace_monthly_table(labelled.select(columns), labelled_path, "article_date")
 
 
 def shares_of_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``label_shares`` of a data folder's articles under its stored label map."""
     articles = read_with_row_ids(spark, input_path(data_dir, "news_articles"), "article_id")
-    return label_shares(articles_to_label(articles), read_input(spark, data_dir, "theme_labels"))
+    return label_shares(articles_to_label(articles), read_input(spark, data_dir, "theme_labels"), keep=["article_id"])
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:

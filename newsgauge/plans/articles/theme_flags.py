@@ -22,7 +22,15 @@ from newsgauge.operators.sizing import small_frame, spread_if_small
 from newsgauge.plans.articles.rows import themed_articles
 from newsgauge.plans.articles.theme_counts import count_themes
 from newsgauge.settings import ARTICLES_AFTER
-from newsgauge.sources.lake import input_path, read_input, read_table, replace_table, replace_table_merging_schema
+from newsgauge.sources.lake import (
+    input_path,
+    read_input,
+    read_table,
+    read_with_row_ids,
+    replace_monthly_table,
+    replace_table,
+    replace_table_merging_schema,
+)
 from newsgauge.sources.storage import new_work_folder
 
 VOCABULARY_SIZE = 1000
@@ -40,11 +48,11 @@ def vocabulary_of(counts: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
     return [row["theme"] for row in top]
 
 
-def with_flags(themed: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def with_flags(themed: DataFrame, vocabulary: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Date, themes, tone and the vector ``flags``, whose column metadata names each flag's theme."""
     # The vectoriser needs at least one word; no theme list holds the empty one.
     vectoriser = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "theme_list", "flags", binary=True)
-    flagged = vectoriser.transform(themed).select(*_ARTICLE_COLUMNS, "flags")
+    flagged = vectoriser.transform(themed).select(*keep, *_ARTICLE_COLUMNS, "flags")
     return flagged.withMetadata("flags", {"themes": list(vocabulary)})
 
 
@@ -88,10 +96,10 @@ def build_theme_silver(
     vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """Replace the published counts of all themes, and the silver table of flagged articles."""
-    articles = spark.read.parquet(articles_path)
+    articles = read_with_row_ids(spark, articles_path, "article_id")
     counts = replace_table(count_themes(articles, after), counts_path)
-    flagged = with_flags(themed_articles(spread_if_small(articles), after), vocabulary_of(counts, vocabulary_size))
-    return replace_table(flagged, flags_path, partition_by="article_date")
+    themed, vocabulary = themed_articles(spread_if_small(articles), after), vocabulary_of(counts, vocabulary_size)
+    return replace_monthly_table(with_flags(themed, vocabulary, keep=["article_id"]), flags_path, "article_date")
 
 
 def load_wide_flags(

@@ -22,7 +22,7 @@ from newsgauge.plans.articles.theme_words import (
     with_tokens,
     word_counts,
 )
-from newsgauge.reporting import log_rows
+from newsgauge.reporting import store_report
 from newsgauge.settings import SEED, THEME_LABELS
 from newsgauge.sources.lake import input_path, read_input, read_table, replace_table
 from newsgauge.sources.storage import new_work_folder
@@ -132,10 +132,11 @@ def theme_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_principal_components(_embedded_themes(spark, data_dir), "embedding")
 
 
-def theme_tfidf_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes in ten clusters by the TF-IDF weights of their words; the clusters' sizes are logged."""
+def theme_tfidf_clusters(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Themes in ten clusters by the TF-IDF weights of their words; the report has the clusters' sizes."""
     themes = checkpointed(themes_of_feed(spark, data_dir).select("theme"))
     weights = theme_weights(themes, read_input(spark, data_dir, "stop_words"))
     clustered = checkpointed(cluster_by_weights(themes, weights))
-    log_rows("sizes of the theme clusters", clustered.groupBy("cluster_id").count().orderBy("cluster_id"))
+    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("themes"))
+    store_report("sizes of the theme clusters", sizes, report_path)
     return clustered

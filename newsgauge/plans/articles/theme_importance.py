@@ -9,13 +9,13 @@ from newsgauge.operators.metrics import score_aggregates
 from newsgauge.operators.sizing import small_frame
 from newsgauge.plans.articles.rows import tone_part
 from newsgauge.plans.articles.theme_flags import flag_themes, theme_silver_of_feed
-from newsgauge.reporting import log_rows
+from newsgauge.reporting import store_report
 from newsgauge.settings import SEED
 
 
 def _scored(flagged: DataFrame) -> DataFrame:
-    rows = flagged.select(set_positions("flags").alias("flags"), tone_part("tone_negative").alias("y_real"))
-    return training_rows(rows.dropna(subset="y_real"))
+    rows = flagged.withColumns({"flags": set_positions("flags"), "y_real": tone_part("tone_negative")})
+    return training_rows(rows.dropna(subset="y_real"), "article_id")
 
 
 def _by_flag(scored: DataFrame) -> DataFrame:
@@ -24,16 +24,21 @@ def _by_flag(scored: DataFrame) -> DataFrame:
     return raised.groupBy("flag").agg(F.count("*").alias("articles"), F.avg("y_real").alias("flagged_mean"))
 
 
-def rank_themes(flagged: DataFrame, seed: int = SEED) -> DataFrame:
-    """Each theme of a flag table with its scored articles and its share of the forest's error reduction."""
-    themes, scored = flag_themes(flagged), _scored(flagged)
+def rank_themes(flagged: DataFrame, report_path: str | None = None, seed: int = SEED) -> DataFrame:
+    """Each theme of a flag table with its scored articles and its share of the forest's error reduction.
+
+    The ten most important themes are stored as a report.
+    """
+    spark, themes, scored = flagged.sparkSession, flag_themes(flagged), _scored(flagged)
     shares = fit_flag_forest(scored, seed=seed).importances(len(themes))
     order = sorted(range(len(themes)), key=lambda flag: (-shares[flag], themes[flag]))
     ranking = small_frame(
-        flagged.sparkSession,
+        spark,
         [(flag, themes[flag], shares[flag], rank) for rank, flag in enumerate(order, 1)],
         "flag int, theme string, importance double, importance_rank int",
     )
+    leaders = ranking.where("importance_rank <= 10").drop("flag").coalesce(1)
+    store_report("the ten most important themes", leaders, report_path)
     return ranking.join(_by_flag(scored), "flag", "left").select(
         "theme", F.zeroifnull("articles").alias("articles"), "importance", "importance_rank"
     )
@@ -56,11 +61,9 @@ def assess_theme_forest(flagged: DataFrame, seed: int = SEED) -> DataFrame:
     return summary.select("row_count", "score_mean", "score_variance", best_single, "rmse", "mae", "r2")
 
 
-def theme_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 1,000 most frequent themes ranked by how much they explain negative tone."""
-    ranking = rank_themes(theme_silver_of_feed(spark, data_dir))
-    log_rows("the ten most important themes", ranking.drop("articles").orderBy("importance_rank").limit(10))
-    return ranking
+def theme_importance(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """The 1,000 most frequent themes ranked by how much they explain negative tone; the report has the top ten."""
+    return rank_themes(theme_silver_of_feed(spark, data_dir), report_path)
 
 
 def theme_model_assessment(spark: SparkSession, data_dir: str) -> DataFrame:

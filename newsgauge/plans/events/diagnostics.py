@@ -16,7 +16,7 @@ from newsgauge.operators.series import (
 )
 from newsgauge.plans.events.features import DAY
 from newsgauge.plans.events.index import index_of_feed
-from newsgauge.reporting import log_rows
+from newsgauge.reporting import store_report
 
 MAX_LAG = 20
 _ARMA_LEAST_POINTS = 30
@@ -61,10 +61,10 @@ def index_partial_autocorrelation(spark: SparkSession, data_dir: str) -> DataFra
     return zero_tiny_values(lags.withColumn("bound", significance_bound("point_count")))
 
 
-def index_arma_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's ARMA(1,1) fit, day by day; the errors of the rebuilt levels are logged."""
+def index_arma_fit(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Each country's ARMA(1,1) fit, day by day; the report has the errors of the rebuilt levels."""
     levels = checkpointed(arma_levels(_index_changes(spark, data_dir)))
-    log_rows("errors of the levels rebuilt from ARMA fits", arma_scores(levels).orderBy("country"))
+    store_report("errors of the levels rebuilt from ARMA fits", arma_scores(levels), report_path)
     return levels
 
 

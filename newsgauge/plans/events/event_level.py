@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.calendar import PLAIN_CALENDAR, calendar_parts
 from newsgauge.functions.measures import time_split
-from newsgauge.models.pooled_forest import predict_pooled, with_target_mean
+from newsgauge.models.pooled_forest import FOREST_PARTITIONS, predict_pooled, with_target_mean
 from newsgauge.operators.metrics import regression_scores
 from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sequences import look_back, number_rows
 from newsgauge.operators.series import rolling_mean, zero_tiny_values
 from newsgauge.plans.events.exploration import events_complete
-from newsgauge.reporting import log_rows
+from newsgauge.reporting import store_report
 from newsgauge.settings import SEED
 
 _SEQUENCE_ORDER = ("event_date", "globaleventid", "nummentions", "goldsteinscale", "avgtone", "quadclass", "eventcode")
@@ -53,14 +53,17 @@ def sequence_features(complete: DataFrame) -> DataFrame:
     return zero_tiny_values(rows.select(row_no.alias("row_no"), *own, *_LAGS, *_ROLLS, split))
 
 
-def predict_event_scores(features: DataFrame, trees: int = 100, max_depth: int = 6, seed: int = SEED) -> DataFrame:
+def predict_event_scores(
+    features: DataFrame, trees: int = 100, max_depth: int = 6, seed: int = SEED, partitions: int = FOREST_PARTITIONS
+) -> DataFrame:
     """Add ``y_real`` and ``y_pred`` from one forest over all train events; no rows if none train.
 
     The event code enters as the mean train score of its kind, so odd and unseen codes need no care.
     """
     rows = checkpointed(features.withColumnRenamed("goldsteinscale", "y_real"))
     encoded = with_target_mean(rows, "eventcode", "eventcode_mean").withColumns(calendar_parts("event_date"))
-    return predict_pooled(encoded, _MODEL_FEATURES, trees, max_depth, seed).dropna(subset="y_pred")
+    predicted = predict_pooled(encoded, "row_no", _MODEL_FEATURES, trees, max_depth, seed, partitions)
+    return predicted.dropna(subset="y_pred")
 
 
 def event_row_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +83,11 @@ def event_time_split(spark: SparkSession, data_dir: str, zoom_start: int = 30_00
     )
 
 
-def event_row_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Single events' real and predicted stability scores; the train and test errors are logged."""
-    predicted = predict_event_scores(sequence_features(events_complete(spark, data_dir)))
+def event_row_forest(
+    spark: SparkSession, data_dir: str, report_path: str | None = None, partitions: int = FOREST_PARTITIONS
+) -> DataFrame:
+    """Single events' real and predicted stability scores; the report has the train and test errors."""
+    predicted = predict_event_scores(sequence_features(events_complete(spark, data_dir)), partitions=partitions)
     predicted = checkpointed(predicted.select("row_no", "globaleventid", "split", "y_real", "y_pred"))
-    log_rows("errors of the event-level forest", regression_scores(predicted, ["split"]))
+    store_report("errors of the event-level forest", regression_scores(predicted, ["split"]), report_path)
     return predicted

@@ -16,6 +16,7 @@ from newsgauge.operators.reuse import checkpointed, select_once
 from newsgauge.plans.events.rows import watched_events
 from newsgauge.plans.events.silver import build_event_silver
 from newsgauge.settings import EVENTS_AFTER
+from newsgauge.sources.applied_files import AppliedFiles
 from newsgauge.sources.exports import read_csv, replace_csv
 from newsgauge.sources.lake import input_path, read_input, read_table, replace_table
 from newsgauge.sources.merge_table import MergeTable
@@ -26,7 +27,7 @@ INDEX_SCHEMA = "event_date date, country string, goldstein_wa double, tone_wa do
 _SUMS = ("event_count", "mentions", "goldstein_sum", "tone_sum")
 _RUNNING_INDEX_SCHEMA = (
     "event_date date, country string, event_count bigint, mentions bigint, "
-    "goldstein_sum double, tone_sum double, batches int, last_batch date"
+    "goldstein_sum double, tone_sum double, months array<date>"
 )
 
 
@@ -48,6 +49,11 @@ def index_sums() -> list[Column]:
     return [column.alias(name) for name, column in zip(_SUMS, sums)]
 
 
+def added_sums() -> list[Column]:
+    """The aggregates that add up rows of ``index_sums``."""
+    return [F.sum(name).alias(name) for name in _SUMS]
+
+
 def index_values() -> list[Column]:
     """``goldstein_wa`` and ``tone_wa`` from ``index_sums``; null when the mentions add up to 0."""
     return [ratio("goldstein_sum", "mentions").alias("goldstein_wa"), ratio("tone_sum", "mentions").alias("tone_wa")]
@@ -85,37 +91,32 @@ def build_gold_index(spark: SparkSession, silver_path: str, slim_path: str, expo
 
 
 def _add_to_index(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    continues_month = (F.count("*") > 1) & (F.min("last_batch") == F.max("last_batch"))
-    return (
-        stored.unionByName(batch)
-        .groupBy(*INDEX_KEY)
-        .agg(
-            *(F.sum(name).alias(name) for name in _SUMS),
-            (F.sum("batches") - continues_month.cast("int")).alias("batches"),
-            F.max("last_batch").alias("last_batch"),
-        )
-    )
+    months = F.array_distinct(F.flatten(F.collect_list("months"))).alias("months")
+    return stored.unionByName(batch).groupBy(*INDEX_KEY).agg(*added_sums(), months)
 
 
 def update_gold_index(
     spark: SparkSession, events_path: str, watched_path: str, index_path: str, after: date = EVENTS_AFTER
 ) -> DataFrame:
-    """Merge into the stored index what has landed since its last batch, a month at a time.
+    """Merge the event files that are new into the stored index, a month of landings at a time.
 
-    A batch is recorded with its rows under its latest landing time, so the job can be stopped,
-    rerun, or run in the middle of a month without counting anything twice.
+    Which files were taken is recorded, and each batch's name is recorded with its rows. So the job
+    can be stopped or rerun, and a file may appear however late, and every row still counts once.
+    If files that were taken have been replaced, the index is built anew.
     """
-    table = MergeTable(spark, index_path, _RUNNING_INDEX_SCHEMA)
-    events = spark.read.parquet(events_path)
-    if applied := table.applied_batches():
-        events = events.where(F.col("landed_at") > F.lit(applied[-1]).cast("timestamp_ntz"))
-    slim = slim_events(watched_events(events, spark.read.parquet(watched_path), after), keep=["landed_at"])
-    days = slim.groupBy(F.trunc(F.col("landed_at").cast("date"), "month").alias("last_batch"), *INDEX_KEY)
-    # One scan serves the whole backlog; each merge then only moves country days.
-    backlog = checkpointed(days.agg(*index_sums(), F.lit(1).alias("batches"), F.max("landed_at").alias("latest")))
-    for month, latest in sorted(backlog.groupBy("last_batch").agg(F.max("latest").cast("string")).collect()):
-        table.merge(backlog.where(F.col("last_batch") == month).drop("latest"), _add_to_index, latest)
-    return table.read().select(*INDEX_KEY, *index_values(), "mentions", "batches", "last_batch")
+    table, watched = MergeTable(spark, index_path, _RUNNING_INDEX_SCHEMA), spark.read.parquet(watched_path)
+
+    def add(events: DataFrame, load: str) -> None:
+        slim = slim_events(watched_events(events, watched, after), keep=["landed_at"])
+        days = slim.groupBy(F.trunc(F.col("landed_at").cast("date"), "month").alias("month"), *INDEX_KEY)
+        # One scan serves the whole backlog; each merge then only moves country days.
+        backlog = checkpointed(days.agg(*index_sums()).withColumn("months", F.array("month")))
+        for (month,) in sorted(backlog.select("month").distinct().collect()):
+            table.merge(backlog.where(F.col("month") == month).drop("month"), _add_to_index, f"{load}/{month}")
+
+    AppliedFiles(spark, f"{index_path}/_inputs").catch_up(events_path, add, table.clear)
+    batches = [F.size("months").alias("batches"), F.array_max("months").alias("last_batch")]
+    return table.read().select(*INDEX_KEY, *index_values(), "mentions", *batches)
 
 
 def events_gold_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Choosing the stability model: its calendar encoding, and the settings of two kinds of ensemble."""
+"""Choosing the stability model: its calendar encoding, its way to forecast, and the settings of two ensembles."""
 
 from collections.abc import Mapping
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.calendar import CYCLIC_CALENDAR, PLAIN_CALENDAR, calendar_parts
@@ -13,10 +13,13 @@ from newsgauge.models.grids import BoostingGrid, ForestGrid, Grid
 from newsgauge.models.tuning import cross_validate, refit_and_test
 from newsgauge.operators.metrics import score_aggregates
 from newsgauge.operators.reuse import checkpointed
-from newsgauge.plans.events.features import DAY, FEATURES, HISTORY_FEATURES, goldstein_features
-from newsgauge.plans.events.forecast import model_rows
-from newsgauge.reporting import log_rows
-from newsgauge.settings import SEED
+from newsgauge.operators.series import longer_than, with_rows_left, with_time_split, zero_tiny_values
+from newsgauge.plans.events.features import DAY, FEATURES, HISTORY_FEATURES, goldstein_features, stability_features
+from newsgauge.plans.events.forecast import METHODS, fit_and_forecast, model_rows
+from newsgauge.plans.events.index import index_of_feed
+from newsgauge.plans.model_reports import report_and_drop_failures
+from newsgauge.reporting import report_folder, store_report
+from newsgauge.settings import HORIZON_DAYS, SEED
 
 ENCODINGS = {"cyclic": CYCLIC_CALENDAR, "plain": PLAIN_CALENDAR}
 _FULLY_GROWN_FOREST = ForestSettings(trees=100)
@@ -29,15 +32,17 @@ class Search(NamedTuple):
     winners: DataFrame
 
 
-def compare_encodings(features: DataFrame, seed: int = SEED) -> DataFrame:
-    """Per country and calendar encoding, the errors of a fully grown forest and of the train mean."""
-    rows = checkpointed(model_rows(features).withColumns(calendar_parts(DAY)))
-    fits = [
-        predict_per_country(rows, DAY, (*calendar, *HISTORY_FEATURES), _FULLY_GROWN_FOREST, seed).withColumn(
-            "encoding", F.lit(encoding)
-        )
-        for encoding, calendar in ENCODINGS.items()
-    ]
+def compare_encodings(features: DataFrame, report_path: str, seed: int = SEED) -> DataFrame:
+    """Per country and calendar encoding, the errors of a fully grown forest and of the train mean.
+
+    A country that is skipped, or whose fit fails, has no row here; the report says why.
+    """
+    features, fits = checkpointed(features), []
+    rows = model_rows(features).withColumns(calendar_parts(DAY))
+    for encoding, calendar in ENCODINGS.items():
+        fitted = predict_per_country(rows, DAY, (*calendar, *HISTORY_FEATURES), _FULLY_GROWN_FOREST, seed)
+        sound = report_and_drop_failures(features, fitted, f"{report_path}/encoding={encoding}")
+        fits.append(sound.withColumn("encoding", F.lit(encoding)))
     is_train, is_test = F.col("split") == "train", F.col("split") == "test"
     train, test = score_aggregates(is_train), score_aggregates(is_test)
     seen, unseen = F.when(is_train, F.col("y_real")), F.when(is_test, F.col("y_real"))
@@ -55,6 +60,35 @@ def compare_encodings(features: DataFrame, seed: int = SEED) -> DataFrame:
     )
 
 
+def compare_methods(index: DataFrame, report_path: str, horizon: int = HORIZON_DAYS, seed: int = SEED) -> DataFrame:
+    """Hold out each country's last ``horizon`` feature rows, and forecast them from the earlier ones by every method.
+
+    Each forecast day comes with its method's ``mae``, ``rmse`` and rank in its country. The report
+    says for each method which countries were skipped or failed.
+    """
+    least_rows = horizon + max(method.least_rows for method in METHODS.values())
+    rows = checkpointed(with_rows_left(longer_than(stability_features(index), least_rows - 1), DAY))
+    step = (horizon - F.col("rows_left")).alias("step_no")
+    earlier = with_time_split(rows.where(step < 1).drop("rows_left"), DAY)
+    held_out = rows.where(step >= 1).select("country", step, DAY, F.col("goldstein_wa").alias("y_real"))
+
+    forecasts = []
+    for name, method in METHODS.items():
+        coming = method.inputs(earlier, horizon).drop(DAY).join(held_out, ["country", "step_no"])
+        fitted = fit_and_forecast(earlier, coming, method, seed)
+        sound = report_and_drop_failures(index, fitted, f"{report_path}/method_name={name}")
+        forecasts.append(sound.where("split = 'future'").withColumn("method_name", F.lit(name)))
+
+    # Summed in step order, equal forecasts get exactly equal errors, and their names decide the rank.
+    steps = Window.partitionBy("country", "method_name").orderBy("step_no")
+    steps, error = steps.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing), F.expr("y_pred - y_real")
+    errors = {"mae": F.avg(F.abs(error)).over(steps), "rmse": F.sqrt(F.avg(error * error).over(steps))}
+    days = reduce(DataFrame.unionByName, forecasts)
+    days = days.select("country", "method_name", "step_no", DAY, *HISTORY_FEATURES, "y_real", "y_pred")
+    rank = F.dense_rank().over(Window.partitionBy("country").orderBy("rmse", "method_name"))
+    return zero_tiny_values(days.withColumns(errors)).withColumn("method_rank", rank)
+
+
 def search_grid(
     features: DataFrame, grid: Grid, criteria: Mapping[str, str], country: str | None = None, seed: int = SEED
 ) -> Search:
@@ -93,24 +127,37 @@ def tune_boosting(
     return search_grid(features, grid, {"best": "cv_mae"}, country, seed)
 
 
-def calendar_encoding_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_encoding_comparison(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Whether plain calendar numbers or their sines and cosines serve each country's model better."""
-    return compare_encodings(goldstein_features(spark, data_dir))
+    return compare_encodings(goldstein_features(spark, data_dir), report_folder(spark, report_path))
+
+
+def forecast_method_comparison(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """The four ways to forecast, scored against each country's last 30 observed days and ranked."""
+    return compare_methods(checkpointed(index_of_feed(spark, data_dir)), report_folder(spark, report_path))
 
 
 def forest_grid_search(
-    spark: SparkSession, data_dir: str, grid: ForestGrid = ForestGrid(), country: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    grid: ForestGrid = ForestGrid(),
+    country: str | None = None,
+    report_path: str | None = None,
 ) -> DataFrame:
-    """The cross-validated errors of 1,260 forest settings; the winners' test scores are logged."""
+    """The cross-validated errors of 1,260 forest settings; the report has the winners' test scores."""
     search = tune_forest(goldstein_features(spark, data_dir), grid, country)
-    log_rows("test scores of the best forests", search.winners)
+    store_report("test scores of the best forests", search.winners, report_path)
     return search.settings
 
 
 def boosting_grid_search(
-    spark: SparkSession, data_dir: str, grid: BoostingGrid = BoostingGrid(), country: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    grid: BoostingGrid = BoostingGrid(),
+    country: str | None = None,
+    report_path: str | None = None,
 ) -> DataFrame:
-    """The cross-validated error of 1,728 boosting settings; the winner's test scores are logged."""
+    """The cross-validated error of 1,728 boosting settings; the report has the winner's test scores."""
     search = tune_boosting(goldstein_features(spark, data_dir), grid, country)
-    log_rows("test scores of the best boosted trees", search.winners)
+    store_report("test scores of the best boosted trees", search.winners, report_path)
     return search.settings.drop("cv_mse")

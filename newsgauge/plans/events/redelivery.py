@@ -7,7 +7,8 @@ from newsgauge.functions.parsing import read_whole_number
 from newsgauge.operators.batches import consecutive_batches
 from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sizing import broadcast_summary
-from newsgauge.plans.events.rows import event_versions, id_partition, newest_first
+from newsgauge.plans.events.rows import event_versions, newest_first
+from newsgauge.sources.keyed_table import KeyedTable
 from newsgauge.sources.lake import input_path, read_input
 from newsgauge.sources.merge_table import MergeTable
 from newsgauge.sources.storage import new_work_folder
@@ -67,9 +68,9 @@ def upsert_events(spark: SparkSession, events_path: str, table_path: str, batche
 
     The newest version wins wherever it comes from, so batches may be reordered or repeated.
     """
-    table = MergeTable(spark, table_path, _CURRENT_SCHEMA, id_partition())
+    table = KeyedTable(spark, table_path, _CURRENT_SCHEMA, "globaleventid")
     for batch in consecutive_batches(spark.read.parquet(events_path), "landed_at", batches):
-        table.upsert(event_versions(batch), ["globaleventid"], newest_first())
+        table.upsert(event_versions(batch), newest_first())
     return table.read()
 
 

@@ -17,9 +17,6 @@ STUDY_TEXTS = ("actor1name", "actor1countrycode", "eventcode", "eventbasecode",
 STUDY_WHOLE_NUMBERS = ("quadclass", "isrootevent", "nummentions", "numsources", "numarticles")
 STUDY_NUMBERS = ("goldsteinscale", "avgtone", *COORDINATE_COLUMNS)
 
-_IDS_PER_RANGE_BITS = 22
-_ID_PARTITIONS = 1024
-
 
 def in_watched_countries(rows: DataFrame, country: str, watched: DataFrame) -> DataFrame:
     """The rows whose ``country`` is exactly one of the watched codes, each row once."""
@@ -74,12 +71,3 @@ def newest_first() -> Sequence[Column]:
 def current_events(events: DataFrame) -> DataFrame:
     """The newest version of every event."""
     return first_per_key(event_versions(events), ["globaleventid"], newest_first())
-
-
-def id_partition() -> Column:
-    """The partition of a stored table that an event id belongs to.
-
-    Ids rise with time, so partitions made of id ranges let a day's batch touch only a few of them.
-    Ranges wrap around, so that stray ids cannot create partitions without bound.
-    """
-    return F.pmod(F.shiftright("globaleventid", _IDS_PER_RANGE_BITS), _ID_PARTITIONS)

@@ -21,7 +21,9 @@ def latest_download_first() -> list[Column]:
 
 
 def _downloads_of(downloads: DataFrame, listed: DataFrame) -> DataFrame:
-    return downloads.join(broadcast_summary(listed.select("url")), "url", "left_semi")
+    # Urls are matched without the contents, which then meet only a list of ids.
+    wanted = downloads.join(listed, "url", "left_semi").select("download_id")
+    return downloads.join(broadcast_summary(wanted), "download_id", "left_semi")
 
 
 def _winning_members(archives: DataFrame) -> DataFrame:

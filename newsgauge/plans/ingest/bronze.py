@@ -4,34 +4,36 @@ A load writes one table, partitioned by the ``status`` of each line. Its 'ok' pa
 table and the others are the quarantine, so the raw text is read once and both are replaced together.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import read_whole_number
 from newsgauge.plans.ingest.backfill import backfill_articles, backfill_events, crawl_paths
-from newsgauge.sources.lake import read_table, replace_partitioned_table
-from newsgauge.sources.landing import read_lines, read_lines_with_header
+from newsgauge.sources.lake import read_table, replace_table, write_table
+from newsgauge.sources.landing import LandedFiles
 from newsgauge.sources.schemas import ARTICLE_HEADERS, EVENT_SCHEMA
-from newsgauge.sources.storage import new_work_folder
+from newsgauge.sources.storage import exists, move, new_work_folder, write_aside
 
 
-def _store(checked: DataFrame, values: Mapping[str, str], load_path: str) -> DataFrame:
-    """Write good lines as ``values``, SQL expressions by column name, and bad ones as their text."""
-    rows = checked.selectExpr(
+def _load_rows(checked: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Good lines as ``values``, SQL expressions by column name, and others as their text."""
+    return checked.selectExpr(
         "file_name",
         *(f"IF(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items()),
         "landed_at",
         "IF(status = 'ok', NULL, line) AS line",
         "status",
     )
-    return replace_partitioned_table(rows, load_path, "status")
 
 
-def load_event_files(spark: SparkSession, landing_folder: str, load_path: str) -> DataFrame:
-    """Load the headerless event files by position; a line is 'ok', 'bad_width' or 'bad_id'."""
-    lines = read_lines(spark, landing_folder, ".CSV").withColumn("fields", F.split("line", "\t"))
+def load_event_lines(
+    spark: SparkSession, landing_folder: str, load_path: str, names: Sequence[str] | None
+) -> DataFrame:
+    """``load_event_files`` for the files with these stored names, or for all."""
+    files = LandedFiles(spark, landing_folder, ".CSV", names)
+    lines = files.lines(files.described()).withColumn("fields", F.split("line", "\t"))
     status = (
         F.when(F.size("fields") != len(EVENT_SCHEMA), "bad_width")
         .when(read_whole_number("get(fields, 0)", "bigint").isNull(), "bad_id")
@@ -41,19 +43,57 @@ def load_event_files(spark: SparkSession, landing_folder: str, load_path: str) -
         field.name: f"try_cast(nullif(get(fields, {position}), '') AS {field.dataType.simpleString()})"
         for position, field in enumerate(EVENT_SCHEMA)
     }
-    return _store(lines.withColumn("status", status), values, load_path)
+    return replace_table(_load_rows(lines.withColumn("status", status), values), load_path, "status")
+
+
+def load_event_files(spark: SparkSession, landing_folder: str, load_path: str) -> DataFrame:
+    """Load the headerless event files by position; a line is 'ok', 'bad_width' or 'bad_id'."""
+    return load_event_lines(spark, landing_folder, load_path, None)
+
+
+def _with_positions(files: DataFrame) -> DataFrame:
+    """Add each ``header``'s ``width``, and where in it each article field stands, or -1."""
+    names = F.split("header", "\t")
+    places = {f"{name}_at": F.array_position(names, header).cast("int") - 1 for name, header in ARTICLE_HEADERS.items()}
+    return files.withColumns({"width": F.size(names), **places})
+
+
+def _article_rows(lines: DataFrame, set_headers_aside: bool) -> DataFrame:
+    status = (
+        F.when(F.lit(set_headers_aside) & (F.col("line") == F.col("header")), "header")
+        .when(F.size("fields") == F.col("width"), "ok")
+        .otherwise("bad_width")
+    )
+    checked = lines.withColumn("fields", F.split("line", "\t")).withColumn("status", status)
+    return _load_rows(checked, {name: f"nullif(get(fields, {name}_at), '')" for name in ARTICLE_HEADERS})
+
+
+def load_article_lines(
+    spark: SparkSession, landing_folder: str, load_path: str, names: Sequence[str] | None
+) -> DataFrame:
+    """``load_article_files`` for the files with these stored names, or for all.
+
+    A task cannot tell a header from a later line with the same text. So the one pass over the files
+    sets all such lines aside, and all but one for each file are then added as the data that they are.
+    """
+    files = LandedFiles(spark, landing_folder, ".csv", names)
+    rows = _article_rows(files.lines(_with_positions(files.with_headers())), set_headers_aside=True)
+
+    def write(folder: str) -> None:
+        write_table(rows, folder, "status")
+        if exists(spark, f"{folder}/status=header"):
+            move(spark, f"{folder}/status=header", f"{folder}/_headers")
+            headers = spark.read.parquet(f"{folder}/_headers/*").groupBy("file_name", "landed_at", "line").count()
+            repeats = headers.where("count > 1").selectExpr("*", "line AS header", "explode(sequence(2, count))")
+            write_table(_article_rows(_with_positions(repeats), set_headers_aside=False), folder, "status")
+
+    write_aside(spark, load_path, write)
+    return spark.read.schema(rows.schema).parquet(load_path)
 
 
 def load_article_files(spark: SparkSession, landing_folder: str, load_path: str) -> DataFrame:
     """Load the article files, each by its own header; a line is 'ok' or 'bad_width'."""
-    lines = read_lines_with_header(spark, landing_folder, ".csv")
-    split = lines.withColumns({"fields": F.split("line", "\t"), "names": F.split("header", "\t")})
-    status = F.when(F.size("fields") == F.size("names"), "ok").otherwise("bad_width")
-    values = {
-        name: f"nullif(get(fields, CAST(array_position(names, '{header}') AS int) - 1), '')"
-        for name, header in ARTICLE_HEADERS.items()
-    }
-    return _store(split.withColumn("status", status), values, load_path)
+    return load_article_lines(spark, landing_folder, load_path, None)
 
 
 def bronze_path(load_path: str) -> str:
@@ -61,10 +101,14 @@ def bronze_path(load_path: str) -> str:
     return f"{load_path}/status=ok"
 
 
+def quarantine_of(loaded: DataFrame) -> DataFrame:
+    """The bad ones of some loaded lines, each with its file and the ``reason`` for setting it aside."""
+    return loaded.where("status != 'ok'").select("file_name", "line", F.col("status").alias("reason"))
+
+
 def read_quarantine(spark: SparkSession, load_path: str) -> DataFrame:
     """A load's bad lines, each with its file and the ``reason`` for setting it aside."""
-    bad = read_table(spark, load_path).where("status != 'ok'")
-    return bad.select("file_name", "line", F.col("status").alias("reason"))
+    return quarantine_of(read_table(spark, load_path))
 
 
 def _load_events_of(spark: SparkSession, data_dir: str, load_path: str) -> DataFrame:

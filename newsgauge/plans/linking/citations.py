@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.measures import weighted_mean, zero_if_tiny
 from newsgauge.functions.parsing import has_text
-from newsgauge.operators.sizing import broadcast_if_small
+from newsgauge.plans.articles.labels import with_label_lists
 from newsgauge.plans.articles.rows import recent_articles
 from newsgauge.plans.events.rows import current_events
 from newsgauge.sources.lake import read_input
@@ -37,11 +37,11 @@ def article_event_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's monthly stability index per label, over the events that articles of that label cite."""
-    themes = _citing_articles(spark, data_dir).withColumn("theme", F.explode(F.array_distinct("theme_list")))
-    labelled = themes.join(broadcast_if_small(read_input(spark, data_dir, "theme_labels")), "theme")
+    citing = _citing_articles(spark, data_dir).select("theme_list", "event_ids")
+    labelled = with_label_lists(citing, read_input(spark, data_dir, "theme_labels"))
     # Themes shrink to labels before ids are spread out, so no article yields themes times ids rows.
-    lists = labelled.select("event_ids", "cluster_name").distinct()
-    members = lists.select(F.explode_outer("event_ids").alias("globaleventid"), "cluster_name").distinct()
+    lists = labelled.select("event_ids", F.explode(F.array_distinct("label_names")).alias("cluster_name"))
+    members = lists.select(F.explode(F.array_distinct("event_ids")).alias("globaleventid"), "cluster_name").distinct()
     events = current_events(read_input(spark, data_dir, "news_events"))
     usable = events.dropna(subset=["event_date", "mentions", "goldstein"]).where(has_text("country"))
     return (

@@ -1,7 +1,7 @@
 """The queries across both feeds in DuckDB SQL, over views named like the input tables."""
 
-from newsgauge.functions.sql import threshold, weighted_mean
-from newsgauge.plans.articles.sql import ECONOMIC_TONE_DAILY, PARSED_ARTICLES, RECENT_ARTICLES
+from newsgauge.functions.sql import day, threshold, weighted_mean
+from newsgauge.plans.articles.sql import ECONOMIC_TONE_DAILY, PARSED_ARTICLES, RECENT_ARTICLES, TOP_COUNTRIES
 from newsgauge.plans.events.sql import EVENTS_GOLD_INDEX, EVENTS_UPSERT
 from newsgauge.plans.serving.sql import CURRENT_COUNTRIES
 
@@ -48,3 +48,14 @@ SELECT country, event_date,
 FROM alert_days JOIN named USING (country, event_date) LEFT JOIN theme_labels USING (theme)
 GROUP BY country, event_date, theme QUALIFY theme_rank <= 5
 """
+
+WATCHED_LIST_REFRESH = f"""
+WITH new_list AS (SELECT country, articles FROM ({TOP_COUNTRIES}) WHERE country IS NOT NULL),
+old_list AS (SELECT DISTINCT countrycode AS country, true AS listed FROM watched_countries WHERE countrycode NOT NULL),
+silver AS (
+    SELECT actiongeo_countrycode AS country, count(*) AS n_rows, count(DISTINCT sqldate) AS n_days FROM news_events
+    WHERE actiongeo_countrycode IN (SELECT country FROM new_list) AND {day("sqldate")} > DATE '2023-08-13' GROUP BY 1)
+SELECT country, CASE WHEN articles IS NULL THEN 'dropped' WHEN listed THEN 'kept' ELSE 'added' END AS status, articles,
+       coalesce(n_rows, 0) AS silver_rows, coalesce(n_days, 0) AS silver_days
+FROM new_list FULL JOIN old_list USING (country) LEFT JOIN silver USING (country)
+"""

@@ -1,11 +1,13 @@
-"""The dashboard's two alert lists, over all stored stability runs."""
+"""The dashboard's two alert lists over all stored stability runs, and how often past warnings were right."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newsgauge.operators.alerts import observed_alerts, predicted_alerts
+from newsgauge.functions.measures import alert_threshold, is_below, zero_if_tiny
+from newsgauge.operators.alerts import PREDICTED_DEPTH, observed_alerts, predicted_alerts
+from newsgauge.operators.sizing import broadcast_summary
 from newsgauge.plans.serving.store import STABILITY, read_runs
 from newsgauge.settings import AS_OF
 
@@ -28,3 +30,34 @@ def past_alerts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Data
     """Past days on which a country's observed stability was close to its worst."""
     alerts = observed_alerts(read_runs(spark, data_dir, STABILITY), "pred_date", as_of)
     return _first_warning_per_day(alerts, "y_real")
+
+
+def alert_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past forecasts against what later runs observed: errors, hits, false alarms and misses by days ahead.
+
+    A run's forecasts are its predictions for the days after its last observed one. They and their
+    outcomes are low if they are under that run's own alert threshold.
+    """
+    runs, series = read_runs(spark, data_dir, STABILITY), Window.partitionBy("run_id", "country")
+    # Without its copies, a run has at most one row per country and day.
+    judged = runs.distinct().withColumns(
+        {
+            "origin": F.max(F.when(F.col("y_real").isNotNull(), F.col("pred_date"))).over(series),
+            "threshold": alert_threshold("y_pred", PREDICTED_DEPTH, series),
+        }
+    )
+    observed = runs.dropna(subset="y_real").groupBy("country", "pred_date")
+    outcomes = observed.agg(F.max("run_id").alias("observer"), F.max_by("y_real", "run_id").alias("outcome"))
+    forecasts = judged.where("y_pred IS NOT NULL AND pred_date > origin")
+    checked = forecasts.join(broadcast_summary(outcomes), ["country", "pred_date"]).where("observer > run_id")
+
+    error = F.col("y_pred") - F.col("outcome")
+    warned, happened = is_below("y_pred", "threshold"), is_below("outcome", "threshold")
+    return checked.groupBy("country", F.datediff("pred_date", "origin").alias("lead_days")).agg(
+        F.count("*").alias("forecasts"),
+        zero_if_tiny(F.avg(error)).alias("bias"),
+        zero_if_tiny(F.avg(F.abs(error))).alias("mae"),
+        F.count_if(warned & happened).alias("hits"),
+        F.count_if(warned & ~happened).alias("false_alarms"),
+        F.count_if(~warned & happened).alias("misses"),
+    )

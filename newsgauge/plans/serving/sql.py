@@ -94,3 +94,22 @@ SELECT run_id, indicator_name, country, count(*) AS exported_rows, count(y_real)
        min(pred_date) AS first_date, max(pred_date) AS last_date, min(y_pred) AS min_pred, max(y_pred) AS max_pred
 FROM ({_PREDICTIONS}) GROUP BY 1, 2, 3
 """
+
+ALERT_TRACK_RECORD = f"""
+WITH runs AS (SELECT DISTINCT * FROM ({STABILITY_PREDICTIONS})),
+series AS (
+    SELECT run_id, country, max(pred_date) FILTER (y_real IS NOT NULL) AS origin,
+           {threshold("y_pred", 0.3)} - 1e-9 AS low
+    FROM runs GROUP BY 1, 2),
+checked AS (
+    SELECT runs.country, (runs.pred_date - origin)::INTEGER AS lead_days, runs.y_pred, later.y_real AS outcome, low
+    FROM runs JOIN series USING (run_id, country)
+    JOIN runs later ON later.country = runs.country AND later.pred_date = runs.pred_date AND later.run_id > runs.run_id
+    WHERE runs.y_pred IS NOT NULL AND runs.pred_date > origin AND later.y_real IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY runs.run_id, runs.country, runs.pred_date ORDER BY later.run_id DESC) = 1)
+SELECT country, lead_days, count(*) AS forecasts, avg(y_pred - outcome) AS bias, avg(abs(y_pred - outcome)) AS mae,
+       count(*) FILTER (y_pred < low AND outcome < low) AS hits,
+       count(*) FILTER (y_pred < low AND outcome >= low) AS false_alarms,
+       count(*) FILTER (y_pred >= low AND outcome < low) AS misses
+FROM checked GROUP BY 1, 2
+"""

@@ -1,16 +1,22 @@
-"""Short reports in the job's log."""
+"""Reports that a job stores beside its result."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from newsgauge.sources.lake import replace_table
+from newsgauge.sources.storage import new_work_folder
 
 _LOG = logging.getLogger(__name__)
 
 
-def log_rows(title: str, report: DataFrame, lines: int = 300) -> None:
-    """Log a small summary table, and say so if it is longer than ``lines``."""
-    rows = report.take(lines + 1)
-    shown = [", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in rows[:lines]]
-    if len(rows) > lines:
-        shown.append("(further rows not shown)")
-    _LOG.info("%s:\n  %s", title, "\n  ".join(shown) or "(none)")
+def report_folder(spark: SparkSession, report_path: str | None) -> str:
+    """Where a report goes: to ``report_path``, or without one to a new work folder."""
+    return report_path or new_work_folder(spark, "report")
+
+
+def store_report(title: str, report: DataFrame, report_path: str | None) -> None:
+    """Replace the table in the ``report_folder`` with the whole report, and log where it is."""
+    path = report_folder(report.sparkSession, report_path)
+    replace_table(report, path)
+    _LOG.info("%s: see %s", title, path)

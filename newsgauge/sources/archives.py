@@ -20,11 +20,17 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sizing import broadcast_summary, spread_if_small
-from newsgauge.sources.landing import CHUNK_BYTES, LandingFolder
+from newsgauge.sources.landing import CHUNK_BYTES, LandingFolder, landed_name, landing_manifest
 from newsgauge.sources.storage import full_uri, make_folder
 
 _MEMBER_TYPE = pa.struct(
-    {"member_no": pa.int32(), "file_name": pa.string(), "size_bytes": pa.int64(), "content_md5": pa.string()}
+    {
+        "member_no": pa.int32(),
+        "file_name": pa.string(),
+        "stored_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "content_md5": pa.string(),
+    }
 )
 _FINDINGS_TYPE = pa.struct({"problem": pa.string(), "members": pa.list_(_MEMBER_TYPE)})
 # What reading a cut, damaged, encrypted or unsupported archive from memory can raise.
@@ -40,7 +46,8 @@ def _describe(archive: zipfile.ZipFile, number: int, member: zipfile.ZipInfo) ->
         while chunk := stream.read(CHUNK_BYTES):
             digest.update(chunk)
             size += len(chunk)
-    return {"member_no": number, "file_name": member.filename, "size_bytes": size, "content_md5": digest.hexdigest()}
+    names = {"file_name": member.filename, "stored_name": landed_name(member.filename)}
+    return {"member_no": number, **names, "size_bytes": size, "content_md5": digest.hexdigest()}
 
 
 def _inspect(content: bytes | None) -> dict:
@@ -57,8 +64,8 @@ def _inspect(content: bytes | None) -> dict:
 def inspect_archives(downloads: DataFrame) -> DataFrame:
     """Replace each download's ``content`` by its ``problem``, null if it is sound, and its ``members``.
 
-    Members are the files of a sound archive, each with ``member_no``, ``file_name``, ``size_bytes``
-    and ``content_md5``. The result is computed once, however often it is used.
+    Members are the files of a sound archive, each with ``member_no``, ``file_name``, ``stored_name``,
+    ``size_bytes`` and ``content_md5``. The result is computed once, however often it is used.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS_TYPE))
@@ -89,7 +96,11 @@ def _write_picks(
 
 
 def land_members(downloads: DataFrame, members: DataFrame, folder: str) -> None:
-    """Unpack ``members``, given by ``download_id`` and ``member_no``, into a folder under their names."""
+    """Unpack ``members``, each with its ``download_id`` and ``fetched_at``, into a folder under their names.
+
+    A file that is there with the same content is not written again. The folder's manifest is
+    brought up to date last, so it never names a file that is not there.
+    """
 
     def unpack(landing: LandingFolder, content: bytes, numbers: list[int]) -> None:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
@@ -97,8 +108,12 @@ def land_members(downloads: DataFrame, members: DataFrame, folder: str) -> None:
                 with archive.open(member) as stream:
                     landing.put(member.filename, stream)
 
-    picks = members.groupBy("download_id").agg(F.collect_list("member_no").alias("pick"))
+    manifest = landing_manifest(downloads.sparkSession, folder)
+    landed = manifest.read()
+    changed = members.join(landed, ["file_name", "content_md5"], "left_anti")
+    picks = changed.groupBy("download_id").agg(F.collect_list("member_no").alias("pick"))
     _write_picks(downloads, picks, folder, unpack)
+    manifest.upsert(members.select(landed.columns), ["file_name"])
 
 
 def copy_archives(downloads: DataFrame, copies: DataFrame, folder: str) -> None:

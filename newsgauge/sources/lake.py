@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.operators.sizing import input_bytes
-from newsgauge.sources.storage import child_names, exists, full_uri
+from newsgauge.sources.storage import child_names, exists, full_uri, publish
 
-# Under this size a folder per partition value would only make tiny files.
-PARTITION_FROM_BYTES = 8 << 30
+# The column that names the folders of a table laid out by month.
+MONTH = "partition_month"
 
 # Readers rely on the marker that Spark writes last, so it is asked for whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -53,34 +52,31 @@ def require_complete(spark: SparkSession, path: str) -> None:
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A table that a job wrote. An absent or half-written one is refused."""
     require_complete(spark, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop(MONTH)
 
 
-def _overwrite(frame: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
-    writer = frame.write.options(partitionOverwriteMode="static", **MARK_SUCCESS, **options)
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def write_table(frame: DataFrame, folder: str, partition_by: str | None = None, **options: str) -> None:
+    """Write the frame into a folder that is being published, with a subfolder per ``partition_by`` value."""
+    frame.write.options(**MARK_SUCCESS, **options).parquet(folder, mode="append", partitionBy=partition_by)
+    if partition_by and not any("=" in name for name in child_names(frame.sparkSession, folder)):
+        # Without rows there are no partitions, and so no file from which readers could take the schema.
+        write_table(frame.where("false"), folder)
 
 
-def replace_partitioned_table(frame: DataFrame, path: str, partition_by: str) -> DataFrame:
-    """Replace the table at ``path`` with a folder per value of a column, and return it as read back."""
-    written = _overwrite(frame, path, partition_by)
-    if any(name.startswith(f"{partition_by}=") for name in child_names(frame.sparkSession, path)):
-        return written
-    # Without rows there are no partitions, and so no file from which readers could take the schema.
-    return _overwrite(frame.where("false"), path)
+def replace_table(frame: DataFrame, path: str, partition_by: str | None = None, **options: str) -> DataFrame:
+    """Replace the table at ``path`` and return it as read back. A failed write leaves the old table."""
+    publish(frame.sparkSession, path, lambda folder: write_table(frame, folder, partition_by, **options))
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_table(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` and return it as read back.
+def replace_monthly_table(frame: DataFrame, path: str, day: str) -> DataFrame:
+    """``replace_table`` with a folder per month of the column ``day``, whatever the table's size.
 
-    A large table is laid out by ``partition_by``. The rebalance gives each value a few full files,
-    where otherwise every task would write a sliver of it, and splits a hot value among tasks.
+    The rebalance gives each month a few full files, where otherwise every task would write a sliver
+    of it, and splits a large month among tasks.
     """
-    if partition_by and input_bytes(frame) >= PARTITION_FROM_BYTES:
-        balanced = frame.hint("rebalance", partition_by)
-        return replace_partitioned_table(balanced, path, partition_by).select(frame.columns)
-    return _overwrite(frame, path)
+    dated = frame.withColumn(MONTH, F.year(day) * 100 + F.month(day)).hint("rebalance", MONTH)
+    return replace_table(dated, path, MONTH).drop(MONTH)
 
 
 def replace_table_merging_schema(frame: DataFrame, path: str, **options: str) -> DataFrame:
@@ -91,4 +87,4 @@ def replace_table_merging_schema(frame: DataFrame, path: str, **options: str) ->
         retired = [field for field in spark.read.parquet(path).schema if field.name not in present]
         nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in retired)
         frame = frame.selectExpr("*", *nulls)
-    return _overwrite(frame, path, **options)
+    return replace_table(frame, path, **options)

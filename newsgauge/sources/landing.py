@@ -1,29 +1,39 @@
 """Landing folders: raw files that tasks write under their own names, and read back as lines.
 
-Spark's writers choose their own file names, so landing uses Arrow's file systems inside tasks.
+Spark's writers choose their own file names, so landing uses Arrow's file systems inside tasks. A
+hidden manifest in the folder says which download each file came from, and when that was fetched.
 """
 
+import codecs
+import hashlib
 import io
 import re
 import shutil
 import uuid
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Sequence
 from typing import BinaryIO
 from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.calendar import utc_clock_time
+from newsgauge.operators.reuse import stored
+from newsgauge.operators.sizing import broadcast_if_small
+from newsgauge.sources.merge_table import MergeTable
 
 CHUNK_BYTES = 1 << 20
 # What would leave the folder, hide a file from Spark or break a Hadoop path; and the escape sign.
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|[%/\\:\x00-\x1f]")
+# File systems allow 255 bytes, and Hadoop's checksum files need a few of them.
+_LONGEST_NAME = 240
+_KEPT_ENDING = 32
+_MANIFEST_SCHEMA = (
+    "file_name string, stored_name string, download_id bigint, fetched_at timestamp_ntz, member_no int, "
+    "size_bytes bigint, content_md5 string"
+)
 # Hadoop's names for file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -35,8 +45,19 @@ def task_file_system(uri: str) -> tuple[FileSystem, str]:
 
 
 def landed_name(name: str) -> str:
-    """The name as it stands in the folder: the same, but for percent-encoding of unsafe characters."""
-    return _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+    """The name as it stands in the folder: the same, but for percent-encoding of unsafe characters.
+
+    A name too long for a file system becomes its digest and its ending. The manifest has the real one.
+    """
+    safe = _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
+    if len(safe.encode()) <= _LONGEST_NAME:
+        return safe
+    return f"%-{hashlib.sha256(name.encode()).hexdigest()}-{safe[-_KEPT_ENDING:]}"
+
+
+def landing_manifest(spark: SparkSession, folder: str) -> MergeTable:
+    """The table with a row for each file that was landed in a folder."""
+    return MergeTable(spark, f"{folder}/_manifest", _MANIFEST_SCHEMA)
 
 
 class LandingFolder:
@@ -53,62 +74,65 @@ class LandingFolder:
         self._file_system.move(draft, f"{self._path}/{landed_name(name)}")
 
 
-def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """The non-empty lines of the landed files with a suffix. Large files are split among tasks.
-
-    Beside ``file_name`` and ``line`` come ``landed_at``, when the file was written, in UTC, and the
-    ``uri`` and ``split_start`` that the line was read from.
-    """
-    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}")
-    name = listed = F.col("_metadata.file_name")
-    # Spark's URI encoding comes off first, then that of ``landed_name``. A plus sign is no space.
-    for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    raw = F.col("value")
-    return text.where(~raw.isin("", "\r")).select(
-        F.when(listed.contains("%"), name).otherwise(listed).alias("file_name"),
-        F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line"),
-        utc_clock_time(F.col("_metadata.file_modification_time")).alias("landed_at"),
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-    )
-
-
-def _first_line(uri: str) -> tuple[int, str]:
-    """The byte offset and the text of the first non-empty line of a file that has one."""
+def _first_line(uri: str) -> bytes | None:
     file_system, path = task_file_system(uri)
     with io.BufferedReader(file_system.open_input_stream(path, compression=None)) as stream:
-        offset = 0
-        for raw in stream:
-            if line := raw.decode("utf-8-sig", "replace").removesuffix("\n").removesuffix("\r"):
-                return offset, line
-            offset += len(raw)
-    raise OSError(f"{uri} was emptied while it was being read")
-
-
-def _attach_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = header = None
-    for batch in batches:
-        uris, starts = batch["uri"], batch["split_start"]
-        changes = pc.or_(pc.not_equal(uris[1:], uris[:-1]), pc.not_equal(starts[1:], starts[:-1]))
-        edges = [0, *(np.flatnonzero(changes) + 1), len(batch)]
-        for begin, end in pairwise(edges):
-            uri, start = uris[begin].as_py(), starts[begin].as_py()
-            if split != (uri, start):
-                split = (uri, start)
-                offset, header = _first_line(uri) if start else (0, batch["line"][begin].as_py())
-                # A later split holds the header only if nothing but empty lines came before it.
-                if start == 0 or offset > start:
-                    begin += 1
-            lines = batch[begin:end].select(["file_name", "line", "landed_at"])
-            yield lines.append_column("header", pa.repeat(header, len(lines)))
-
-
-def read_lines_with_header(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``read_lines`` for files whose first non-empty line is their own ``header``, which is added.
-
-    Spark's CSV reader assumes one header for all files. Here a task that starts in the middle of a
-    file looks up that file's first line, so the files are read once and nothing is shuffled.
-    """
-    schema = "file_name string, line string, landed_at timestamp_ntz, header string"
-    return read_lines(spark, folder, suffix).mapInArrow(_attach_headers, schema)
+        for number, raw in enumerate(stream):
+            if line := raw.removeprefix(b"" if number else codecs.BOM_UTF8).removesuffix(b"\n").removesuffix(b"\r"):
+                return line
+    return None
+
+
+class LandedFiles:
+    """The files of a landing folder that have a suffix: all of them, or those with some stored ``names``."""
+
+    def __init__(self, spark: SparkSession, folder: str, suffix: str, names: Sequence[str] | None = None):
+        self._spark = spark
+        self._folder = folder
+        self._suffix = suffix
+        self._names = names
+
+    def _scan(self, source: str, **options: str) -> DataFrame:
+        rows = self._spark.read.load(self._folder, source, pathGlobFilter=f"*{self._suffix}", **options)
+        if self._names is None:
+            return rows
+        # Spark lists a name as it stands in a URI, and leaves out unwanted files before it opens any.
+        as_listed = [self._spark._jvm.java.net.URI(None, None, name, None).getRawPath() for name in self._names]
+        return rows.where(F.col("_metadata.file_name").isin(as_listed))
+
+    def described(self) -> DataFrame:
+        """Each file's ``uri``, its real ``file_name`` and ``landed_at``, when its download was fetched.
+
+        A file that was put there by other means landed when it was written.
+        """
+
+        def decoded(name: Column | str) -> Column:
+            return F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+        files = self._scan("binaryFile").select(
+            F.col("_metadata.file_path").alias("uri"),
+            decoded("_metadata.file_name").alias("stored_name"),
+            utc_clock_time(F.col("modificationTime")).alias("written_at"),
+        )
+        return files.join(landing_manifest(self._spark, self._folder).read(), "stored_name", "left").select(
+            "uri",
+            F.coalesce("file_name", decoded("stored_name"), "stored_name").alias("file_name"),
+            F.coalesce("fetched_at", "written_at").alias("landed_at"),
+        )
+
+    def with_headers(self) -> DataFrame:
+        """``described``, with each file's first non-empty line as its ``header``. No more of it is read."""
+
+        @F.arrow_udf("binary")
+        def first_lines(uris: pa.Array) -> pa.Array:
+            return pa.array(map(_first_line, uris.to_pylist()), pa.binary())
+
+        return self.described().withColumn("header", first_lines("uri").cast("string"))
+
+    def lines(self, described: DataFrame) -> DataFrame:
+        """Every non-empty ``line``, with the ``described`` columns of its file. Large files are split among tasks."""
+        raw = F.col("value")
+        line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line")
+        text = self._scan("text", lineSep="\n").where(~raw.isin("", "\r"))
+        files = broadcast_if_small(stored(described, "landed-files"))
+        return text.select(F.col("_metadata.file_path").alias("uri"), line).join(files, "uri")

@@ -48,14 +48,15 @@ class MergeTable:
         """The folders, relative to the table's path, that hold its current rows."""
         return sorted(self._state()["folders"].values())
 
-    def applied_batches(self) -> list[str]:
-        """The names of the batches merged so far, oldest first."""
-        return self._state()["batches"]
-
     def read(self) -> DataFrame:
         """The table as of its last finished merge."""
         return self._scan(self.live_folders())
 
+    def clear(self) -> None:
+        """Make the table empty again, with no batch applied."""
+        if self._state() != (empty := {"folders": {}, "batches": []}):
+            self._journal.append(empty)
+
     def merge(self, changes: DataFrame, combine: Combine, batch: str | None = None) -> None:
         """Store ``combine(stored rows, changes)``.
 

@@ -6,6 +6,7 @@ Paths go through Hadoop's file system API, so they mean what they mean to Spark'
 import json
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +45,33 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def write_aside(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a hidden folder beside ``path``, and only then give that folder the name.
+
+    What had the name before is kept under ``_replaced`` beside it, and is put back if the switch fails.
+    """
+    file_system, location = _locate(spark, path)
+    parent, token = file_system.makeQualified(location).getParent().toString(), uuid.uuid4().hex
+    draft, replaced = f"{parent}/_draft-{token}", f"{parent}/_replaced/{location.getName()}-{token}"
+    write(draft)
+    if exists(spark, path):
+        make_folder(spark, f"{parent}/_replaced")
+        move(spark, path, replaced)
+    try:
+        move(spark, draft, path)
+    finally:
+        if not exists(spark, path) and exists(spark, replaced):
+            move(spark, replaced, path)
+
+
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` make the folder ``path``, so that a failure leaves an earlier one as it was."""
+    if exists(spark, path):
+        write_aside(spark, path, write)
+    else:
+        write(path)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as a URI with its scheme, resolved against the cluster's default file system."""
     file_system, location = _locate(spark, path)

@@ -14,17 +14,19 @@ from newsgauge.settings import ARTICLES_AFTER
 from newsgauge.sources.lake import input_path
 from newsgauge.sources.merge_table import MergeTable
 from newsgauge.streaming.replay import ARTICLES, replay
-from newsgauge.streaming.runtime import ARTICLE_STREAM, for_each_batch, read_inbox
+from newsgauge.streaming.runtime import ARTICLE_STREAM, BATCH_BYTES, for_each_batch, read_inbox
 
 _COUNTS_SCHEMA = "theme string, occurrences bigint, first_date date, last_date date"
 _TONE_SCHEMA = "country string, article_date date, articles bigint, scored_articles bigint, tone_sum double"
 _TONE_KEY = ("country", "article_date")
 
 
-def update_theme_counts(spark: SparkSession, inbox: str, job_folder: str, after: date = ARTICLES_AFTER) -> DataFrame:
+def update_theme_counts(
+    spark: SparkSession, inbox: str, job_folder: str, after: date = ARTICLES_AFTER, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Bring the stored count of every theme, and the days it was first and last in the news, up to date."""
     table = MergeTable(spark, f"{job_folder}/counts", _COUNTS_SCHEMA)
-    articles = themed_articles(read_inbox(spark, inbox, ARTICLE_STREAM), after)
+    articles = themed_articles(read_inbox(spark, inbox, ARTICLE_STREAM, batch_bytes), after)
     mentions = articles.withColumn("theme", F.explode(F.split("themes", ";"))).where(has_text("theme"))
     counts = mentions.groupBy("theme").agg(
         F.count("*").alias("occurrences"),
@@ -41,22 +43,26 @@ def _add_tone_sums(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def update_economic_tone(
-    spark: SparkSession, inbox: str, job_folder: str, labels_path: str, watched_path: str, after: date = ARTICLES_AFTER
+    spark: SparkSession,
+    inbox: str,
+    job_folder: str,
+    labels_path: str,
+    watched_path: str,
+    after: date = ARTICLES_AFTER,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Label the new articles of the watched countries and add them to the stored daily economic tone."""
     table = MergeTable(spark, f"{job_folder}/tone", _TONE_SCHEMA)
     labels, watched = spark.read.parquet(labels_path), spark.read.parquet(watched_path)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # Ids are given before any shuffle, to fixed parts of fixed files, so a retried task repeats them.
-        numbered = batch.withColumn("article_id", F.monotonically_increasing_id())
-        shares = label_shares(in_watched_countries(numbered, "country", watched), labels)
+        shares = label_shares(in_watched_countries(batch, "country", watched), labels)
         tone = F.col("economic_tone")
         scored = tone.isNotNull().cast("int")
         terms = [F.lit(1).alias("articles"), scored.alias("scored_articles"), tone.alias("tone_sum")]
         table.merge(shares.select(*_TONE_KEY, *terms), _add_tone_sums, str(batch_id))
 
-    calm = calm_articles(read_inbox(spark, inbox, ARTICLE_STREAM).where(has_text("themes")), after)
+    calm = calm_articles(read_inbox(spark, inbox, ARTICLE_STREAM, batch_bytes).where(has_text("themes")), after)
     for_each_batch(calm.select(*_TONE_KEY, "tone_avg", "theme_list"), job_folder, add)
     return table.read().select(*_TONE_KEY, "articles", ratio("tone_sum", "scored_articles").alias("economic_tone"))
 

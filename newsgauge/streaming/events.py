@@ -1,7 +1,7 @@
 """Streaming jobs that must remember every event, because a repeat or a citation may come at any time.
 
 No watermark could bound such state, so it lives in the stored table rather than in the state store,
-partitioned by id range so that a batch reads and rewrites only the ranges that it touches.
+kept in id order so that a batch reads only the files near its ids and rewrites only those it changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,47 +9,60 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import has_text, read_date
 from newsgauge.plans.articles.rows import parse_articles
-from newsgauge.plans.events.rows import event_versions, id_partition
-from newsgauge.sources.merge_table import MergeTable
+from newsgauge.plans.events.rows import event_versions
+from newsgauge.sources.keyed_table import KeyedTable
 from newsgauge.streaming.replay import ARTICLES, EVENTS, replay
-from newsgauge.streaming.runtime import ARTICLE_STREAM, EVENT_STREAM, for_each_batch, read_inbox
+from newsgauge.streaming.runtime import ARTICLE_STREAM, BATCH_BYTES, EVENT_STREAM, for_each_batch, read_inbox
 
 COVERAGE_DAYS = 7
 _FIRST_SCHEMA = "globaleventid bigint, landed_at timestamp_ntz, event_date date, country string, mentions int"
 _COVERAGE_SCHEMA = "globaleventid bigint, day date, filed boolean, citations bigint, articles bigint, last_date date"
 
 
-def keep_first_deliveries(spark: SparkSession, inbox: str, job_folder: str) -> DataFrame:
+def keep_first_deliveries(
+    spark: SparkSession, inbox: str, job_folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Store each event once, as it first landed, so that files delivered again do not count twice."""
-    table = MergeTable(spark, f"{job_folder}/events", _FIRST_SCHEMA, id_partition())
+    table = KeyedTable(spark, f"{job_folder}/events", _FIRST_SCHEMA, "globaleventid")
     earliest = [F.asc_nulls_last(name) for name in ("landed_at", "mentions", "event_date", "country")]
-    versions = event_versions(read_inbox(spark, inbox, EVENT_STREAM)).drop("goldstein", "tone")
-    for_each_batch(versions, job_folder, lambda batch, _: table.upsert(batch, ["globaleventid"], earliest))
+    versions = event_versions(read_inbox(spark, inbox, EVENT_STREAM, batch_bytes)).drop("goldstein", "tone")
+    for_each_batch(versions, job_folder, lambda batch, _: table.upsert(batch, earliest))
     return table.read()
 
 
+def _by_event_and_day(happenings: DataFrame) -> DataFrame:
+    days = happenings.groupBy("globaleventid", "day")
+    return days.agg(F.bool_or("filed").alias("filed"), F.sum("citations").alias("citations"))
+
+
 def _add_to_coverage(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Add up what happened to each event per day, and give each day the citations of its week."""
-    both = stored.select(new.columns).union(new).groupBy("globaleventid", "day")
-    days = both.agg(F.bool_or("filed").alias("filed"), F.sum("citations").alias("citations"))
+    days = _by_event_and_day(stored.select(new.columns).union(new))
     # An event has at most one row per calendar day here, however often it is cited.
     week = Window.partitionBy("globaleventid").orderBy(F.unix_date("day")).rangeBetween(0, COVERAGE_DAYS)
     cited_day = F.when(F.col("citations") > 0, F.col("day"))
     return days.withColumns({"articles": F.sum("citations").over(week), "last_date": F.max(cited_day).over(week)})
 
 
-def update_event_coverage(spark: SparkSession, event_inbox: str, article_inbox: str, job_folder: str) -> DataFrame:
+def update_event_coverage(
+    spark: SparkSession, event_inbox: str, article_inbox: str, job_folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Count the articles that cite each event in the week after a file carried it.
 
     Filings and citations go into one table by event and day, so either may arrive first.
     """
-    table = MergeTable(spark, f"{job_folder}/coverage", _COVERAGE_SCHEMA, id_partition())
-    events = read_inbox(spark, event_inbox, EVENT_STREAM)
-    articles = parse_articles(read_inbox(spark, article_inbox, ARTICLE_STREAM).where(has_text("cameoeventids")))
+    table = KeyedTable(spark, f"{job_folder}/coverage", _COVERAGE_SCHEMA, "globaleventid")
+    events = read_inbox(spark, event_inbox, EVENT_STREAM, batch_bytes)
+    citing = read_inbox(spark, article_inbox, ARTICLE_STREAM, batch_bytes).where(has_text("cameoeventids"))
+    articles = parse_articles(citing)
     filings = events.select("globaleventid", read_date("dateadded"), F.lit(True), F.lit(0))
     citations = articles.select(F.explode(F.array_distinct("event_ids")), "article_date", F.lit(False), F.lit(1))
     happenings = filings.union(citations).toDF("globaleventid", "day", "filed", "citations").dropna(subset="day")
-    for_each_batch(happenings, job_folder, lambda batch, batch_id: table.merge(batch, _add_to_coverage, str(batch_id)))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.merge(_by_event_and_day(batch), _add_to_coverage, str(batch_id))
+
+    for_each_batch(happenings, job_folder, add)
     covered = table.read().where("filed AND articles > 0")
     return covered.select("globaleventid", F.col("day").alias("file_date"), "articles", "last_date")
 

@@ -9,25 +9,33 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.calendar import utc_midnight
 from newsgauge.functions.measures import is_below
 from newsgauge.operators.alerts import OBSERVED_DEPTH, country_thresholds
+from newsgauge.operators.reuse import cached
 from newsgauge.operators.sizing import broadcast_summary
-from newsgauge.plans.events.index import INDEX_KEY, index_sums, index_values, slim_events
+from newsgauge.plans.events.index import INDEX_KEY, added_sums, index_sums, index_values, slim_events
 from newsgauge.plans.events.rows import watched_events
 from newsgauge.plans.serving.store import STABILITY
 from newsgauge.settings import EVENTS_AFTER
-from newsgauge.sources.lake import input_path
+from newsgauge.sources.lake import input_path, replace_table
 from newsgauge.sources.merge_table import MergeTable
+from newsgauge.sources.storage import child_names, make_folder, write_aside
 from newsgauge.streaming.replay import EVENTS, replay
-from newsgauge.streaming.runtime import EVENT_STREAM, for_each_batch, read_inbox, run_to_end
+from newsgauge.streaming.runtime import BATCH_BYTES, EVENT_STREAM, for_each_batch, read_inbox
 
 _INDEX_SCHEMA = "event_date date, country string, event_count bigint, goldstein_wa double, tone_wa double"
+_ON_TIME_SCHEMA = (
+    "event_date date, country string, event_count bigint, mentions bigint, goldstein_sum double, tone_sum double, "
+    "last_landing date"
+)
 _ALERT_SCHEMA = "country string, event_date date, goldstein_wa double, threshold double"
+_CLOSING = "through="
 
 
-def _qualifying(spark: SparkSession, inbox: str, watched_path: str, after: date, keep: Sequence[str] = ()) -> DataFrame:
-    events = read_inbox(spark, inbox, EVENT_STREAM)
+def _qualifying(
+    spark: SparkSession, inbox: str, watched_path: str, after: date, batch_bytes: int, keep: Sequence[str] = ()
+) -> DataFrame:
+    events = read_inbox(spark, inbox, EVENT_STREAM, batch_bytes)
     return slim_events(watched_events(events, spark.read.parquet(watched_path), after), keep)
 
 
@@ -36,45 +44,71 @@ def _index(sums: DataFrame) -> DataFrame:
 
 
 def update_live_index(
-    spark: SparkSession, inbox: str, job_folder: str, watched_path: str, after: date = EVENTS_AFTER
+    spark: SparkSession,
+    inbox: str,
+    job_folder: str,
+    watched_path: str,
+    after: date = EVENTS_AFTER,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Bring the stored index up to date with the inbox. There is no watermark: late events revise old days."""
     table = MergeTable(spark, f"{job_folder}/index", _INDEX_SCHEMA)
-    index = _index(_qualifying(spark, inbox, watched_path, after).groupBy(*INDEX_KEY).agg(*index_sums()))
+    index = _index(_qualifying(spark, inbox, watched_path, after, batch_bytes).groupBy(*INDEX_KEY).agg(*index_sums()))
     for_each_batch(index, job_folder, lambda changed, _: table.upsert(changed, INDEX_KEY), small_state=True)
     return table.read()
 
 
+def _add_on_time(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.unionByName(new).groupBy(*INDEX_KEY).agg(*added_sums(), F.max("last_landing").alias("last_landing"))
+
+
 def publish_closed_days(
-    spark: SparkSession, inbox: str, job_folder: str, watched_path: str, after: date = EVENTS_AFTER, grace_days: int = 1
+    spark: SparkSession,
+    inbox: str,
+    job_folder: str,
+    watched_path: str,
+    after: date = EVENTS_AFTER,
+    grace_days: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Append each country day to ``closed`` once, when its grace is over; later events go to ``late``.
 
     A day's file is due on the next day and has ``grace_days`` more. Time is that of the landings,
-    not of the clock, and they must arrive in order.
+    not of the clock. Days close only when the whole inbox is taken, so the order of a backlog's
+    batches does not matter. An event that landed on time but is delivered after its day was
+    published goes to ``late`` too, which a watermark would have dropped unseen.
     """
-    landed = F.col("landed_at").cast("date")
-    days_left = F.datediff("event_date", landed) + 2 + grace_days
-    events = _qualifying(spark, inbox, watched_path, after, keep=["globaleventid", "landed_at"])
-    # Days close at midnight, so the day of landing is exact enough, and it lets tasks combine more rows.
-    timed = events.withColumn("arrival", utc_midnight(landed)).withWatermark("arrival", "0 seconds")
-    # Each event opens a session that lasts until its day closes, so a day's sessions merge into one
-    # that the watermark releases at that moment. A late event opens none but still moves the watermark.
-    session = F.session_window("arrival", F.make_interval(hours=days_left * 24))
-    closed = _index(timed.groupBy(*INDEX_KEY, session).agg(*index_sums()))
-    outputs = {"closed": closed, "late": events.where(days_left <= 0)}
-    writers = [
-        rows.writeStream.format("parquet").options(
-            path=f"{job_folder}/{name}", checkpointLocation=f"{job_folder}/checkpoint/{name}"
-        )
-        for name, rows in outputs.items()
-    ]
-    run_to_end(spark, writers, small_state=True)
-    return spark.read.schema(_INDEX_SCHEMA).parquet(f"{job_folder}/closed")
+    sums, closed = MergeTable(spark, f"{job_folder}/on_time", _ON_TIME_SCHEMA), f"{job_folder}/closed"
+    make_folder(spark, closed)
+    closings = [name.removeprefix(_CLOSING) for name in child_names(spark, closed) if name.startswith(_CLOSING)]
+    day, landed = F.col("event_date"), F.col("landed_at").cast("date")
+    published, days_open = max(map(date.fromisoformat, closings), default=after), 2 + grace_days
+    is_late = (F.datediff(landed, day) >= days_open) | (day <= published)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            replace_table(batch.where(is_late), f"{job_folder}/late/batch_id={batch_id}")
+            on_time = batch.where(~is_late).groupBy(*INDEX_KEY).agg(*index_sums())
+            landings = batch.groupBy(*INDEX_KEY).agg(F.max(landed).alias("last_landing"))
+            sums.merge(on_time.unionByName(landings, allowMissingColumns=True), _add_on_time, str(batch_id))
+
+    events = _qualifying(spark, inbox, watched_path, after, batch_bytes, keep=["globaleventid", "landed_at"])
+    for_each_batch(events, job_folder, add)
+    (through,) = sums.read().agg(F.greatest(F.date_sub(F.max("last_landing"), days_open), F.lit(published))).first()
+    if through > published:
+        due = sums.read().where((day > published) & (day <= through) & (F.col("event_count") > 0))
+        write_aside(spark, f"{closed}/{_CLOSING}{through}", _index(due).write.parquet)
+    return spark.read.schema(_INDEX_SCHEMA).parquet(closed, recursiveFileLookup=True)
 
 
 def update_index_alerts(
-    spark: SparkSession, inbox: str, job_folder: str, watched_path: str, history_path: str, after: date = EVENTS_AFTER
+    spark: SparkSession,
+    inbox: str,
+    job_folder: str,
+    watched_path: str,
+    history_path: str,
+    after: date = EVENTS_AFTER,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the table of country days whose live index is under the threshold of their stored history.
 
@@ -88,7 +122,7 @@ def update_index_alerts(
         judged = changed.join(thresholds, "country", "left").select(*INDEX_KEY, "goldstein_wa", "threshold")
         table.upsert(judged, INDEX_KEY, keep=is_below("goldstein_wa", "threshold"))
 
-    index = _index(_qualifying(spark, inbox, watched_path, after).groupBy(*INDEX_KEY).agg(*index_sums()))
+    index = _index(_qualifying(spark, inbox, watched_path, after, batch_bytes).groupBy(*INDEX_KEY).agg(*index_sums()))
     for_each_batch(index, job_folder, reassess, small_state=True)
     return table.read()
 

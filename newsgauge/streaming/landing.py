@@ -1,24 +1,28 @@
 """The daily landing job: as downloads arrive, unpack the previous UTC day's file of each feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.links import base_name
+from newsgauge.functions.parsing import read_date
 from newsgauge.operators.ranking import first_per_key
-from newsgauge.operators.reuse import checkpointed
+from newsgauge.operators.reuse import stored
 from newsgauge.plans.ingest.backfill import latest_download_first
 from newsgauge.sources.archives import inspect_archives, land_members
 from newsgauge.sources.lake import replace_table
-from newsgauge.sources.merge_table import MergeTable
+from newsgauge.sources.landing import landing_manifest
 from newsgauge.streaming.replay import DOWNLOADS, replay
-from newsgauge.streaming.runtime import DOWNLOAD_STREAM, for_each_batch, read_inbox
+from newsgauge.streaming.runtime import BATCH_BYTES, DOWNLOAD_STREAM, for_each_batch, read_inbox
 
 # The ending of each feed's daily archive.
 FEED_SUFFIXES = {"events": ".export.CSV.zip", "articles": ".gkg.csv.zip"}
-_LANDED_SCHEMA = (
-    "feed string, file_name string, file_date date, download_id bigint, size_bytes bigint, "
-    "content_md5 string, fetched_at timestamp_ntz, member_no int"
-)
+
+
+def file_date() -> Column:
+    """The day that a daily ``file_name`` begins with."""
+    return read_date("left(file_name, 8)")
 
 
 def due_downloads(downloads: DataFrame) -> DataFrame:
@@ -27,35 +31,45 @@ def due_downloads(downloads: DataFrame) -> DataFrame:
     feed = F.coalesce(*(F.when(name.endswith(suffix), feed) for feed, suffix in FEED_SUFFIXES.items()))
     day = F.date_sub(F.col("fetched_at").cast("date"), 1)
     due = downloads.where(feed.isNotNull() & name.startswith(F.replace(day.cast("string"), F.lit("-"))))
-    return due.withColumns({"feed": feed, "file_name": F.left(name, F.length(name) - len(".zip")), "file_date": day})
+    return due.withColumns({"feed": feed, "file_name": F.left(name, F.length(name) - len(".zip"))})
+
+
+def _landed(spark: SparkSession, job_folder: str) -> DataFrame:
+    feeds = (
+        landing_manifest(spark, f"{job_folder}/{feed}").read().withColumn("feed", F.lit(feed)) for feed in FEED_SUFFIXES
+    )
+    return reduce(lambda left, right: left.union(right), feeds)
+
+
+def land_batch(due: DataFrame, batch_id: int, job_folder: str) -> DataFrame:
+    """Land a batch of due downloads, and return the files that it won; the same ones if it is run again."""
+    namesakes = F.filter("members", lambda member: member["file_name"] == F.col("file_name"))
+    archives = inspect_archives(due).withColumn("member", F.try_element_at(namesakes, F.lit(-1)))
+    problem = F.coalesce("problem", F.lit("the archive lacks the day's file")).alias("problem")
+    failed = archives.where("member IS NULL").select("download_id", "url", "fetched_at", problem)
+    replace_table(failed, f"{job_folder}/failed/batch_id={batch_id}")
+
+    known = _landed(due.sparkSession, job_folder)
+    found = archives.dropna(subset="member").select("feed", "download_id", "fetched_at", "member.*")
+    rivals = found.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    winners = first_per_key(rivals, ["file_name"], [*latest_download_first(), F.desc("is_new")])
+    won = stored(winners.where("is_new").select(*known.columns, file_date().alias("file_date")), "landed-batch")
+    for feed in FEED_SUFFIXES:
+        land_members(due, won.where(F.col("feed") == feed), f"{job_folder}/{feed}")
+    return won
 
 
-def land_new_downloads(spark: SparkSession, inbox: str, job_folder: str) -> DataFrame:
+def land_new_downloads(spark: SparkSession, inbox: str, job_folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Land the due downloads that are new in the inbox, and return the list of all landed files.
 
     Files go to ``events`` and ``articles`` in the job's folder and failed downloads to ``failed``.
     A file is written before it is listed, and never over one from a later download.
     """
-    landed = MergeTable(spark, f"{job_folder}/landed", _LANDED_SCHEMA)
-
-    def land(due: DataFrame, batch_id: int) -> None:
-        namesakes = F.filter("members", lambda member: member["file_name"] == F.col("file_name"))
-        archives = inspect_archives(due).withColumn("member", F.try_element_at(namesakes, F.lit(-1)))
-        problem = F.coalesce("problem", F.lit("the archive lacks the day's file")).alias("problem")
-        failed = archives.where("member IS NULL").select("download_id", "url", "fetched_at", problem)
-        replace_table(failed, f"{job_folder}/failed/batch_id={batch_id}")
-
-        known = landed.read()
-        found = archives.dropna(subset="member").select("feed", "file_date", "download_id", "fetched_at", "member.*")
-        rivals = found.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
-        winners = first_per_key(rivals, ["file_name"], [*latest_download_first(), "is_new"])
-        fresh = checkpointed(winners.where("is_new").select(known.columns))
-        for feed in FEED_SUFFIXES:
-            land_members(due, fresh.where(F.col("feed") == feed), f"{job_folder}/{feed}")
-        landed.upsert(fresh, ["file_name"])
-
-    for_each_batch(due_downloads(read_inbox(spark, inbox, DOWNLOAD_STREAM)), job_folder, land)
-    return landed.read().drop("fetched_at", "member_no")
+    due = due_downloads(read_inbox(spark, inbox, DOWNLOAD_STREAM, batch_bytes))
+    for_each_batch(due, job_folder, lambda batch, batch_id: land_batch(batch, batch_id, job_folder))
+    return _landed(spark, job_folder).select(
+        "feed", "file_name", file_date().alias("file_date"), "download_id", "size_bytes", "content_md5"
+    )
 
 
 def land_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,11 @@ suits feeds that arrive once a day: a scheduler starts it, and its checkpoint sa
 A job keeps its checkpoint and its tables in one folder, because they are only valid together.
 """
 
-import logging
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 EVENT_STREAM = (
     "globaleventid bigint, sqldate string, goldsteinscale string, nummentions string, avgtone string, "
@@ -22,17 +20,21 @@ ARTICLE_STREAM = (
     "landed_at timestamp_ntz"
 )
 DOWNLOAD_STREAM = "download_id bigint, url string, fetched_at timestamp_ntz, content binary"
+BATCH_BYTES = 64 << 30
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LEAST_STATE_STORES = 4
 _CORES_PER_STATE_STORE = 16
 _STARTING = threading.Lock()
-_LOG = logging.getLogger(__name__)
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
-    """The files of an inbox and its subfolders as a stream. No file is too old to be picked up."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(inbox, recursiveFileLookup=True)
+def read_inbox(spark: SparkSession, inbox: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The files of an inbox and its subfolders as a stream. No file is too old to be picked up.
+
+    A backlog is taken in batches of about ``batch_bytes``, so a failure repeats only one of them.
+    """
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 @contextmanager
@@ -52,33 +54,18 @@ def _few_state_stores(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        _LOG.warning("stream %s got rows out of order, after their results were final, and left them out", query.id)
-
-
-def run_to_end(spark: SparkSession, writers: Sequence[DataStreamWriter], small_state: bool = False) -> None:
-    """Run streams side by side until they have handled all that has arrived. A failure stops all.
-
-    ``small_state`` says that they shuffle only partial sums of a bounded number of keys.
-    """
-    queries = []
-    try:
-        with _few_state_stores(spark) if small_state else _STARTING:
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-            _warn_of_dropped_rows(query)
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def for_each_batch(
     stream: DataFrame, job_folder: str, handle: Callable[[DataFrame, int], None], small_state: bool = False
 ) -> None:
-    """Pass a stream's new and changed rows to ``handle``, which must bear getting a batch twice."""
+    """Pass a stream's new and changed rows to ``handle`` until all that has arrived is handled.
+
+    ``handle`` must bear getting a batch twice. ``small_state`` says that the stream shuffles only
+    partial sums of a bounded number of keys.
+    """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{job_folder}/checkpoint")
-    run_to_end(stream.sparkSession, [writer.foreachBatch(handle)], small_state)
+    with _few_state_stores(stream.sparkSession) if small_state else _STARTING:
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
