@@ -4,11 +4,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from newsgauge.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import data_folder, given_tables
+from tests.support import data_folder, given_tables, physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +39,19 @@ def spark_conf(spark):
     return changed
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all the tables that are written while the test runs."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **named):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def given() -> str:
     return given_tables("sf0.01")

@@ -16,8 +16,9 @@ from newsgauge.plans.articles.economic_tone import (
     tone_prediction_report,
 )
 from newsgauge.plans.articles.sql import TONE_FEATURES
-from newsgauge.plans.events.features import HISTORY_FEATURES
+from newsgauge.plans.events.features import FEATURES, HISTORY_FEATURES
 from newsgauge.plans.events.forecast import (
+    STABILITY_FOREST,
     backtest,
     backtest_leak_free,
     forecast,
@@ -29,10 +30,11 @@ from newsgauge.plans.events.forecast import (
     goldstein_forecast,
 )
 from newsgauge.plans.events.index import INDEX_SCHEMA
-from newsgauge.plans.events.model_selection import calendar_encoding_comparison
+from newsgauge.plans.events.model_selection import calendar_encoding_comparison, forecast_method_comparison
 from newsgauge.plans.events.sql import EVENTS_GOLD_INDEX, GOLDSTEIN_FEATURES
 from newsgauge.plans.model_reports import country_report
-from tests.support import assert_rows, by_country, run_sql
+from newsgauge.settings import SEED
+from tests.support import assert_rows, by_country, compact, data_folder, event, run_sql
 
 HISTORY = list(HISTORY_FEATURES)
 
@@ -73,6 +75,16 @@ def assert_next_month(days: pd.Series, history: pd.DataFrame) -> None:
     assert list(days) == [history.event_date.iloc[-1] + timedelta(step) for step in range(1, 31)]
 
 
+def assert_forest_output(rows: pd.DataFrame, days: pd.Series, train: pd.DataFrame) -> None:
+    """``y_pred`` is what a forest of the train rows makes of the returned inputs and their days' calendars."""
+    turns = [(d.day / 31, d.isocalendar().week / 52, d.month / 12, d.year / 10, d.weekday() / 7) for d in days]
+    calendar = [[wave(math.tau * turn) for turn in row for wave in (math.sin, math.cos)] for row in turns]
+    x, y = train[list(FEATURES)].to_numpy().round(9), train.goldstein_wa.to_numpy().round(9)
+    expected = STABILITY_FOREST.grow(x, y, SEED).predict(np.hstack([calendar, rows[HISTORY]]).round(9)).mean(axis=0)
+    assert np.allclose(rows.y_pred, expected)
+    assert rows.y_pred.between(y.min() - 1e-9, y.max() + 1e-9).all()
+
+
 def test_backtest_predicts_every_feature_row(spark, given, features):
     result = by_country(goldstein_backtest(spark, given), "event_date")
     assert set(result) == with_at_least(features, 2)
@@ -113,6 +125,7 @@ def test_shifted_forecast_holds_the_last_lags(spark, given, features):
         score, tone = features[country].goldstein_wa.to_numpy(), features[country].tone_wa.to_numpy()
         assert_next_month(rows.forecast_date, features[country])
         assert np.allclose(rows[HISTORY], [*score[[-2, -8, -31]], tone[-2], score[-7:].mean(), tone[-7:].mean()])
+        assert_forest_output(rows, rows.forecast_date, features[country].query("split == 'train'"))
 
 
 def test_recursive_forecast_feeds_on_itself(spark, given, features):
@@ -125,6 +138,27 @@ def test_recursive_forecast_feeds_on_itself(spark, given, features):
         assert np.allclose(rows[HISTORY][:1], list(last[HISTORY]))
         assert np.allclose(rows[HISTORY[1:]][1:], later)
         assert list(rows.goldstein_lag1[1:]) == list(rows.y_pred[:-1])
+        assert_forest_output(rows, rows.forecast_date, features[country].query("split == 'train'"))
+
+
+def test_methods_are_fitted_to_earlier_rows_and_ranked_on_the_last_thirty(spark, given, features, tmp_path):
+    result = by_country(forecast_method_comparison(spark, given, f"{tmp_path}/report"), "step_no")
+    assert set(result) == with_at_least(features, 61)
+    statuses = pd.read_parquet(f"{tmp_path}/report").status.value_counts()
+    assert statuses["fitted"] == 4 * len(result) and statuses["skipped"] > 0
+    for country, rows in result.items():
+        earlier, held_out, errors = features[country][:-30], features[country][-30:], []
+        score = earlier.goldstein_wa.to_numpy()
+        first_lags = {"tail": score[-31], "frozen": score[-1], "shifted": score[-2]}
+        for method, days in rows.groupby("method_name"):
+            assert list(days.event_date) == list(held_out.event_date)
+            assert np.allclose(days.y_real, held_out.goldstein_wa)
+            assert days.goldstein_lag1.iloc[0] == pytest.approx(first_lags.get(method, earlier.goldstein_lag1.iloc[-1]))
+            assert_forest_output(days, days.event_date, earlier[: None if method == "frozen" else len(earlier) * 4 // 5])
+            miss = days.y_pred - days.y_real
+            assert np.allclose(days[["mae", "rmse"]], [miss.abs().mean(), (miss**2).mean() ** 0.5])
+            errors.append((days.rmse.iloc[0], method, *set(days.method_rank)))
+        assert [rank for *_, rank in sorted(errors)] == [1, 2, 3, 4]
 
 
 def test_leak_free_rolling_means_end_the_day_before(spark, given):
@@ -156,6 +190,16 @@ def test_a_failing_country_is_reported_and_does_not_stop_the_rest(spark):
     )
 
 
+@pytest.mark.parametrize("query", [backtest_leak_free, calendar_encoding_comparison])
+def test_a_query_reports_the_country_that_it_could_not_fit(spark, tmp_path, query):
+    days = wavy_index("AA", 60) + wavy_index("CC", 60, 1e200)
+    events = [event(sqldate=compact(day), actiongeo_countrycode=code, goldsteinscale=str(x)) for day, code, x, _ in days]
+    data_dir = data_folder(tmp_path, news_events=events, watched_countries=[("AA",), ("CC",)])
+    assert_rows(query(spark, data_dir, f"{tmp_path}/report").select("country").distinct(), [("AA",)])
+    report = spark.read.parquet(f"{tmp_path}/report").selectExpr("country", "status", "failure IS NOT NULL").distinct()
+    assert_rows(report, [("AA", "fitted", False), ("CC", "failed", True)])
+
+
 def test_countries_are_fitted_in_many_tasks(spark):
     index = small_frame(spark, [row for number in range(40) for row in wavy_index(f"C{number}", 35)], INDEX_SCHEMA)
     assert backtest(index).selectExpr("spark_partition_id()").distinct().count() > 1

@@ -8,7 +8,7 @@ from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from newsgauge.functions.arrays import set_positions, sparse_vector
-from newsgauge.functions.calendar import calendar_parts, cyclic_calendar, utc_clock_time, utc_midnight
+from newsgauge.functions.calendar import calendar_parts, cyclic_calendar, utc_clock_time
 from newsgauge.functions.measures import finite, time_split, uniform_draw
 from newsgauge.functions.parsing import read_date, read_ids, read_month, read_number, read_whole_number
 from newsgauge.functions.text import normalise_prose, piece, pieces, terms
@@ -71,9 +71,8 @@ def test_calendar_features_of_a_known_day(spark):
 
 def test_instants_ignore_the_session_zone(spark):
     # The session's zone skips this midnight for daylight saving.
-    midnight = utc_midnight(F.lit(date(2023, 9, 3)))
-    seconds, clock_time = spark.range(1).select(F.unix_seconds(midnight), utc_clock_time(midnight)).first()
-    assert (seconds, clock_time) == (1693699200, datetime(2023, 9, 3))
+    midnight = F.timestamp_seconds(F.lit(1693699200))
+    assert spark.range(1).select(utc_clock_time(midnight)).first()[0] == datetime(2023, 9, 3)
 
 
 @pytest.mark.parametrize("total, tested", [(1, 1), (2, 1), (5, 1), (6, 2), (15, 3)])

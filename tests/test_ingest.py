@@ -11,7 +11,9 @@ from html.parser import HTMLParser
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from newsgauge.plans.events.index import update_gold_index
 from newsgauge.plans.events.silver import build_event_silver
 from newsgauge.plans.ingest.backfill import (
     archive_mirror_checksums,
@@ -32,8 +34,11 @@ from newsgauge.plans.ingest.bronze import (
     read_quarantine,
 )
 from newsgauge.plans.ingest.listing import archive_links
+from newsgauge.sources.merge_table import MergeTable
 from newsgauge.sources.schemas import ARTICLE_HEADERS, EVENT_COLUMNS
+from newsgauge.streaming import daily_feeds
 from newsgauge.streaming.landing import land_daily_files, land_new_downloads
+from newsgauge.streaming.sql import STREAM_DAILY_INDEX, STREAM_ECONOMIC_TONE
 from tests.support import assert_rows, compact, data_folder, event, rows_of, run_sql, write_rows, zipped
 
 pytestmark = pytest.mark.filterwarnings("ignore:Duplicate name")
@@ -54,7 +59,7 @@ def listing(*names: str) -> list[tuple]:
 
 
 def files_in(folder) -> dict[str, bytes]:
-    return {file.name: file.read_bytes() for file in folder.iterdir()}
+    return {file.name: file.read_bytes() for file in folder.iterdir() if file.name != "_manifest"}
 
 
 def event_line(**changes: object) -> str:
@@ -195,11 +200,37 @@ def test_event_load_quarantines_bad_lines_and_feeds_the_silver_job(spark, tmp_pa
     assert build_event_silver(spark, bronze_path(f"{tmp_path}/load"), watched, f"{tmp_path}/silver").count() == 2
 
 
-def test_members_with_unsafe_names_are_loaded_under_their_own(spark, tmp_path):
-    names = ["_hidden.CSV", "sub/a:b.CSV", "100%25+[x].CSV"]
-    downloads = [(1, f"{SITE}a.zip", at(1), zipped(*((name, b"short") for name in names)))]
-    lines = quarantined_lines(spark, data_folder(tmp_path, index_pages=listing("a.zip"), feed_archives=downloads))
-    assert_rows(lines, [("events", name, "short", "bad_width") for name in names])
+def test_members_with_unsafe_or_very_long_names_are_loaded_under_their_own(spark, tmp_path):
+    deep = "/".join(["é" * 40] * 7)
+    names = ["_hidden.CSV", "sub/a:b.CSV", "100%25+[x].CSV", f"a/{deep}/last.CSV", f"b/{deep}/last.CSV"]
+    odd, plain = zipped(*((name, b"short") for name in names)), zipped(("plain.CSV", b"short"))
+    downloads = [(1, f"{SITE}a.zip", at(1), odd), (2, f"{SITE}b.zip", at(1), plain)]
+    data_dir = data_folder(tmp_path, index_pages=listing("a.zip", "b.zip"), feed_archives=downloads)
+    expected = [("events", name, "short", "bad_width") for name in (*names, "plain.CSV")]
+    assert_rows(quarantined_lines(spark, data_dir), expected)
+
+
+def test_backfill_load_and_index_give_the_same_when_run_again(spark, tmp_path):
+    downloads = [(1, f"{SITE}a.zip", at(5), zipped(("a.CSV", event_line().encode())))]
+    data_dir = data_folder(tmp_path, index_pages=listing("a.zip"), feed_archives=downloads, watched_countries=[("AA",)])
+    written = set()
+    for _ in range(2):
+        backfill_events(spark, *crawl_paths(data_dir), f"{tmp_path}/landing", f"{tmp_path}/broken")
+        written.add((tmp_path / "landing" / "a.CSV").stat().st_mtime_ns)
+        assert_rows(load_event_files(spark, f"{tmp_path}/landing", f"{tmp_path}/load").select("landed_at"), [(at(5),)])
+        inputs = bronze_path(f"{tmp_path}/load"), f"{data_dir}/watched_countries.parquet"
+        index = update_gold_index(spark, *inputs, f"{tmp_path}/index")
+        assert_rows(index, [(date(2024, 1, 10), "AA", 1.0, 1.0, 1, 1, date(2024, 1, 1))])
+    assert len(written) == 1
+
+
+def test_article_lines_are_scanned_once_and_never_reach_python(spark, tmp_path, written_plans):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.csv").write_bytes(b"\xef\xbb\xbfDATE\t\xff\nd\tx\n")
+    assert_rows(load_article_files(spark, f"{tmp_path}/landing", f"{tmp_path}/load").select("article_date"), [("d",)])
+    (plan,) = (plan for plan in written_plans if "FileScan text" in plan)
+    assert plan.count("FileScan text") == 1
+    assert not re.search("Python|Arrow|hashpartitioning", plan)
 
 
 @pytest.mark.parametrize("split_bytes", ["5", "6", "1m"])
@@ -280,14 +311,82 @@ def test_article_load_agrees_with_unpacking_one_by_one(spark, given):
     assert_rows(articles_bronze_load(spark, given), expected)
 
 
-def test_daily_landing_agrees_with_unpacking_one_by_one(spark, given):
+def daily_files(data_dir: str) -> list[tuple]:
+    """The feed, name, date, download and content of each file that the daily job should land."""
     expected = {}
-    for download in sound_downloads(given):
+    for download in sound_downloads(data_dir):
         name, day = download["url"].rpartition("/")[2][:-4], download["fetched_at"].date() - timedelta(1)
         feed = "events" if name.endswith(".export.CSV") else "articles" if name.endswith(".gkg.csv") else None
         if feed and name.startswith(compact(day)) and (content := download["files"].get(name)) is not None:
-            expected[name] = (feed, name, day, download["download_id"], len(content), md5(content))
-    assert_rows(land_daily_files(spark, given), expected.values())
+            expected[name] = (feed, name, day, download["download_id"], content)
+    return list(expected.values())
+
+
+def test_daily_landing_agrees_with_unpacking_one_by_one(spark, given):
+    expected = [(*facts, len(content), md5(content)) for *facts, content in daily_files(given)]
+    assert_rows(land_daily_files(spark, given), expected)
+
+
+def test_the_daily_run_agrees_with_unpacking_one_by_one(spark, given, tmp_path):
+    events, articles = [], []
+    for feed, *_, content in daily_files(given):
+        lines = fields_of(content)
+        if feed == "events":
+            events += [(0, *fields[1:]) for fields in lines if len(fields) == 58 and (fields[0] or "").isdigit()]
+        else:
+            good = (dict(zip(lines[0], fields)) for fields in lines[1:] if len(fields) == len(lines[0]))
+            articles += [tuple(map(values.get, ARTICLE_HEADERS.values())) for values in good]
+    lists = {name: rows_of(run_sql(f"FROM {name}", given)) for name in ("watched_countries", "theme_labels")}
+    both = f"""
+        SELECT country, event_date, coalesce(event_count, 0), goldstein_wa, tone_wa, coalesce(articles, 0), tone
+        FROM ({STREAM_DAILY_INDEX})
+        FULL JOIN ({STREAM_ECONOMIC_TONE}) tones(country, event_date, articles, tone) USING (country, event_date)"""
+    expected = run_sql(both, data_folder(tmp_path, news_events=events, news_articles=articles, **lists))
+    assert len(expected) > 0
+    assert_rows(daily_feeds.daily_feeds_workflow(spark, given), rows_of(expected))
+
+
+def test_a_file_delivered_again_replaces_only_its_own_lines_even_after_a_stop(spark, tmp_path, monkeypatch):
+    data_folder(tmp_path, watched_countries=[("AA",), ("BB",)], theme_labels=[("TRADE", "ECONOMIC")])
+    paths = [f"{tmp_path}/{name}" for name in ("inbox", "job", "watched_countries.parquet", "theme_labels.parquet")]
+
+    def deliver(hour: int, files: dict[str, str]) -> None:
+        downloads = [
+            (10 * hour + n, f"{SITE}{name}.zip", at(hour).replace(day=int(name[6:8]) + 1), zipped((name, text.encode())))
+            for n, (name, text) in enumerate(files.items())
+        ]
+        write_rows(tmp_path / "inbox" / f"{hour}.parquet", "feed_archives", downloads)
+
+    again, emptied = "20240110.a +é.export.CSV", "20240110.1.gkg.csv"
+    first = {
+        again: f"{event_line(actiongeo_countrycode='BB')}\n{event_line()}\nshort",
+        "20240110.2.export.CSV": event_line(),
+        "20240112.1.export.CSV": f"{event_line()}\ncut",
+        emptied: "DATE\tTHEMES\tLOCATIONS\tTONE\n20240111\tTRADE;\t1#x#AA\t-2,0,0,0",
+    }
+    deliver(1, first)
+    tenth = date(2024, 1, 10)
+    expected = [("AA", tenth, 3, 1.0, 1.0, 0, None), ("BB", tenth, 1, 1.0, 1.0, 0, None)]
+    expected.append(("AA", date(2024, 1, 11), 0, None, None, 1, -2.0))
+    assert_rows(daily_feeds.run_daily_feeds(spark, *paths), expected)
+    bronze = MergeTable(spark, f"{tmp_path}/job/bronze/events", "file_name string")
+    before, replace_files = set(bronze.live_folders()), daily_feeds._replace_files
+
+    def stop_before_the_last_step(rows, files, path, partition):
+        if path.endswith("file_sums"):
+            raise InterruptedError
+        replace_files(rows, files, path, partition)
+
+    deliver(2, {again: event_line(goldsteinscale="7"), emptied: ""})
+    monkeypatch.setattr(daily_feeds, "_replace_files", stop_before_the_last_step)
+    with pytest.raises(StreamingQueryException):
+        daily_feeds.run_daily_feeds(spark, *paths)
+    monkeypatch.undo()
+    assert_rows(daily_feeds.run_daily_feeds(spark, *paths), [("AA", tenth, 3, 3.0, 1.0, 0, None)])
+    assert len(before) == 2 and len(before & set(bronze.live_folders())) == 1
+    assert_rows(bronze.read(), [(name,) for name in first if name != emptied])
+    quarantine = MergeTable(spark, f"{tmp_path}/job/quarantine", "file_name string, line string, reason string")
+    assert_rows(quarantine.read(), [("20240112.1.export.CSV", "cut", "bad_width")])
 
 
 def test_daily_landing_never_goes_back_to_an_older_download(spark, tmp_path):

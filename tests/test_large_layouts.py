@@ -9,7 +9,7 @@ from newsgauge.plans.articles.theme_flags import build_theme_silver, flag_themes
 from newsgauge.plans.events.sql import EVENT_DESCRIPTION_TFIDF, EVENTS_FILE_OVERWRITE, EVENTS_GOLD_INDEX
 from newsgauge.plans.linking.sql import ALERT_DAY_THEMES
 from newsgauge.plans.serving.sql import SERIES_WITH_THRESHOLDS
-from newsgauge.sources import lake
+from newsgauge.sources.lake import read_table
 from newsgauge.streaming.sql import STREAM_CLOSED_DAYS, STREAM_ECONOMIC_TONE
 from tests.support import article, assert_same_table, run_sql, write_rows
 
@@ -28,14 +28,13 @@ CASES = {
 
 @pytest.fixture(autouse=True)
 def everything_is_large(monkeypatch, spark_conf):
-    monkeypatch.setattr(lake, "PARTITION_FROM_BYTES", 0)
     monkeypatch.setattr(sizing, "BROADCAST_LIMIT_BYTES", 0)
     with spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_partitioned_tables_and_shuffle_joins_give_the_same_rows(spark, awkward, name):
+def test_shuffle_joins_give_the_same_rows(spark, awkward, name):
     result = commands()[name](spark, awkward).drop("article_id")
     assert_same_table(result.toArrow(), run_sql(CASES[name], awkward))
 
@@ -43,5 +42,5 @@ def test_partitioned_tables_and_shuffle_joins_give_the_same_rows(spark, awkward,
 def test_a_partitioned_flag_table_still_names_its_themes(spark, tmp_path):
     articles = write_rows(tmp_path / "articles.parquet", "news_articles", [article(themes="B;B;A;")])
     build_theme_silver(spark, articles, f"{tmp_path}/counts", f"{tmp_path}/flags")
-    assert (tmp_path / "flags" / "article_date=2024-01-10").is_dir()
-    assert flag_themes(lake.read_table(spark, f"{tmp_path}/flags")) == ["B", "A"]
+    assert (tmp_path / "flags" / "partition_month=202401").is_dir()
+    assert flag_themes(read_table(spark, f"{tmp_path}/flags")) == ["B", "A"]

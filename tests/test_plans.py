@@ -59,3 +59,13 @@ def test_dashboard_filters_reach_the_scan(plan_of):
 def test_a_look_at_one_country_and_day_is_filtered_in_the_scan(plan_of):
     plan = plan_of("events_complete", actor_country="XZE", day=date(2024, 8, 5))
     assert "EqualTo(actor1countrycode,XZE), EqualTo(sqldate,20240805)" in plan
+
+
+@pytest.mark.parametrize("name", ["article_label_shares", "economic_tone_daily", "label_event_impact"])
+def test_articles_get_their_labels_without_being_shuffled(plan_of, name):
+    keys = {key for listed in re.findall(r"hashpartitioning\((.*?)\)", plan_of(name)) for key in re.findall(r"(\w+)#", listed)}
+    assert keys <= {"country", "article_date", "globaleventid", "cluster_name", "_groupingexpression"}
+
+
+def test_the_theme_forest_predicts_without_a_shuffle_by_row(plan_of):
+    assert "row_id" not in "".join(re.findall(r"Exchange .*", plan_of("theme_model_assessment")))

@@ -16,6 +16,7 @@ from newsgauge.plans.serving.dashboard import world_averages
 from newsgauge.plans.serving.publishing import record_run, upsert_predictions
 from newsgauge.settings import AS_OF
 from newsgauge.sources.lake import input_path, replace_table
+from newsgauge.sources.merge_table import MergeTable
 from newsgauge.stages import Stages
 from tests.support import assert_rows, by_country, event, rows_of, run_sql, write_rows
 
@@ -111,6 +112,36 @@ def test_incremental_index_takes_each_landing_once(spark, tmp_path):
         assert_rows(update_gold_index(spark, *paths), [(date(2024, 1, 10), "AA", 4.0, 1.0, 4, 2, date(2024, 3, 1))])
 
 
+def test_incremental_index_equals_a_rebuild_whenever_files_appear(spark, tmp_path, monkeypatch):
+    watched = write_rows(tmp_path / "watched.parquet", "watched_countries", [("AA",)])
+
+    def update(index: str = "index"):
+        return update_gold_index(spark, f"{tmp_path}/the events", watched, f"{tmp_path}/{index}")
+
+    def deliver(name: str, *rows: dict) -> None:
+        write_rows(tmp_path / "the events" / name, "news_events", rows)
+
+    deliver("first.parquet", event())
+    update()
+    deliver("same time.parquet", event(goldsteinscale="9", nummentions="5"))
+    deliver("earlier.parquet", event(nummentions="2", landed_at=datetime(2023, 12, 1)))
+    merge = MergeTable.merge
+
+    def merge_and_stop(*arguments):
+        merge(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(MergeTable, "merge", merge_and_stop)
+    with pytest.raises(InterruptedError):
+        update()
+    monkeypatch.undo()
+    deliver("meanwhile.parquet", event(nummentions="2", landed_at=datetime(2023, 12, 1)))
+    for index in ("index", "rebuilt"):
+        assert_rows(update(index), [(date(2024, 1, 10), "AA", 5.0, 1.0, 10, 2, date(2024, 1, 1))])
+    deliver("same time.parquet", event(), event())
+    assert_rows(update(), [(date(2024, 1, 10), "AA", 1.0, 1.0, 7, 2, date(2024, 1, 1))])
+
+
 @pytest.fixture
 def deliveries(tmp_path) -> list[str]:
     """A file's second delivery, then its first together with another file, then the second again."""

@@ -49,8 +49,8 @@ def test_partial_autocorrelation_is_null_without_a_unique_solution(spark):
     assert_rows(result, [("FLAT", 1, 10, None), ("FLAT", 2, 10, None), ("SAW", 1, 10, -1.0), ("SAW", 2, 10, None)])
 
 
-def test_arma_follows_its_recursion_and_beats_a_blind_search(spark, given, changes):
-    result = by_country(index_arma_fit(spark, given), "event_date")
+def test_arma_follows_its_recursion_and_beats_a_blind_search(spark, given, changes, tmp_path):
+    result = by_country(index_arma_fit(spark, given, f"{tmp_path}/report"), "event_date")
     assert set(result) == {country for country, rows in changes.items() if rows.log_diff.count() >= 30}
     guesses = np.random.default_rng(0).uniform([-0.3, -0.99, -0.99], [0.3, 0.99, 0.99], (20_000, 3)).T
     for country, rows in result.items():
@@ -63,6 +63,7 @@ def test_arma_follows_its_recursion_and_beats_a_blind_search(spark, given, chang
         assert ((rows.fitted_diff - values) ** 2).sum() <= rivals.min()
     errors = [(code, ((rows.fitted_level - rows.goldstein_wa) ** 2).mean() ** 0.5) for code, rows in result.items()]
     assert_rows(index_arma_report(spark, given).select("country", "rmse"), errors)
+    assert_rows(spark.read.parquet(f"{tmp_path}/report").select("country", "rmse"), errors)
 
 
 @pytest.mark.parametrize("tables", ["given", "awkward"])
@@ -101,14 +102,16 @@ def test_large_distinct_estimates_are_close_and_ignore_repeats(spark, tmp_path):
     assert once[0][0] == pytest.approx(100_000, rel=0.03)
 
 
-def test_event_forest_halves_the_error_on_held_out_events(spark, given):
-    result = event_row_forest(spark, given)
+def test_event_forest_halves_the_error_on_held_out_events(spark, given, tmp_path):
+    result = event_row_forest(spark, given, f"{tmp_path}/report")
     expected = run_sql(f"SELECT row_no, globaleventid, goldsteinscale FROM ({EVENT_ROW_FEATURES})", given)
     assert_rows(result.select("row_no", "globaleventid", "y_real"), rows_of(expected))
     rows = result.toArrow().to_pandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert test.row_no.min() == len(train) == len(rows) * 4 // 5
     assert ((test.y_pred - test.y_real) ** 2).mean() < ((train.y_real.mean() - test.y_real) ** 2).mean() / 2
+    reported = spark.read.parquet(f"{tmp_path}/report").where("split = 'test'").select("rows", "mse")
+    assert_rows(reported, [(len(test), ((test.y_pred - test.y_real) ** 2).mean())])
 
 
 @pytest.mark.parametrize("events, expected", [(31, []), (32, [(0, 30, "train", 1.0, 1.0), (1, 31, "test", 1.0, 1.0)])])
@@ -127,11 +130,11 @@ def test_categories_are_encoded_from_train_rows_only(spark):
     frame = small_frame(spark, rows, "code string, split string, y_real double")
     encoded = with_target_mean(frame, "code", "mean").where("split = 'test'")
     assert_rows(encoded.select("code", "mean"), [("a", 1.0), ("c", 2.0)])
-    assert_rows(predict_pooled(encoded, ["mean"], 2, 2).select("y_pred"), [(None,), (None,)])
+    assert_rows(predict_pooled(encoded, "code", ["mean"], 2, 2).select("y_pred"), [(None,), (None,)])
 
 
-def test_baseline_learns_economic_tone(spark, given):
-    result = economic_tone_baseline(spark, given)
+def test_baseline_learns_economic_tone(spark, given, tmp_path):
+    result = economic_tone_baseline(spark, given, f"{tmp_path}/report")
     scored = f"""SELECT article_date, country, tone_avg, social_pct, political_pct, economic_tone
         FROM ({ARTICLE_LABEL_SHARES}) WHERE economic_tone IS NOT NULL"""
     assert_rows(result.drop("split", "y_pred"), rows_of(run_sql(scored, given)))
@@ -139,3 +142,6 @@ def test_baseline_learns_economic_tone(spark, given):
     assert (rows.split == "train").mean() == pytest.approx(0.8, abs=0.03)
     for _, part in rows.groupby("split"):
         assert ((part.y_pred - part.y_real) ** 2).mean() < 0.6 * part.y_real.var()
+    test = rows[rows.split == "test"]
+    expected = [(len(test), ((test.y_pred - test.y_real) ** 2).mean() ** 0.5)]
+    assert_rows(spark.read.parquet(f"{tmp_path}/report").select("rows", "rmse"), expected)

@@ -58,15 +58,24 @@ def test_a_day_closes_at_its_exact_moment_and_is_never_revised(spark, tmp_path,
     assert_rows(spark.read.parquet(f"{tmp_path}/job/late").select("globaleventid"), [(4,), (5,)])
 
 
-def test_a_delivery_out_of_order_is_reported(spark, tmp_path, deliver, watched, caplog):
+def test_an_event_delivered_after_its_day_was_published_is_set_aside(spark, tmp_path, deliver, watched):
     inbox = deliver("news_events", event(1), event(2, landed_at=datetime(2024, 2, 1)))
     publish_closed_days(spark, inbox, f"{tmp_path}/job", watched)
-    deliver("news_events", event(3, landed_at=datetime(2024, 2, 1)))
-    publish_closed_days(spark, inbox, f"{tmp_path}/job", watched)
-    assert "out of order" not in caplog.text
-    deliver("news_events", event(4))
+    deliver("news_events", event(3, landed_at=datetime(2024, 2, 1)), event(4))
     assert_rows(publish_closed_days(spark, inbox, f"{tmp_path}/job", watched), [(DAY, "AA", 1, 1.0, 1.0)])
-    assert "out of order" in caplog.text
+    assert_rows(spark.read.parquet(f"{tmp_path}/job/late").select("globaleventid"), [(2,), (3,), (4,)])
+
+
+def test_a_backlog_is_taken_in_several_batches_whatever_their_order(spark, tmp_path, deliver, watched, monkeypatch):
+    for row in (event(1, landed_at=datetime(2024, 2, 1)), event(2), event(3, goldsteinscale="3")):
+        inbox = deliver("news_events", row)
+    crash_after_next_merge(monkeypatch)
+    with pytest.raises(StreamingQueryException):
+        publish_closed_days(spark, inbox, f"{tmp_path}/job", watched, batch_bytes=1)
+    closed = publish_closed_days(spark, inbox, f"{tmp_path}/job", watched, batch_bytes=1)
+    assert_rows(closed, [(DAY, "AA", 2, 2.0, 1.0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/job/late").select("globaleventid"), [(1,)])
+    assert len(list(tmp_path.glob("job/checkpoint/commits/[0-9]"))) == 3
 
 
 def test_an_alert_is_raised_and_then_withdrawn(spark, tmp_path, deliver, watched):

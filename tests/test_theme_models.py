@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
 
+from newsgauge.cli import commands
 from newsgauge.models.clustering import with_clusters
 from newsgauge.models.flag_forest import fit_flag_forest, training_rows
 from newsgauge.operators.sizing import small_frame
@@ -82,8 +83,9 @@ def test_embedding_clusters_are_settled_and_described(spark, given, tokens):
         assert list(members.top_words.iloc[0]) == sorted(counts, key=lambda word: (-counts[word], word))[:5]
 
 
-def test_tfidf_clusters_are_settled_and_report_true_distances(spark, given, tokens):
-    rows = theme_tfidf_clusters(spark, given).toArrow().to_pandas()
+def test_tfidf_clusters_are_settled_and_report_true_distances(spark, given, tokens, tmp_path):
+    rows = theme_tfidf_clusters(spark, given, f"{tmp_path}/report").toArrow().to_pandas()
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), Counter(rows.cluster_id.tolist()).items())
     assert sorted(rows.theme) == sorted(tokens)
     assert set(rows.cluster_id) == set(range(10))
     weights = run_sql(THEME_TFIDF, given).to_pandas().pivot(index="theme", columns="term", values="weight")
@@ -120,9 +122,9 @@ def test_flag_forest_finds_planted_effects(spark):
     flags = np.random.default_rng(0).random((2000, 12)) < 0.3
     flags[:, 10], flags[:, 11] = True, False
     scores = 3.0 * flags[:, 4] + 2.0 * (flags[:, 7] & flags[:, 4])
-    rows = [(np.flatnonzero(line).tolist(), score) for line, score in zip(flags, scores.tolist())]
-    schema = "flags array<int>, y_real double"
-    train, test = (training_rows(small_frame(spark, part, schema)) for part in (rows[:1500], rows[1500:]))
+    rows = [(number, np.flatnonzero(flags[number]).tolist(), score) for number, score in enumerate(scores.tolist())]
+    schema = "id int, flags array<int>, y_real double"
+    train, test = (training_rows(small_frame(spark, part, schema), "id") for part in (rows[:1500], rows[1500:]))
     forest = fit_flag_forest(train, trees=40)
     shares = forest.importances(12)
     assert list(np.argsort(shares)[-2:]) == [7, 4]
@@ -132,16 +134,28 @@ def test_flag_forest_finds_planted_effects(spark):
     assert ((held_out.y_pred - held_out.y_real) ** 2).mean() < 0.1 * scores.var()
 
 
-def test_themes_are_ranked_by_importance(spark, given, flags_and_scores):
+def test_themes_are_ranked_by_importance(spark, given, flags_and_scores, tmp_path):
     ranked = f"SELECT theme FROM ({THEME_FREQUENCY}) WHERE theme_rank <= 1000 ORDER BY theme_rank"
     vocabulary = run_sql(ranked, given)["theme"].to_pylist()
-    rows = theme_importance(spark, given).toArrow().to_pandas().set_index("theme").loc[vocabulary]
+    ranking = theme_importance(spark, given, f"{tmp_path}/report")
+    leaders = ranking.where("importance_rank <= 10").drop("articles")
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), rows_of(leaders))
+    rows = ranking.toArrow().to_pandas().set_index("theme").loc[vocabulary]
     assert list(rows.articles) == list(flags_and_scores[0].sum(axis=0))
     assert rows.importance.sum() == pytest.approx(1)
     assert list(rows.sort_values(["importance", "theme"], ascending=[False, True]).importance_rank) == [*range(1, 1001)]
     assert rows.importance_rank.iloc[single_flag_r2(*flags_and_scores).argmax()] <= 10
 
 
+@pytest.mark.parametrize("name", ["theme_labelling", "theme_importance", "economic_tone_baseline"])
+def test_models_do_not_depend_on_splits_shuffles_or_spreading(spark, spark_conf, monkeypatch, given, name):
+    usual = rows_of(commands()[name](spark, given))
+    monkeypatch.setattr("newsgauge.operators.sizing._SPLIT_BYTES", 0)
+    other = {"files.maxPartitionBytes": "64k", "shuffle.partitions": "3", "adaptive.coalescePartitions.enabled": "false"}
+    with spark_conf({f"spark.sql.{setting}": value for setting, value in other.items()}):
+        assert_rows(commands()[name](spark, given), usual)
+
+
 def test_theme_forest_beats_the_best_single_flag(spark, given, flags_and_scores):
     (row,), scores = theme_model_assessment(spark, given).collect(), flags_and_scores[1]
     assert row[:4] == pytest.approx((len(scores), scores.mean(), scores.var(), single_flag_r2(*flags_and_scores).max()))

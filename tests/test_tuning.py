@@ -1,6 +1,7 @@
 """Grid searches: the folds, the choice of country and winners, and their independence of test rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,16 +51,24 @@ def test_too_short_a_series_gives_nothing(features):
     assert search.settings.count() == search.winners.count() == 0
 
 
-def test_the_whole_forest_grid(spark, given):
-    rows = forest_grid_search(spark, given).toArrow().to_pandas()
+def assert_reported(report_path: str, winners: pd.DataFrame) -> None:
+    report = pd.read_parquet(report_path)
+    assert len(report) == len(report.merge(winners)) == len(winners)
+    assert np.allclose(report.rmse**2, report.mse) and (report.mae <= report.rmse).all() and (report.r2 <= 1).all()
+
+
+def test_the_whole_forest_grid(spark, given, tmp_path):
+    rows = forest_grid_search(spark, given, report_path=f"{tmp_path}/report").toArrow().to_pandas()
     assert len(rows.drop_duplicates(list(ForestGrid._fields))) == len(rows) == 1260
     assert (rows.cv_mae**2 <= rows.cv_mse).all()
     assert list(rows.cv_mse[rows.best_by_mse]) == [rows.cv_mse.min()]
     assert list(rows.cv_mae[rows.best_by_mae]) == [rows.cv_mae.min()]
+    assert_reported(f"{tmp_path}/report", rows[rows.best_by_mse | rows.best_by_mae][list(ForestGrid._fields)])
 
 
-def test_the_whole_boosting_grid(spark):
-    rows = boosting_grid_search(spark, given_tables("sf0.001")).toArrow().to_pandas()
+def test_the_whole_boosting_grid(spark, tmp_path):
+    rows = boosting_grid_search(spark, given_tables("sf0.001"), report_path=f"{tmp_path}/report").toArrow().to_pandas()
     assert len(rows.drop_duplicates(list(BoostingGrid._fields))) == len(rows) == 1728
     assert np.isfinite(rows.cv_mae).all()
     assert list(rows.cv_mae[rows.best]) == [rows.cv_mae.min()]
+    assert_reported(f"{tmp_path}/report", rows[rows.best][list(BoostingGrid._fields)])
