@@ -9,6 +9,7 @@ keeps as cues those that lean towards toxic ones. A sentence without cues scores
 never makes a document toxic.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,14 +28,16 @@ from newsgauge.settings import SEED
 
 MAX_CUES = 1 << 15
 MAX_TRAINING_SIZE = 2_000_000
-SPARSITY = 0.2
+SHRINKAGE = 1.0
 OFFENDING_SCORE = 0.5
 
+# The lengths of a term's beginnings and, negative, of its ending that are features.
+_AFFIX_BYTES = (4, 5, 6, 7, -5)
 # The likelihood-ratio statistic that chance exceeds once in a hundred.
 _LEAST_EVIDENCE = 6.63
 _BIAS = -4.0
 _LEAST_LEAK = 1e-4
-_STEPS = 200
+_STEPS = 100
 _COUNTING_SLICE_BYTES = 2 << 20
 
 
@@ -42,34 +45,37 @@ class Sentences:
     """The sentences of a batch of texts. One ends with a line, or with '.', '!' or '?' and a space."""
 
     def __init__(self, texts: pa.Array):
-        self.data, text_offsets = utf8_bytes(texts)
-        codes = np.frombuffer(self.data, np.uint8)
+        data, text_offsets = utf8_bytes(texts)
+        codes = np.frombuffer(data, np.uint8)
         cut = np.append(False, codes == ord("\n"))
-        cut[2:] |= np.frombuffer(self.data.translate(byte_class(".!?")), bool)[:-1] & (codes[1:] == ord(" "))
+        cut[2:] |= np.frombuffer(data.translate(byte_class(".!?")), bool)[:-1] & (codes[1:] == ord(" "))
         cut[text_offsets] = True
         bounds = np.flatnonzero(cut)
         self.strings = as_binary(bounds, codes).view(pa.string())
         self.offsets = np.searchsorted(bounds, text_offsets)
         self.text_numbers = owners(np.diff(self.offsets))
 
-    def features(self) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each term's sentence, and one array of its 64-bit keys for each kind of feature."""
+    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each kind of feature: the sentence and the 64-bit key of each of its occurrences."""
         terms = Words.terms(self.strings)
-        kinds = [terms.hashes(), terms.heads(4), terms.heads(5), terms.tails(5)]
-        return terms.text_numbers(), [mix(keys ^ np.uint64(kind << 56)).view(np.int64) for kind, keys in enumerate(kinds)]
+        sentence, lengths = terms.text_numbers(), terms.ends - terms.starts
+        yield sentence, terms.hashes().view(np.int64)
+        for size in _AFFIX_BYTES:
+            longer = np.flatnonzero(lengths > abs(size))
+            affixes = terms.load(terms.starts[longer] if size > 0 else terms.ends[longer] + size, abs(size))
+            yield sentence[longer], mix(affixes << np.uint64(1) | np.uint64(size > 0)).view(np.int64)
 
     def cues(self, cue_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a sentence and the number of a cue in it, in ascending order."""
-        sentence, kinds = self.features()
-        cue = pc.index_in(np.concatenate(kinds), value_set=pa.array(cue_keys))
-        term = pc.indices_nonzero(cue.is_valid()).to_numpy() % max(len(sentence), 1)
-        pairs = np.sort(sentence[term] << 32 | cue.drop_null().to_numpy())
+        sentence, keys = map(np.concatenate, zip(*self.features()))
+        cue = pc.index_in(keys, value_set=pa.array(cue_keys))
+        pairs = np.sort(sentence[pc.indices_nonzero(cue.is_valid()).to_numpy()] << 32 | cue.drop_null().to_numpy())
         return np.divmod(pairs[changes(pairs)], 1 << 32)
 
 
-def _hazard(evidence: np.ndarray) -> np.ndarray:
-    """-log(1 - score) of a logistic sentence score, shifted to be 0 without evidence. Noisy-or adds these."""
-    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
+def _hazard(cue_weight: np.ndarray) -> np.ndarray:
+    """-log(1 - score) of a logistic sentence score, shifted to be 0 without cues. Noisy-or adds these."""
+    return np.logaddexp(0, _BIAS + cue_weight) - np.logaddexp(0, _BIAS)
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,26 +90,25 @@ class ToxicityModel:
 def _count_features(batch: pa.RecordBatch) -> list:
     """For each feature of a slice of labelled texts, in how many toxic and in how many of all it occurs."""
     sentences = Sentences(batch["text"])
-    sentence, kinds = sentences.features()
-    text, toxic, counted = sentences.text_numbers[sentence], batch["toxic"].to_numpy(zero_copy_only=False), []
-    for keys in kinds:
+    toxic, counted = batch["toxic"].to_numpy(zero_copy_only=False), []
+    for sentence, keys in sentences.features():
         encoded = pa.array(keys).dictionary_encode()
-        pairs = np.sort(text << 32 | encoded.indices.to_numpy())
+        pairs = np.sort(sentences.text_numbers[sentence] << 32 | encoded.indices.to_numpy())
         holder, feature = np.divmod(pairs[changes(pairs)], 1 << 32)
         counts = (np.bincount(among, minlength=len(encoded.dictionary)) for among in (feature[toxic[holder]], feature))
         counted.append((encoded.dictionary.to_numpy(), *counts))
     return list(map(np.concatenate, zip(*counted)))
 
 
-def _select_cues(labelled: DataFrame, toxic_share: float, max_cues: int) -> np.ndarray:
-    """The keys of the features with the most evidence of being commoner in toxic documents."""
+def _select_cues(labelled: DataFrame, toxic_share: float, max_cues: int) -> pa.Table:
+    """The ``key`` of the features with the most ``evidence`` of being commoner in toxic documents."""
     counts = map_texts(labelled, _count_features, "key bigint, toxic int, total int", _COUNTING_SLICE_BYTES)
     counts = counts.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
     toxic, total = F.col("toxic"), F.col("total")
     sides = ((toxic, toxic_share), (total - toxic, 1 - toxic_share))
     evidence = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / (total * share)) for count, share in sides)
     leaning = counts.where((toxic > 1) & (toxic > total * toxic_share) & (evidence > _LEAST_EVIDENCE))
-    return np.sort(leaning.orderBy(evidence.desc(), "key").limit(max_cues).select("key").toArrow()["key"].to_numpy())
+    return leaning.select("key", evidence.alias("evidence")).orderBy(F.desc("evidence"), "key").limit(max_cues).toArrow()
 
 
 def _training_bags(labelled: DataFrame, cue_keys: np.ndarray, max_size: int) -> pa.Table:
@@ -121,24 +126,27 @@ def _training_bags(labelled: DataFrame, cue_keys: np.ndarray, max_size: int) ->
     return bags.where(uniform_draw(SEED, "doc_id") < max_size / size).toArrow().sort_by("doc_id")
 
 
-def _fit_noisy_or(bags: pa.Table, cues: int, sparsity: float) -> tuple[np.ndarray, float]:
-    """The non-negative cue weights and the leak under which the labels are likeliest, less an L1 penalty.
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float]:
+    """The non-negative cue weights w and the leak that make the labels likeliest, less penalties·(w + w²).
 
     Steps follow the gradient's sign (Riedmiller and Braun, 1993), which suits rare and common cues alike.
     """
     toxic, pair_bag = bags["toxic"].to_numpy(), owners(pc.list_value_length(bags["cues"]).to_numpy())
     opens = changes(pair_bag, pc.list_flatten(bags["sentences"]).to_numpy())
-    cue, sentence, bag = pc.list_flatten(bags["cues"]).to_numpy().astype(np.int64), np.cumsum(opens) - 1, pair_bag[opens]
+    sentence, bag, cues = np.cumsum(opens) - 1, pair_bag[opens], len(penalties)
+    cue = pc.list_flatten(bags["cues"]).to_numpy().astype(np.int64)
 
     # The last parameter is the logarithm of the leak over its least value.
     parameters = np.append(np.zeros(cues), np.log(0.05 / _LEAST_LEAK))
     steps, last_signs = np.full(cues + 1, 0.1), np.zeros(cues + 1)
     for _ in range(_STEPS):
-        evidence, leak = np.bincount(sentence, parameters[cue], len(bag)), _LEAST_LEAK * np.exp(parameters[-1])
-        hazard = leak + np.bincount(bag, _hazard(evidence), len(toxic))
+        weights, leak = parameters[:-1], _LEAST_LEAK * np.exp(parameters[-1])
+        cue_weight = np.bincount(sentence, weights[cue], len(bag))
+        hazard = leak + np.bincount(bag, _hazard(cue_weight), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_evidence = by_hazard[bag] / (1 + np.exp(-_BIAS - evidence))
-        signs = np.sign(np.append(np.bincount(cue, by_evidence[sentence], cues) + sparsity, by_hazard.sum()))
+        by_sentence = by_hazard[bag] / (1 + np.exp(-_BIAS - cue_weight))
+        by_weight = np.bincount(cue, by_sentence[sentence], cues) + penalties * (1 + 2 * weights)
+        signs = np.sign(np.append(by_weight, by_hazard.sum()))
         signs[(parameters == 0) & (signs > 0)] = 0
         agreement = signs * last_signs
         steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 1e-3, 0.5)
@@ -152,13 +160,14 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_cues: int = MAX_CUES,
     max_training_size: int = MAX_TRAINING_SIZE,
-    sparsity: float = SPARSITY,
+    shrinkage: float = SHRINKAGE,
 ) -> ToxicityModel:
     """Learn sentence scores from ``labels``, rows of ``doc_id`` and ``toxic`` (0 or 1).
 
     The model has at most ``max_cues`` cues, chosen from counts over all labelled documents. Their
     weights are fitted to a sample of whole documents, drawn by id, that holds about
     ``max_training_size`` documents and cue occurrences together; to all if there are no more.
+    ``shrinkage`` holds a weight down the more, the less those counts speak for its cue.
     Null labels are ignored, and of conflicting ones toxic counts. Unless both classes occur, the
     model has no cues and gives every text the smoothed share of toxic labels, or 0.1 without any.
     """
@@ -167,8 +176,8 @@ def fit_toxicity_model(
     toxic, total = labelled.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(-np.log1p(-(toxic + 0.1) / (total + 1))))
-    cue_keys = _select_cues(labelled, toxic / total, max_cues)
-    weights, leak = _fit_noisy_or(_training_bags(labelled, cue_keys, max_training_size), len(cue_keys), sparsity)
+    cue_keys, evidence = (column.to_numpy() for column in _select_cues(labelled, toxic / total, max_cues).columns)
+    weights, leak = _fit_noisy_or(_training_bags(labelled, cue_keys, max_training_size), shrinkage / evidence)
     return ToxicityModel(cue_keys[weights > 0], weights[weights > 0], leak)
 
 

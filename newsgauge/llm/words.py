@@ -61,28 +61,19 @@ class Words:
         """For each word, the number of its text."""
         return owners(self.counts)
 
-    def _load(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def load(self, places: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each place, as one number."""
         every_place = np.ndarray(len(self.data), "<u8", self.data + bytes(8), strides=(1,))
         return every_place[places] & _LOW_BYTES[np.minimum(lengths, 8)]
 
-    def heads(self, length: int) -> np.ndarray:
-        """Each word's first bytes, eight at most, as one number."""
-        return self._load(self.starts, np.minimum(self.ends - self.starts, length))
-
-    def tails(self, length: int) -> np.ndarray:
-        """Each word's last bytes, eight at most, as one number."""
-        lengths = np.minimum(self.ends - self.starts, length)
-        return self._load(self.ends - lengths, lengths)
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         lengths = self.ends - self.starts
-        hashes = self.heads(8) + lengths.view(np.uint64) * _GOLDEN
+        hashes = self.load(self.starts, lengths) + lengths.view(np.uint64) * _GOLDEN
         long = np.flatnonzero(lengths > 8)
         blocks = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, blocks), 8 * ranges(1, blocks)
-        rest = self._load(self.starts[word] + skipped, lengths[word] - skipped) + skipped.view(np.uint64) * _GOLDEN
+        rest = self.load(self.starts[word] + skipped, lengths[word] - skipped) + skipped.view(np.uint64) * _GOLDEN
         hashes[long] += np.add.reduceat(mix(rest), offsets_of(blocks)[:-1])
         return mix(hashes)
 
