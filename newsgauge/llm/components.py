@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.llm.corpus import map_batches
+from newsgauge.llm.batches import map_batches
 from newsgauge.operators.reuse import stored
 
 LINKS = "node bigint, parent bigint"

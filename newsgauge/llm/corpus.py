@@ -1,20 +1,10 @@
-"""What counts as a document, and how documents reach Python tasks in pieces of bounded size."""
+"""What counts as a document, and how a stage drops some without moving the others."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from newsgauge.operators.reuse import stored
-from newsgauge.operators.sizing import broadcast_if_small, spread_if_small
-
-SLICE_BYTES = 1 << 20
+from newsgauge.operators.sizing import broadcast_if_small
 
 
 def one_row_per_id(rows: DataFrame) -> DataFrame:
@@ -29,7 +19,7 @@ def one_row_per_id(rows: DataFrame) -> DataFrame:
     repeated = broadcast_if_small(stored(repeated, "repeated-ids"))
     greatest = F.max_by(F.struct("*"), F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("row")
     chosen = rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest).select("row.*")
-    return rows.join(repeated, "doc_id", "left_anti").unionByName(chosen).select(quoted_columns(rows))
+    return rows.join(repeated, "doc_id", "left_anti").unionByName(chosen).select(_quoted_columns(rows))
 
 
 def documents_of(rows: DataFrame) -> DataFrame:
@@ -48,60 +38,9 @@ def without_documents(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     While the dropped ids are few enough to broadcast, the texts are not shuffled.
     """
     ids = broadcast_if_small(stored(dropped.select("doc_id"), "dropped-ids"))
-    return rows.join(ids, "doc_id", "left_anti").select(quoted_columns(rows))
+    return rows.join(ids, "doc_id", "left_anti").select(_quoted_columns(rows))
 
 
-def quoted_columns(frame: DataFrame) -> list[str]:
+def _quoted_columns(frame: DataFrame) -> list[str]:
     """The frame's column names, quoted so that dots and spaces in them mean nothing."""
     return [f"`{name.replace('`', '``')}`" for name in frame.columns]
-
-
-def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows in slices of about ``size`` bytes of ``text``. A text is never cut."""
-    for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
-        for begin, end in pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1), len(batch)]):
-            if end > begin:
-                yield batch[begin:end]
-
-
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, weight: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by ``key``, in batches that weigh about ``limit`` and never divide a key's rows."""
-    held, load, last = [], 0, None
-    for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
-        opens_group = np.append(keys[0] != last, keys[1:] != keys[:-1])
-        before = load + np.append(0, np.cumsum(batch[weight].to_numpy(), dtype=np.int64))
-        cuts = np.flatnonzero(opens_group)
-        cut_loads, begin, sent = before[cuts], 0, 0
-        while (number := np.searchsorted(cut_loads, sent + limit)) < len(cuts):
-            yield pa.concat_batches([*held, batch[begin : cuts[number]]])
-            held, begin, sent = [], cuts[number], cut_loads[number]
-        held.append(batch[begin:])
-        load, last = before[-1] - sent, keys[-1]
-    if held:
-        yield pa.concat_batches(held)
-
-
-def map_batches(
-    frame: DataFrame,
-    columns_of: Callable[[pa.RecordBatch], Sequence],
-    schema: str,
-    regroup: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]] = iter,
-) -> DataFrame:
-    """Turn each batch, as ``regroup`` cuts them, into the ``schema`` columns that ``columns_of`` returns."""
-    fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in regroup(batches):
-            yield pa.record_batch(list(columns_of(batch)), schema=arrow_schema)
-
-    return frame.mapInArrow(run, fields)
-
-
-def map_texts(
-    frame: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], schema: str, size: int = SLICE_BYTES
-) -> DataFrame:
-    """``map_batches`` over slices of about ``size`` bytes of ``text``."""
-    return map_batches(spread_if_small(frame), columns_of, schema, lambda batches: text_slices(batches, size))

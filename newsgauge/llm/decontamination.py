@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.llm.arrays import owners, ranges
-from newsgauge.llm.corpus import documents_of, map_texts
+from newsgauge.llm.batches import map_texts
+from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.latent import (
     BLOCK_TERMS,
     PADDING,
@@ -82,7 +83,7 @@ class Items:
         self.ids = table["item_id"].to_pylist()
         self.terms = np.split(hashes, terms.offsets[1:-1])
         given = np.split(answers.hashes(), answers.offsets[1:-1])
-        self.answers = [answer if len(answer) else item[len(item) * 3 // 4 :] for item, answer in zip(self.terms, given)]
+        self.answers = [own if len(own) else item[len(item) * 3 // 4 :] for item, own in zip(self.terms, given)]
 
         per_item = np.where(terms.counts >= max(min_terms, 1), -(-terms.counts // BLOCK_TERMS), 0)
         self.query_items = owners(per_item)
@@ -125,8 +126,8 @@ class Retriever:
         number, offset = self._items.query_items[query], self._items.query_starts[query]
         item, answer = self._items.terms[number].tolist(), self._items.answers[number]
         # A rewording may be half as long again as the item, on either side of the passage.
-        before, after = offset * 3 // 2, 2 * BLOCK_TERMS + (max(len(item) - offset - BLOCK_TERMS, 0) + len(answer)) * 3 // 2
-        around = text[max(start - before, 0) : start + after]
+        to_come = max(len(item) - offset - BLOCK_TERMS, 0) + len(answer)
+        around = text[max(start - offset * 3 // 2, 0) : start + 2 * BLOCK_TERMS + to_come * 3 // 2]
         share = common_subsequence(item, around.tolist()) / len(item)
         weights = self._idf[term_buckets(answer)]
         answered = bool(weights @ np.isin(answer, around) >= self._search.answer_share * weights.sum())
@@ -140,12 +141,14 @@ class Retriever:
     def matches(self, batch: pa.RecordBatch) -> list:
         """The best match of each document and item, as columns."""
         passages, doc_ids, best = Passages(batch["text"]), batch["doc_id"].to_pylist(), {}
-        for passage, query, cosine in self.candidates(passages):
+        for passage, query, cosine in sorted(self.candidates(passages), key=lambda candidate: -candidate[2]):
             text = passages.text_numbers[passage]
+            pair = (doc_ids[text], self._items.ids[self._items.query_items[query]])
+            if pair in best and best[pair][0] == 1:
+                continue
             terms = passages.hashes[passages.terms.offsets[text] : passages.terms.offsets[text + 1]]
             share, answered, kind = self._check(terms, passages.term_starts[passage], query)
             if kind:
-                pair = (doc_ids[text], self._items.ids[self._items.query_items[query]])
                 best[pair] = max(best.get(pair, ()), (share, round(min(cosine, 1.0), 3), answered, kind))
         return [list(column) for column in zip(*(pair + match for pair, match in best.items()))] or [[]] * 6
 
@@ -178,8 +181,10 @@ def benchmark_matches(
     statistics = term_statistics(texts)
     found = [small_frame(documents.sparkSession, [], _MATCHES)]
     for number in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == number).toArrow()
+        table = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == number).toArrow()
         block = Items(table.sort_by([(name, "ascending") for name in table.column_names]), search.min_item_terms)
         if len(block.queries):
             found.append(_search_block(texts, statistics, block, search))
-    return reduce(lambda left, right: left.union(right), found)
+    pairs = reduce(lambda left, right: left.union(right), found).groupBy("doc_id", "item_id")
+    best = F.max(F.struct("lcs_share", "cosine", "answer_found", "kind")).alias("best")
+    return pairs.agg(best).select("doc_id", "item_id", "best.*")

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.llm.arrays import as_binary, changes, owners, ranges, run_bounds
-from newsgauge.llm.corpus import documents_of, map_batches, map_texts, whole_groups
+from newsgauge.llm.batches import map_batches, map_texts, whole_groups
+from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.tokens import ENCODING_SLICE_BYTES, shared_encoder
 from newsgauge.operators.reuse import stored
 

@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.llm.arrays import changes, mix, ranges, run_sums, sum_over
-from newsgauge.llm.corpus import documents_of, map_texts
+from newsgauge.llm.batches import map_texts
+from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.words import Words, byte_class
 from newsgauge.operators.reuse import stored
 

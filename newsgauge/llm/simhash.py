@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.llm.arrays import as_lists, changes, offsets_of, ranges, run_bounds, run_sums
+from newsgauge.llm.batches import map_batches, map_texts, whole_groups
 from newsgauge.llm.components import LINKS, component_roots
-from newsgauge.llm.corpus import documents_of, map_batches, map_texts, whole_groups
+from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.words import Words, utf8_bytes
 from newsgauge.operators.reuse import stored
 from newsgauge.operators.sizing import spread_if_small

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.llm.arrays import as_binary, as_lists, changes, offsets_of, ranges, run_bounds, run_sums
 from newsgauge.llm.automata import passage_occurrences
-from newsgauge.llm.corpus import documents_of, map_batches, map_texts, whole_groups
+from newsgauge.llm.batches import map_batches, map_texts, whole_groups
+from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.words import Words, phrase_hashes
 from newsgauge.operators.reuse import stored
 from newsgauge.operators.sizing import broadcast_if_small

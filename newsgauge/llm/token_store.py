@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.llm.addressable_codes import Shard, encode_shard
 from newsgauge.llm.arrays import as_binary, changes, run_bounds
-from newsgauge.llm.corpus import documents_of, text_slices
+from newsgauge.llm.batches import text_slices
+from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.tokens import ENCODING_SLICE_BYTES, shared_encoder
 from newsgauge.operators.reuse import stored
 from newsgauge.operators.sequences import total_before

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.measures import uniform_draw
 from newsgauge.llm.arrays import as_binary, as_lists, changes, mix, owners, run_sums
-from newsgauge.llm.corpus import documents_of, map_texts
+from newsgauge.llm.batches import map_texts
+from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.words import Words, byte_class, utf8_bytes
 from newsgauge.operators.reuse import stored
 from newsgauge.operators.sizing import broadcast_if_small

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from newsgauge.llm.corpus import text_slices, whole_groups
+from newsgauge.llm.batches import text_slices, whole_groups
 from newsgauge.llm.queries import PACKING_TOKENIZER, STORE_TOKENIZER
 from newsgauge.llm.tokens import TextEncoder, tokenizer_file
 from newsgauge.llm.words import Words
