@@ -1,14 +1,17 @@
 """Ways to compute something only once."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.sources.storage import new_work_folder, shared_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_RELEASING, _SWITCHING = Counter(), threading.Lock()
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
@@ -17,6 +20,25 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release a query's shuffle files as it ends, for as long as any thread is in this block."""
+    with _SWITCHING:
+        switched = spark in _RELEASING or spark.conf.get(_RELEASE_SHUFFLES) != "true"
+        if switched:
+            _RELEASING[spark] += 1
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if switched:
+            with _SWITCHING:
+                _RELEASING[spark] -= 1
+                if not _RELEASING[spark]:
+                    del _RELEASING[spark]
+                    spark.conf.set(_RELEASE_SHUFFLES, "false")
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute the frame once into a Parquet table in the shared folder, and return it as read back.
 
@@ -25,12 +47,8 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_work_folder(spark, purpose)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         frame.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
