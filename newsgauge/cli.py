@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from newsgauge.models.grids import BoostingGrid, ForestGrid
 from newsgauge.session import build_session
 from newsgauge.sources.database import Database
 
+Commands = dict[str, Callable[..., DataFrame]]
+
 
 def _grid_values(text: str) -> dict[str, tuple]:
     return {name: tuple(values) for name, values in json.loads(text).items()}
@@ -51,23 +54,28 @@ def _is_command(function: Callable) -> bool:
     )
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that need only a session and plain parameters."""
+def commands_of(module: ModuleType) -> Commands:
+    """The module's own public functions that need only a session and plain parameters."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_command(job)}
+
+
+def commands() -> Commands:
+    """The commands of the packages with the news jobs."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            found |= {name: job for name, job in functions if job.__module__ == entry.name and _is_command(job)}
+            found |= commands_of(importlib.import_module(entry.name))
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per entry of ``commands``."""
+def build_parser(jobs: Commands | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of the ``jobs``, by default the ``commands``."""
     parser = argparse.ArgumentParser(prog="newsgauge", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--output", help="a new folder to write the result to as Parquet, instead of showing it")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in sorted(commands().items()):
+    for name, job in sorted((jobs or commands()).items()):
         about = inspect.getdoc(job)
         command = subcommands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.set_defaults(job=job)
@@ -85,9 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Commands | None = None) -> None:
     """Run one command, and show the first rows of its result or write all of them."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     master, output, job = (arguments.pop(name) for name in ("master", "output", "job"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("newsgauge").setLevel(logging.INFO)

@@ -24,7 +24,6 @@ TONE_FOREST = ForestSettings(trees=200, max_depth=4, feature_rule="onethird")
 MIN_DAYS = 100
 TRAIN_SHARE = 0.8
 _BASELINE_FEATURES = ("tone_avg", "social_pct", "political_pct")
-_BASELINE_TREES, _BASELINE_DEPTH = 20, 5
 
 
 def daily_tone(shares: DataFrame) -> DataFrame:
@@ -112,8 +111,7 @@ def economic_tone_baseline(
     split = F.when(uniform_draw(seed, "article_id") < TRAIN_SHARE, "train").otherwise("test").alias("split")
     shares = shares_of_feed(spark, data_dir).withColumnRenamed("economic_tone", "y_real")
     rows = checkpointed(shares.select("article_id", DAY, "country", *_BASELINE_FEATURES, split, "y_real"))
-    predicted = predict_pooled(
-        rows.dropna(subset="y_real"), "article_id", _BASELINE_FEATURES, _BASELINE_TREES, _BASELINE_DEPTH, seed, partitions
-    )
+    forest = {"trees": 20, "max_depth": 5, "seed": seed, "partitions": partitions}
+    predicted = predict_pooled(rows.dropna(subset="y_real"), "article_id", _BASELINE_FEATURES, **forest)
     store_report("test errors of the baseline", regression_scores(predicted.where("split = 'test'"), []), report_path)
     return predicted.drop("article_id")

@@ -79,10 +79,12 @@ class KeyedTable:
     def _files_near(self, changes: DataFrame, files: dict[str, list[int]]) -> list[str]:
         touched = changes.select(F.shiftright(self._key, _PAGE_BITS)).distinct().take(_MAX_PAGES)
         pages = sorted(page for (page,) in touched)
+        if len(pages) == _MAX_PAGES:
+            return list(files)
         return [
             name
             for name, (low, high) in files.items()
-            if len(pages) == _MAX_PAGES or bisect_left(pages, low >> _PAGE_BITS) < bisect_right(pages, high >> _PAGE_BITS)
+            if bisect_left(pages, low >> _PAGE_BITS) < bisect_right(pages, high >> _PAGE_BITS)
         ]
 
     def _rewrite(self, candidates: list[str], changes: DataFrame, combine: Combine) -> tuple[DataFrame, set[str]]:
@@ -92,7 +94,8 @@ class KeyedTable:
         merged = combine(old.select(columns), changes).to(self._schema)
         # A row on both sides is unchanged. Any other is outdated if it has a file, and else new.
         sides = old.unionByName(merged, allowMissingColumns=True).groupBy(columns)
-        differing = stored(sides.agg(F.max("_file").alias("_file"), F.count("*").alias("_n")).where("_n = 1"), "difference")
+        counted = sides.agg(F.max("_file").alias("_file"), F.count("*").alias("_sides"))
+        differing = stored(counted.where("_sides = 1"), "difference")
         gone = differing.dropna(subset="_file")
         outdated = {name for (name,) in gone.select("_file").distinct().collect()}
         staying = self._scan(outdated).subtract(gone.select(columns))

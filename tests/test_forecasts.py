@@ -154,7 +154,8 @@ def test_methods_are_fitted_to_earlier_rows_and_ranked_on_the_last_thirty(spark,
             assert list(days.event_date) == list(held_out.event_date)
             assert np.allclose(days.y_real, held_out.goldstein_wa)
             assert days.goldstein_lag1.iloc[0] == pytest.approx(first_lags.get(method, earlier.goldstein_lag1.iloc[-1]))
-            assert_forest_output(days, days.event_date, earlier[: None if method == "frozen" else len(earlier) * 4 // 5])
+            train = earlier if method == "frozen" else earlier[: len(earlier) * 4 // 5]
+            assert_forest_output(days, days.event_date, train)
             miss = days.y_pred - days.y_real
             assert np.allclose(days[["mae", "rmse"]], [miss.abs().mean(), (miss**2).mean() ** 0.5])
             errors.append((days.rmse.iloc[0], method, *set(days.method_rank)))
@@ -193,7 +194,7 @@ def test_a_failing_country_is_reported_and_does_not_stop_the_rest(spark):
 @pytest.mark.parametrize("query", [backtest_leak_free, calendar_encoding_comparison])
 def test_a_query_reports_the_country_that_it_could_not_fit(spark, tmp_path, query):
     days = wavy_index("AA", 60) + wavy_index("CC", 60, 1e200)
-    events = [event(sqldate=compact(day), actiongeo_countrycode=code, goldsteinscale=str(x)) for day, code, x, _ in days]
+    events = [event(sqldate=compact(d), actiongeo_countrycode=code, goldsteinscale=str(x)) for d, code, x, _ in days]
     data_dir = data_folder(tmp_path, news_events=events, watched_countries=[("AA",), ("CC",)])
     assert_rows(query(spark, data_dir, f"{tmp_path}/report").select("country").distinct(), [("AA",)])
     report = spark.read.parquet(f"{tmp_path}/report").selectExpr("country", "status", "failure IS NOT NULL").distinct()

@@ -129,7 +129,8 @@ def test_map_snapshot(run):
 def test_series_bounds(run):
     values = [(1, 1, 1.0, 7.0), (1, 2, 3.0, 8.0), (2, 2, 8.0, 9.0), (3, 2, inf, nan), (3, 5, None, None)]
     runs = [(run_id, "tone", "AA", day(number), *rest) for run_id, number, *rest in values]
-    assert_rows(run("series_bounds", stored_predictions=runs), [("tone", "AA", day(1), day(5), day(2), 9.0, 4.0, 1.0, 2.5)])
+    result = run("series_bounds", stored_predictions=runs)
+    assert_rows(result, [("tone", "AA", day(1), day(5), day(2), 9.0, 4.0, 1.0, 2.5)])
 
 
 def test_country_name_lookup(run):
@@ -197,7 +198,7 @@ def test_alert_day_themes(run):
 
 
 def test_watched_list_refresh(run):
-    events = [event(), event(), event(sqldate="20240111"), *(event(actiongeo_countrycode=code) for code in ("BB", "CC"))]
+    events = [event(sqldate="20240111"), *(event(actiongeo_countrycode=code) for code in ("AA", "AA", "BB", "CC"))]
     articles = [article(), article(), article("BB"), article(""), article(locations=None)]
     watched = [("AA",), ("AA",), ("CC",), (None,)]
     assert_rows(

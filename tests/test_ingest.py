@@ -352,7 +352,7 @@ def test_a_file_delivered_again_replaces_only_its_own_lines_even_after_a_stop(sp
 
     def deliver(hour: int, files: dict[str, str]) -> None:
         downloads = [
-            (10 * hour + n, f"{SITE}{name}.zip", at(hour).replace(day=int(name[6:8]) + 1), zipped((name, text.encode())))
+            (10 * hour + n, f"{SITE}{name}.zip", datetime(2024, 1, int(name[6:8]) + 1), zipped((name, text.encode())))
             for n, (name, text) in enumerate(files.items())
         ]
         write_rows(tmp_path / "inbox" / f"{hour}.parquet", "feed_archives", downloads)

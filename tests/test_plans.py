@@ -63,7 +63,7 @@ def test_a_look_at_one_country_and_day_is_filtered_in_the_scan(plan_of):
 
 @pytest.mark.parametrize("name", ["article_label_shares", "economic_tone_daily", "label_event_impact"])
 def test_articles_get_their_labels_without_being_shuffled(plan_of, name):
-    keys = {key for listed in re.findall(r"hashpartitioning\((.*?)\)", plan_of(name)) for key in re.findall(r"(\w+)#", listed)}
+    keys = set(re.findall(r"(\w+)#", " ".join(re.findall(r"hashpartitioning\((.*?)\)", plan_of(name)))))
     assert keys <= {"country", "article_date", "globaleventid", "cluster_name", "_groupingexpression"}
 
 

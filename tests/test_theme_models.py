@@ -151,8 +151,8 @@ def test_themes_are_ranked_by_importance(spark, given, flags_and_scores, tmp_pat
 def test_models_do_not_depend_on_splits_shuffles_or_spreading(spark, spark_conf, monkeypatch, given, name):
     usual = rows_of(commands()[name](spark, given))
     monkeypatch.setattr("newsgauge.operators.sizing._SPLIT_BYTES", 0)
-    other = {"files.maxPartitionBytes": "64k", "shuffle.partitions": "3", "adaptive.coalescePartitions.enabled": "false"}
-    with spark_conf({f"spark.sql.{setting}": value for setting, value in other.items()}):
+    other = {"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.shuffle.partitions": "3"}
+    with spark_conf({**other, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_rows(commands()[name](spark, given), usual)
 
 
