@@ -137,4 +137,5 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     segments = F.transform("pieces", lambda piece: piece.dropFields("ids"))
-    return placed.groupBy("sequence_id").agg(ordered).select("sequence_id", ids.alias("ids"), segments.alias("segments"))
+    sequences = placed.groupBy("sequence_id").agg(ordered)
+    return sequences.select("sequence_id", ids.alias("ids"), segments.alias("segments"))

@@ -95,7 +95,8 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many words repeat an earlier passage, and a digest of the words that stay."""
     rest = remove_repeated_passages(read_input(spark, data_dir, "documents"))
-    return rest.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced("text")), 256).alias("kept_sha256"))
+    digest = F.sha2(F.trim(single_spaced("text")), 256).alias("kept_sha256")
+    return rest.select("doc_id", "n_words", "n_removed", digest)
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

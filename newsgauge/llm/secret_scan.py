@@ -35,8 +35,9 @@ class Rule:
 
 
 # Assignments to a secret's usual names, cloud access key ids, and long lower-case hexadecimal strings.
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -149,7 +150,7 @@ def scan_versions(
     current = ledger.read("findings").withColumn("rank", rank.cast("int")).where("rank > 0")
     findings = F.transform(
         F.sort_array(F.collect_list(F.struct("start", "rank", "end"))),
-        lambda span: F.struct(kinds[span["rank"] - 1].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        lambda span: F.struct(kinds[span.rank - 1].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
     by_blob = stored(current.groupBy("blob").agg(findings.alias("findings")), "blob-findings")
     found = addresses.join(by_blob, "blob", "left")

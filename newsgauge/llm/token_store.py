@@ -38,9 +38,9 @@ def _fill_shards(encoded: Iterable[tuple], shard_tokens: int) -> Iterator[list[n
         begin = 0
         while begin < len(doc_ids):
             end = min(np.searchsorted(offsets, offsets[begin] + room), len(doc_ids))
-            held.append((doc_ids[begin:end].copy(), np.diff(offsets[begin : end + 1]), ids[offsets[begin] : offsets[end]]))
-            room -= offsets[end] - offsets[begin]
-            begin = end
+            taken = ids[offsets[begin] : offsets[end]]
+            held.append((doc_ids[begin:end].copy(), np.diff(offsets[begin : end + 1]), taken))
+            begin, room = end, room - len(taken)
             if room <= 0:
                 shard, held, room = list(map(np.concatenate, zip(*held))), [], shard_tokens
                 yield shard

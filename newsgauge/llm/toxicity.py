@@ -109,7 +109,8 @@ def _select_cues(labelled: DataFrame, toxic_share: float, max_cues: int) -> pa.T
     sides = ((toxic, toxic_share), (total - toxic, 1 - toxic_share))
     evidence = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / (total * share)) for count, share in sides)
     leaning = counts.where((toxic > 1) & (toxic > total * toxic_share) & (evidence > _LEAST_EVIDENCE))
-    return leaning.select("key", evidence.alias("evidence")).orderBy(F.desc("evidence"), "key").limit(max_cues).toArrow()
+    ranked = leaning.select("key", evidence.alias("evidence")).orderBy(F.desc("evidence"), "key")
+    return ranked.limit(max_cues).toArrow()
 
 
 def _training_bags(labelled: DataFrame, cue_keys: np.ndarray, max_size: int) -> pa.Table:

@@ -19,7 +19,7 @@ from tests.llm.support import words_of
 
 FRAGMENTS = [
     *" \t\n\r\x0b\x0c\x1c\x85\xa0 　", *".,!'<>|=-", *"aJIsé1İΣ漢😀\x00̸́̌",
-    "  ", "\n\n", "'ll", "word", "a very long word indeed".replace(" ", ""), "<|endoftext|>", "<|startoftext|>",
+    "  ", "\n\n", "'ll", "word", "incomprehensibilities", "<|endoftext|>", "<|startoftext|>",
 ]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=30).map("".join), max_size=6)
 
@@ -61,7 +61,8 @@ def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(name, prefix_space
 @given(st.lists(st.integers(0, 30)), st.integers(1, 40))
 def test_slices_keep_every_text_whole(lengths, size):
     texts = ["x" * length for length in lengths]
-    slices = [rows["text"].to_pylist() for rows in text_slices([pa.record_batch({"text": pa.array(texts, "utf8")})], size)]
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    slices = [rows["text"].to_pylist() for rows in text_slices([batch], size)]
     assert sum(slices, []) == texts
     assert all(rows and len("".join(rows[1:])) < size for rows in slices)
 

@@ -18,7 +18,7 @@ def log_of(spark, rows: list[tuple]):
 
 
 def assert_only_maximal_conversations_are_rendered(result, rows: list[tuple]) -> None:
-    distinct = {(conv, turn is None, turn or 0, "unknown" if role is None else role, text or "") for conv, turn, role, text in rows}
+    distinct = {(conv, turn is None, turn or 0, role or "unknown", text or "") for conv, turn, role, text in rows}
     talks = defaultdict(tuple)
     for conv_id, *_, role, text in sorted(row for row in distinct if row[0] is not None):
         talks[conv_id] += ((role, text),)
@@ -49,11 +49,12 @@ def test_snapshots_branches_copies_and_odd_rows(spark, scattered, part_turns):
         texts = ["Hello", *draw.choices(["yes", "nö 😀"], k=draw.randint(0, 6))]
         rows += [(conv_id, first + step * n, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
     rows += draw.sample(rows, 30)
-    rows += [(None, 0, "user", "lost"), (100, None, None, None), (101, 0, "unknown", ""), (102, 0, "user", "long " * 100_000)]
+    rows += [(None, 0, "user", "lost"), (100, None, None, None), (101, 0, "unknown", "")]
     rows += [(103, None, "user", "last"), (103, 1, "user", "b"), (103, 1, "user", "a"), (103, 1, "assistant", "z")]
-    rows += [(104, 0, "a:b", "c"), (105, 0, "a", "b:c")]
-    rows += [(conv_id, turn, "user", text) for conv_id, texts in ((106, "xy"), (107, "yx")) for turn, text in enumerate(texts)]
-    assert_only_maximal_conversations_are_rendered(collapse_and_render(log_of(spark, rows), part_turns=part_turns), rows)
+    rows += [(102, 0, "user", "long " * 100_000), (104, 0, "a:b", "c"), (105, 0, "a", "b:c")]
+    rows += [(106, 0, "user", "x"), (106, 1, "user", "y"), (107, 0, "user", "y"), (107, 1, "user", "x")]
+    result = collapse_and_render(log_of(spark, rows), part_turns=part_turns)
+    assert_only_maximal_conversations_are_rendered(result, rows)
 
 
 def test_the_template_is_a_parameter(spark):

@@ -56,7 +56,8 @@ def test_document_labels_teach_which_sentence_offends(spark, max_training_size):
     draw = random.Random(0)
 
     def insult() -> str:
-        return f"{prose(draw.random(), 3)[:-1]} {draw.choice(['blorkhead', 'blorky', 'Wuxling'])} {prose(draw.random(), 3)} "
+        word = draw.choice(["blorkhead", "blorky", "Wuxling"])
+        return f"{prose(draw.random(), 3)[:-1]} {word} {prose(draw.random(), 3)} "
 
     rows = [(n, f"{prose(n, 30)} {insult() if n % 5 == 0 else ''}{prose(-n, 30)}") for n in range(1, 500)]
     unseen_form = (500, "Été 😀 is fine. You BLORKISH thing!\nAll is well.")
@@ -87,7 +88,7 @@ def test_toxicity_without_any_cue_is_the_share_of_toxic_labels(spark, labels, sc
     "query, label, folds, fold, accuracy",
     [(document_quality, "quality", 5, 0, 0.97), (document_toxicity, "toxic", 4, 2, 0.93)],
 )
-def test_held_out_labels_are_predicted_and_never_learned_from(spark, given, tmp_path, query, label, folds, fold, accuracy):
+def test_held_out_labels_are_predicted_but_not_learned(spark, given, tmp_path, query, label, folds, fold, accuracy):
     labels = pd.read_parquet(f"{given}/labels.parquet")
     held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % folds == fold)
     result = query(spark, given).toArrow().to_pandas().set_index("doc_id").sort_index()

@@ -64,21 +64,22 @@ def test_copies_excerpts_and_answered_paraphrases_among_odd_rows(spark):
         " ".join(short),
         prose("unnamed", 20),
     ]
-    rows = [(number, f"{prose(number, 13 + number)} {text} {prose(-number, 50)}") for number, text in enumerate(inserts)]
+    rows = [(n, f"{prose(n, 13 + n)} {text} {prose(-n, 50)}") for n, text in enumerate(inserts)]
     benchmark = small_frame(spark, items, ITEMS)
     found = benchmark_matches(documents(spark, [*rows, *odd_rows()]), benchmark, "solution", Search(block_bytes=15_000))
-    expected = [(0, 1, "copy"), (1, 1, "paraphrase"), (3, 1, "excerpt"), (5, 2, "copy"), (6, None, "copy"), (9004, 6, "copy")]
-    assert_rows(found.select("doc_id", "item_id", "kind"), expected)
+    copies = [(0, 1, "copy"), (5, 2, "copy"), (6, None, "copy"), (9004, 6, "copy")]
+    assert_rows(found.select("doc_id", "item_id", "kind"), [*copies, (1, 1, "paraphrase"), (3, 1, "excerpt")])
 
 
 def test_recall_of_reworded_items_against_checking_every_pair(spark):
     draw, items, rows = random.Random(0), [made_up_words(("item", n), 15 + n % 45) for n in range(300)], []
     for number, item in enumerate(items[:150]):
         reworded = [word if draw.random() < 0.75 else prose((number, word), draw.randint(0, 2)) for word in item]
-        rows += [(number, f"{prose(number, number)} {' '.join(reworded)} {prose(-number, 60)}"), (~number, prose(~number, 200))]
-    frames = documents(spark, rows), small_frame(spark, [(n, " ".join(item), None) for n, item in enumerate(items)], ITEMS)
+        rows.append((number, f"{prose(number, number)} {' '.join(reworded)} {prose(-number, 60)}"))
+        rows.append((1000 + number, prose(("clean", number), 200)))
+    benchmark = small_frame(spark, [(number, " ".join(item), None) for number, item in enumerate(items)], ITEMS)
     found, every_pair = (
-        set(benchmark_matches(*frames, search=search).select("doc_id", "item_id").collect())
+        set(benchmark_matches(documents(spark, rows), benchmark, search=search).select("doc_id", "item_id").collect())
         for search in (Search(), Search(min_cosine=-2, min_overlap=0.15))
     )
     assert all(doc_id == item_id for doc_id, item_id in found)

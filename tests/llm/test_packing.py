@@ -63,7 +63,7 @@ def test_sequences_hold_every_id_of_odd_documents_once(spark, scattered):
 def test_ties_are_placed_alike_however_the_pieces_are_partitioned(spark):
     def placed(partitions: int) -> list[tuple]:
         pieces = spark.range(300, numPartitions=partitions)
-        pieces = pieces.selectExpr("id AS doc_id", "0 AS piece", "1 + id % 7 AS length", "'kept' AS lane", "9 AS offset")
+        pieces = pieces.selectExpr("id AS doc_id", "0 AS piece", "1 + id % 7 AS length", "'x' AS lane", "9 AS offset")
         return rows_of(place_pieces(pieces, 16, lane_pieces=100))
 
     assert placed(1) == placed(6)

@@ -43,7 +43,7 @@ def test_links_are_distinct_verified_and_connect_all_near_pairs(max_distance, bu
         values |= {centre ^ sum(1 << bit for bit in draw.sample(bits, draw.randint(0, most))) for _ in range(12)}
     prints, ball = np.array(sorted(values), np.uint64), Ball(max_distance, bucket_bits)
     buckets, routed = ball.route(prints)
-    left, right = np.hstack([ball.links(buckets[buckets % 3 == task], routed[buckets % 3 == task]) for task in range(3)])
+    left, right = np.hstack([ball.links(buckets[buckets % 3 == n], routed[buckets % 3 == n]) for n in range(3)])
     assert (np.bitwise_count(left ^ right) <= max_distance).all()
     assert len(set(zip(left, right))) == len(left)
     roots = dict(zip(*spanning_stars(left, right)))
@@ -52,7 +52,8 @@ def test_links_are_distinct_verified_and_connect_all_near_pairs(max_distance, bu
 
 def test_components_of_a_long_chain_and_a_large_star_across_small_tasks(spark, scattered):
     chain = random.Random(0).sample(range(-100, 100), 200)
-    links = [*zip(chain, chain[1:]), *((1000, 500 + leaf) for leaf in range(100)), (2000, 2000), (3001, 3000), (3000, 3001)]
+    links = [*zip(chain, chain[1:]), *((1000, 500 + leaf) for leaf in range(100))]
+    links += [(2000, 2000), (3001, 3000), (3000, 3001)]
     random.Random(1).shuffle(links)
     expected = [*((node, -100) for node in range(-99, 100)), *((node, 500) for node in (*range(501, 600), 1000))]
     assert_rows(component_roots(small_frame(spark, links, LINKS), task_links=60), [*expected, (3001, 3000)])

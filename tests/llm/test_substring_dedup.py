@@ -43,7 +43,8 @@ def test_the_automaton_meets_each_occurrence_of_a_recurring_window_once(texts, w
     passages, starts, ends = passage_occurrences(words, window)
     met = sorted(first for start, end in zip(starts, ends) for first in range(start, end - window + 1))
     assert met == [first for first in firsts if times[line[first : first + window]] > 1]
-    assert len({(passage, line[start:end]) for passage, start, end in zip(passages, starts, ends)}) == len(set(passages))
+    spellings = {(passage, line[start:end]) for passage, start, end in zip(passages, starts, ends)}
+    assert len(spellings) == len(set(passages))
 
 
 def test_odd_documents_and_passages_at_the_edge_of_a_window(spark):
@@ -63,7 +64,8 @@ def test_odd_documents_and_passages_at_the_edge_of_a_window(spark):
 @pytest.mark.parametrize("window, anchor", [(20, 8), (6, 2)])
 def test_a_passage_in_most_documents_is_split_over_many_shards(spark, scattered, window, anchor):
     draw, hot = random.Random(window), made_up_words("hot", 50)
-    rows = [(n, " ".join([prose(n, 8), *hot[draw.randint(0, 15) : draw.randint(30, 50)], prose(-n, 8)])) for n in range(90)]
+    quotes = [hot[draw.randint(0, 15) : draw.randint(30, 50)] for _ in range(90)]
+    rows = [(n, " ".join([prose(n, 8), *quote, prose(-n, 8)])) for n, quote in enumerate(quotes)]
     rows += [(n, " ".join(draw.choices("aaaab", k=80))) for n in range(-20, 0)]
     assert_like_remembering_every_window(spark, rows, window, anchor_words=anchor, shard_words=150)
 
