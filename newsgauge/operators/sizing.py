@@ -51,8 +51,9 @@ def broadcast_summary(frame: DataFrame) -> DataFrame:
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Deal out to all cores an input too small to give each a split, ahead of heavy per-row work.
 
-    Large inputs are parallel already and are not shuffled.
+    Large inputs, and those with a file for every core, are parallel already and are not shuffled.
     """
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
     tasks = min(cores, size // _LEAST_TASK_BYTES)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else frame
+    starved = tasks > 1 and size < cores * _SPLIT_BYTES and len(frame.inputFiles()) < cores
+    return frame.repartition(tasks) if starved else frame
