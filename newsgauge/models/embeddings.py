@@ -17,8 +17,9 @@ _WINDOW = 5
 # Theme codes are a small corpus: at Spark's default step, vectors hardly leave their random start.
 _EPOCHS = 3
 _STEP_SIZE = 0.1
-# Partitions average their updates, so many of them would dilute each other on a vocabulary of themes.
-EMBEDDING_PARTITIONS = 2
+# Tasks on one executor update the same weights in place, so only a single partition gives repeatable
+# vectors. Its work is bounded by the vocabulary of themes, however large the feed.
+EMBEDDING_PARTITIONS = 1
 
 
 class Embeddings(NamedTuple):
@@ -33,7 +34,7 @@ def learn_embeddings(
 ) -> Embeddings:
     """Learn a vector for every token, however rare. A row without tokens gets the zero vector.
 
-    The vectors depend on the seed and on ``partitions``; see ``training_layout``.
+    The seed fixes the vectors, whatever the input's layout. More ``partitions`` trade that for speed.
     """
     sentences = checkpointed(sentences)
     (token_count,) = sentences.agg(F.sum(F.size(tokens))).first()
