@@ -36,6 +36,8 @@ OFFENDING_SCORE = 0.5
 _AFFIX_BYTES = (4, 5, 6, 7, -5)
 # The likelihood-ratio statistic that chance exceeds once in a hundred.
 _LEAST_EVIDENCE = 6.63
+# In a large corpus almost any feature leans significantly, so it must also raise the odds this much.
+_LEAST_ODDS_RATIO = 3
 _BIAS = -4.0
 _LEAST_LEAK = 1e-4
 _STEPS = 100
@@ -108,7 +110,8 @@ def _select_cues(labelled: DataFrame, toxic_share: float, max_cues: int) -> pa.T
     toxic, total = F.col("toxic"), F.col("total")
     sides = ((toxic, toxic_share), (total - toxic, 1 - toxic_share))
     evidence = 2 * sum(count * F.log(F.greatest(count, F.lit(1)) / (total * share)) for count, share in sides)
-    leaning = counts.where((toxic > 1) & (toxic > total * toxic_share) & (evidence > _LEAST_EVIDENCE))
+    raises_odds = toxic * (1 - toxic_share) > _LEAST_ODDS_RATIO * (total - toxic) * toxic_share
+    leaning = counts.where((toxic > 1) & raises_odds & (evidence > _LEAST_EVIDENCE))
     ranked = leaning.select("key", evidence.alias("evidence")).orderBy(F.desc("evidence"), "key")
     return ranked.limit(max_cues).toArrow()
 
@@ -157,6 +160,14 @@ def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, fl
     return parameters[:-1], float(_LEAST_LEAK * np.exp(parameters[-1]))
 
 
+def _distinct_labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """One document for each text and verdict. Counted with its copies, a toxic text would taint all its words."""
+    verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
+    labelled = texts.select("doc_id", F.xxhash64("text").alias("content")).join(verdicts, "doc_id")
+    firsts = labelled.groupBy("content", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("content")
+    return texts.join(broadcast_if_small(stored(firsts, "toxicity-labels")), "doc_id")
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -166,15 +177,14 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn sentence scores from ``labels``, rows of ``doc_id`` and ``toxic`` (0 or 1).
 
-    The model has at most ``max_cues`` cues, chosen from counts over all labelled documents. Their
+    The model has at most ``max_cues`` cues, chosen from counts over all distinct labelled texts. Their
     weights are fitted to a sample of whole documents, drawn by id, that holds about
     ``max_training_size`` documents and cue occurrences together; to all if there are no more.
     ``shrinkage`` holds a weight down the more, the less those counts speak for its cue.
     Null labels are ignored, and of conflicting ones toxic counts. Unless both classes occur, the
     model has no cues and gives every text the smoothed share of toxic labels, or 0.1 without any.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
-    labelled = documents_of(documents).join(broadcast_if_small(stored(verdicts, "toxicity-labels")), "doc_id")
+    labelled = _distinct_labelled_texts(documents_of(documents), labels)
     toxic, total = labelled.agg(F.count_if("toxic"), F.count("*")).first()
     if toxic in (0, total):
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(-np.log1p(-(toxic + 0.1) / (total + 1))))
