@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SUM_BLOCK = 8192
+_TASKS_PER_SUM = 1024
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -74,6 +76,7 @@ def sum_over(
     """The sum of the arrays of one fixed ``shape`` that ``task_total`` makes of each task's batches.
 
     The tasks' arrays are added block by block in a shuffle, so only their sum leaves the executors.
+    Large ones are first added in groups of tasks, so that no reducer hears from all of them.
     """
     size = math.prod(shape)
     offsets = np.append(np.arange(0, size, _SUM_BLOCK), size)
@@ -84,7 +87,11 @@ def sum_over(
             yield pa.record_batch([offsets[:-1], as_lists(offsets, total)], names=["start", "part"])
 
     parts = frame.mapInArrow(blocks, "start bigint, part array<double>")
-    sums = parts.groupBy("start").agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("part")).toArrow()
+    added = vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("part")
+    if size > _SUM_BLOCK:
+        grouped = parts.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))
+        parts = grouped.groupBy("start", "group").agg(added)
+    sums = parts.groupBy("start").agg(added).toArrow()
     total = np.zeros(size)
     for start, part in zip(sums["start"].to_pylist(), sums["part"]):
         total[start : start + len(part)] = part.values

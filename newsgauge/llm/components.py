@@ -1,6 +1,6 @@
 """Connected components of a graph that is never gathered in one place.
 
-Rounds alternate the large-star and small-star steps of Kiveris et al. (2014). The small-star step
+It alternates the large-star and small-star steps of Kiveris et al. (2014). The small-star step
 is strengthened: a task merges all that is connected within each bounded run of its links.
 """
 
