@@ -4,8 +4,9 @@ A service that logs the whole history at every turn leaves many conversations th
 beginning of a longer one. Every prefix of every conversation gets a rolling hash; an anti-join then
 keeps the conversations whose own hash is no other's prefix, and only those are rendered.
 
-No step holds more than ``PART_TURNS`` turn numbers of one conversation in a group, and a common
-opening or a much-copied conversation is reduced by partial aggregates before it is shuffled.
+All of that works on digests; texts move only to be rendered. No step holds more than ``PART_TURNS``
+turn numbers of one conversation in a group, and a common opening or a much-copied conversation is
+reduced by partial aggregates before it is shuffled.
 """
 
 from collections.abc import Callable
@@ -19,6 +20,8 @@ from newsgauge.operators.reuse import stored
 PART_TURNS = 4096
 UNKNOWN_ROLE = "unknown"
 _HASH = ["high", "low"]
+_TURN = ["conv_id", "turn", "digest"]
+_LAST_TURN = (1 << 63) - 1
 
 
 @dataclass(frozen=True)
@@ -39,65 +42,74 @@ def _with_earlier_parts(turns: DataFrame, total: Callable[[str], Column], names:
     return turns.join(parts.select("conv_id", "part", *before), ["conv_id", "part"])
 
 
-def ordered_turns(log: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """The log's distinct turns with their ``position``, from 0, and the ``part`` that it lies in."""
+def _turns_of(log: DataFrame) -> DataFrame:
+    """The log's rows without nulls, each with a ``digest`` of its role and text."""
     turns = log.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.col("turn").cast("bigint").alias("turn"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    part = F.expr(f"coalesce(turn div {part_turns}, {(1 << 63) - 1})")
-    turns = stored(turns.distinct().withColumns({"part": part, "turns": F.lit(1)}), "distinct-turns")
-    within = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    return turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
+
+
+def number_turns(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The distinct turns with their ``position`` in the conversation, from 0, and the ``part`` that it lies in."""
+    distinct = turns.select(_TURN).distinct().withColumns({"part": F.expr(f"turn div {part_turns}"), "turns": F.lit(1)})
+    within = Window.partitionBy("conv_id", "part").orderBy("turn", "digest")
     position = (F.col("turns_before") + F.row_number().over(within) - 1).alias("position")
-    numbered = _with_earlier_parts(turns, F.sum, ["turns"]).select("conv_id", position, "role", "text")
+    numbered = _with_earlier_parts(stored(distinct, "distinct-turns"), F.sum, ["turns"]).select(*_TURN, position)
     return numbered.withColumn("part", F.expr(f"position div {part_turns}"))
 
 
-def prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each ordered turn, the hashes of its conversation ``through`` it and ``before`` it.
+def with_prefix_hashes(numbered: DataFrame) -> DataFrame:
+    """Add to each numbered turn the hashes of its conversation ``through`` it and ``before`` it.
 
-    A prefix's hash is the XOR of 120 bits of SHA-256 of each turn's position, role and text.
+    A prefix's hash is the XOR of 120 bits of SHA-256 of each of its turns' position and digest.
     """
-    digest = F.sha2(F.concat_ws(":", "position", F.length("role"), "role", "text"), 256)
-    halves = [F.conv(F.substring("digest", 1 + 15 * number, 15), 16, 10).cast("bigint") for number in range(2)]
-    own = turns.select("conv_id", "part", "position", digest.alias("digest")).withColumns(dict(zip(_HASH, halves)))
+    placed = F.sha2(F.concat_ws(":", "position", F.hex("digest")), 256)
+    halves = [F.conv(F.substring(placed, 1 + 15 * number, 15), 16, 10).cast("bigint") for number in range(2)]
     so_far = Window.partitionBy("conv_id", "part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     rolled = {name: F.bit_xor(name).over(so_far).bitwiseXOR(F.col(f"{name}_before")) for name in _HASH}
-    return _with_earlier_parts(own, F.bit_xor, _HASH).select(
-        "conv_id",
-        "position",
+    return _with_earlier_parts(numbered.withColumns(dict(zip(_HASH, halves))), F.bit_xor, _HASH).select(
+        *numbered.columns,
         F.struct(*(rolled[name].alias(name) for name in _HASH)).alias("through"),
         F.struct(*(rolled[name].bitwiseXOR(F.col(name)).alias(name) for name in _HASH)).alias("before"),
     )
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     """The least ``conv_id`` and the number of ``copies`` of each conversation that begins no longer one."""
-    prefixes = stored(prefix_hashes(turns), "prefix-hashes")
     whole = prefixes.groupBy("conv_id").agg(F.max_by("through", "position").alias("hash"))
     distinct = whole.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     continued = prefixes.where("position > 0").select(F.col("before").alias("hash")).distinct()
     return distinct.join(continued, "hash", "left_anti").drop("hash")
 
 
-def render(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Ordered turns as one row per ``conv_id`` and ``part``, with ``n_turns``, ``text`` and ``loss_spans``.
+def rendered(turns: Column, template: ChatTemplate) -> list[Column]:
+    """The ``text`` and the ``loss_spans`` of an ordered list of turns with ``role`` and ``text``.
 
     A loss span covers the text and closing of a trained role's turn, in code points, end exclusive.
     """
-    body = F.concat("text", F.lit(template.closing))
-    written = F.concat(F.lit(template.opening), "role", F.lit(template.separator), body)
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    placed = turns.withColumn("end", F.sum(F.length(written)).over(so_far))
-    span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("position", written.alias("written"))))["written"]
-    return placed.groupBy("conv_id", "part").agg(
-        F.count("*").alias("n_turns"),
-        F.concat_ws("", in_order).alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role").isin(*template.trained_roles), span))).alias("loss_spans"),
-    )
+
+    def head(turn: Column) -> Column:
+        return F.concat(F.lit(template.opening), turn["role"], F.lit(template.separator))
+
+    def body(turn: Column) -> Column:
+        return F.concat(turn["text"], F.lit(template.closing))
+
+    def place(so_far: Column, turn: Column) -> Column:
+        start = (so_far["end"] + F.length(head(turn))).alias("start")
+        end = (start + F.length(body(turn))).alias("end")
+        one_more = F.array_append(so_far["spans"], F.struct(start, end))
+        spans = F.when(turn["role"].isin(*template.trained_roles), one_more).otherwise(so_far["spans"])
+        return F.struct(end, spans.alias("spans"))
+
+    nothing = F.struct(F.lit(0), F.array()).cast("struct<end:bigint, spans:array<struct<start:bigint, end:bigint>>>")
+    return [
+        F.concat_ws("", F.transform(turns, lambda turn: F.concat(head(turn), body(turn)))).alias("text"),
+        F.aggregate(turns, nothing, place)["spans"].alias("loss_spans"),
+    ]
 
 
 def collapse_and_render(
@@ -105,12 +117,17 @@ def collapse_and_render(
 ) -> DataFrame:
     """Render the maximal conversations of a log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns the columns of ``render`` and ``copies``; of equal conversations the least id stays.
-    A conversation is one row, or one for every ``part_turns`` turns; a long text is never cut.
-    Repeated rows count once. Turns with the same number are ordered by role and text, and those
-    without a number come last. A null text is empty, a null role is 'unknown', and a row without
-    ``conv_id`` is left out. Other columns are ignored. An empty log gives no rows.
+    Returns ``conv_id``, ``part``, ``n_turns``, the ``rendered`` columns and ``copies``; of equal
+    conversations the least id stays. A conversation is one row, or one for every ``part_turns``
+    turns; a long text is never cut. Repeated rows count once. Turns with the same number follow the
+    order of their digests, and those without a number come last. A null text is empty, a null role
+    is 'unknown', and a row without ``conv_id`` is left out. Other columns are ignored. An empty log
+    gives no rows.
     """
-    turns = stored(ordered_turns(log, part_turns), "turns")
-    kept = stored(maximal_conversations(turns), "maximal-conversations")
-    return render(turns.join(kept, "conv_id", "left_semi"), template).join(kept, "conv_id")
+    turns = _turns_of(log)
+    prefixes = stored(with_prefix_hashes(number_turns(turns, part_turns)), "prefix-hashes")
+    kept = prefixes.join(stored(maximal_conversations(prefixes), "maximal-conversations"), "conv_id")
+    in_order = F.sort_array(F.collect_set(F.struct("position", "role", "text"))).alias("turns")
+    parts = turns.join(kept, _TURN).groupBy("conv_id", "part", "copies").agg(in_order)
+    size = F.size("turns").cast("bigint").alias("n_turns")
+    return parts.select("conv_id", "part", size, *rendered(F.col("turns"), template), "copies")

@@ -1,5 +1,6 @@
 """Collapsing snapshots, against comparing every two conversations. All turns are made up for the tests."""
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 
@@ -18,9 +19,12 @@ def log_of(spark, rows: list[tuple]):
 
 
 def assert_only_maximal_conversations_are_rendered(result, rows: list[tuple]) -> None:
+    def order(row: tuple) -> tuple:
+        return *row[:3], hashlib.sha256(f"{len(row[3])}:{row[3]}:{row[4]}".encode()).digest()
+
     distinct = {(conv, turn is None, turn or 0, role or "unknown", text or "") for conv, turn, role, text in rows}
     talks = defaultdict(tuple)
-    for conv_id, *_, role, text in sorted(row for row in distinct if row[0] is not None):
+    for conv_id, *_, role, text in sorted((row for row in distinct if row[0] is not None), key=order):
         talks[conv_id] += ((role, text),)
     copies, least = Counter(talks.values()), {talk: conv_id for conv_id, talk in reversed(talks.items())}
     expected = {
