@@ -81,8 +81,8 @@ class TextEncoder:
     def _cuts(self, data: bytes, text_offsets: np.ndarray) -> np.ndarray:
         """Byte places that no token spans, and across which no token depends on the text.
 
-        They lie before the space or line end that precedes a word, after such a line end, and
-        between a letter and punctuation.
+        They lie before the space or line end that precedes a word of the same text, after such a
+        line end, and between a letter and punctuation.
         """
         cut = np.zeros(len(data) + 1, bool)
         cut[text_offsets] = True
@@ -92,8 +92,9 @@ class TextEncoder:
                 np.frombuffer(data.translate(table), bool)
                 for table in (self._word_opener, byte_class(string.ascii_letters), self._punctuation)
             )
-            line_end = (codes == ord("\n")) & opener[1:]
-            cut[:-2] |= line_end | ((codes == ord(" ")) & opener[1:])
+            before_word = opener[1:] & ~cut[1:-1]
+            line_end = (codes == ord("\n")) & before_word
+            cut[:-2] |= line_end | ((codes == ord(" ")) & before_word)
             cut[1:-1] |= line_end | (letter[:-1] & punctuation[1:])
         return np.flatnonzero(cut)
 

@@ -51,8 +51,9 @@ class Sentences:
         data, text_offsets = utf8_bytes(texts)
         codes = np.frombuffer(data, np.uint8)
         cut = np.append(False, codes == ord("\n"))
-        cut[2:] |= np.frombuffer(data.translate(byte_class(".!?")), bool)[:-1] & (codes[1:] == ord(" "))
         cut[text_offsets] = True
+        space_follows = (codes[1:] == ord(" ")) & ~cut[1:-1]
+        cut[2:] |= np.frombuffer(data.translate(byte_class(".!?")), bool)[:-1] & space_follows
         bounds = np.flatnonzero(cut)
         self.strings = as_binary(bounds, codes).view(pa.string())
         self.offsets = np.searchsorted(bounds, text_offsets)

@@ -7,13 +7,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from newsgauge.llm.batches import text_slices, whole_groups
+from newsgauge.llm.latent import Passages
+from newsgauge.llm.quality import _text_features
 from newsgauge.llm.queries import PACKING_TOKENIZER, STORE_TOKENIZER
+from newsgauge.llm.simhash import _fingerprints
 from newsgauge.llm.tokens import TextEncoder, tokenizer_file
+from newsgauge.llm.toxicity import Sentences
 from newsgauge.llm.words import Words
 from tests.llm.support import words_of
 
@@ -38,6 +42,23 @@ def test_terms_ignore_case_and_punctuation():
     assert terms.strings().to_pylist() == ["été", "don", "t", "stop", "now", "42"]
 
 
+@pytest.mark.parametrize(
+    "rows_of",
+    [
+        lambda texts: Sentences(texts).strings.to_pylist(),
+        lambda texts: Passages(texts).buckets().tolist(),
+        lambda texts: _fingerprints(texts, 4).tolist(),
+        lambda texts: np.transpose(_text_features(texts)).tolist(),
+    ],
+    ids=["sentences", "passages", "fingerprints", "features"],
+)
+@given(texts=TEXTS.filter(len))
+@example(texts=["End.", " Start", ""])
+@settings(deadline=None)
+def test_a_text_is_read_alike_whatever_shares_its_batch(rows_of, texts):
+    assert rows_of(pa.array(texts)) == [row for text in texts for row in rows_of(pa.array([text]))]
+
+
 @cache
 def encoders(name: str, prefix_space: bool) -> tuple[TextEncoder, Tokenizer]:
     definition = json.loads(Path(tokenizer_file(name)).read_text(encoding="utf-8"))
@@ -50,6 +71,7 @@ def encoders(name: str, prefix_space: bool) -> tuple[TextEncoder, Tokenizer]:
     "name, prefix_space", [(STORE_TOKENIZER, False), (PACKING_TOKENIZER, False), (STORE_TOKENIZER, True)]
 )
 @given(texts=TEXTS)
+@example(texts=["\n\n", "."])
 @settings(deadline=None, max_examples=400)
 def test_encoding_piece_by_piece_gives_the_ids_of_whole_texts(name, prefix_space, texts):
     encoder, tokenizer = encoders(name, prefix_space)
