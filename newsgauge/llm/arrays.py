@@ -10,6 +10,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.llm.batches import map_tasks
+
 _SUM_BLOCK = 8192
 _TASKS_PER_SUM = 1024
 
@@ -86,7 +88,7 @@ def sum_over(
         if total.any():
             yield pa.record_batch([offsets[:-1], as_lists(offsets, total)], names=["start", "part"])
 
-    parts = frame.mapInArrow(blocks, "start bigint, part array<double>")
+    parts = map_tasks(frame, blocks, "start bigint, part array<double>")
     added = vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("part")
     if size > _SUM_BLOCK:
         grouped = parts.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_PER_SUM))

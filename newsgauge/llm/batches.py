@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from newsgauge.operators.sizing import spread_if_small
 
 SLICE_BYTES = 1 << 20
+ARROW_BATCH_BYTES = 3 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -42,6 +44,26 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, weight: str, limit
         yield pa.concat_batches(held)
 
 
+def map_tasks(
+    frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` with little memory outside the executor's heap.
+
+    Spark's usual batch is tens of megabytes of text, held several times over on its way to a worker,
+    so a session that has not chosen a limit is given a low one. A worker outlives its task, so it
+    hands back the memory that the task has freed.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return frame.mapInArrow(run_and_release, schema)
+
+
 def map_batches(
     frame: DataFrame,
     columns_of: Callable[[pa.RecordBatch], Sequence],
@@ -56,7 +78,7 @@ def map_batches(
         for batch in regroup(batches):
             yield pa.record_batch(list(columns_of(batch)), schema=arrow_schema)
 
-    return frame.mapInArrow(run, fields)
+    return map_tasks(frame, run, fields)
 
 
 def map_texts(

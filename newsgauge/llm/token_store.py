@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.llm.addressable_codes import Shard, encode_shard
 from newsgauge.llm.arrays import as_binary, changes, run_bounds
-from newsgauge.llm.batches import text_slices
+from newsgauge.llm.batches import map_tasks, text_slices
 from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.tokens import ENCODING_SLICE_BYTES, shared_encoder
 from newsgauge.operators.reuse import stored
@@ -88,7 +88,7 @@ def write_token_store(
 
     ordered = documents_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     schema = "file string, first_doc_id bigint, n_documents bigint, n_tokens bigint, n_bytes bigint"
-    files = stored(ordered.mapInArrow(write, schema), "shard-list")
+    files = stored(map_tasks(ordered, write, schema), "shard-list")
     return replace_table(total_before(files, ["first_doc_id"], "n_tokens", "start"), f"{folder}/manifest")
 
 
@@ -107,7 +107,7 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
     files = read_table(spark, f"{folder}/manifest").select("file", "start")
     tasks = max(spark.sparkContext.defaultParallelism, files.count() // _SHARDS_PER_TASK)
-    return files.repartition(tasks).mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return map_tasks(files.repartition(tasks), read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -136,4 +136,4 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     located = wanted.withColumn("page", F.expr(f"position div {SHARD_TOKENS}")).join(files, "page")
     located = located.where("position >= start AND position < start + n_tokens").select("file", "start", "position")
     ordered = located.repartition("start").sortWithinPartitions("position")
-    return ordered.mapInArrow(look_up, "position bigint, doc_id bigint, token_id bigint")
+    return map_tasks(ordered, look_up, "position bigint, doc_id bigint, token_id bigint")

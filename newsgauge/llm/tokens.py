@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from newsgauge.llm.arrays import as_binary
 from newsgauge.llm.words import byte_class, utf8_bytes
 
-ENCODING_SLICE_BYTES = 3 << 20
+ENCODING_SLICE_BYTES = 4 << 20
 CACHE_BYTES = 48 << 20
 
 _IDS = pa.list_(pa.uint32())
