@@ -102,23 +102,29 @@ class Retriever:
     def __init__(self, items: Items, space: LatentSpace, idf: np.ndarray, search: Search):
         self._items, self._space, self._idf, self._search = items, space, idf, search
         self._query_vectors = unit_rows(space.project(items.queries)).T.copy()
+        self._query_terms = space.term_numbers[items.queries].astype(np.int64)
+        self._query_shares = idf[items.queries] / idf[items.queries].sum(axis=1, keepdims=True)
 
     def candidates(self, passages: Passages) -> list[tuple[int, int, float]]:
         """The passage, query and cosine of every pair that is near in the space and shares enough terms."""
-        found = []
+        found, terms = [], len(self._space.term_vectors)
+        has_term = np.zeros(_PASSAGES_AT_ONCE * terms, bool)
         for begin in range(0, len(passages.first), _PASSAGES_AT_ONCE):
-            first = passages.first[begin : begin + _PASSAGES_AT_ONCE]
+            some = slice(begin, begin + _PASSAGES_AT_ONCE)
+            first = passages.first[some]
             blocks = self._space.project(passages.blocks[first[0] : first[-1] + 2])
             cosines = unit_rows((blocks[:-1] + blocks[1:])[first - first[0]]) @ self._query_vectors
             near = np.flatnonzero(cosines >= self._search.min_cosine)
-            for some in range(0, len(near), _CANDIDATES_AT_ONCE):
-                passage, query = np.divmod(near[some : some + _CANDIDATES_AT_ONCE], cosines.shape[1])
-                wanted = self._items.queries[query]
-                present = (wanted.T[None] == passages.buckets(begin + passage).T.copy()[:, None]).any(axis=0).T
-                weights = self._idf[wanted]
-                shared = (weights * present).sum(axis=1) >= self._search.min_overlap * weights.sum(axis=1)
-                passage, query = passage[shared], query[shared]
+
+            cells = terms * np.arange(len(first))[:, None] + self._space.term_numbers.take(passages.buckets(some))
+            has_term[cells] = True
+            for done in range(0, len(near), _CANDIDATES_AT_ONCE):
+                passage, query = np.divmod(near[done : done + _CANDIDATES_AT_ONCE], cosines.shape[1])
+                present = has_term.take(terms * passage[:, None] + self._query_terms.take(query, axis=0))
+                overlap = np.einsum("ij,ij->i", present.astype(np.float32), self._query_shares.take(query, axis=0))
+                passage, query = (side[overlap >= self._search.min_overlap] for side in (passage, query))
                 found += zip((begin + passage).tolist(), query.tolist(), cosines[passage, query].tolist())
+            has_term[cells] = False
         return found
 
     def _check(self, text: np.ndarray, start: int, query: int) -> tuple[float, bool, str | None]:
