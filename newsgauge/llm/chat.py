@@ -4,23 +4,25 @@ A service that logs the whole history at every turn leaves many conversations th
 beginning of a longer one. Every prefix of every conversation gets a rolling hash; an anti-join then
 keeps the conversations whose own hash is no other's prefix, and only those are rendered.
 
-All of that works on digests; texts move only to be rendered. No step holds more than ``PART_TURNS``
-turn numbers of one conversation in a group, and a common opening or a much-copied conversation is
-reduced by partial aggregates before it is shuffled.
+All of that works on digests, and texts are shuffled once, to be rendered. A conversation of more than
+``PART_TURNS`` rows is first cut into parts of that size, so no group holds more. A common opening or
+a much-copied conversation is reduced by partial aggregates before it is shuffled.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgauge.operators.reuse import stored
+from newsgauge.operators.sequences import number_within_groups
+from newsgauge.operators.sizing import broadcast_if_small
 
 PART_TURNS = 4096
 UNKNOWN_ROLE = "unknown"
 _HASH = ["high", "low"]
-_TURN = ["conv_id", "turn", "digest"]
+_PART = ["conv_id", "part"]
+_TURN_ORDER = ["turn", "digest"]
 _LAST_TURN = (1 << 63) - 1
 
 
@@ -34,14 +36,6 @@ class ChatTemplate:
     trained_roles: tuple[str, ...] = ("assistant",)
 
 
-def _with_earlier_parts(turns: DataFrame, total: Callable[[str], Column], names: list[str]) -> DataFrame:
-    """Add ``<name>_before``: the ``total`` of each named column over the conversation's earlier parts."""
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = turns.groupBy("conv_id", "part").agg(*(total(name).alias(name) for name in names))
-    before = [F.coalesce(total(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in names]
-    return turns.join(parts.select("conv_id", "part", *before), ["conv_id", "part"])
-
-
 def _turns_of(log: DataFrame) -> DataFrame:
     """The log's rows without nulls, each with a ``digest`` of its role and text."""
     turns = log.where(F.col("conv_id").isNotNull()).select(
@@ -53,37 +47,56 @@ def _turns_of(log: DataFrame) -> DataFrame:
     return turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
 
 
-def number_turns(turns: DataFrame, part_turns: int) -> DataFrame:
-    """The distinct turns with their ``position`` in the conversation, from 0, and the ``part`` that it lies in."""
-    distinct = turns.select(_TURN).distinct().withColumns({"part": F.expr(f"turn div {part_turns}"), "turns": F.lit(1)})
-    within = Window.partitionBy("conv_id", "part").orderBy("turn", "digest")
-    position = (F.col("turns_before") + F.row_number().over(within) - 1).alias("position")
-    numbered = _with_earlier_parts(stored(distinct, "distinct-turns"), F.sum, ["turns"]).select(*_TURN, position)
-    return numbered.withColumn("part", F.expr(f"position div {part_turns}"))
+def in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``, from 0. Every part but a conversation's last has ``part_turns`` distinct turns.
+
+    Only long conversations are moved for this. They are numbered in sorted ranges, so that one fills
+    no task even if all its turns have the same number.
+    """
+    sizes = turns.groupBy("conv_id").count()
+    long_ids = broadcast_if_small(stored(sizes.where(F.col("count") > part_turns).drop("count"), "long-conversations"))
+    whole = turns.join(long_ids, "conv_id", "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    if long_ids.isEmpty():
+        return whole
+    long_turns = turns.join(long_ids, "conv_id", "left_semi").distinct()
+    numbered = number_within_groups(long_turns, "conv_id", _TURN_ORDER, "number")
+    return whole.unionByName(numbered.withColumn("part", F.expr(f"(number - 1) div {part_turns}")).drop("number"))
 
 
-def with_prefix_hashes(numbered: DataFrame) -> DataFrame:
-    """Add to each numbered turn the hashes of its conversation ``through`` it and ``before`` it.
+def prefix_hashes(parts: DataFrame, part_turns: int) -> DataFrame:
+    """Each distinct turn's ``position``, from 0, and the hashes of its conversation ``through`` and ``before`` it.
 
-    A prefix's hash is the XOR of 120 bits of SHA-256 of each of its turns' position and digest.
+    A prefix's hash is the XOR of 120 bits of SHA-256 of each of its turns' position and digest. It
+    rolls on within a part from the XOR of the earlier parts.
     """
+    rank = F.dense_rank().over(Window.partitionBy(*_PART).orderBy(*_TURN_ORDER))
+    numbered = parts.select(*_PART, "digest", (F.col("part") * part_turns + rank - 1).alias("position")).distinct()
     placed = F.sha2(F.concat_ws(":", "position", F.hex("digest")), 256)
     halves = [F.conv(F.substring(placed, 1 + 15 * number, 15), 16, 10).cast("bigint") for number in range(2)]
-    so_far = Window.partitionBy("conv_id", "part").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
-    rolled = {name: F.bit_xor(name).over(so_far).bitwiseXOR(F.col(f"{name}_before")) for name in _HASH}
-    return _with_earlier_parts(numbered.withColumns(dict(zip(_HASH, halves))), F.bit_xor, _HASH).select(
-        *numbered.columns,
+    hashed = stored(numbered.withColumns(dict(zip(_HASH, halves))).drop("digest"), "turn-hashes")
+
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = hashed.groupBy(*_PART).agg(*(F.bit_xor(name).alias(name) for name in _HASH))
+    carried = totals.select(*_PART, *(F.bit_xor(name).over(earlier).alias(f"{name}_carried") for name in _HASH))
+    so_far = Window.partitionBy(*_PART).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    rolled = {name: F.bit_xor(name).over(so_far).bitwiseXOR(F.zeroifnull(f"{name}_carried")) for name in _HASH}
+    return hashed.join(carried.where("part > 0"), _PART, "left").select(
+        *_PART,
+        "position",
         F.struct(*(rolled[name].alias(name) for name in _HASH)).alias("through"),
         F.struct(*(rolled[name].bitwiseXOR(F.col(name)).alias(name) for name in _HASH)).alias("before"),
     )
 
 
-def maximal_conversations(prefixes: DataFrame) -> DataFrame:
-    """The least ``conv_id`` and the number of ``copies`` of each conversation that begins no longer one."""
-    whole = prefixes.groupBy("conv_id").agg(F.max_by("through", "position").alias("hash"))
-    distinct = whole.groupBy("hash").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+def maximal_parts(prefixes: DataFrame) -> DataFrame:
+    """Each ``part`` of the conversations that begin no longer one: their least ``conv_id`` and number of ``copies``."""
+    whole = prefixes.groupBy("conv_id").agg(F.max_by("through", "position").alias("hash"), F.max("part").alias("last"))
+    distinct = whole.groupBy("hash").agg(
+        F.min("conv_id").alias("conv_id"), F.max("last").alias("last"), F.count("*").alias("copies")
+    )
     continued = prefixes.where("position > 0").select(F.col("before").alias("hash")).distinct()
-    return distinct.join(continued, "hash", "left_anti").drop("hash")
+    part = F.explode(F.sequence(F.lit(0), "last")).alias("part")
+    return distinct.join(continued, "hash", "left_anti").select("conv_id", part, "copies")
 
 
 def rendered(turns: Column, template: ChatTemplate) -> list[Column]:
@@ -124,10 +137,13 @@ def collapse_and_render(
     is 'unknown', and a row without ``conv_id`` is left out. Other columns are ignored. An empty log
     gives no rows.
     """
-    turns = _turns_of(log)
-    prefixes = stored(with_prefix_hashes(number_turns(turns, part_turns)), "prefix-hashes")
-    kept = prefixes.join(stored(maximal_conversations(prefixes), "maximal-conversations"), "conv_id")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "role", "text"))).alias("turns")
-    parts = turns.join(kept, _TURN).groupBy("conv_id", "part", "copies").agg(in_order)
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
+    turns = in_parts(_turns_of(log), part_turns)
+    prefixes = stored(prefix_hashes(turns, part_turns), "prefix-hashes")
+    kept = broadcast_if_small(stored(maximal_parts(prefixes), "maximal-parts"))
+    # The join and the grouping have the same keys, so only one of them shuffles.
+    in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text"))).alias("turns")
+    parts = turns.join(kept, _PART).groupBy(*_PART, "copies").agg(in_order)
     size = F.size("turns").cast("bigint").alias("n_turns")
-    return parts.select("conv_id", "part", size, *rendered(F.col("turns"), template), "copies")
+    return parts.select(*_PART, size, *rendered(F.col("turns"), template), "copies")

@@ -11,7 +11,7 @@ from newsgauge.llm.chat import ChatTemplate, collapse_and_render
 from newsgauge.llm.queries import rendered_chats
 from newsgauge.operators.sizing import small_frame
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, physical_plan, rows_of
 
 
 def log_of(spark, rows: list[tuple]):
@@ -61,6 +61,21 @@ def test_snapshots_branches_copies_and_odd_rows(spark, scattered, part_turns):
     assert_only_maximal_conversations_are_rendered(result, rows)
 
 
+def test_long_conversations_are_cut_whatever_their_turn_numbers(spark):
+    rows = [(1, None, "user", f"unnumbered {n}") for n in range(25)]
+    rows += [(conv_id, 1000 * n, "user", f"sparse {n}") for conv_id, size in ((2, 10), (3, 11)) for n in range(size)]
+    rows += [(4, 0, "user", "retried")] * 40
+    result = collapse_and_render(log_of(spark, rows), part_turns=10)
+    sizes = [(1, 0, 10), (1, 1, 10), (1, 2, 5), (3, 0, 10), (3, 1, 1), (4, 0, 1)]
+    assert_rows(result.select("conv_id", "part", "n_turns"), sizes)
+    assert_only_maximal_conversations_are_rendered(result, rows)
+
+
+def test_rendering_reuses_the_shuffle_of_its_join(spark, scattered):
+    plan = physical_plan(collapse_and_render(log_of(spark, [(1, 0, "user", "Hi")])))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_the_template_is_a_parameter(spark):
     log = log_of(spark, [(1, 0, "user", "Hi"), (2, 0, "user", "Hi"), (2, 1, "bot", "Ho")])
     result = collapse_and_render(log, ChatTemplate("[", "] ", ";", ("bot",)))
