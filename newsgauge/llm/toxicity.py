@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.functions.measures import uniform_draw
-from newsgauge.llm.arrays import as_binary, as_lists, changes, mix, owners, run_sums
+from newsgauge.llm.arrays import as_binary, as_lists, changes, mix, owners, ranges, run_bounds, run_sums
 from newsgauge.llm.batches import map_texts
 from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.words import Words, byte_class, utf8_bytes
@@ -70,11 +70,16 @@ class Sentences:
             yield sentence[longer], mix(affixes << np.uint64(1) | np.uint64(size > 0)).view(np.int64)
 
     def cues(self, cue_keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and the number of a cue in it, in ascending order."""
+        """The pairs of a sentence and the number of a cue in it, in ascending order.
+
+        A cue counts once more each time its occurrences in the sentence double. So several words of
+        one stem weigh more than a single one, while a stuttered word adds little.
+        """
         sentence, keys = map(np.concatenate, zip(*self.features()))
         cue = pc.index_in(keys, value_set=pa.array(cue_keys))
         pairs = np.sort(sentence[pc.indices_nonzero(cue.is_valid()).to_numpy()] << 32 | cue.drop_null().to_numpy())
-        return np.divmod(pairs[changes(pairs)], 1 << 32)
+        starts, ends = run_bounds(changes(pairs))
+        return np.divmod(pairs[np.bitwise_count(ranges(1, ends - starts)) == 1], 1 << 32)
 
 
 def _hazard(cue_weight: np.ndarray) -> np.ndarray:

@@ -5,11 +5,12 @@ import zlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from newsgauge.llm.quality import Risk, fit_quality_model, non_negative_risk, quality_features, score_quality
 from newsgauge.llm.queries import document_quality, document_toxicity
-from newsgauge.llm.toxicity import fit_toxicity_model, score_toxicity
+from newsgauge.llm.toxicity import Sentences, fit_toxicity_model, score_toxicity
 from newsgauge.operators.reuse import stored
 from newsgauge.operators.sizing import small_frame
 from tests.llm.support import by_id, documents, made_up_words, odd_rows, prose, texts_of
@@ -76,6 +77,12 @@ def test_document_labels_teach_which_sentence_offends(spark, max_training_size):
         assert row.score == pytest.approx(1 - np.exp(-model.leak) * harmless)
 
 
+def test_a_cue_counts_once_more_each_time_its_occurrences_double():
+    _, cue_keys = next(Sentences(pa.array(["wux"])).features())
+    sentence, _ = Sentences(pa.array(["wux " * times + "end" for times in (1, 2, 0, 3, 4, 1000)])).cues(cue_keys)
+    assert np.bincount(sentence).tolist() == [1, 2, 0, 2, 3, 10]
+
+
 @pytest.mark.parametrize("labels, score", [([], 0.1), ([(1, 0)], 0.05), ([(1, 1)], 0.55), ([(1, 1), (2, 0)], 0.5)])
 def test_toxicity_without_any_cue_is_the_share_of_toxic_labels(spark, labels, score):
     frame = documents(spark, [(1, "Some text."), (2, None)])
