@@ -13,6 +13,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsgauge.llm.bloom import probable_matches
 from newsgauge.operators.reuse import stored
 from newsgauge.sources.storage import Journal
 
@@ -142,8 +143,9 @@ def scan_versions(
 
     unseen = stored(_unseen(addresses, ledger, rule_versions), "unseen-blobs")
     if not unseen.isEmpty():
-        # Spark knows the stored table's size, and broadcasts it when little is new.
-        blobs = texts.withColumn("locator", F.xxhash64("key")).join(unseen, "locator").where(address == F.col("blob"))
+        # Most texts of a long history are old, and stay behind even if the join has to shuffle.
+        located = probable_matches(texts.withColumn("locator", F.xxhash64("key")), unseen, "locator")
+        blobs = located.join(unseen, "locator").where(address == F.col("blob"))
         ledger.record(unseen.drop("locator"), scan_blobs(blobs, rules))
 
     kinds, rank = F.lit([rule.kind for rule in rules]), F.array_position(rule_versions, F.col("rule_version"))
