@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from newsgauge.functions.measures import uniform_draw
 from newsgauge.llm.arrays import as_binary, as_lists, changes, mix, owners, ranges, run_bounds, run_sums
 from newsgauge.llm.batches import map_texts
+from newsgauge.llm.bloom import probable_matches
 from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.words import Words, byte_class, utf8_bytes
 from newsgauge.operators.reuse import stored
-from newsgauge.operators.sizing import broadcast_if_small
+from newsgauge.operators.sizing import is_small
 from newsgauge.settings import SEED
 
 MAX_CUES = 1 << 15
@@ -171,7 +172,10 @@ def _distinct_labelled_texts(texts: DataFrame, labels: DataFrame) -> DataFrame:
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("toxic")).dropna()
     labelled = texts.select("doc_id", F.xxhash64("text").alias("content")).join(verdicts, "doc_id")
     firsts = labelled.groupBy("content", "toxic").agg(F.min("doc_id").alias("doc_id")).drop("content")
-    return texts.join(broadcast_if_small(stored(firsts, "toxicity-labels")), "doc_id")
+    firsts = stored(firsts, "toxicity-labels")
+    if is_small(firsts):
+        return texts.join(F.broadcast(firsts), "doc_id")
+    return probable_matches(texts, firsts, "doc_id").join(firsts, "doc_id")
 
 
 def fit_toxicity_model(

@@ -77,6 +77,16 @@ def test_document_labels_teach_which_sentence_offends(spark, max_training_size):
         assert row.score == pytest.approx(1 - np.exp(-model.leak) * harmless)
 
 
+def test_labels_too_many_to_broadcast_teach_the_same_model(spark, request):
+    frame = documents(spark, [(n, prose(n, 20) + " Blorkhead." * (n % 5 == 0)) for n in range(200)])
+    labels = small_frame(spark, [(n, int(n % 5 == 0)) for n in range(100)], LABELS)
+    broadcast = fit_toxicity_model(frame, labels)
+    request.getfixturevalue("scattered")
+    shuffled = fit_toxicity_model(frame, labels)
+    assert shuffled.cue_keys.tolist() == broadcast.cue_keys.tolist() != []
+    assert shuffled.weights == pytest.approx(broadcast.weights)
+
+
 def test_a_cue_counts_once_more_each_time_its_occurrences_double():
     _, cue_keys = next(Sentences(pa.array(["wux"])).features())
     sentence, _ = Sentences(pa.array(["wux " * times + "end" for times in (1, 2, 0, 3, 4, 1000)])).cues(cue_keys)
