@@ -98,7 +98,9 @@ class KeyedTable:
         differing = stored(counted.where("_sides = 1"), "difference")
         gone = differing.dropna(subset="_file")
         outdated = {name for (name,) in gone.select("_file").distinct().collect()}
-        staying = self._scan(outdated).subtract(gone.select(columns))
+        # Stored rows are distinct, so the shuffle by which ``subtract`` would make them so is spared.
+        before = self._scan(outdated)
+        staying = before.join(gone, [before[name].eqNullSafe(gone[name]) for name in columns], "left_anti")
         return staying.union(differing.where("_file IS NULL").select(columns)), outdated
 
     def _write(self, rows: DataFrame) -> dict[str, list[int]]:
