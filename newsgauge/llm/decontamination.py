@@ -47,12 +47,11 @@ class Search:
     item's terms in order; a 'paraphrase' if it has ``paraphrase_share`` of them in order and
     ``answer_share`` of the answer's IDF weight; or an 'excerpt' if it has a whole query in order.
     Items of fewer than ``min_item_terms`` terms are too common to prove anything and are ignored.
-    The space has ``rank`` dimensions and is fitted to about ``fit_passages`` passages. The benchmark
-    is handled in blocks of about ``block_bytes``, each with one pass over the corpus.
+    The space has ``rank`` dimensions and is fitted to every passage. The benchmark is handled in
+    blocks of about ``block_bytes``, each with its own fit and its own search of the corpus.
     """
 
     rank: int = 96
-    fit_passages: int = 30_000
     min_cosine: float = 0.45
     min_overlap: float = 0.4
     copy_share: float = 0.8
@@ -160,7 +159,7 @@ class Retriever:
 
 
 def _search_block(texts: DataFrame, statistics: TermStatistics, items: Items, search: Search) -> DataFrame:
-    space = fit_latent_space(texts, statistics, items.queries, search.rank, search.fit_passages)
+    space = fit_latent_space(texts, statistics, items.queries, search.rank)
     retriever = Retriever(items, space, statistics.idf, search)
     return stored(map_texts(texts, retriever.matches, _MATCHES), "benchmark-matches")
 

@@ -5,18 +5,18 @@ A text is cut into blocks of ``BLOCK_TERMS`` terms, and a passage is two consecu
 a fixed number of buckets, which bounds everything that is collected or sent to tasks.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from newsgauge.functions.measures import uniform_draw
-from newsgauge.llm.arrays import as_lists, changes, offsets_of, owners, ranges, sum_over
+from newsgauge.llm.arrays import as_binary, changes, offsets_of, owners, ranges, run_bounds, sum_over
 from newsgauge.llm.batches import map_texts, text_slices
 from newsgauge.llm.words import Words
-from newsgauge.operators.reuse import stored
+from newsgauge.operators.reuse import cached
 from newsgauge.operators.sizing import spread_if_small
 from newsgauge.settings import SEED
 
@@ -28,7 +28,9 @@ PADDING = TERM_BUCKETS
 _COMMON_TERMS = 8192
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_ROWS_AT_ONCE = 1024
+_PASSAGES_AT_ONCE = 8192
+# So many vectors stay in a processor's cache while others are added to them.
+_ROWS_AT_ONCE = 512
 
 
 def term_buckets(hashes: np.ndarray) -> np.ndarray:
@@ -47,6 +49,7 @@ class Passages:
         offsets, per_text = offsets_of(sizes), np.maximum(sizes - 1, 0)
         self.blocks = np.full((offsets[-1], BLOCK_TERMS), PADDING, np.int32)
         self.blocks.ravel()[ranges(offsets[:-1] * BLOCK_TERMS, counts)] = term_buckets(self.hashes)
+        self.block_offsets = offsets
         self.first = ranges(offsets[:-1], per_text)
         self.text_numbers = owners(per_text)
         self.term_starts = ranges(0, per_text) * BLOCK_TERMS
@@ -93,19 +96,67 @@ def _row_sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total
 
 
-def gram_product(rows: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """AᵀA·basis, where A has the TF-IDF vectors, scaled to length 1, of these rows of term numbers."""
-    product, weighted = np.zeros(basis.shape), idf[:, None] * basis
-    for begin in range(0, len(rows), _ROWS_AT_ONCE):
-        terms = rows[begin : begin + _ROWS_AT_ONCE]
-        repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-        squares = np.maximum((repeats * idf[terms] ** 2).sum(axis=1), 1e-12).astype(np.float32)
-        images = _row_sums(weighted, terms) / squares[:, None]
-        order = np.argsort(terms, axis=None)
-        ordered = terms.ravel()[order]
-        starts = np.flatnonzero(changes(ordered))
-        product[ordered[starts]] += np.add.reduceat(images.T.take(order // terms.shape[1], axis=1), starts, axis=1).T
-    return idf[:, None] * product
+def _inverse_lengths(rows: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """What scales the TF-IDF vector of each row of term numbers to length 1."""
+    terms = np.sort(rows, axis=1).ravel()
+    opens = changes(terms)
+    opens[:: rows.shape[1]] = True
+    starts, ends = run_bounds(opens)
+    squares = np.bincount(starts // rows.shape[1], ((ends - starts) * idf.take(terms.take(starts))) ** 2, len(rows))
+    return (1 / np.sqrt(np.maximum(squares, 1e-12))).astype(np.float32)
+
+
+@dataclass(frozen=True, eq=False)
+class _Rows:
+    """Rows of a matrix A of term counts: row ``n`` has the terms of blocks ``n`` and ``n + 1``, times its scale."""
+
+    blocks: np.ndarray
+    scales: np.ndarray
+
+    def times(self, table: np.ndarray) -> np.ndarray:
+        """A·table. A block is looked up once for both of its rows."""
+        parts = np.split(self.blocks, range(_ROWS_AT_ONCE, len(self.blocks), _ROWS_AT_ONCE))
+        sums = np.vstack([_row_sums(table, part) for part in parts])
+        images = sums[:-1] + sums[1:]
+        images *= self.scales[:, None]
+        return images
+
+    def add_gram_product(self, table: np.ndarray, total: np.ndarray) -> None:
+        """Add AᵀA·table to ``total``, but for the last term, which is the padding."""
+        images = self.times(table)
+        images *= self.scales[:, None]
+        shares = np.pad(images, ((0, 1), (0, 0)))
+        shares[1:] += images
+        holders = np.argsort(self.blocks, axis=None, kind="stable") // self.blocks.shape[1]
+        counts = np.bincount(self.blocks.ravel(), minlength=len(table))[:-1]
+        starts = offsets_of(counts)
+        # Equally frequent terms are summed in one step.
+        for count in np.unique(counts[counts > 0]):
+            terms = np.flatnonzero(counts == count)
+            total[terms] += shares.take(holders.take(starts[terms] + np.arange(count)[:, None]), axis=0).sum(axis=0)
+
+    def add_projected_gram(self, table: np.ndarray, total: np.ndarray) -> None:
+        """Add tableᵀ·AᵀA·table to ``total``."""
+        images = self.times(table)
+        total += images.T @ images
+
+
+def _matrix_rows(batches: Iterable[pa.RecordBatch], term_type: np.dtype) -> Iterator[_Rows]:
+    """The rows of documents' ``blocks`` and ``scales``, a bounded number at a time."""
+    for batch in batches:
+        blocks = np.frombuffer(b"".join(batch["blocks"].to_pylist()), term_type).reshape(-1, BLOCK_TERMS)
+        scales = np.frombuffer(b"".join(batch["scales"].to_pylist()), np.float32)[:-1]
+        for begin in range(0, len(scales), _PASSAGES_AT_ONCE):
+            end = begin + _PASSAGES_AT_ONCE
+            yield _Rows(blocks[begin : end + 1], scales[begin:end])
+
+
+def _query_rows(queries: np.ndarray, idf: np.ndarray, weight: float) -> _Rows:
+    """Rows that count ``weight`` times each: a query's term numbers and a block of padding."""
+    blocks = np.hstack([queries, np.full_like(queries, len(idf) - 1)]).reshape(-1, queries.shape[1])
+    scales = np.zeros(len(blocks) - 1, np.float32)
+    scales[::2] = _inverse_lengths(queries, idf) * np.sqrt(weight)
+    return _Rows(blocks, scales)
 
 
 @dataclass(frozen=True, eq=False)
@@ -124,39 +175,49 @@ def _orthonormal(matrix: np.ndarray) -> np.ndarray:
     return np.linalg.qr(matrix.astype(np.float32)).Q
 
 
-def fit_latent_space(
-    texts: DataFrame, statistics: TermStatistics, queries: np.ndarray, rank: int, fit_passages: int
-) -> LatentSpace:
-    """The leading ``rank`` directions of corpus passages and of ``queries``, which are rows of term buckets.
+def fit_latent_space(texts: DataFrame, statistics: TermStatistics, queries: np.ndarray, rank: int) -> LatentSpace:
+    """The leading ``rank`` directions of all corpus passages and of ``queries``, which are rows of term buckets.
 
-    The corpus is represented by whole documents, drawn by id, with about ``fit_passages`` passages
-    in all. The queries together weigh as much as those, so that the space tells them apart. The
-    matrix has a column for each term of a query and for the corpus's commonest terms. It is never
-    formed: each power step is a Spark job in which tasks multiply their own rows.
+    The queries together weigh as much as the corpus, so that the space tells them apart. The matrix
+    has a column for each term of a query and for the corpus's commonest terms. It is never formed:
+    each power step is a Spark job in which tasks multiply their own rows. The texts are cut into
+    terms once, and the term numbers are kept on the executors' disks until the fit ends.
     """
     commonest = np.argsort(statistics.idf[:TERM_BUCKETS], kind="stable")[:_COMMON_TERMS]
     vocabulary = np.union1d(np.append(commonest, PADDING), queries)
     term_numbers = np.full(TERM_BUCKETS + 1, len(vocabulary) - 1, np.int32)
     term_numbers[vocabulary] = np.arange(len(vocabulary))
     idf = statistics.idf[vocabulary]
-
-    def passage_rows(batch: pa.RecordBatch) -> list:
-        rows = term_numbers[Passages(batch["text"]).buckets()]
-        return [as_lists(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())]
-
-    drawn = texts.where(uniform_draw(SEED, "doc_id") < fit_passages / max(statistics.passages, 1))
-    rows = stored(map_texts(drawn, passage_rows, "terms array<int>").hint("rebalance"), "passage-rows")
-    query_weight = max(1.0, rows.count() / len(queries))
-
-    def times_gram(basis: np.ndarray) -> np.ndarray:
-        def task_total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            parts = (batch["terms"].flatten().to_numpy().reshape(-1, 2 * BLOCK_TERMS) for batch in batches)
-            return sum((gram_product(part, idf, basis) for part in parts), np.zeros(basis.shape))
-
-        return sum_over(rows, task_total, basis.shape) + query_weight * gram_product(term_numbers[queries], idf, basis)
+    term_type = np.min_scalar_type(len(vocabulary))
+    query_rows = _query_rows(term_numbers[queries], idf, max(1.0, statistics.passages / len(queries)))
+
+    def blocks_and_scales(batch: pa.RecordBatch) -> list:
+        passages = Passages(batch["text"])
+        blocks, first, offsets = term_numbers.take(passages.blocks), passages.first, passages.block_offsets
+        # No passage begins at a text's last block, so its scale stays 0.
+        scales = np.zeros(len(blocks), np.float32)
+        scales[first] = _inverse_lengths(np.hstack([blocks[first], blocks[first + 1]]), idf)
+        return [as_binary(offsets * BLOCK_TERMS, blocks.astype(term_type).ravel()), as_binary(offsets, scales)]
+
+    def over_all_rows(corpus: DataFrame, add: Callable, basis: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+        table = np.ascontiguousarray(idf[:, None] * basis)
+
+        def total_of(parts: Iterable[_Rows]) -> np.ndarray:
+            total = np.zeros(shape)
+            for rows in parts:
+                add(rows, table, total)
+            return total
+
+        # Each task hands on a whole array, so there is one task for each core.
+        shares = corpus.coalesce(corpus.sparkSession.sparkContext.defaultParallelism)
+        of_corpus = sum_over(shares, lambda batches: total_of(_matrix_rows(batches, term_type)), shape)
+        return of_corpus + total_of([query_rows])
 
     basis = np.random.default_rng(SEED).standard_normal((len(vocabulary), rank + _OVERSAMPLING), np.float32)
-    for _ in range(_POWER_STEPS):
-        basis = _orthonormal(times_gram(basis))
-    leading = np.linalg.eigh(basis.T @ times_gram(basis)).eigenvectors[:, ::-1][:, :rank]
+    numbered = map_texts(texts.select("text"), blocks_and_scales, "blocks binary, scales binary")
+    with cached(numbered, StorageLevel.DISK_ONLY) as corpus:
+        for _ in range(_POWER_STEPS):
+            basis = _orthonormal(idf[:, None] * over_all_rows(corpus, _Rows.add_gram_product, basis, basis.shape))
+        projected = over_all_rows(corpus, _Rows.add_projected_gram, basis, (basis.shape[1],) * 2)
+    leading = np.linalg.eigh(projected).eigenvectors[:, ::-1][:, :rank]
     return LatentSpace(term_numbers, (idf[:, None] * (basis @ leading)).astype(np.float32))

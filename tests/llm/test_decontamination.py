@@ -39,7 +39,7 @@ def test_the_space_captures_what_a_dense_svd_captures(spark, scattered):
     counts = (rows[:, :, None] == terms).sum(axis=1)
     assert np.allclose(statistics.idf[terms], np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))) + 1)
 
-    space = fit_latent_space(frame, statistics, rows[::10], rank=8, fit_passages=len(rows))
+    space = fit_latent_space(frame, statistics, rows[::10], rank=8)
     matrix = unit_rows(counts * statistics.idf[terms])
     matrix = np.vstack([matrix, np.sqrt(10) * matrix[::10]])
     directions = space.project(terms[:, None]) / statistics.idf[terms, None]
@@ -49,6 +49,24 @@ def test_the_space_captures_what_a_dense_svd_captures(spark, scattered):
     assert (found**2).sum() > 0.98 * (exact**2).sum()
 
 
+def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
+    draw, words = random.Random(0), made_up_words("common", 300)
+    item = draw.sample(words, 16)
+    texts = [" ".join(draw.choices(words[number : number + 40], k=16_000)) for number in range(0, 240, 4)]
+    texts.append(" ".join(item + words[:16]))
+    benchmark, search = small_frame(spark, [(1, " ".join(item), None)], ITEMS), Search(rank=8, min_overlap=0.9)
+    found = benchmark_matches(documents(spark, enumerate(texts)), benchmark, search=search)
+
+    rows = Passages(pa.array([*texts, " ".join(item)])).buckets()
+    terms, columns = np.unique(rows, return_inverse=True)
+    counts = np.zeros((len(rows), len(terms)), np.float32)
+    np.add.at(counts, (np.arange(len(rows))[:, None], columns), rows != PADDING)
+    matrix = unit_rows(counts * (np.log(len(rows) / (1 + (counts[:-1] > 0).sum(axis=0))) + 1))
+    matrix[-1] *= np.sqrt(len(rows) - 1)
+    quote, query = unit_rows(matrix[-2:] @ np.linalg.eigh(matrix.T @ matrix).eigenvectors[:, -8:])
+    assert found.select("doc_id", "cosine").collect() == [(60, pytest.approx(quote @ query, abs=0.002))]
+
+
 def test_copies_excerpts_and_answered_paraphrases_among_odd_rows(spark):
     question, short = made_up_words("question", 40), made_up_words("short", 8)
     reworded = [f"other{place}" if place % 3 == 1 else word for place, word in enumerate(question)]
