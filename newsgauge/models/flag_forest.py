@@ -2,17 +2,21 @@
 
 Spark ML's forest makes every row dense and visits all of its flags, although a row sets a handful
 in a thousand. For a 0/1 flag, the sums over the rows that set it and over the whole node decide the
-split, so here only the set flags are visited. Only the chosen splits leave the executors.
+split, so here only the set flags are visited. Each task adds up its rows for all trees at once, Spark
+adds up the tasks' sums, and only the chosen splits leave the executors.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsgauge.functions.arrays import constant_array
 from newsgauge.functions.measures import TOLERANCE
 from newsgauge.operators.reuse import checkpointed
 from newsgauge.operators.sizing import spread_if_small
@@ -27,7 +31,13 @@ _DRAW_BITS = 10
 _TIMES_DRAWN = np.searchsorted(
     np.cumsum([1 / math.e / math.factorial(times) for times in range(10)]),
     (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS),
-).tolist()
+)
+_ROWS_AT_ONCE = 5000
+
+
+def _set_flags(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and the flag of every element of the rows' lists of flags."""
+    return pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
 
 
 @dataclass(frozen=True)
@@ -38,36 +48,35 @@ class FlagForest:
     values: np.ndarray
     gains: np.ndarray
 
-    def _at(self, table: np.ndarray, element_type: str, tree: Column, node: Column) -> Column:
-        return F.get(constant_array(table.ravel().tolist(), element_type), tree * table.shape[1] + node)
-
-    def _child(self, tree: Column, node: Column) -> Column:
-        return 2 * node + F.array_contains("flags", self._at(self.split_flags, "int", tree, node)).cast("int")
-
-    def with_trees(self, rows: DataFrame) -> DataFrame:
-        """A copy of each row for every ``tree``, at its root ``node``."""
-        trees = F.sequence(F.lit(0), F.lit(len(self.values) - 1))
-        return rows.select("*", F.explode(trees).alias("tree"), F.lit(1).alias("node"))
-
-    def descend(self, copies: DataFrame, levels: int) -> DataFrame:
-        """Move each copy's ``node`` down by so many levels."""
-        child = self._child(F.col("tree"), F.col("node"))
+    def nodes_reached(self, lists: pa.Array, levels: int) -> np.ndarray:
+        """Rows by trees: the node that each list of flags reaches so many levels below the root."""
+        rows, flags = _set_flags(lists)
+        asked, columns = np.unique(self.split_flags, return_inverse=True)
+        is_set, matters = np.zeros((len(lists), len(asked)), bool), np.isin(flags, asked)
+        is_set[rows[matters], np.searchsorted(asked, flags[matters])] = True
+        row_starts = np.arange(len(lists))[:, None] * len(asked)
+        tree_starts = np.arange(len(self.values)) * self.values.shape[1]
+        nodes = np.ones((len(lists), len(self.values)), np.int64)
         for _ in range(levels):
-            copies = copies.withColumn("node", child)
-        return copies
+            nodes += nodes + is_set.take(row_starts + columns.take(tree_starts + nodes))
+        return nodes
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``y_pred`` to rows with ``flags``. The trees' votes are summed within the row."""
-        levels = F.array_repeat(F.lit(0), self.values.shape[1].bit_length() - 2)
+        levels = self.values.shape[1].bit_length() - 2
         # A tree that drew no row at all has no values, and no vote.
-        voters = np.flatnonzero(np.isfinite(self.values[:, 2])).tolist()
+        voters = np.flatnonzero(np.isfinite(self.values[:, 2]))
 
-        def add_vote(total: Column, tree: Column) -> Column:
-            leaf = F.aggregate(levels, F.lit(1), lambda node, _: self._child(tree, node))
-            return total + self._at(self.values, "double", tree, leaf)
+        @F.arrow_udf("double")
+        def votes(lists: pa.Array) -> pa.Array:
+            totals = np.zeros(len(lists))
+            for begin in range(0, len(lists), _ROWS_AT_ONCE):
+                some = slice(begin, begin + _ROWS_AT_ONCE)
+                leaves = self.nodes_reached(lists[some], levels)
+                totals[some] = sum(self.values[tree].take(leaves[:, tree]) for tree in voters)
+            return pc.if_else(lists.is_valid(), totals, None)
 
-        votes = F.aggregate(constant_array(voters, "int"), F.lit(0.0), add_vote)
-        return rows.withColumn("y_pred", F.try_divide(votes, F.lit(len(voters))))
+        return rows.withColumn("y_pred", F.try_divide(votes("flags"), F.lit(len(voters))))
 
     def importances(self, flag_count: int) -> list[float]:
         """Each flag's share of the forest's reduction in squared error; all 0 if no tree splits."""
@@ -84,16 +93,44 @@ def training_rows(rows: DataFrame, key: str) -> DataFrame:
     return checkpointed(spread_if_small(rows.select("flags", "y_real", F.xxhash64(key).alias("row_id"))))
 
 
-def _best_splits(copies: DataFrame, seed: int) -> DataFrame:
+def _task_sums(bags: DataFrame, forest: FlagForest, level: int) -> DataFrame:
+    """Each task's ``weight`` and ``total`` of the drawn rows per ``tree``, ``node`` of a level and set ``flag``."""
+    trees, width = len(forest.values), 1 << level
+
+    def add_rows(batch: pa.RecordBatch, sums: dict[int, np.ndarray]) -> None:
+        hashes = batch["draws"].flatten().to_numpy().view(np.uint32).reshape(-1, trees)
+        cells = forest.nodes_reached(batch["flags"], level) + (np.arange(trees) - 1) * width
+        # As the two parts of a complex number, weight and total are added in one pass.
+        amounts = _TIMES_DRAWN.take(hashes >> 32 - _DRAW_BITS) * (1 + 1j * batch["y_real"].to_numpy())[:, None]
+        np.add.at(sums[_NO_FLAG], cells.ravel(), amounts.ravel())
+        rows, flags = _set_flags(batch["flags"])
+        order = np.argsort(flags, kind="stable")
+        present, starts = np.unique(flags[order], return_index=True)
+        for flag, holders in zip(present.tolist(), np.split(rows[order], starts[1:])):
+            np.add.at(sums[flag], cells.take(holders, axis=0).ravel(), amounts.take(holders, axis=0).ravel())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros(trees * width, complex))
+        for batch in batches:
+            for begin in range(0, len(batch), _ROWS_AT_ONCE):
+                add_rows(batch[begin : begin + _ROWS_AT_ONCE], sums)
+        flags, table = np.array(list(sums), np.int32), np.array(list(sums.values())).reshape(-1, trees, width)
+        for place in range(width):
+            lines, tree = np.nonzero(table[:, :, place])
+            found, node = table[lines, tree, place], np.full(len(tree), width + place, np.int32)
+            keys = {"tree": tree.astype(np.int32), "node": node, "flag": flags[lines]}
+            yield pa.record_batch({**keys, "weight": found.real.astype(np.int64), "total": found.imag})
+
+    return bags.mapInArrow(add_up, "tree int, node int, flag int, weight bigint, total double")
+
+
+def _best_splits(cells: DataFrame, seed: int) -> DataFrame:
     """Per reached node: its best flag, that split's gain, and the means without and with the flag."""
     flag, weight, total = F.col("flag"), F.col("weight"), F.col("total")
-    cells = copies.withColumn("flag", F.explode("visits"))
     # The hash is uniform over the signed 32-bit numbers.
     is_open = F.hash(F.lit(seed), "tree", "node", "flag") < int((_OPEN_SHARE - 0.5) * 2**32)
     open_cells = cells.where((flag == _NO_FLAG) | is_open)
-    sums = open_cells.groupBy("tree", "node", "flag").agg(
-        F.sum("drawn").alias("weight"), F.sum(F.col("drawn") * F.col("y_real")).alias("total")
-    )
+    sums = open_cells.groupBy("tree", "node", "flag").agg(F.sum(weight).alias("weight"), F.sum(total).alias("total"))
     # A node has at most one line per flag, and its own line sorts first.
     node = Window.partitionBy("tree", "node").orderBy("flag")
     rest_weight, rest_total = F.first(weight).over(node) - weight, F.first(total).over(node) - total
@@ -117,12 +154,11 @@ def fit_flag_forest(rows: DataFrame, trees: int = 100, max_depth: int = 5, seed:
     """Fit a forest to ``training_rows``. A node with no useful open flag tries others a level down."""
     shape = (trees, 2 << max_depth)
     forest = FlagForest(np.full(shape, _NO_FLAG), np.full(shape, np.nan), np.zeros(shape))
-    copies = forest.with_trees(rows.withColumn("visits", F.array_append("flags", _NO_FLAG)))
-    draw = F.shiftrightunsigned(F.hash(F.lit(seed), "row_id", "tree"), 32 - _DRAW_BITS)
-    bags = copies.withColumn("drawn", F.get(constant_array(_TIMES_DRAWN, "int"), draw)).where("drawn > 0")
+    draws = ", ".join(f"hash({seed:d}, row_id, {tree})" for tree in range(trees))
+    bags = rows.dropna(subset=["flags"]).selectExpr("flags", "zeroifnull(y_real) AS y_real", f"array({draws}) AS draws")
     for level in range(max_depth):
         # One row per node of the level.
-        for tree, node, flag, gain, *means in _best_splits(forest.descend(bags, level), seed).collect():
+        for tree, node, flag, gain, *means in _best_splits(_task_sums(bags, forest, level), seed).collect():
             forest.split_flags[tree, node], forest.gains[tree, node] = flag, gain
             forest.values[tree, 2 * node : 2 * node + 2] = means
     return forest

@@ -23,7 +23,7 @@ from newsgauge.plans.articles.theme_groups import (
 )
 from newsgauge.plans.articles.theme_importance import theme_importance, theme_model_assessment
 from newsgauge.settings import THEME_LABELS
-from tests.support import article, assert_rows, data_folder, rows_of, run_sql, write_rows
+from tests.support import article, assert_rows, data_folder, physical_plan, rows_of, run_sql, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -134,6 +134,24 @@ def test_flag_forest_finds_planted_effects(spark):
     assert ((held_out.y_pred - held_out.y_real) ** 2).mean() < 0.1 * scores.var()
 
 
+def test_flag_forest_makes_no_copy_of_a_row_for_each_tree(spark, monkeypatch):
+    flags = "filter(array(0, 1, 2), flag -> getbit(id, flag) = 1) AS flags"
+    rows = training_rows(spark.range(12_000, numPartitions=1).selectExpr("id", flags, "id % 2 * 3D AS y_real"), "id")
+    plans, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda frame: plans.append(physical_plan(frame)) or collect(frame))
+    forest = fit_flag_forest(rows.coalesce(1), trees=10, max_depth=3)
+    assert plans and not any("Generate" in plan for plan in plans)
+    assert np.argmax(forest.importances(3)) == 0
+
+    predicted = forest.predict(rows.coalesce(1)).groupBy("flags", "y_pred").count().collect()
+    assert [count for *_, count in predicted] == [1500] * 8
+    for listed, y_pred, _ in predicted:
+        trees, nodes = np.arange(10), np.ones(10, int)
+        for _ in range(3):
+            nodes = 2 * nodes + np.isin(forest.split_flags[trees, nodes], listed)
+        assert y_pred == pytest.approx(forest.values[trees, nodes].mean())
+
+
 def test_themes_are_ranked_by_importance(spark, given, flags_and_scores, tmp_path):
     ranked = f"SELECT theme FROM ({THEME_FREQUENCY}) WHERE theme_rank <= 1000 ORDER BY theme_rank"
     vocabulary = run_sql(ranked, given)["theme"].to_pylist()
