@@ -4,7 +4,7 @@ A load writes one table, partitioned by the ``status`` of each line. Its 'ok' pa
 table and the others are the quarantine, so the raw text is read once and both are replaced together.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions.parsing import read_whole_number
 from newsgauge.plans.ingest.backfill import backfill_articles, backfill_events, crawl_paths
 from newsgauge.sources.lake import read_table, replace_table, write_table
-from newsgauge.sources.landing import LandedFiles
+from newsgauge.sources.landing import landed_files
 from newsgauge.sources.schemas import ARTICLE_HEADERS, EVENT_SCHEMA
 from newsgauge.sources.storage import exists, move, new_work_folder, write_aside
 
@@ -28,11 +28,9 @@ def _load_rows(checked: DataFrame, values: Mapping[str, str]) -> DataFrame:
     )
 
 
-def load_event_lines(
-    spark: SparkSession, landing_folder: str, load_path: str, names: Sequence[str] | None
-) -> DataFrame:
-    """``load_event_files`` for the files with these stored names, or for all."""
-    files = LandedFiles(spark, landing_folder, ".CSV", names)
+def load_event_lines(spark: SparkSession, landing_folder: str, load_path: str, listed: DataFrame | None) -> DataFrame:
+    """``load_event_files`` for the files that the manifest rows ``listed`` name, or for all."""
+    files = landed_files(spark, landing_folder, ".CSV", listed)
     lines = files.lines(files.described()).withColumn("fields", F.split("line", "\t"))
     status = (
         F.when(F.size("fields") != len(EVENT_SCHEMA), "bad_width")
@@ -68,15 +66,13 @@ def _article_rows(lines: DataFrame, set_headers_aside: bool) -> DataFrame:
     return _load_rows(checked, {name: f"nullif(get(fields, {name}_at), '')" for name in ARTICLE_HEADERS})
 
 
-def load_article_lines(
-    spark: SparkSession, landing_folder: str, load_path: str, names: Sequence[str] | None
-) -> DataFrame:
-    """``load_article_files`` for the files with these stored names, or for all.
+def load_article_lines(spark: SparkSession, landing_folder: str, load_path: str, listed: DataFrame | None) -> DataFrame:
+    """``load_article_files`` for the files that the manifest rows ``listed`` name, or for all.
 
     A task cannot tell a header from a later line with the same text. So the one pass over the files
     sets all such lines aside, and all but one for each file are then added as the data that they are.
     """
-    files = LandedFiles(spark, landing_folder, ".csv", names)
+    files = landed_files(spark, landing_folder, ".csv", listed)
     rows = _article_rows(files.lines(_with_positions(files.with_headers())), set_headers_aside=True)
 
     def write(folder: str) -> None:

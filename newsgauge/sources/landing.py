@@ -10,7 +10,7 @@ import io
 import re
 import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -18,13 +18,17 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from newsgauge.functions.calendar import utc_clock_time
 from newsgauge.operators.reuse import stored
 from newsgauge.operators.sizing import broadcast_if_small
 from newsgauge.sources.merge_table import MergeTable
+from newsgauge.sources.storage import full_uri
 
 CHUNK_BYTES = 1 << 20
+_PIECE_BYTES = 4 << 20
+_TASK_BYTES = 64 << 20
 # What would leave the folder, hide a file from Spark or break a Hadoop path; and the escape sign.
 _UNSAFE_IN_NAME = re.compile(r"\A[._]|[%/\\:\x00-\x1f]")
 # File systems allow 255 bytes, and Hadoop's checksum files need a few of them.
@@ -73,6 +77,17 @@ class LandingFolder:
             shutil.copyfileobj(content, target, CHUNK_BYTES)
         self._file_system.move(draft, f"{self._path}/{landed_name(name)}")
 
+    def lines(self, stored_name: str, start: int, end: int) -> list[bytes]:
+        """The whole lines of a file that begin from the byte ``start`` on and before ``end``."""
+        with io.BufferedReader(self._file_system.open_input_file(f"{self._path}/{stored_name}")) as stream:
+            if start:
+                stream.seek(start - 1)
+                start += len(stream.readline(end - start + 1)) - 1
+            text = stream.read(end - start)
+            if text and not text.endswith(b"\n"):
+                text += stream.readline()
+        return text.removeprefix(b"" if start else codecs.BOM_UTF8).split(b"\n")
+
 
 def _first_line(uri: str) -> bytes | None:
     file_system, path = task_file_system(uri)
@@ -83,22 +98,23 @@ def _first_line(uri: str) -> bytes | None:
     return None
 
 
+def _filled_lines(text: DataFrame, *keep: Column | str) -> DataFrame:
+    """Each ``value`` as a ``line`` without its carriage return, unless nothing is left of it."""
+    raw = F.col("value")
+    line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line")
+    return text.where(~raw.isin("", "\r")).select(*keep, line)
+
+
 class LandedFiles:
-    """The files of a landing folder that have a suffix: all of them, or those with some stored ``names``."""
+    """The files of a landing folder that have a suffix."""
 
-    def __init__(self, spark: SparkSession, folder: str, suffix: str, names: Sequence[str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, suffix: str):
         self._spark = spark
         self._folder = folder
         self._suffix = suffix
-        self._names = names
 
     def _scan(self, source: str, **options: str) -> DataFrame:
-        rows = self._spark.read.load(self._folder, source, pathGlobFilter=f"*{self._suffix}", **options)
-        if self._names is None:
-            return rows
-        # Spark lists a name as it stands in a URI, and leaves out unwanted files before it opens any.
-        as_listed = [self._spark._jvm.java.net.URI(None, None, name, None).getRawPath() for name in self._names]
-        return rows.where(F.col("_metadata.file_name").isin(as_listed))
+        return self._spark.read.load(self._folder, source, pathGlobFilter=f"*{self._suffix}", **options)
 
     def described(self) -> DataFrame:
         """Each file's ``uri``, its real ``file_name`` and ``landed_at``, when its download was fetched.
@@ -131,8 +147,52 @@ class LandedFiles:
 
     def lines(self, described: DataFrame) -> DataFrame:
         """Every non-empty ``line``, with the ``described`` columns of its file. Large files are split among tasks."""
-        raw = F.col("value")
-        line = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw).alias("line")
-        text = self._scan("text", lineSep="\n").where(~raw.isin("", "\r"))
-        files = broadcast_if_small(stored(described, "landed-files"))
-        return text.select(F.col("_metadata.file_path").alias("uri"), line).join(files, "uri")
+        text = _filled_lines(self._scan("text", lineSep="\n"), F.col("_metadata.file_path").alias("uri"))
+        return text.join(broadcast_if_small(stored(described, "landed-files")), "uri")
+
+
+class ListedFiles(LandedFiles):
+    """Those of the ``LandedFiles`` that some rows of the folder's manifest name.
+
+    Spark's readers list the whole folder on the driver, and give a task only a few files however
+    small they are. Here tasks open the files by name, so the cost follows the named files' sizes.
+    """
+
+    def __init__(self, listed: DataFrame, folder: str, suffix: str):
+        super().__init__(listed.sparkSession, full_uri(listed.sparkSession, folder), suffix)
+        self._listed = listed.where(F.col("stored_name").endswith(suffix) & (F.col("size_bytes") > 0))
+        (size,) = self._listed.agg(F.zeroifnull(F.sum("size_bytes"))).first()
+        self._tasks = max(self._spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+
+    def described(self) -> DataFrame:
+        """Each file's ``uri``, ``file_name`` and ``landed_at``, with its ``stored_name`` and ``size_bytes``."""
+        uri = F.concat(F.lit(f"{self._folder}/"), F.replace("stored_name", F.lit("%"), F.lit("%25")))
+        return self._listed.repartition(self._tasks).select(
+            uri.alias("uri"), "file_name", F.col("fetched_at").alias("landed_at"), "stored_name", "size_bytes"
+        )
+
+    def lines(self, described: DataFrame) -> DataFrame:
+        """Every non-empty ``line``, with the ``described`` columns of its file. Large files are split among tasks."""
+        folder, step = self._folder, _PIECE_BYTES
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            landing = LandingFolder(folder)
+            for batch in batches:
+                held, load = [], 0
+                for done, piece in enumerate(batch.select(["stored_name", "start", "end"]).to_pylist(), 1):
+                    held.append(landing.lines(**piece))
+                    load += piece["end"] - piece["start"]
+                    if load >= CHUNK_BYTES or done == len(batch):
+                        yield batch[done - len(held) : done].append_column("lines", pa.array(held))
+                        held, load = [], 0
+
+        starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(step)))
+        pieces = described.withColumn("start", starts).withColumn("end", F.least(F.col("start") + step, "size_bytes"))
+        schema = StructType(list(pieces.schema)).add("lines", ArrayType(BinaryType()))
+        text = pieces.repartition(self._tasks).mapInArrow(read, schema).withColumn("value", F.explode("lines"))
+        return _filled_lines(text.withColumn("value", F.col("value").cast("string")), *described.columns)
+
+
+def landed_files(spark: SparkSession, folder: str, suffix: str, listed: DataFrame | None) -> LandedFiles:
+    """A folder's files with a suffix: those that the manifest rows ``listed`` name, or all."""
+    return LandedFiles(spark, folder, suffix) if listed is None else ListedFiles(listed, folder, suffix)

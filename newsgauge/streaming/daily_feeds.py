@@ -57,8 +57,7 @@ def _replace_files(rows: DataFrame, files: DataFrame, path: str, partition: Colu
 def _load_bronze(files: DataFrame, feed: str, job_folder: str) -> DataFrame:
     """Put the good lines of one feed's newly landed files into its bronze table, and return all their lines."""
     spark, files = files.sparkSession, files.where(F.col("feed") == feed)
-    names = [name for (name,) in files.select("stored_name").collect()]
-    lines = _LOADERS[feed](spark, f"{job_folder}/{feed}", new_work_folder(spark, "daily-lines"), names)
+    lines = _LOADERS[feed](spark, f"{job_folder}/{feed}", new_work_folder(spark, "daily-lines"), files)
     good = lines.where("status = 'ok'").drop("status", "line").withColumn("file_date", file_date())
     _replace_files(good, files, f"{job_folder}/bronze/{feed}", F.unix_date("file_date"))
     return lines

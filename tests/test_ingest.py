@@ -29,11 +29,13 @@ from newsgauge.plans.ingest.bronze import (
     bronze_path,
     events_bronze_load,
     load_article_files,
+    load_article_lines,
     load_event_files,
     quarantined_lines,
     read_quarantine,
 )
 from newsgauge.plans.ingest.listing import archive_links
+from newsgauge.sources.landing import landing_manifest
 from newsgauge.sources.merge_table import MergeTable
 from newsgauge.sources.schemas import ARTICLE_HEADERS, EVENT_COLUMNS
 from newsgauge.streaming import daily_feeds
@@ -389,6 +391,40 @@ def test_a_file_delivered_again_replaces_only_its_own_lines_even_after_a_stop(sp
     assert_rows(quarantine.read(), [("20240112.1.export.CSV", "cut", "bad_width")])
 
 
+def land_articles(spark, folder, files: dict[str, bytes]):
+    """Land the files through the daily job, and return their manifest rows."""
+    downloads = [(n, f"{SITE}{name}.zip", at(1), zipped((name, text))) for n, (name, text) in enumerate(files.items())]
+    write_rows(folder / "inbox" / "0.parquet", "feed_archives", downloads)
+    land_new_downloads(spark, f"{folder}/inbox", f"{folder}/job")
+    return landing_manifest(spark, f"{folder}/job/articles").read()
+
+
+def test_many_small_daily_files_share_a_few_tasks(spark, spark_conf, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"20240110.{number}.gkg.csv": b"DATE\nd" for number in range(10 * cores)}
+    landed = land_articles(spark, tmp_path, files).selectExpr("*", "'articles' AS feed")
+    with spark_conf({"spark.sql.files.maxPartitionBytes": "8m"}):
+        lines = daily_feeds._load_bronze(landed, "articles", f"{tmp_path}/job")
+    assert_rows(lines.select("file_name", "article_date"), [(name, "d") for name in files])
+    assert len(lines.inputFiles()) <= cores
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7])
+def test_listed_files_give_the_lines_of_a_whole_load_however_they_are_split(spark, monkeypatch, tmp_path, piece_bytes):
+    files = {
+        "20240110.a:%41 #?é.gkg.csv": b"\xef\xbb\xbfTONE\tDATE\r\n\n\r\n1\t\xc3\xa9\r\nTONE\tDATE\n\t\na\rb\xff",
+        "20240110.b.gkg.csv": b"\nDATE\nd\nd\n\xef\xbb\xbfd\n",
+        "20240110.empty.gkg.csv": b"",
+        "20240110.other.gkg.csv": b"DATE\nd",
+    }
+    wanted, folder = "file_name NOT LIKE '%other%'", f"{tmp_path}/job/articles"
+    monkeypatch.setattr("newsgauge.sources.landing._PIECE_BYTES", piece_bytes)
+    listed = load_article_lines(spark, folder, f"{tmp_path}/some", land_articles(spark, tmp_path, files).where(wanted))
+    whole = load_article_files(spark, folder, f"{tmp_path}/all").where(wanted)
+    assert listed.count() == whole.count() == 7
+    assert listed.exceptAll(whole).isEmpty()
+
+
 def test_daily_landing_never_goes_back_to_an_older_download(spark, tmp_path):
     name = "20240110.1.export.CSV"
     url = f"{SITE}{name}.zip"
