@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from newsgauge.llm import latent
 from tests.llm.support import CLASHING_NAMES, documents, odd_rows, prose, texts_of
 from tests.support import assert_rows
 
@@ -48,5 +49,18 @@ def test_a_stage_takes_an_empty_table(spark, data_dir, stage):
     assert_rows(dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, []), data_dir), [])
 
 
+def test_decontamination_learns_its_space_from_every_document(spark, data_dir, monkeypatch):
+    rows, fitted, map_texts = [*((number, CLEAN[1][1]) for number in range(300)), LEAK], [], latent.map_texts
+
+    def count_and_map(texts, *arguments):
+        fitted.append(texts.count())
+        return map_texts(texts, *arguments)
+
+    monkeypatch.setattr(latent, "map_texts", count_and_map)
+    kept = corpus_pipeline.drop_contaminated(spark, documents(spark, rows), data_dir)
+    assert fitted == [len(rows)]
+    assert_rows(kept.select("doc_id"), [(number,) for number in range(300)])
+
+
 def test_only_clean_documents_are_packed(spark, data_dir):
     assert_rows(corpus_pipeline.run(spark, data_dir).select("doc_id").distinct(), [(doc_id,) for doc_id, _ in CLEAN])
