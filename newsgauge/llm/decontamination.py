@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.llm.arrays import owners, ranges
+from newsgauge.llm.arrays import changes, offsets_of, owners, ranges, run_bounds
 from newsgauge.llm.batches import map_texts
 from newsgauge.llm.corpus import documents_of
 from newsgauge.llm.latent import (
@@ -36,6 +36,7 @@ from newsgauge.operators.sizing import small_frame
 _MATCHES = "doc_id bigint, item_id bigint, lcs_share double, cosine double, answer_found boolean, kind string"
 _PASSAGES_AT_ONCE = 512
 _CANDIDATES_AT_ONCE = 16384
+_POSTINGS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -95,35 +96,71 @@ class Items:
         self.queries[np.arange(BLOCK_TERMS) < lengths[:, None]] = term_buckets(hashes[places])
 
 
+class _Overlaps:
+    """Tells whether passages have ``min_overlap`` of the IDF weight of queries. Terms are given by number.
+
+    Few pairs need comparing term by term. The others fall short even if they are granted the query's
+    lightest terms, and its heavier terms are rare, so an inverted index counts them cheaply.
+    """
+
+    def __init__(self, queries: np.ndarray, idf: np.ndarray, terms: int, min_overlap: float):
+        self._queries, self._shares, self._min_overlap = queries, idf / idf.sum(axis=1, keepdims=True), min_overlap
+        lightest_first = np.argsort(idf, axis=1)
+        queries, shares = (np.take_along_axis(values, lightest_first, axis=1) for values in (queries, self._shares))
+        light = shares.cumsum(axis=1) <= min_overlap / 2
+        # The index counts in whole thousandths, rounded in favour of the pair.
+        self._needed = np.floor(1000 * (min_overlap - shares.sum(axis=1, where=light)).clip(0, 1)).astype(np.uint16)
+        indexed = np.flatnonzero(~light)[np.argsort(queries[~light], kind="stable")]
+        self._holders = indexed // BLOCK_TERMS
+        self._weights = np.ceil(1000 * shares.take(indexed)).astype(np.uint16)
+        self._counts = np.bincount(queries[~light], minlength=terms)
+        self._starts = offsets_of(self._counts)
+
+    def possible(self, blocks: np.ndarray) -> np.ndarray:
+        """For every two consecutive blocks and every query, false only if their overlap is too small."""
+        weights = np.zeros((len(blocks), len(self._queries)), np.uint16)
+        counts = self._counts.take(blocks)
+        places = np.flatnonzero(counts > 0)
+        starts, counts = self._starts.take(blocks.take(places)), counts.take(places)
+        for some in map(slice, *run_bounds(changes(counts.cumsum() // _POSTINGS_AT_ONCE))):
+            postings = ranges(starts[some], counts[some])
+            rows = np.repeat(places[some] // BLOCK_TERMS * len(self._queries), counts[some])
+            # An array that was sent to a task has a copy of its type, for which ``add.at`` is many times slower.
+            added = self._weights.take(postings).view(np.uint16)
+            np.add.at(weights.ravel(), rows + self._holders.take(postings), added)
+        return weights[:-1] + weights[1:] >= self._needed
+
+    def sufficient(self, passages: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Whether each row of terms overlaps enough with the query whose number stands beside it."""
+        present = (self._queries[query].T.copy() == passages.T.copy()[:, None]).any(axis=0)
+        return np.einsum("ij,ij->i", present.T.astype(np.float32, order="C"), self._shares[query]) >= self._min_overlap
+
+
 class Retriever:
     """What a task needs to find a block's items in its documents."""
 
     def __init__(self, items: Items, space: LatentSpace, idf: np.ndarray, search: Search):
         self._items, self._space, self._idf, self._search = items, space, idf, search
         self._query_vectors = unit_rows(space.project(items.queries)).T.copy()
-        self._query_terms = space.term_numbers[items.queries].astype(np.int64)
-        self._query_shares = idf[items.queries] / idf[items.queries].sum(axis=1, keepdims=True)
+        query_terms = space.term_numbers[items.queries]
+        self._overlaps = _Overlaps(query_terms, idf[items.queries], len(space.term_vectors), search.min_overlap)
 
     def candidates(self, passages: Passages) -> list[tuple[int, int, float]]:
         """The passage, query and cosine of every pair that is near in the space and shares enough terms."""
-        found, terms = [], len(self._space.term_vectors)
-        has_term = np.zeros(_PASSAGES_AT_ONCE * terms, bool)
+        found, numbers = [], self._space.term_numbers
         for begin in range(0, len(passages.first), _PASSAGES_AT_ONCE):
-            some = slice(begin, begin + _PASSAGES_AT_ONCE)
-            first = passages.first[some]
-            blocks = self._space.project(passages.blocks[first[0] : first[-1] + 2])
-            cosines = unit_rows((blocks[:-1] + blocks[1:])[first - first[0]]) @ self._query_vectors
-            near = np.flatnonzero(cosines >= self._search.min_cosine)
-
-            cells = terms * np.arange(len(first))[:, None] + self._space.term_numbers.take(passages.buckets(some))
-            has_term[cells] = True
-            for done in range(0, len(near), _CANDIDATES_AT_ONCE):
-                passage, query = np.divmod(near[done : done + _CANDIDATES_AT_ONCE], cosines.shape[1])
-                present = has_term.take(terms * passage[:, None] + self._query_terms.take(query, axis=0))
-                overlap = np.einsum("ij,ij->i", present.astype(np.float32), self._query_shares.take(query, axis=0))
-                passage, query = (side[overlap >= self._search.min_overlap] for side in (passage, query))
+            first = passages.first[begin : begin + _PASSAGES_AT_ONCE]
+            blocks, first = passages.blocks[first[0] : first[-1] + 2], first - first[0]
+            vectors = self._space.project(blocks)
+            cosines = unit_rows((vectors[:-1] + vectors[1:])[first]) @ self._query_vectors
+            near = cosines >= self._search.min_cosine
+
+            pairs = np.flatnonzero(near & self._overlaps.possible(numbers.take(blocks))[first])
+            for done in range(0, len(pairs), _CANDIDATES_AT_ONCE):
+                passage, query = np.divmod(pairs[done : done + _CANDIDATES_AT_ONCE], cosines.shape[1])
+                enough = self._overlaps.sufficient(numbers.take(passages.buckets(begin + passage)), query)
+                passage, query = passage[enough], query[enough]
                 found += zip((begin + passage).tolist(), query.tolist(), cosines[passage, query].tolist())
-            has_term[cells] = False
         return found
 
     def _check(self, text: np.ndarray, start: int, query: int) -> tuple[float, bool, str | None]:
@@ -132,10 +169,11 @@ class Retriever:
         item, answer = self._items.terms[number].tolist(), self._items.answers[number]
         # A rewording may be half as long again as the item, on either side of the passage.
         to_come = max(len(item) - offset - BLOCK_TERMS, 0) + len(answer)
-        around = text[max(start - offset * 3 // 2, 0) : start + 2 * BLOCK_TERMS + to_come * 3 // 2]
-        share = common_subsequence(item, around.tolist()) / len(item)
-        weights = self._idf[term_buckets(answer)]
-        answered = bool(weights @ np.isin(answer, around) >= self._search.answer_share * weights.sum())
+        around = text[max(start - offset * 3 // 2, 0) : start + 2 * BLOCK_TERMS + to_come * 3 // 2].tolist()
+        share = common_subsequence(item, around) / len(item)
+        weights, nearby = self._idf[term_buckets(answer)], set(around)
+        present = np.array([term in nearby for term in answer.tolist()])
+        answered = bool(weights @ present >= self._search.answer_share * weights.sum())
         if share >= self._search.copy_share:
             return share, answered, "copy"
         if share >= self._search.paraphrase_share and answered:

@@ -28,14 +28,27 @@ PADDING = TERM_BUCKETS
 _COMMON_TERMS = 8192
 _OVERSAMPLING = 16
 _POWER_STEPS = 2
-_PASSAGES_AT_ONCE = 8192
-# So many vectors stay in a processor's cache while others are added to them.
-_ROWS_AT_ONCE = 512
+_PASSAGES_AT_ONCE = 65536
+# So many vectors stay in a processor's cache between being looked up and being added.
+_ROWS_AT_ONCE = 1024
 
 
 def term_buckets(hashes: np.ndarray) -> np.ndarray:
-    """The bucket of each term hash."""
-    return (hashes % np.uint64(TERM_BUCKETS)).astype(np.int32)
+    """The bucket of each term hash, which is its lowest bits."""
+    return hashes.astype(np.int32) & (TERM_BUCKETS - 1)
+
+
+def _with_next(blocks: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each of the ``first`` blocks and the one after it, as one row."""
+    return blocks.take(np.column_stack([first, first + 1]), axis=0).reshape(-1, 2 * BLOCK_TERMS)
+
+
+def _sorted_terms(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms in ascending order, row after row, and whether each repeats the one before it in its row."""
+    terms = np.sort(rows, axis=1).ravel()
+    repeats = ~changes(terms)
+    repeats[:: rows.shape[1]] = False
+    return terms, repeats
 
 
 class Passages:
@@ -56,7 +69,7 @@ class Passages:
 
     def buckets(self, chosen: np.ndarray | slice = slice(None)) -> np.ndarray:
         """A row of term buckets for each passage, or for the ``chosen`` ones."""
-        return np.hstack([self.blocks[self.first[chosen]], self.blocks[self.first[chosen] + 1]])
+        return _with_next(self.blocks, self.first[chosen])
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,8 +86,10 @@ def term_statistics(texts: DataFrame) -> TermStatistics:
     def task_total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         total = np.zeros(TERM_BUCKETS + 2, np.int64)
         for batch in text_slices(batches):
-            rows = np.sort(Passages(batch["text"]).buckets(), axis=1)
-            total[:-1] += np.bincount(rows[np.diff(rows, axis=1, prepend=-1) > 0], minlength=TERM_BUCKETS + 1)
+            rows = Passages(batch["text"]).buckets()
+            terms, repeats = _sorted_terms(rows)
+            terms[np.flatnonzero(repeats)] = PADDING
+            np.add.at(total, terms, 1)
             total[-1] += len(rows)
         return total
 
@@ -90,20 +105,26 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
 
 def _row_sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """For each row of numbers, the sum of the table's rows with those numbers."""
-    total = table.take(rows[:, 0], axis=0)
-    for numbers in rows.T[1:]:
-        total += table.take(numbers, axis=0)
-    return total
+    width = rows.shape[1]
+    if width > _ROWS_AT_ONCE:
+        return sum(_row_sums(table, rows[:, begin : begin + _ROWS_AT_ONCE]) for begin in range(0, width, _ROWS_AT_ONCE))
+    sums = np.empty((len(rows), table.shape[1]), table.dtype)
+    ones, step = np.ones(width, table.dtype), _ROWS_AT_ONCE // width
+    for begin in range(0, len(rows), step):
+        vectors = table.take(rows[begin : begin + step].T, axis=0)
+        np.dot(ones, vectors.reshape(width, -1), out=sums[begin : begin + step].ravel())
+    return sums
 
 
 def _inverse_lengths(rows: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """What scales the TF-IDF vector of each row of term numbers to length 1."""
-    terms = np.sort(rows, axis=1).ravel()
-    opens = changes(terms)
-    opens[:: rows.shape[1]] = True
-    starts, ends = run_bounds(opens)
-    squares = np.bincount(starts // rows.shape[1], ((ends - starts) * idf.take(terms.take(starts))) ** 2, len(rows))
-    return (1 / np.sqrt(np.maximum(squares, 1e-12))).astype(np.float32)
+    terms, repeats = _sorted_terms(rows)
+    squares = np.square(idf, dtype=np.float64).take(terms)
+    # A term that stands n times counts n² times, which is 1 + 3 + 5 + ... over its places.
+    places = np.flatnonzero(repeats & (squares > 0))
+    starts, ends = run_bounds(np.diff(places, prepend=-1) > 1)
+    squares[places] *= 2 * ranges(1, ends - starts) + 1
+    return (1 / np.sqrt(np.maximum(squares.reshape(rows.shape).sum(axis=1), 1e-12))).astype(np.float32)
 
 
 @dataclass(frozen=True, eq=False)
@@ -113,32 +134,34 @@ class _Rows:
     blocks: np.ndarray
     scales: np.ndarray
 
-    def times(self, table: np.ndarray) -> np.ndarray:
-        """A·table. A block is looked up once for both of its rows."""
-        parts = np.split(self.blocks, range(_ROWS_AT_ONCE, len(self.blocks), _ROWS_AT_ONCE))
-        sums = np.vstack([_row_sums(table, part) for part in parts])
-        images = sums[:-1] + sums[1:]
-        images *= self.scales[:, None]
-        return images
+    def _unscaled_images(self, table: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """A·table without the scales, a few rows at a time. A block is looked up once for both of its rows."""
+        for begin in range(0, len(self.scales), _ROWS_AT_ONCE):
+            sums = _row_sums(table, self.blocks[begin : begin + _ROWS_AT_ONCE + 1])
+            yield slice(begin, begin + len(sums) - 1), sums[:-1] + sums[1:]
 
     def add_gram_product(self, table: np.ndarray, total: np.ndarray) -> None:
         """Add AᵀA·table to ``total``, but for the last term, which is the padding."""
-        images = self.times(table)
-        images *= self.scales[:, None]
-        shares = np.pad(images, ((0, 1), (0, 0)))
-        shares[1:] += images
+        shares = np.empty((len(self.blocks), table.shape[1]), table.dtype)
+        shares[0] = 0
+        for some, images in self._unscaled_images(table):
+            images *= self.scales[some, None] ** 2
+            shares[1:][some] = images
+            shares[some] += images
         holders = np.argsort(self.blocks, axis=None, kind="stable") // self.blocks.shape[1]
         counts = np.bincount(self.blocks.ravel(), minlength=len(table))[:-1]
-        starts = offsets_of(counts)
+        starts, by_count = offsets_of(counts), np.argsort(counts, kind="stable")
         # Equally frequent terms are summed in one step.
-        for count in np.unique(counts[counts > 0]):
-            terms = np.flatnonzero(counts == count)
-            total[terms] += shares.take(holders.take(starts[terms] + np.arange(count)[:, None]), axis=0).sum(axis=0)
+        for begin, end in zip(*run_bounds(changes(counts[by_count]))):
+            terms = by_count[begin:end]
+            if count := counts[terms[0]]:
+                total[terms] += _row_sums(shares, holders.take(starts[terms, None] + np.arange(count)))
 
     def add_projected_gram(self, table: np.ndarray, total: np.ndarray) -> None:
         """Add tableᵀ·AᵀA·table to ``total``."""
-        images = self.times(table)
-        total += images.T @ images
+        for some, images in self._unscaled_images(table):
+            images *= self.scales[some, None]
+            total += images.T @ images
 
 
 def _matrix_rows(batches: Iterable[pa.RecordBatch], term_type: np.dtype) -> Iterator[_Rows]:
@@ -168,7 +191,7 @@ class LatentSpace:
 
     def project(self, buckets: np.ndarray) -> np.ndarray:
         """The latent vector of each row of term buckets. Those of blocks add up to those of passages."""
-        return _row_sums(self.term_vectors, self.term_numbers[buckets])
+        return _row_sums(self.term_vectors, self.term_numbers.take(buckets))
 
 
 def _orthonormal(matrix: np.ndarray) -> np.ndarray:
@@ -196,7 +219,7 @@ def fit_latent_space(texts: DataFrame, statistics: TermStatistics, queries: np.n
         blocks, first, offsets = term_numbers.take(passages.blocks), passages.first, passages.block_offsets
         # No passage begins at a text's last block, so its scale stays 0.
         scales = np.zeros(len(blocks), np.float32)
-        scales[first] = _inverse_lengths(np.hstack([blocks[first], blocks[first + 1]]), idf)
+        scales[first] = _inverse_lengths(_with_next(blocks, first), idf)
         return [as_binary(offsets * BLOCK_TERMS, blocks.astype(term_type).ravel()), as_binary(offsets, scales)]
 
     def over_all_rows(corpus: DataFrame, add: Callable, basis: np.ndarray, shape: tuple[int, int]) -> np.ndarray:

@@ -17,8 +17,8 @@ def byte_class(members: str) -> bytes:
 
 _NOT_BLANK = bytes(1 - member for member in byte_class(string.whitespace))
 _LETTER_OR_DIGIT = byte_class(string.ascii_letters + string.digits)[:128] + b"\x01" * 128
-# The Latin-1, general and CJK blocks of spaces and punctuation.
-_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# The first and last characters of the Latin-1, general and CJK blocks of spaces and punctuation.
+_WIDE_PUNCTUATION = (("\x80", "\xbf"), ("\u2000", "\u206f"), ("\u3000", "\u303f"))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,6 +31,18 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[offsets[0] : offsets[-1]].to_pybytes(), offsets - offsets[0]
 
 
+def _blank_wide_punctuation(texts: pa.Array) -> pa.StringArray:
+    """Null-free texts with a space for each byte of wide punctuation, which is found by its first bytes."""
+    data, offsets = utf8_bytes(texts)
+    codes = np.frombuffer(bytearray(data), np.uint8)
+    for first, last in (map(str.encode, block) for block in _WIDE_PUNCTUATION):
+        starts = np.flatnonzero((codes[:-1] == first[0]) & (codes[1:] <= last[1]))
+        places = starts[:, None] + np.arange(len(first))
+        characters = codes.take(places, mode="clip").view(f"S{len(first)}").ravel()
+        codes[places[(first <= characters) & (characters <= last)]] = ord(" ")
+    return as_binary(offsets, codes).view(pa.string())
+
+
 class Words:
     """The runs of word bytes in some texts: by default, whatever stands between ASCII white space.
 
@@ -48,7 +60,7 @@ class Words:
     @classmethod
     def terms(cls, texts: pa.Array) -> Self:
         """The lower-cased runs of letters and digits."""
-        return cls(pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")), _LETTER_OR_DIGIT)
+        return cls(pc.utf8_lower(_blank_wide_punctuation(texts)), _LETTER_OR_DIGIT)
 
     def __len__(self) -> int:
         return len(self.starts)

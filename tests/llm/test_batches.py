@@ -42,6 +42,14 @@ def test_terms_ignore_case_and_punctuation():
     assert terms.strings().to_pylist() == ["été", "don", "t", "stop", "now", "42"]
 
 
+def test_only_the_blocks_of_wide_punctuation_divide_terms():
+    codes = [*range(0x80, 0x3100), 0x1F600]
+    terms = Words.terms(pa.array(["sliced off…", *(f"a{chr(code)}b{chr(code)}" for code in codes)])[1:])
+    dividing = [code for code, count in zip(codes, terms.counts) if count != 1]
+    assert dividing == [*range(0x80, 0xC0), *range(0x2000, 0x2070), *range(0x3000, 0x3040)]
+    assert terms.strings().to_pylist().count("b") == len(dividing)
+
+
 @pytest.mark.parametrize(
     "rows_of",
     [

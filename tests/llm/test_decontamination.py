@@ -1,6 +1,7 @@
 """Latent semantic retrieval, against a dense SVD and checking every pair. The benchmark is made up."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +10,10 @@ import pytest
 from hypothesis import given as for_all
 from hypothesis import strategies as st
 
+from newsgauge.llm import decontamination
 from newsgauge.llm.corpus import documents_of
-from newsgauge.llm.decontamination import Search, benchmark_matches, common_subsequence
-from newsgauge.llm.latent import PADDING, Passages, fit_latent_space, term_statistics, unit_rows
+from newsgauge.llm.decontamination import Items, Retriever, Search, benchmark_matches, common_subsequence
+from newsgauge.llm.latent import PADDING, LatentSpace, Passages, _Rows, fit_latent_space, term_statistics, unit_rows
 from newsgauge.llm.queries import benchmark_contamination
 from newsgauge.operators.sizing import small_frame
 from tests.llm.support import by_id, documents, given_texts, made_up_words, odd_rows, prose
@@ -67,6 +69,44 @@ def test_every_passage_of_a_large_corpus_shapes_the_space(spark):
     assert found.select("doc_id", "cosine").collect() == [(60, pytest.approx(quote @ query, abs=0.002))]
 
 
+def test_a_very_frequent_term_is_multiplied_without_a_vector_for_each_occurrence():
+    draw = np.random.default_rng(0)
+    blocks = np.where(draw.random((8193, 16)) < 0.9, 0, draw.integers(1, 300, (8193, 16))).astype(np.uint16)
+    scales, table = draw.random(8192, np.float32), draw.random((300, 112), np.float32)
+    table[-1] = 0
+    total = np.zeros(table.shape)
+    tracemalloc.start()
+    try:
+        _Rows(blocks, scales).add_gram_product(table, total)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * len(blocks) * table[0].nbytes
+
+    counts = np.array([np.bincount(block, minlength=len(table)) for block in blocks])
+    matrix = (counts[:-1] + counts[1:]) * scales[:, None]
+    assert np.allclose(total[:-1], (matrix.T @ matrix @ table)[:-1], rtol=1e-5)
+
+
+@pytest.mark.parametrize("min_overlap", [0, 0.15, 0.4, 0.95])
+def test_candidates_are_all_the_near_pairs_with_enough_overlap(monkeypatch, min_overlap):
+    monkeypatch.setattr(decontamination, "_POSTINGS_AT_ONCE", 500)
+    draw, numbers, words = random.Random(0), np.random.default_rng(0), made_up_words("shared", 90)
+    asked = [" ".join(draw.choices(words, k=size)) for size in range(6, 40)] + [f"{words[0]} " * 16] * 2
+    texts = [" ".join(draw.choices(words, k=size)) for size in range(0, 300, 3)] + [*asked, f"{words[0]} " * 99]
+    items = Items(pa.table({"item_id": range(len(asked)), "text": asked, "answer": [""] * len(asked)}), 6)
+    passages = Passages(pa.array([*texts, "unrelated " * 20_000]))
+    idf = np.append(numbers.uniform(1, 12, PADDING), 0).astype(np.float32)
+    space = LatentSpace(np.arange(PADDING + 1), idf[:, None] * numbers.standard_normal((PADDING + 1, 4), np.float32))
+    found = Retriever(items, space, idf, Search(min_overlap=min_overlap)).candidates(passages)
+
+    rows, weights = passages.buckets(), idf[items.queries]
+    near = unit_rows(space.project(rows)) @ unit_rows(space.project(items.queries)).T >= Search().min_cosine
+    overlaps = np.array([(weights * np.isin(items.queries, row)).sum(axis=1) for row in rows]) / weights.sum(axis=1)
+    assert [[passage, query] for passage, query, _ in found] == np.argwhere(near & (overlaps >= min_overlap)).tolist()
+    assert len(found) > len(asked)
+
+
 def test_copies_excerpts_and_answered_paraphrases_among_odd_rows(spark):
     question, short = made_up_words("question", 40), made_up_words("short", 8)
     reworded = [f"other{place}" if place % 3 == 1 else word for place, word in enumerate(question)]
